@@ -30,4 +30,5 @@ def _statements() -> dict[str, str]:
 def _with_dependencies(name: str) -> list[str]:
     selected_from = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
     used = [other for other in selected_from if other in _statements()]
-    return list(dict.fromkeys([*(part for other in used for part in _with_dependencies(other)), name]))
+    needed = [part for other in used for part in _with_dependencies(other)]
+    return list(dict.fromkeys([*needed, name]))

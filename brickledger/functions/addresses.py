@@ -38,9 +38,11 @@ def _any_of(kinds: Mapping[str, tuple[str, ...]]) -> str:
     return "(?:" + "|".join(map(re.escape, words)) + ")"
 
 
-_PART_START = r"(?:\A|,)"
+# Skips whole parts, so that a pattern is tried once for each part and not for each character.
+_PART_START = r"^(?>[^,]*,)*?"
 _PART_END = r"(?=,|\z)"
 _NUMBER = r"\d+[а-я]?(?:/\d+[а-я]?)*(?![^ ,])"
+_STREET_KIND = _any_of(STREET_KINDS)
 _HOUSE = "(?:д|дом)"
 _BLOCK = "(?:к|корп|корпус)"
 _STRUCTURE = "(?:стр|строение)"
@@ -52,14 +54,14 @@ _DISTRICT = (
 _LOCALITY = rf"{_PART_START}{_any_of(LOCALITY_KINDS)} ([^,]+)"
 # The name ends with its part, or before a house number that lost its comma or its "д.".
 _AFTER_STREET = rf"(?: {_HOUSE} \d| ({_NUMBER})(?=,(?!{_HOUSE} \d)|\z| {_BLOCK} \d)|{_PART_END})"
-_STREET = rf"{_PART_START}({_any_of(STREET_KINDS)}) ([^,]+?){_AFTER_STREET}"
-_KIND_LAST = rf"({_PART_START})(?!{_any_of(STREET_KINDS)} )([^,]+) ({_any_of(STREET_KINDS)}){_PART_END}"
+_STREET = rf"{_PART_START}({_STREET_KIND}) ([^,]+?){_AFTER_STREET}"
+_KIND_LAST = rf"({_PART_START})(?!{_STREET_KIND} )([^,]+) ({_STREET_KIND}){_PART_END}"
 
 
 def tidy(address: Column) -> Column:
-    """Lower case, е for ё and / for a backslash; single spaces between words, commas between parts."""
+    """Lower case, е for ё and / for a backslash; a space between words, a comma between parts."""
     folded = F.replace(F.replace(F.lower(address), F.lit("ё"), F.lit("е")), F.lit("\\"), F.lit("/"))
-    spaced = F.trim(F.regexp_replace(folded, r"[\s .]+", " "))
+    spaced = F.trim(F.regexp_replace(folded, r"[\s\u00A0.]+", " "))
     return F.replace(F.replace(spaced, F.lit(", "), F.lit(",")), F.lit(" ,"), F.lit(","))
 
 
@@ -77,6 +79,10 @@ def locality(address: Column) -> Column:
     return _part(address, _LOCALITY)
 
 
+def names_street(address: Column) -> Column:
+    return address.rlike(rf"{_PART_START}{_any_of(STREET_KINDS)} [^,]")
+
+
 def street_kind(address: Column) -> Column:
     """The full word for the street's kind, however it was abbreviated."""
     pairs = [(word, full) for full, short in STREET_KINDS.items() for word in (full, *short)]

@@ -8,89 +8,113 @@ Records end at LF or CRLF, and fields at commas. A double quote opens a quoted f
 field's first character; inside, two quotes are one; unclosed, it runs to the end of the file.
 With ``skip_padding``, spaces and tabs at the start of a field are dropped first.
 
-All quantifiers are possessive, so matching takes linear time and constant stack.
+No pattern backtracks, so matching takes linear time and constant stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTF8 = "UTF-8"
-UTF16_MARKS = {"UTF-16LE": b"\xff\xfe", "UTF-16BE": b"\xfe\xff"}
+BYTE_ORDER_MARKS = {"UTF-16LE": b"\xff\xfe", "UTF-16BE": b"\xfe\xff", UTF8: b"\xef\xbb\xbf"}
 
-# Well-formed UTF-16, seen as one character per byte: whole code units and paired surrogates.
+# The character set with one character for each byte, which lets a pattern look at raw bytes.
+BYTES_AS_TEXT = "ISO-8859-1"
+
+# Well-formed UTF-16 as raw bytes: whole code units and paired surrogates. The first alternative
+# only speeds through stretches in which no byte could belong to a surrogate.
 _WELL_FORMED = {
-    "UTF-16LE": r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z",
-    "UTF-16BE": r"(?s)\A(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z",
+    "UTF-16LE": r"(?s)\A(?:[^\xD8-\xDF]{64}|.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z",
+    "UTF-16BE": r"(?s)\A(?:[^\xD8-\xDF]{64}|[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z",
 }
 
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_OPEN_QUOTE = r'"(?>[^"]*)(?:""(?>[^"]*))*+'
 _QUOTED_PART = rf'(?:{_OPEN_QUOTE}"?+)?+'
+_PLAIN_PART = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
+_LINE_END = r"(?:\r?+\n|\z)"
 _BLANK_LINES = r"(?:[ \t]*+\r?+\n)*+(?![ \t]*+\z)"
 
 
 def encoding_of(content: Column) -> Column:
     """UTF-16 in the byte order that the file's mark gives; UTF-8 for any other file."""
-    start = F.substring(content, 1, 2)
-    marked = [F.when(start == F.lit(mark), name) for name, mark in UTF16_MARKS.items()]
+    marked = [F.when(_begins_with(content, mark), name) for name, mark in BYTE_ORDER_MARKS.items()]
     return F.coalesce(*marked, F.lit(UTF8))
 
 
-def try_decode(content: Column, encoding: str) -> Column:
-    """Bytes as text, or null if they are not valid in ``encoding``."""
-    if encoding == UTF8:
-        return F.try_validate_utf8(content.cast("string"))
-    well_formed = F.decode(content, "ISO-8859-1").rlike(_WELL_FORMED[encoding])
-    return F.when(well_formed, F.decode(content, encoding))
+def without_mark(content: Column) -> Column:
+    """A file's bytes after its byte-order mark, if it has one."""
+    marked = [F.when(_begins_with(content, mark), len(mark)) for mark in BYTE_ORDER_MARKS.values()]
+    return F.substr(content, F.coalesce(*marked, F.lit(0)) + 1)
 
 
-def file_text(content: Column) -> Column:
-    """A whole file decoded by its own mark, which stays in the text; null if it does not decode."""
-    encoding = encoding_of(content)
-    return F.coalesce(
-        *[F.when(encoding == name, try_decode(content, name)) for name in (*UTF16_MARKS, UTF8)]
-    )
+def try_decode(content: Column, encoding: Column) -> Column:
+    """Bytes as text, or null if they are not valid in their encoding."""
+    text = F.when(encoding == UTF8, F.try_validate_utf8(content.cast("string")))
+    for name, pattern in _WELL_FORMED.items():
+        decodes = (encoding == name) & F.decode(content, BYTES_AS_TEXT).rlike(pattern)
+        text = text.when(decodes, F.decode(content, name))
+    return text
+
+
+def split_records(text: Column, skip_padding: bool = False) -> Column:
+    """The records of a text, without their line ends. Blank lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(_next_record(skip_padding)), 1)
 
 
-def split_records(text: Column, skip_padding: bool = False, starts_file: bool = True) -> Column:
-    """The records of a text without their line ends. Blank lines and a file's mark are skipped."""
-    mark = r"(?:\A\uFEFF)?+" if starts_file else ""
-    field = rf"{_padding(skip_padding)}{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
-    pattern = rf"\G{mark}{_BLANK_LINES}({field}(?:,{field})*+)(?:\r?+\n|\z)"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+def first_record(text: Column, skip_padding: bool = False, as_written: bool = False) -> Column:
+    """The first record of a text, or null; ``as_written`` with its blank lines and line end."""
+    record = F.regexp_extract(text, _next_record(skip_padding), 0 if as_written else 1)
+    return F.nullif(record, F.lit(""))
+
+
+def ends_inside_quotes(text: Column, skip_padding: bool = False) -> Column:
+    """Whether a text that starts with a record leaves a quoted field open."""
+    padding = _padding(skip_padding)
+    return text.rlike(rf"\A(?:{padding}{_QUOTED_PART}(?>[^,\n]*)[,\n])*+{padding}{_OPEN_QUOTE}\z")
 
 
 def split_fields(record: Column, skip_padding: bool = False) -> Column:
     """A record's fields, still quoted. A trailing empty field counts."""
-    pattern = rf",{_padding(skip_padding)}({_QUOTED_PART}[^,]*+)"
+    pattern = rf",{_padding(skip_padding)}({_QUOTED_PART}[^,]*)"
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(pattern), 1)
 
 
 def unquote(field: Column) -> Column:
-    """A field's value. Anything after the closing quote is kept as written."""
+    """A field's value, or null if that is empty. Anything after the closing quote is kept."""
+    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
     # Each match runs up to a doubled quote, which it halves, or takes all the rest of the field.
-    stretch = r'(?s)(?:\A"|(?!\A)\G)([^"]*+)(?:"(")|"(.*+)|\z)'
-    unquoted = F.regexp_replace(field, stretch, "$1$2$3")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    stretch = r'(?s)(?:\A"|(?!\A)\G)((?>[^"]*))(?:"(")|"(.*)|\z)'
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(~field.startswith('"'), field)
+        .when(field.endswith('"') & ~inner.contains('"'), inner)
+        .otherwise(F.regexp_replace(field, stretch, "$1$2$3"))
+    )
 
 
 def header_names(record: Column, skip_padding: bool = False) -> Column:
-    """The column names in a header record, trimmed of white space."""
-    return F.transform(
-        split_fields(record, skip_padding),
-        lambda field: F.regexp_replace(unquote(field), r"(?U)\A\s++|(?<!\s)\s++\z", ""),
-    )
+    """The column names in a header record, trimmed of white space; none for a null record."""
 
+    def name(field: Column) -> Column:
+        trimmed = F.regexp_replace(unquote(field), r"(?U)\A\s++|(?<!\s)\s++\z", "")
+        return F.coalesce(trimmed, F.lit(""))
 
-def ends_inside_quotes(line: Column, skip_padding: bool = False) -> Column:
-    """Whether a line that starts a record leaves a quoted field open."""
-    padding = _padding(skip_padding)
-    return line.rlike(rf"\A(?:{padding}{_QUOTED_PART}[^,]*+,)*+{padding}{_OPEN_QUOTE}\z")
+    return F.coalesce(F.transform(split_fields(record, skip_padding), name), F.array())
 
 
 def quote(cell: Column) -> Column:
     """A cell as one field: quoted where it has to be, and empty for null."""
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(cell, F.lit("")))
+    special = cell.contains(",") | cell.contains('"') | cell.contains("\n") | cell.contains("\r")
+    return F.when(special, quoted).otherwise(F.coalesce(cell, F.lit("")))
+
+
+def _begins_with(content: Column, mark: bytes) -> Column:
+    return F.substring(content, 1, len(mark)) == F.lit(mark)
+
+
+def _next_record(skip_padding: bool) -> str:
+    field = f"{_padding(skip_padding)}{_QUOTED_PART}{_PLAIN_PART}"
+    return rf"\G{_BLANK_LINES}({field}(?:,{field})*+){_LINE_END}"
 
 
 def _padding(skip_padding: bool) -> str:

@@ -11,6 +11,11 @@ def is_on_globe(latitude: Column, longitude: Column) -> Column:
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 
+def is_located(latitude: Column, longitude: Column) -> Column:
+    """Whether a point is on the globe and is not 0, 0, which stands for "unknown"."""
+    return is_on_globe(latitude, longitude) & ((latitude != 0) | (longitude != 0))
+
+
 def grid_cell(degrees: Column, cells_per_degree: int) -> Column:
     """The number of the map cell that holds a coordinate. The coordinate must be in range."""
     return F.floor(degrees * cells_per_degree).try_cast("int")

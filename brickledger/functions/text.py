@@ -18,11 +18,11 @@ def address_key(address: Column) -> Column:
 def spelling_key(name: Column) -> Column:
     """A name without differences of Unicode form, case and white space.
 
-    Spark has no Unicode composition, so this one step runs in Python: apply the key to distinct
-    names, not to every row.
+    Spark has no function for Unicode composition, so that of the ICU library inside it is called
+    by reflection. Apply the key to distinct names rather than to every row.
     """
-    compose = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.trim(F.regexp_replace(F.lower(compose(name)), r"[ \u00A0\t\r\n]+", " "))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    return F.trim(F.regexp_replace(F.lower(composed), r"[ \u00A0\t\r\n]+", " "))
 
 
 def told_year(description: Column) -> Column:

@@ -33,6 +33,22 @@ REPORT_COLUMNS = {
     "median_year": "int",
 }
 
+LONGEST_PREVIEW = 100
+
+# How many lines of each report are shown to a person, and under which headings.
+_AREA_COLUMNS = ("region", "locality_name", "figure AS square", "build_year")
+_PREVIEWS = {
+    "total_rows": (1, ["long(figure) AS total_rows"]),
+    "empty_rows": (1, ["long(figure) AS empty_rows"]),
+    "invalid_years": (1, ["long(figure) AS invalid_years"]),
+    "year_stats": (1, ["figure AS avg_year", "median_year"]),
+    "top_regions": (reports.TOP_GROUPS, ["region", "long(figure) AS row_count"]),
+    "top_localities": (reports.TOP_GROUPS, ["locality_name", "long(figure) AS row_count"]),
+    "largest": (reports.PREVIEW_LINES, _AREA_COLUMNS),
+    "smallest": (reports.PREVIEW_LINES, _AREA_COLUMNS),
+    "decades": (LONGEST_PREVIEW, ["build_year AS decade", "long(figure) AS row_count"]),
+}
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -51,7 +67,7 @@ def stage_delivery(spark: SparkSession, source: str, skip_padding: bool = False)
 
 
 def analyze(delivery: DataFrame, output: str) -> Analysis:
-    """Publish ``reports``, ``export`` and ``unusable_files`` of a staged delivery under ``output``."""
+    """Publish a staged delivery's ``reports``, ``export`` and ``unusable_files`` in ``output``."""
     houses = deliveries.register_rows(delivery)
     return Analysis(
         *run_together(
@@ -93,6 +109,14 @@ def publish_reports(houses: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def report_previews(lines: DataFrame) -> dict[str, DataFrame]:
+    """The first lines of each published report, with just the columns that it uses."""
+    return {
+        name: lines.where(F.col("report") == name).orderBy("place").limit(count).selectExpr(*shown)
+        for name, (count, shown) in _PREVIEWS.items()
+    }
+
+
 def register_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse and export the delivered files, and return one row per report line."""
     delivery = stage_delivery(spark, datasets.table_path(data_dir, "register_files"))

@@ -23,7 +23,7 @@ def report_unusable_files(parsed: DataFrame, output: str) -> int:
     path = f"{output}/unusable_files"
     unusable = publish(deliveries.unusable_files(parsed), path)
     if unusable:
-        log.warning("%d files do not decode or lack a column; they are listed in %s", unusable, path)
+        log.warning("%d files do not decode or lack a column; see %s", unusable, path)
     return unusable
 
 
@@ -37,7 +37,8 @@ def read_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
 def set_aside_ragged(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Publish the records with too few or too many fields, and return them with their text."""
     damage = F.when(F.col("record_fields") < F.col("header_fields"), "short").otherwise("long")
-    ragged = parse_delivery(spark, source).where("ragged").select(
+    rows = deliveries.register_rows(parse_delivery(spark, source))
+    ragged = rows.where("ragged").select(
         "file_id",
         "house_id",
         "header_fields",

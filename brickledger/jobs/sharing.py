@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickledger.operators.layout import spread
 from brickledger.operators.sampling import stratified_sample
 from brickledger.sources import datasets, deliveries
 from brickledger.workspace import scratch_folder, staged
 
+ONE_IN = 100
+SEED = 42
 
-def publish_sample(raw: DataFrame, path: str, one_in: int = 100, seed: int = 42) -> DataFrame:
+
+def publish_sample(raw: DataFrame, path: str, one_in: int = ONE_IN, seed: int = SEED) -> DataFrame:
     """Publish one in ``one_in`` raw rows of every region as CSV files, and return those rows.
 
     The files can be the source of any job that reads a delivery.
@@ -20,5 +22,4 @@ def publish_sample(raw: DataFrame, path: str, one_in: int = 100, seed: int = 42)
 
 def region_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% of the raw register that covers every region."""
-    raw = spread(datasets.register_rows(spark, data_dir))
-    return publish_sample(raw, scratch_folder(spark, "sample"))
+    return publish_sample(datasets.register_rows(spark, data_dir), scratch_folder(spark, "sample"))

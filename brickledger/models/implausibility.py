@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import decade, valid_year
 from brickledger.functions.geo import distance_km, is_on_globe
-from brickledger.operators.grouping import attach
+from brickledger.operators.joins import attach
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
 from brickledger.session import run_together

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from brickledger.functions import addresses
 from brickledger.functions.calendar import valid_year
-from brickledger.operators.grouping import attach, sums
+from brickledger.operators.grouping import sums
+from brickledger.operators.joins import attach, join_on
 from brickledger.operators.layout import spread
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
@@ -93,11 +94,12 @@ def _estimate(
     described = _with_usual_value(examples, mean).withColumns(inputs)
     described = staged(described.select(*columns, "truth", "label", *inputs))
     fitted = _fit_linear(described.dropna(subset="label"), list(inputs))
-    rows = described.withColumn("estimate", F.greatest(F.least(fitted, F.lit(greatest)), F.lit(least)))
+    within_seen_range = F.greatest(F.least(fitted, F.lit(greatest)), F.lit(least))
+    rows = described.withColumn("estimate", within_seen_range)
 
     errors = [F.avg(F.abs(F.col("truth") - guess)) for guess in (F.col("estimate"), median)]
     model_error, median_error = rows.where("held_out").agg(*errors).first()
-    log.info("Held-out error of %s: %s, against %s for the median", shown, model_error, median_error)
+    log.info("Held-out error of %s: %s; the median's is %s", shown, model_error, median_error)
     return Estimates(rows.select(*columns, "estimate"), model_error, median_error)
 
 
@@ -132,12 +134,13 @@ def _with_usual_value(examples: DataFrame, overall_mean: float) -> DataFrame:
     own_label, own_count = F.zeroifnull("label"), F.isnotnull("label").cast("int")
     for depth, (place, prior) in enumerate(_PLACE_PRIORS.items(), start=1):
         level = streets.groupBy(*places[:depth]).agg(
-            F.zeroifnull(F.sum("label")).alias(f"{place}_sum"), F.sum("known").alias(f"{place}_known")
+            F.zeroifnull(F.sum("label")).alias(f"{place}_sum"),
+            F.sum("known").alias(f"{place}_known"),
         )
-        totals = attach(totals, level, places[:depth])
+        totals = join_on(totals, level, places[:depth])
         others_sum = F.col(f"{place}_sum") - own_label
         usual = (others_sum + prior * usual) / (F.col(f"{place}_known") - own_count + prior)
-    return attach(examples, staged(totals), places).withColumn("usual", usual)
+    return attach(examples, totals, places).withColumn("usual", usual)
 
 
 def _or_flag(name: str) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from brickledger.operators.grouping import attach
+from brickledger.operators.joins import Lookup, attach
 from brickledger.workspace import checkpointed
 
 # Once no more links than this are left, which is a few megabytes, one task finishes the work.
@@ -26,12 +26,12 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
     links = checkpointed(links.toDF("a", "b").where("a <> b"))
     moves = []
     while links.count() > finish_links:
-        moves.append(checkpointed(_least_neighbours(links, seed=len(moves))))
+        moves.append(Lookup(_least_neighbours(links, seed=len(moves))))
         links = checkpointed(_contract(links, moves[-1]))
     labels = checkpointed(_label_in_one_task(links))
     # Undoing the steps from the last keeps each join as small as the graph was at that step.
     for move in reversed(moves):
-        followed = move.join(labels.toDF("target", "component"), "target", "left")
+        followed = attach(move.figures, labels.toDF("target", "component"), ["target"])
         labels = checkpointed(
             followed.select("node", F.coalesce("component", "target").alias("component"))
         )
@@ -48,7 +48,7 @@ def links_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
         .agg(F.min(node).alias("_least"), F.max(node).alias("_greatest"))
         .where("_least <> _greatest")
     )
-    linked = attach(members, shared, [key]).where(F.col(node) != F.col("_least"))
+    linked = attach(members, shared, [key], "inner").where(F.col(node) != F.col("_least"))
     return linked.select(node, "_least").distinct()
 
 
@@ -70,13 +70,13 @@ def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("to")["target"].alias("target"))
 
 
-def _contract(links: DataFrame, move: DataFrame) -> DataFrame:
-    moved = links.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
-    return (
-        moved.where("new_a <> new_b")
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
+def _contract(links: DataFrame, move: Lookup) -> DataFrame:
+    """Move both ends of every link, and drop the links that then repeat or lead nowhere."""
+    for _ in range(2):
+        moved = move.attach_to(links.toDF("node", "other"), ["node"], "inner")
+        links = moved.select("other", "target")
+    ends = [F.least("other", "target").alias("a"), F.greatest("other", "target").alias("b")]
+    return links.where("other <> target").select(*ends).distinct()
 
 
 def _label_in_one_task(links: DataFrame) -> DataFrame:

@@ -1,6 +1,4 @@
-"""Counting groups, and bringing a group's figures back to its rows."""
-
-from collections.abc import Sequence
+"""Counting and totalling groups. Both are combined within each task before the shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +17,3 @@ def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names, to total partial figures."""
     return [F.sum(name).alias(name) for name in names]
-
-
-def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to every row its group's row of ``figures``, if any. Null keys match each other.
-
-    No join strategy is forced. Spark broadcasts ``figures`` while it is small; otherwise both
-    sides are shuffled afresh for the null-safe keys, which is the shape in which adaptive
-    execution splits a hot key over several tasks.
-    """
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = [F.equal_null(key, other) for key, other in renamed.items()]
-    joined = rows.join(figures.withColumnsRenamed(renamed), same_group, "left")
-    return joined.drop(*renamed.values())

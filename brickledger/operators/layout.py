@@ -1,11 +1,16 @@
-"""Distributing rows over tasks and files."""
+"""Steering where and how often Spark does the work: over tasks, over files, and per row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 
@@ -13,11 +18,20 @@ def spread(scan: DataFrame) -> DataFrame:
     shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 
 
+def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """``withColumn`` for an expression that must be evaluated only once per row.
+
+    The optimizer copies an ordinary column's expression into the filters and lambdas that use
+    it. It leaves a generator's output alone, so the value is exploded from an array of one.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+
+
 def sorted_for_storage(
     rows: DataFrame, sort_by: Sequence[str], partitions: int | None = None
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickledger.operators.grouping import attach, count_by
-from brickledger.workspace import staged
+from brickledger.operators.grouping import count_by
+from brickledger.operators.joins import attach
 
 
 def exact_quantiles(
@@ -42,7 +42,7 @@ def exact_quantiles(
         )
         for name, (column, fraction) in wanted.items()
     ]
-    lumped = attach(rows, staged(brackets), keys).select(*keys, F.inline(F.array(*observations)))
+    lumped = attach(rows, brackets, keys).select(*keys, F.inline(F.array(*observations)))
     counts = count_by(lumped.dropna(subset="value"), *keys, "quantile", "fraction", "value")
     reached = _from_quantile_on(counts, [*keys, "quantile"], "value", F.col("fraction"))
     return reached.groupBy(*keys).agg(

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.operators.grouping import attach, count_by
+from brickledger.operators.grouping import count_by
+from brickledger.operators.joins import attach
 from brickledger.operators.running import sum_before, with_running
-from brickledger.workspace import staged
 
 # The draws of a row with very many copies are expanded in pieces of this size, on many tasks.
 _DRAWS_PER_PIECE = 100_000
 
+# Two hashes of 64 bits, since one alone would repeat among billions of different rows.
+_DIGEST = ["_digest_a", "_digest_b"]
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw ``ceil(n / one_in)`` of each stratum's ``n`` rows, without replacement.
@@ -20,25 +23,30 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     steps from a random start. Every row has the same chance, copies of one row are drawn in
     proportion to their number, and only digests are shuffled to decide the draw.
     """
-    content = F.concat(F.lit(f"{seed} "), F.to_json(F.struct(*rows.columns)))
-    digested = rows.withColumn("_digest", F.unhex(F.md5(content)))
-    counts = count_by(digested, *strata, "_digest")
-    lined_up = with_running(counts, strata, ["_digest"], {"earlier": sum_before(F.col("row_count"))})
-    size = F.sum("row_count")
-    plans = lined_up.groupBy(*strata).agg(
+    digested = rows.withColumns(_digests(rows.columns, seed))
+    counts = count_by(digested, *strata, *_DIGEST)
+    lined_up = with_running(counts, strata, _DIGEST, {"earlier": sum_before(F.col("row_count"))})
+    size = F.count("*")
+    plans = rows.groupBy(*strata).agg(
         size.alias("size"),
         F.ceil(size / one_in).cast("decimal(18, 0)").alias("wanted"),
         F.pmod(F.xxhash64(F.lit(seed), *strata), size).alias("start"),
     )
     # Among the first k rows, (k * wanted + start) div size are taken.
     draws = attach(lined_up, plans, strata).selectExpr(
-        "_digest",
+        *_DIGEST,
         "((earlier + row_count) * wanted + start) div size"
         " - (earlier * wanted + start) div size AS _draws",
     )
-    drawn = digested.join(staged(draws.where("_draws > 0")), "_digest").distinct()
+    drawn = attach(digested, draws.where("_draws > 0"), _DIGEST, "inner").distinct()
     pieces = drawn.selectExpr("*", f"explode(sequence(1, _draws, {_DRAWS_PER_PIECE})) AS _first")
-    copies = pieces.repartition("_digest", "_first").selectExpr(
+    copies = pieces.repartition(*_DIGEST, "_first").selectExpr(
         "*", f"explode(sequence(_first, least(_first + {_DRAWS_PER_PIECE} - 1, _draws))) AS _copy"
     )
     return copies.select(*rows.columns)
+
+
+def _digests(columns: Sequence[str], seed: int) -> dict[str, Column]:
+    # The hash skips nulls, so which cells are null has to be hashed too.
+    content = [*columns, *[F.isnull(name) for name in columns]]
+    return {name: F.xxhash64(F.lit(f"{name} {seed}"), *content) for name in _DIGEST}

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.operators.grouping import attach, count_by
+from brickledger.operators.grouping import count_by
+from brickledger.operators.joins import attach
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.workspace import staged
 
@@ -35,18 +36,21 @@ def spelling_corrections(
     A name is taken for mistyped if one a typo apart has ``dominance`` times as many rows in the
     same scope. The most frequent such name is the correction.
     """
-    names = staged(count_by(rows.dropna(subset=column), *scope, column))
-    keyed = names.withColumn("typo_key", F.explode(typo_keys(F.col(column))))
-    scoped = keyed.withColumn("typo_key", F.xxhash64(*scope, "typo_key"))
-    # Few keys are shared, so counting the bare keys first keeps nearly all names off the network.
-    shared = staged(count_by(scoped, "typo_key").where("row_count > 1").select("typo_key"))
-    similar = staged(scoped.join(shared, "typo_key", "left_semi"))
-
-    keys = [*scope, "typo_key"]
-    leaders = similar.groupBy(*keys).agg(
+    names = count_by(rows.dropna(subset=column), *scope, column)
+    keyed = staged(
+        names.withColumn("typo_key", F.explode(typo_keys(F.col(column)))).withColumn(
+            "typo_key", F.xxhash64(*scope, "typo_key")
+        )
+    )
+    leaders = keyed.groupBy("typo_key").agg(
         first_by(column, greatest_first("row_count", column)).alias("correction"),
         F.max("row_count").alias("support"),
+        F.count("*").alias("names"),
+    )
+    offers = (
+        attach(keyed, leaders.where("names > 1"), ["typo_key"], "inner")
+        .where(F.col("correction") != F.col(column))
+        .where(F.col("support") >= dominance * F.col("row_count"))
     )
-    offers = attach(similar, leaders, keys).where(F.col("support") >= dominance * F.col("row_count"))
     best = first_by("correction", greatest_first("support", "correction"))
     return offers.groupBy(*scope, column).agg(best.alias("correction"))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions import addresses
-from brickledger.operators.grouping import attach
-from brickledger.operators.layout import spread
+from brickledger.operators.joins import attach
+from brickledger.operators.layout import computed_once, spread
 from brickledger.operators.spelling import spelling_corrections
 from brickledger.plans.reports import clean_houses
 from brickledger.workspace import staged
 
+# The columns from which the parts are taken.
+ADDRESS_COLUMNS = ("region", "locality_name", "address", "full_address")
+
 ADDRESS_PARTS = (
     "district",
     "locality",
@@ -35,10 +38,8 @@ def split_addresses(houses: DataFrame) -> DataFrame:
         for name in ("full_address", "address")
     ]
     text = F.col("_text")
-    with_street = F.when(addresses.street(text).isNotNull(), text)
-    texts = houses.withColumn("_text", full).withColumn(
-        "_text", F.coalesce(with_street, F.concat_ws(",", text, short))
-    )
+    completed = F.when(addresses.names_street(text), text).otherwise(F.concat_ws(",", text, short))
+    texts = computed_once(computed_once(spread(houses), "_text", full), "_text", completed)
     named = addresses.tidy(F.col("locality_name"))
     own_locality = F.coalesce(addresses.locality(named), F.nullif(named, F.lit("")))
     parts = {
@@ -61,10 +62,10 @@ def standard_addresses(houses: DataFrame) -> DataFrame:
     much more frequent one in its locality is replaced by that, and marked ``street_corrected``.
     """
     written = ["house_id", "address", "full_address"]
-    split = split_addresses(spread(houses.select(*written, "region", "locality_name")))
+    split = split_addresses(houses.select("house_id", *ADDRESS_COLUMNS))
     parts = staged(split.select(*written, "region_key", *ADDRESS_PARTS))
     scope = [*PLACE_PARTS, "street_kind"]
-    corrections = staged(spelling_corrections(parts, scope, "street"))
+    corrections = spelling_corrections(parts, scope, "street")
     standard = attach(parts, corrections, [*scope, "street"]).withColumns(
         {
             "district": F.initcap("district"),

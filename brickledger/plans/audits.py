@@ -6,7 +6,8 @@ from pyspark.sql.types import DoubleType, LongType, NullType, StringType
 
 from brickledger.functions import csv
 from brickledger.functions.cells import is_missing, null_if_missing, to_double, to_long, to_type
-from brickledger.operators.grouping import attach
+from brickledger.operators.grouping import row_count
+from brickledger.operators.joins import attach
 from brickledger.operators.running import sum_before, with_running
 from brickledger.schema import COLUMNS
 from brickledger.sources import datasets, deliveries, exports
@@ -22,34 +23,36 @@ def audit_files(files: DataFrame) -> DataFrame:
 
     Copies are found by SHA-256, so no file's bytes are shuffled for the comparison.
     """
-    names = F.lit(list(COLUMNS))
-    extra = F.filter("header", lambda name: ~F.array_contains(names, name))
-    ragged = F.filter(
-        "records", lambda record: F.array_size(csv.split_fields(record)) != F.col("header_fields")
-    )
-    audit = deliveries.describe_files(files).select(
+    content = F.col("file_bytes")
+    described = files.select(
         "file_id",
-        csv.encoding_of(F.col("file_bytes")).alias("encoding"),
-        F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
-        "missing_columns",
-        F.array_join(extra, ",").alias("extra_columns"),
+        csv.encoding_of(content).alias("encoding"),
+        F.octet_length(content).cast("bigint").alias("size_bytes"),
+        F.sha2(content, 256).alias("digest"),
+    )
+    described = checkpointed(described)
+    originals = described.groupBy("digest").agg(F.min("file_id").alias("original"), row_count())
+    parsed = deliveries.with_cells(deliveries.records_of_files(files))
+    contents = parsed.groupBy("file_id", "missing_columns", "extra_columns").agg(
         (F.col("missing_columns") == "").alias("usable"),
-        F.array_size("records").cast("bigint").alias("record_count"),
-        F.array_size(ragged).cast("bigint").alias("ragged_count"),
-        F.sha2("file_bytes", 256).alias("digest"),
+        F.count_if("is_record").alias("record_count"),
+        F.count_if("ragged").alias("ragged_count"),
+    )
+    compared = attach(described, originals.where("row_count > 1"), ["digest"])
+    return compared.join(contents, "file_id").select(
+        "file_id",
+        "encoding",
+        "size_bytes",
+        *contents.drop("file_id").columns,
+        F.nullif("original", "file_id").alias("copy_of"),
     )
-    audit = checkpointed(audit)
-    originals = audit.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    compared = attach(audit, originals, ["digest"]).drop("digest")
-    return compared.withColumn("copy_of", F.nullif("copy_of", "file_id"))
 
 
 def infer_types_by_file(files: DataFrame) -> DataFrame:
     """For each usable file and column, its ``filled_cells`` and the narrowest type they fit."""
-    # One null record more per file, whose cells are all missing, keeps files without records in.
-    padded = F.when(F.col("missing_columns") == "", F.array_append("records", None))
-    records = deliveries.describe_files(files).withColumn("record", F.explode(padded))
-    cells = deliveries.with_cells(records).unpivot("file_id", list(COLUMNS), "column_name", "cell")
+    # The row for the file itself has only missing cells, and keeps a file without records in.
+    usable = deliveries.with_cells(deliveries.records_of_files(files)).where("missing_columns = ''")
+    cells = usable.unpivot("file_id", list(COLUMNS), "column_name", "cell")
     type_names = F.lit([data_type.simpleString() for data_type in INFERRED_TYPES])
     return (
         cells.withColumn("width", _type_width(F.col("cell")))

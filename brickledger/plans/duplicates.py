@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions.text import address_key, names_where
-from brickledger.operators.cleaning import clean
 from brickledger.operators.components import (
     connected_components,
     links_by_shared_key,
     named_groups,
 )
-from brickledger.operators.grouping import attach, count_by, row_count, sums
+from brickledger.operators.grouping import count_by, sums
+from brickledger.operators.joins import attach
 from brickledger.operators.layout import spread
 from brickledger.operators.ranking import nulls_last, top_per_group
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import COLUMNS
-from brickledger.sources import datasets
 from brickledger.workspace import staged
 
 _VALUE_COLUMNS = [name for name in COLUMNS if name != "house_id"]
@@ -27,7 +26,7 @@ def find_repeated_ids(houses: DataFrame) -> DataFrame:
     The repeated ids are found from the id column alone, so that only their rows are compared.
     """
     repeated = count_by(houses, "house_id").where("row_count > 1").select("house_id")
-    versions = count_by(houses.join(staged(repeated), "house_id", "left_semi"), *COLUMNS)
+    versions = count_by(attach(houses, repeated.dropna(), ["house_id"], "semi"), *COLUMNS)
     # Inside a struct a null is a value like any other, which min and max would otherwise skip.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in _VALUE_COLUMNS}
     return versions.groupBy("house_id").agg(
@@ -41,7 +40,8 @@ def most_complete_rows(houses: DataFrame) -> DataFrame:
     """For each non-null id, its one row with the fewest nulls; ties go by the columns in order."""
     nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in _VALUE_COLUMNS))
     known = houses.where(F.isnotnull("house_id"))
-    return top_per_group(known, ["house_id"], [nulls, *nulls_last(*_VALUE_COLUMNS)], 1).drop("place")
+    fullest_first = [nulls, *nulls_last(*_VALUE_COLUMNS)]
+    return top_per_group(known, ["house_id"], fullest_first, 1).drop("place")
 
 
 def find_shared_addresses(houses: DataFrame) -> DataFrame:

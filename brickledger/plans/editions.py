@@ -8,6 +8,7 @@ from brickledger.functions.text import names_where
 from brickledger.operators.changes import CHANGE_ORDER, clean_changes, latest_changes
 from brickledger.operators.cleaning import finite_doubles
 from brickledger.operators.grouping import count_by, row_count, sums
+from brickledger.operators.joins import attach
 from brickledger.operators.running import min_after, sum_before, with_running
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import COLUMNS
@@ -40,14 +41,18 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.bool_or(one_sided), "changed")
         .otherwise("unchanged")
     )
-    ids = versions.groupBy("house_id").agg(*sums("old_rows", "new_rows"), status.alias("status"))
+    ids = staged(
+        versions.groupBy("house_id").agg(*sums("old_rows", "new_rows"), status.alias("status"))
+    )
 
-    changed = versions.join(ids.where("status = 'changed'"), "house_id", "left_semi")
+    changed_ids = ids.where("status = 'changed'").select("house_id")
+    changed = attach(versions, changed_ids, ["house_id"], "semi")
     values = F.expr(f"array({', '.join(f'string({name})' for name in _VALUE_COLUMNS)})")
     cells = changed.select("house_id", "old_rows", "new_rows", F.posexplode(values))
     differing = cells.groupBy("house_id", "pos", "col").agg(*sums("old_rows", "new_rows"))
     differs = {name: F.expr(f"any(pos = {at})") for at, name in enumerate(_VALUE_COLUMNS)}
-    columns = differing.where(one_sided).groupBy("house_id").agg(names_where(differs).alias("names"))
+    names = names_where(differs).alias("names")
+    columns = differing.where(one_sided).groupBy("house_id").agg(names)
     changed_columns = F.when(F.col("status") == "changed", F.coalesce("names", F.lit("")))
     return ids.join(columns, "house_id", "left").select(
         *ids.columns, changed_columns.alias("changed_columns")
@@ -97,7 +102,7 @@ def stock_by_month(stored: DataFrame, feed: DataFrame) -> DataFrame:
     until = F.lead("since").over(Window.partitionBy("house_id").orderBy("since"))
     from_changes = monthly.withColumn("until", until).where("NOT is_delete")
     first_changes = monthly.groupBy("house_id").agg(F.min("since").alias("until"))
-    from_table = stored.join(staged(first_changes), "house_id", "left")
+    from_table = attach(stored, first_changes, ["house_id"])
 
     spans = from_changes.unionByName(from_table, allowMissingColumns=True)
     totals = spans.groupBy("region", "since", "until").agg(row_count(), *sums("population"))

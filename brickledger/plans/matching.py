@@ -1,12 +1,13 @@
 """Entries that describe one building under different ids, despite typos and small differences.
 
-Two entries match if they have the same house number, street names at most one typo apart, and
-agree in one of three further ways:
+Two entries match if they have the same house number and agree in one of these ways:
 
-``point_and_block``   their points are close and they name the same block;
-``point_and_area``    their points and their areas are close, whatever block they name;
-``place_and_area``    they name the same locality and block and their areas are close, wherever
-                      their coordinates put them.
+``address``             all parts of their addresses are the same, however they are written;
+``point_and_block``     their points are close and they name the same block;
+``point_and_area``      their points and their areas are close, whatever block they name;
+``place_and_figures``   they name the same locality, block and year, and their areas are close.
+
+The last three also want the same street name, but allow one typo in it.
 
 No pairs are compared. "Close" means sharing a cell in one of ``d + 1`` grids over the ``d``
 measures, each shifted by a fraction of a cell (Chan, "Approximate nearest neighbor queries
@@ -15,19 +16,17 @@ tolerances apart never do. Each way of agreeing thus becomes a few hashes per en
 becomes grouping, whose cost does not depend on how many entries crowd one spot.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickledger.functions.geo import is_on_globe
+from brickledger.functions.geo import is_located
 from brickledger.operators.components import connected_components, named_groups
-from brickledger.operators.grouping import attach
-from brickledger.operators.layout import spread
-from brickledger.operators.spelling import typo_keys
-from brickledger.plans.addresses import PLACE_PARTS, split_addresses
+from brickledger.operators.joins import attach
+from brickledger.operators.spelling import spelling_corrections
+from brickledger.plans.addresses import ADDRESS_COLUMNS, PLACE_PARTS, split_addresses
 from brickledger.plans.reports import clean_houses
-from brickledger.schema import LOCALITY_KEY
 from brickledger.workspace import checkpointed, staged
 
 # About 55 metres from north to south.
@@ -36,6 +35,34 @@ DEGREE_TOLERANCE = 0.0005
 AREA_TOLERANCE = 0.08
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A way of agreeing: columns that have to be equal, and measures that have to be close."""
+
+    name: str
+    equal: tuple[str, ...]
+    close: tuple[str, ...] = ()
+
+    def signatures(self) -> list[Column]:
+        """One ``rule`` and ``signature`` per grid; the latter null if the entry lacks a value."""
+        equal, grids = ["house_number", *self.equal], len(self.close) + 1
+        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*equal, *self.close)))
+        signatures = []
+        for shift in range(grids):
+            cells = [F.expr(f"floor(({name} + {shift}) / {grids})") for name in self.close]
+            hashed = F.when(complete, F.xxhash64(F.lit(f"{self.name} {shift}"), *equal, *cells))
+            signatures.append(F.struct(F.lit(self.name).alias("rule"), hashed.alias("signature")))
+        return signatures
+
+
+RULES = (
+    Rule("address", equal=("place", "written_street", "wing")),
+    Rule("point_and_block", equal=("street_key", "wing"), close=("north", "east")),
+    Rule("point_and_area", equal=("street_key",), close=("north", "east", "size")),
+    Rule("place_and_figures", equal=("place", "street_key", "wing", "year"), close=("size",)),
+)
+
+
 def match_buildings(
     houses: DataFrame,
     degree_tolerance: float = DEGREE_TOLERANCE,
@@ -46,20 +73,15 @@ def match_buildings(
     ``building_id`` is the least id of its group, ``group_size`` the group's ids, and
     ``matched_on`` the ways in which this id's entries agree with those of other ids.
     """
-    entries = staged(_entries(houses, degree_tolerance, area_tolerance))
-    signed = entries.select("house_id", "street", F.inline(_signatures())).dropna()
-    # Street names are spelled out into typo keys only for the few entries that have company.
-    crowded = staged(_shared(signed).select("signature"))
-    candidates = signed.join(crowded, "signature", "left_semi").withColumn(
-        "typo_key", F.explode(typo_keys(F.col("street")))
-    )
-    refined = checkpointed(
-        candidates.select("house_id", "rule", F.xxhash64("signature", "typo_key").alias("signature"))
-    )
-    matched = attach(refined, _shared(refined), ["signature"]).dropna(subset="least_id")
-    matches = checkpointed(matched.select("house_id", "least_id", "rule").distinct())
-
-    groups = named_groups(connected_components(matches.select("house_id", "least_id")))
+    signed = _signed(staged(_entries(houses, degree_tolerance, area_tolerance)))
+    # Few signatures are shared, and finding those needs only hashes of the ids.
+    id_hash = F.xxhash64("house_id")
+    shared = signed.groupBy("signature").agg((F.min(id_hash) != F.max(id_hash)).alias("is_shared"))
+    members = staged(attach(signed, shared.where("is_shared"), ["signature"], "semi"))
+    leaders = members.groupBy("signature").agg(F.min("house_id").alias("least_id"))
+    matches = checkpointed(attach(members, leaders, ["signature"]).drop("signature").distinct())
+
+    groups = named_groups(connected_components(matches.select("house_id", "least_id").distinct()))
     rules = F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_on")
     buildings = groups.toDF("house_id", "building_id", "group_size")
     return buildings.join(matches.groupBy("house_id").agg(rules), "house_id")
@@ -71,50 +93,31 @@ def fuzzy_building_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries(houses: DataFrame, degree_tolerance: float, area_tolerance: float) -> DataFrame:
-    """The address parts of every row, and its measures in units of their tolerance."""
+    """The address parts of every row with an id, and its measures in units of their tolerance."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    # The point 0, 0 stands for "unknown".
-    located = is_on_globe(latitude, longitude) & ((latitude != 0) | (longitude != 0))
+    located = is_located(latitude, longitude)
     known = houses.where(F.isnotnull("house_id")).select(
-        "house_id", *LOCALITY_KEY, "address", "full_address", latitude, longitude, "square"
+        "house_id", *ADDRESS_COLUMNS, latitude, longitude, "square", "maintenance_year"
     )
-    return split_addresses(spread(known)).select(
+    return split_addresses(known).select(
         "house_id",
         "street",
         "house_number",
+        F.xxhash64("street_kind", "street").alias("written_street"),
         F.xxhash64(F.coalesce("block", F.lit("")), F.lit("/"), "structure").alias("wing"),
         F.when(F.isnotnull("locality"), F.xxhash64(*PLACE_PARTS)).alias("place"),
         F.when(located, latitude / degree_tolerance).alias("north"),
         F.when(located, longitude / degree_tolerance).alias("east"),
         (F.log("square") / area_tolerance).alias("size"),
+        F.col("maintenance_year").alias("year"),
     )
 
 
-def _signatures() -> Column:
-    return F.array(
-        *_rule("point_and_block", equal=["house_number", "wing"], close=["north", "east"]),
-        *_rule("point_and_area", equal=["house_number"], close=["north", "east", "size"]),
-        *_rule("place_and_area", equal=["house_number", "wing", "place"], close=["size"]),
-    )
-
-
-def _rule(name: str, equal: Sequence[str], close: Sequence[str]) -> list[Column]:
-    """One ``rule`` and ``signature`` per grid. The signature is null if the entry lacks a value."""
-    grids = len(close) + 1
-    complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in (*equal, *close)))
-    signatures = []
-    for shift in range(grids):
-        cells = [F.expr(f"floor(({column} + {shift}) / {grids})") for column in close]
-        signature = F.when(complete, F.xxhash64(F.lit(f"{name} {shift}"), *equal, *cells))
-        signatures.append(F.struct(F.lit(name).alias("rule"), signature.alias("signature")))
-    return signatures
-
-
-def _shared(signed: DataFrame) -> DataFrame:
-    """Each ``signature`` that two or more ids have, with the ``least_id`` among them."""
-    ids = signed.groupBy("signature").agg(
-        F.min("house_id").alias("least_id"),
-        # Hashes keep the aggregate free of sorting where the caller does not want the id itself.
-        (F.min(F.xxhash64("house_id")) != F.max(F.xxhash64("house_id"))).alias("is_shared"),
-    )
-    return ids.where("is_shared").drop("is_shared")
+def _signed(entries: DataFrame) -> DataFrame:
+    """Each entry's signatures, under its street's name and under the usual name a typo away."""
+    corrections = spelling_corrections(entries, ["place"], "street", dominance=1)
+    corrected = attach(entries.dropna(subset="street"), corrections, ["place", "street"])
+    names = F.array(F.xxhash64("street"), F.xxhash64(F.coalesce("correction", "street")))
+    named = corrected.withColumn("street_key", F.explode(F.array_distinct(names)))
+    signatures = F.array(*[signature for rule in RULES for signature in rule.signatures()])
+    return named.select("house_id", F.inline(signatures)).where(F.isnotnull("signature"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions.text import spelling_key
-from brickledger.operators.grouping import attach, count_by
+from brickledger.operators.grouping import count_by
+from brickledger.operators.joins import attach
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.plans.reports import clean_houses
 from brickledger.workspace import checkpointed

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from brickledger.functions.calendar import is_invalid_year, valid_year
 from brickledger.functions.geo import distance_km, is_on_globe
 from brickledger.functions.text import told_year
-from brickledger.operators.grouping import attach, count_by, sums
+from brickledger.operators.grouping import count_by, sums
+from brickledger.operators.joins import attach
 from brickledger.operators.quantiles import exact_quantiles, median_of_counts
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
@@ -28,7 +29,7 @@ def find_area_outliers(houses: DataFrame, fence: float = 3.0) -> DataFrame:
         "region", (q3 + fence * (q3 - q1)).alias("upper_limit")
     )
     reason = F.when(square <= 0, "not_positive").when(square > F.col("upper_limit"), "too_large")
-    judged = attach(houses.select("house_id", "region", "square"), staged(limits), ["region"])
+    judged = attach(houses.select("house_id", "region", "square"), limits, ["region"])
     return judged.withColumn("reason", reason).dropna(subset="reason")
 
 
@@ -45,13 +46,14 @@ def find_misplaced(houses: DataFrame, far_km: float = FAR_KM) -> DataFrame:
         {"latitude": F.when(on_globe, latitude), "longitude": F.when(on_globe, longitude)}
     )
     wanted = {"centre_lat": ("latitude", 0.5), "centre_lon": ("longitude", 0.5)}
-    centres = staged(exact_quantiles(believable, LOCALITY_KEY, wanted))
+    centres = exact_quantiles(believable, LOCALITY_KEY, wanted)
     distance = distance_km(latitude, longitude, F.col("centre_lat"), F.col("centre_lon"))
     measured = attach(points, centres, LOCALITY_KEY).withColumn(
         "distance_km", F.when(on_globe, distance)
     )
     has_point = latitude.isNotNull() & longitude.isNotNull()
-    reason = F.when(has_point & ~on_globe, "out_of_range").when(F.col("distance_km") > far_km, "far")
+    is_far = F.col("distance_km") > far_km
+    reason = F.when(has_point & ~on_globe, "out_of_range").when(is_far, "far")
     judged = measured.select(*points.columns, reason.alias("reason"), "distance_km")
     return judged.dropna(subset="reason")
 
@@ -76,14 +78,16 @@ def propose_years(houses: DataFrame) -> DataFrame:
     levels = counts.rollup("year", *LOCALITY_KEY).agg(
         F.grouping_id().alias("level"), *sums("row_count")
     )
-    medians = staged(median_of_counts(levels.dropna(subset="year"), ["level", *LOCALITY_KEY], "year"))
-    of_locality = medians.where("level = 0").select(*LOCALITY_KEY, F.col("median").alias("locality"))
-    of_region = medians.where("level = 1").select("region", F.col("median").alias("of_region"))
+    dated = levels.dropna(subset="year")
+    medians = staged(median_of_counts(dated, ["level", *LOCALITY_KEY], "year"))
+    of_locality = medians.where("level = 0").selectExpr(*LOCALITY_KEY, "median AS of_locality")
+    of_region = medians.where("level = 1").selectExpr("region", "median AS of_region")
     overall = medians.where("level = 3").select("median").scalar()
 
-    invalid = houses.where(is_invalid_year(year)).select("house_id", *LOCALITY_KEY)
-    joined = invalid.join(of_locality, list(LOCALITY_KEY), "left").join(of_region, "region", "left")
-    choices = {"locality": F.col("locality"), "region": F.col("of_region"), "all": overall}
+    invalid = staged(houses.where(is_invalid_year(year)).select("house_id", *LOCALITY_KEY))
+    joined = attach(invalid, of_region.dropna(), ["region"])
+    joined = attach(joined, of_locality.dropna(), LOCALITY_KEY)
+    choices = {"locality": F.col("of_locality"), "region": F.col("of_region"), "all": overall}
     basis = F.coalesce(*[F.when(median.isNotNull(), name) for name, median in choices.items()])
     return joined.select(
         *invalid.columns, F.coalesce(*choices.values()).alias("filled_year"), basis.alias("basis")

@@ -1,4 +1,4 @@
-"""How much of the register is missing, unreadable or invalid, and where. Faults are only counted."""
+"""How much of the register is missing, unreadable or invalid, and where. Nothing is removed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

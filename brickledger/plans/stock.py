@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import decade, valid_year
-from brickledger.operators.grouping import attach, count_by, row_count, sums
+from brickledger.operators.grouping import count_by, row_count, sums
+from brickledger.operators.joins import attach, join_on
 from brickledger.operators.quantiles import exact_quantiles
 from brickledger.operators.ranking import greatest_first, top_per_group
 from brickledger.operators.running import sum_before, with_running
@@ -34,7 +35,7 @@ def summarize_regions(houses: DataFrame) -> DataFrame:
         F.sum("population").alias("total_population"),
     )
     medians = exact_quantiles(houses, ["region"], {"median_year": ("maintenance_year", 0.5)})
-    return attach(regions, medians, ["region"]).select(
+    return join_on(regions, medians, ["region"]).select(
         "region",
         "row_count",
         "localities",
@@ -104,7 +105,7 @@ def leading_localities(houses: DataFrame, count: int = 10) -> DataFrame:
     regions = localities.groupBy("region").agg(F.sum("row_count").alias("region_count"))
     top = top_per_group(localities, ["region"], greatest_first("row_count", "locality_name"), count)
     share = F.col("row_count") / F.col("region_count")
-    return attach(top, regions, ["region"]).select(
+    return join_on(top, regions, ["region"]).select(
         "region", "place", "locality_name", "row_count", share.alias("region_share")
     )
 

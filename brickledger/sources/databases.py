@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 10_000
+CONNECTIONS = 16
 
 _LOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
@@ -23,7 +24,7 @@ class Database:
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 16
+    connections: int = CONNECTIONS
 
 
 def load_table(
@@ -35,11 +36,16 @@ def load_table(
     commits on its own, and one that is lost just after its commit is run again; the table is
     therefore counted afterwards, and loaded anew if rows were doubled.
     """
+    spark, options = rows.sparkSession, dict(database.options)
     expected = rows.count()
-    writer = rows.coalesce(database.connections).write.options(truncate=True, batchsize=batch_rows)
+    # Spark's overwrite mode would drop the table, and its definition, in most kinds of database.
+    rows.limit(0).write.jdbc(database.url, table, "ignore", options)
+    writer = rows.coalesce(database.connections).write.option("batchsize", batch_rows)
     for _ in range(_LOAD_ATTEMPTS):
-        writer.jdbc(database.url, table, "overwrite", dict(database.options))
-        found = _count_rows(rows.sparkSession, database, table)
+        if _count_rows(spark, database, table, after=f"TRUNCATE TABLE {table}"):
+            raise RuntimeError(f"{table} could not be emptied")
+        writer.jdbc(database.url, table, "append", options)
+        found = _count_rows(spark, database, table)
         if found == expected:
             return found
         log.warning("%s holds %d rows instead of %d", table, found, expected)
@@ -89,6 +95,10 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def _count_rows(spark: SparkSession, database: Database, table: str) -> int:
+def _count_rows(
+    spark: SparkSession, database: Database, table: str, after: str | None = None
+) -> int:
+    """Count inside the database, ``after`` running a statement on the same connection."""
+    options = {**database.options, **({"sessionInitStatement": after} if after else {})}
     counted = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-    return int(spark.read.jdbc(database.url, counted, properties=dict(database.options)).first()[0])
+    return int(spark.read.jdbc(database.url, counted, properties=options).first()[0])

@@ -1,11 +1,14 @@
 """Reading delivered CSV files, each by its own encoding and header.
 
-Files are first cut into *records*: one row per CSV record, with its file's ``file_id``,
-``file_name`` and column layout. A file that does not decode or lacks one of the twelve names is
-*unusable* and gives a single row whose ``record`` is null. ``with_cells`` then splits the fields.
-Everything runs as JVM expressions; see ``brickledger.functions.csv`` for the dialect.
+Files are first cut into *records*: one row per CSV record after the header, and one row with a
+null ``record`` that stands for the file itself. Every row carries its file's ``file_id``,
+``file_name`` and layout. ``with_cells`` then splits the fields.
+
+A file that does not decode or lacks one of the twelve names is *unusable*: it can be audited, but
+gives the register no rows. All of this runs as JVM expressions; see ``functions.csv``.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,18 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions import csv
-from brickledger.operators.layout import spread
+from brickledger.operators.joins import attach
+from brickledger.operators.layout import computed_once, spread
 from brickledger.schema import COLUMNS
 from brickledger.session import built_once
+from brickledger.sources import folders, large_files
 from brickledger.sources.datasets import FILE_SCHEMA
-from brickledger.sources.large_files import split_large_files
 from brickledger.sources.storage import require
 from brickledger.sources.versions import VersionedFolder
 
 # A file up to this size is parsed by one task. A larger one is shared among many.
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 8 << 20
 
-_FILE_COLUMNS = ("file_id", "file_name", "missing_columns", "header_fields", "positions")
+_FILE_COLUMNS = (
+    "file_id",
+    "file_name",
+    "missing_columns",
+    "extra_columns",
+    "header_fields",
+    "positions",
+)
 
 
 def read_records(
@@ -35,73 +46,78 @@ def read_records(
 ) -> DataFrame:
     """The records of a delivery. A missing source is an error.
 
-    ``source`` is a CSV file or a folder of them, of any size, whose ``file_id`` is then a hash of
-    the path; or a Parquet table of files whose name ends in ``.parquet``. ``skip_padding`` drops
-    spaces and tabs at the start of a field, which recovers records with a padded opening quote.
+    ``source`` is a CSV file or a folder of them, of any size; or a Parquet table of files whose
+    name ends in ``.parquet``. ``skip_padding`` drops spaces and tabs at the start of a field,
+    which recovers records with a padded opening quote.
     """
-    found = require(spark, source)
-    if str(found).endswith(".parquet"):
-        return records_of_files(spark.read.schema(FILE_SCHEMA).parquet(source), skip_padding)
+    if str(require(spark, source)).endswith(".parquet"):
+        files = spark.read.schema(FILE_SCHEMA).parquet(source)
+        return records_of_files(files, skip_padding, whole_file_bytes)
+    listing = folders.list_files(spark, VersionedFolder(spark, source).folders_or_itself())
+    return records_of_listing(listing, skip_padding, whole_file_bytes)
+
+
+def records_of_files(
+    files: DataFrame, skip_padding: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of a table of ``file_id``, ``file_name`` and ``file_bytes``."""
+    is_large = F.octet_length("file_bytes") > whole_file_bytes
+    records = _records_of_small_files(files.where(~is_large), skip_padding)
+    if not files.where(is_large).count():
+        return records
+    split = large_files.split_file_cells(files.where(is_large), skip_padding)
+    return records.unionByName(_records_of_split_files(split, skip_padding))
+
 
-    listing = spark.read.load(VersionedFolder(spark, source).folders_or_itself(), "binaryFile")
+def records_of_listing(
+    listing: DataFrame, skip_padding: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of the stored files that ``folders.list_files`` gives."""
     is_large = F.col("length") > whole_file_bytes
-    small = listing.where(~is_large).select("path", "content").union(_files_without_bytes(listing))
-    files = small.select(F.xxhash64("path"), "*").toDF(*FILE_SCHEMA.names)
-    records = records_of_files(files, skip_padding)
+    records = _records_of_small_files(folders.as_file_table(listing.where(~is_large)), skip_padding)
+    # Spark holds the list of a scan's files in one place anyway; this is a part of that list.
     large_paths = [row.path for row in listing.where(is_large).select("path").collect()]
     if not large_paths:
         return records
-    return records.unionByName(records_of_large_files(spark, large_paths, skip_padding))
-
-
-def describe_files(files: DataFrame, skip_padding: bool = False) -> DataFrame:
-    """Add to each file its ``header`` names, its layout, and its ``records`` after the header."""
-    decoded = spread(files).withColumn("text", _file_text())
-    cut = decoded.withColumn("records", csv.split_records(F.col("text"), skip_padding))
-    described = _with_layout(cut.drop("text"), F.get("records", 0), skip_padding)
-    after_header = F.slice("records", 2, F.array_size("records"))
-    return described.withColumn("records", F.coalesce(after_header, F.array()))
-
-
-def records_of_files(files: DataFrame, skip_padding: bool = False) -> DataFrame:
-    """The records of a table or stream of ``file_id``, ``file_name`` and ``file_bytes``."""
-    usable = F.col("missing_columns") == ""
-    records = F.when(usable, F.col("records")).otherwise(F.array(F.lit(None)))
-    return describe_files(files, skip_padding).select(
-        *_FILE_COLUMNS, F.explode(records).alias("record")
-    )
+    shared = records_of_large_files(listing.sparkSession, large_paths, skip_padding)
+    return records.unionByName(shared)
 
 
 def records_of_large_files(
     spark: SparkSession, paths: Sequence[str], skip_padding: bool = False
 ) -> DataFrame:
-    """The records of one or more files, each read in several pieces at once."""
-    parts = [
-        _bind_large_files(headers, records, skip_padding)
-        for headers, records in split_large_files(spark, paths, skip_padding)
+    """The records of one or more stored files, each read in several pieces at once."""
+    encodings = {mark: name for name, mark in csv.BYTE_ORDER_MARKS.items()}
+    groups = defaultdict(list)
+    for path, start in zip(paths, folders.read_starts(spark, paths, 2)):
+        groups[encodings.get(start, csv.UTF8)].append(path)
+    splits = [
+        large_files.split_stored_files(spark, group, encoding, skip_padding)
+        for encoding, group in groups.items()
     ]
+    parts = [_records_of_split_files(split, skip_padding) for split in splits]
     return reduce(DataFrame.unionByName, parts)
 
 
 def with_cells(records: DataFrame, skip_padding: bool = False) -> DataFrame:
-    """Add the twelve raw cells, ``record_fields``, and whether the record is ``ragged``.
+    """Add the twelve raw cells, ``is_record``, ``record_fields`` and ``ragged``.
 
-    Absent and empty fields are null and surplus ones are dropped. All three additions are null
-    in the row that stands for an unusable file.
+    A record is ragged if its field count differs from its header's. Absent and empty fields are
+    null, and surplus ones are dropped.
     """
-    fields = records.withColumn("fields", csv.split_fields(F.col("record"), skip_padding))
-    cells = fields.withColumn("cells", _cells_in_table_order())
-    return cells.withColumns(_record_columns()).drop("fields", "cells", "positions")
+    fields = computed_once(records, "fields", _field_values(skip_padding))
+    return fields.withColumns(_record_columns()).drop("fields", "positions")
 
 
 def register_rows(parsed: DataFrame) -> DataFrame:
     """Of the output of ``with_cells``, the rows that are records of usable files."""
-    return parsed.where("is_record")
+    return parsed.where("is_record AND missing_columns = ''")
 
 
 def unusable_files(parsed: DataFrame) -> DataFrame:
     """Of the output of ``with_cells``, the files that gave no rows, with the names they lack."""
-    return parsed.where("NOT is_record").select("file_id", "file_name", "missing_columns")
+    unusable = parsed.where("NOT is_record AND missing_columns <> ''")
+    return unusable.select("file_id", "file_name", "missing_columns")
 
 
 def write_delivery(raw: DataFrame, path: str) -> None:
@@ -117,55 +133,59 @@ def write_delivery(raw: DataFrame, path: str) -> None:
         )
 
 
-def _with_layout(files: DataFrame, header_record: Column, skip_padding: bool) -> DataFrame:
-    header = F.coalesce(csv.header_names(header_record, skip_padding), F.array())
-    return files.withColumn("header", header).withColumns(_layout_columns())
+def _records_of_small_files(files: DataFrame, skip_padding: bool) -> DataFrame:
+    cut = computed_once(spread(files), "records", _file_records(skip_padding))
+    described = _with_layout(cut, F.get("records", 0), skip_padding)
+    numbered = described.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+    record = F.when(F.col("record_no") > 0, F.col("record"))
+    return numbered.select(*_FILE_COLUMNS, record.alias("record"))
 
 
-def _bind_large_files(headers: DataFrame, records: DataFrame, skip_padding: bool) -> DataFrame:
-    named = headers.withColumn("file_id", F.xxhash64("file_name"))
-    files = _with_layout(named, F.col("header_record"), skip_padding).select(*_FILE_COLUMNS)
-    usable = F.col("missing_columns") == ""
-    unusable = files.where(~usable).withColumn("record", F.lit(None))
-    return records.join(files.where(usable), "file_name").unionByName(unusable)
+def _records_of_split_files(split: large_files.SplitFiles, skip_padding: bool) -> DataFrame:
+    files = _with_layout(split.headers, F.col("header_record"), skip_padding).select(*_FILE_COLUMNS)
+    records = attach(split.records, files, ["file_id"], "inner")
+    return records.unionByName(files, allowMissingColumns=True)
 
 
-def _files_without_bytes(listing: DataFrame) -> DataFrame:
-    """Spark lists empty files but does not scan them. They are unusable and must be reported."""
-    listed = listing.sparkSession.range(1).select(
-        F.explode(F.split(F.lit("\n".join(listing.inputFiles())), "\n")).alias("uri")
-    )
-    scanned = listing.select(F.col("_metadata.file_path").alias("uri"))
-    # The two spell a URI without a host differently, as file:///a and as file:/a.
-    uri = F.regexp_replace("uri", ":///", ":/").alias("uri")
-    empty = listed.where("uri <> ''").select(uri).join(scanned.select(uri), "uri", "left_anti")
-    return empty.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), F.lit(b""))
+def _with_layout(files: DataFrame, header_record: Column, skip_padding: bool) -> DataFrame:
+    headed = files.withColumn("header_record", header_record)
+    named = computed_once(headed, "header", _header_names(skip_padding))
+    return named.withColumns(_layout_columns())
+
+
+@built_once
+def _file_records(skip_padding: bool) -> Column:
+    content = F.col("file_bytes")
+    text = csv.try_decode(csv.without_mark(content), csv.encoding_of(content))
+    return csv.split_records(text, skip_padding)
 
 
 @built_once
-def _file_text() -> Column:
-    return csv.file_text(F.col("file_bytes"))
+def _header_names(skip_padding: bool) -> Column:
+    return csv.header_names(F.col("header_record"), skip_padding)
 
 
 @built_once
 def _layout_columns() -> dict[str, Column]:
     names = F.lit(list(COLUMNS))
+    extra = F.filter("header", lambda name: ~F.array_contains(names, name))
+    positions = F.transform(names, lambda name: F.array_position("header", name) - 1)
     return {
         "missing_columns": F.array_join(F.array_except(names, "header"), ","),
+        "extra_columns": F.array_join(extra, ","),
         "header_fields": F.array_size("header"),
-        "positions": F.transform(names, lambda name: F.array_position("header", name) - 1),
+        "positions": positions.cast("array<int>"),
     }
 
 
 @built_once
-def _cells_in_table_order() -> Column:
-    chosen = F.transform("positions", lambda position: F.get("fields", position.cast("int")))
-    return F.transform(chosen, csv.unquote)
+def _field_values(skip_padding: bool) -> Column:
+    return F.transform(csv.split_fields(F.col("record"), skip_padding), csv.unquote)
 
 
 @built_once
 def _record_columns() -> dict[str, Column]:
-    cells = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(COLUMNS)}
+    cells = {name: F.get("fields", F.get("positions", at)) for at, name in enumerate(COLUMNS)}
     return cells | {
         "is_record": F.isnotnull("record"),
         "record_fields": F.array_size("fields"),

@@ -1,157 +1,231 @@
 """Cutting CSV files of any size into records, with many tasks sharing each file.
 
-Spark's text source divides a file into *pieces* at the bytes of a line feed. Nearly always a piece
-is one record. It is not where a quoted field holds a line break, or where the halves of two UTF-16
-characters happen to spell a line feed. A first pass finds each file's header and whether either
-case occurs; only then are the pieces shuffled, to join them again.
+Spark's text source divides a stored file into lines. If a first pass shows that every line is one
+record, nothing is shuffled. Otherwise, as when a quoted field holds a line break, the lines are
+gathered into *blocks*; a file that is held in a table cell is cut into blocks directly.
+
+A block may begin inside a quoted field, which only the blocks before it can tell. So each block is
+summarised for both cases, the summaries of a file are chained, and the few records that cross a
+border are handed whole to the block in which they began.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickledger.functions import csv
-from brickledger.operators.running import sum_before, with_running
-from brickledger.sources.storage import StoragePath
+from brickledger.operators.joins import attach
+from brickledger.operators.layout import computed_once, shuffle_partitions
+from brickledger.sources import folders
 from brickledger.workspace import checkpointed, staged
 
-_OPEN_FILES = 32
-_MARK = "\N{BYTE ORDER MARK}"
-_UTF8_MARK_BYTES = 3
+# The size of a block: in lines for a stored file, and in bytes for a file in a table cell.
+BLOCK_LINES = 2_000
+BLOCK_BYTES = 1 << 20
 
+_FILE = ["file_id", "file_name"]
+_BLOCK = ["file_id", "block"]
 
-def split_large_files(
-    spark: SparkSession, paths: Sequence[str], skip_padding: bool = False
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each encoding among the files, their headers and their other records.
 
-    The headers have ``file_name`` and ``header_record``, which is null for a file that does not
-    decode. The records have ``file_name`` and ``record``.
-    """
-    by_encoding = defaultdict(list)
-    encodings = {mark: name for name, mark in csv.UTF16_MARKS.items()}
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        starts = pool.map(lambda path: StoragePath(spark, path).read_start(2), paths)
-        for path, start in zip(paths, starts):
-            by_encoding[encodings.get(start, csv.UTF8)].append(path)
-    for encoding, group in by_encoding.items():
-        yield _split_files(spark, group, encoding, skip_padding)
-
-
-def _split_files(
-    spark: SparkSession, paths: list[str], encoding: str, skip_padding: bool
-) -> tuple[DataFrame, DataFrame]:
-    line_feed = "\n".encode(encoding).decode("ascii")
-    pieces = spark.read.text(paths, lineSep=line_feed).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        "_metadata.file_size",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("piece_no"),
-        F.col("value").cast("binary").alias("piece"),
-    )
-    text = csv.try_decode(F.col("piece"), encoding)
-    is_odd = F.octet_length("piece") % len(line_feed) == 1
-    unmarked = F.when(F.col("split") == 0, F.ltrim("text", F.lit(_MARK))).otherwise(F.col("text"))
-    opens_quote = csv.ends_inside_quotes(unmarked, skip_padding)
-    keeps_quote = csv.ends_inside_quotes(F.concat(F.lit('"'), "text"), skip_padding)
-    position = F.struct("split", "piece_no")
-
-    def describe(pieces: DataFrame) -> DataFrame:
-        first_line = F.when(unmarked.rlike(r"[^ \t\r]|\r(?!\z)"), F.struct(position.alias("at"), "text"))
-        unread_bytes = F.max("file_size") - F.sum(F.octet_length("piece") + len(line_feed))
-        return staged(
-            pieces.withColumn("text", text)
-            .groupBy("file_name")
-            .agg(
-                F.bool_or(is_odd).alias("cut_inside_character"),
-                F.bool_or(opens_quote).alias("cut_inside_quotes"),
-                F.bool_and(F.isnotnull("text")).alias("decodes"),
-                F.min(first_line).alias("header"),
-                # The text source hides a UTF-8 mark, and whether the last piece had a line end.
-                F.when(~unread_bytes.isin(0, _UTF8_MARK_BYTES), F.max(position)).alias("unended"),
-            )
-        )
-
-    files = describe(pieces)
-    if not files.where("cut_inside_character").isEmpty():
-        pieces = _rejoin(pieces, is_odd, ~is_odd, line_feed)
-        files = describe(pieces)
-    if not files.where("decodes AND cut_inside_quotes").isEmpty():
-        pieces = _rejoin(pieces.withColumn("text", text), opens_quote, keeps_quote, line_feed)
-        files = describe(pieces)
-
-    def records_of(text: Column, at: Column, starts_file: bool) -> Column:
-        line_end = F.when(at == F.col("unended"), "").otherwise("\n")
-        return csv.split_records(F.concat(text, line_end), skip_padding, starts_file)
-
-    header = F.get(records_of(F.col("header.text"), F.col("header.at"), True), 0)
-    body = pieces.join(files.where("decodes"), "file_name").where(position > F.col("header.at"))
-    return (
-        files.select("file_name", F.when(F.col("decodes"), header).alias("header_record")),
-        body.select("file_name", F.explode(records_of(text, position, False)).alias("record")),
-    )
+@dataclass(frozen=True)
+class SplitFiles:
+    """Large files as their headers and their other records."""
 
+    # file_id, file_name and header_record, which is null for a file that does not decode.
+    headers: DataFrame
+    # file_id and record.
+    records: DataFrame
 
-def _rejoin(pieces: DataFrame, opens: Column, keeps_open: Column, separator: str) -> DataFrame:
-    """Join the pieces that were cut inside something: a character or a quoted field.
 
-    ``opens`` tells whether a piece ends inside if it starts outside, ``keeps_open`` whether it
-    does if it starts inside. Each split is followed for both starts on its own; chaining the
-    splits' outcomes, one row per split, then tells which start was the true one.
-    """
-    in_split = Window.partitionBy("file_name", "split").orderBy("piece_no")
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    columns = ["file_name", "file_size", "split", "piece_no", "piece"]
-    steps = pieces.select(*columns, opens.alias("from_outside"), keeps_open.alias("from_inside"))
-    followed = _chain(steps.fillna(False), in_split).withColumns(
-        {
-            "before_from_outside": F.lag("from_outside", 1, False).over(in_split),
-            "before_from_inside": F.lag("from_inside", 1, True).over(in_split),
-        }
+def split_stored_files(
+    spark: SparkSession, paths: Sequence[str], encoding: str, skip_padding: bool = False
+) -> SplitFiles:
+    """Split the files at ``paths``, which all have one encoding."""
+    lines = folders.read_lines(spark, paths, _line_feed(encoding))
+    by_line = _split_line_by_line(lines, encoding, skip_padding)
+    return by_line or _split_blocks(_gather_blocks(lines, encoding), skip_padding)
+
+
+def split_file_cells(files: DataFrame, skip_padding: bool = False) -> SplitFiles:
+    """Split the files of a table. The task that reads a cell only cuts its bytes at line ends."""
+    content, encoding = F.col("file_bytes"), F.col("encoding")
+    patterns = [F.when(encoding == name, _block_pattern(name)) for name in csv.BYTE_ORDER_MARKS]
+    raw = F.decode(csv.without_mark(content), csv.BYTES_AS_TEXT)
+    cuts = F.posexplode(F.regexp_extract_all(raw, F.coalesce(*patterns), 0))
+    blocks = (
+        files.withColumn("encoding", csv.encoding_of(content))
+        .select(*_FILE, "encoding", cuts.alias("block", "content"))
+        .repartition(shuffle_partitions(files.sparkSession), *_BLOCK)
+        .withColumn("content", F.encode("content", csv.BYTES_AS_TEXT))
+    )
+    return _split_blocks(checkpointed(blocks), skip_padding)
+
+
+def _split_line_by_line(lines: DataFrame, encoding: str, skip_padding: bool) -> SplitFiles | None:
+    """Take each line for a record, or return ``None`` if that would be wrong for any file."""
+    text, position = F.col("text"), F.struct("split", "line_no")
+    # Positions can differ between two passes, so the header is recognised by what it says.
+    is_header = text.contains("house_id")
+    is_whole = F.coalesce(~csv.ends_inside_quotes(text, skip_padding), F.lit(False))
+    decoded = computed_once(lines, "text", csv.try_decode(F.col("content"), F.lit(encoding)))
+    files = decoded.groupBy(*_FILE).agg(
+        csv.try_decode(_unmarked(F.min_by("content", position), encoding), F.lit(encoding)),
+        # Unlike bool_and, a set lets Spark keep the first line without sorting all the lines.
+        (F.collect_set(is_whole) == F.array(F.lit(True)))
+        & (F.count_if(is_header) == 1)
+        & ~(_lacks_last_line_feed(encoding) & F.max_by(text.endswith("\r"), position)),
     )
-    followed = staged(followed)
-    splits = followed.groupBy("file_name", "split").agg(
-        *[F.max_by(name, "piece_no").alias(name) for name in ("from_outside", "from_inside")]
+    files = staged(files.toDF(*_FILE, "text", "has_plain_lines"))
+    if not files.where(~(F.col("has_plain_lines") & is_header & is_whole)).isEmpty():
+        return None
+
+    record = F.when(text.endswith("\r"), _without_ends(text, 0, 1)).otherwise(text)
+    body = computed_once(lines, "text", F.decode("content", encoding)).where(~is_header)
+    records = computed_once(body, "record", record).where(F.ltrim("record", F.lit(" \t")) != "")
+    headers = files.select(*_FILE, record.alias("header_record"))
+    return SplitFiles(headers, records.select("file_id", "record"))
+
+
+def _gather_blocks(lines: DataFrame, encoding: str) -> DataFrame:
+    """Join lines into blocks that together hold exactly their file's bytes after its mark."""
+    line_feed = _line_feed(encoding)
+    content, block = F.col("content"), F.col("block")
+    numbered = lines.withColumn("block", F.struct("split", F.expr(f"line_no div {BLOCK_LINES:d}")))
+    blocks = checkpointed(
+        numbered.groupBy(*_FILE, "file_size", "block").agg(_joined_lines("line_no", line_feed))
     )
-    starts = _chain(splits, in_file).select(
-        "file_name", "split", F.lag("from_outside", 1, False).over(in_file).alias("split_inside")
+    # The halves of two UTF-16 characters can spell a line feed. A cut there leaves an odd length.
+    is_odd = F.octet_length(content) % len(line_feed) == 1
+    if not blocks.where(is_odd).isEmpty():
+        blocks = _mend_characters(blocks, is_odd, line_feed)
+
+    ends = blocks.groupBy("file_id").agg(
+        F.min(block).alias("first"),
+        F.when(_lacks_last_line_feed(encoding), F.max(block)).alias("unended"),
     )
-    placed = followed.join(staged(starts), ["file_name", "split"]).select(
-        *columns,
-        F.expr("if(split_inside, before_from_inside, before_from_outside) AS starts_inside"),
-        F.expr("if(split_inside, from_inside, from_outside) AS ends_inside"),
+    unmarked = F.when(block == F.col("first"), _unmarked(content, encoding)).otherwise(content)
+    line_end = F.when(block == F.col("unended"), F.lit(b"")).otherwise(F.lit(line_feed))
+    return attach(blocks, ends, ["file_id"]).withColumns(
+        {"content": F.concat(unmarked, line_end), "encoding": F.lit(encoding)}
     )
 
-    is_fragment = F.col("starts_inside") | F.col("ends_inside")
-    ended_before = {"whole_no": sum_before((~F.col("ends_inside")).cast("int"))}
-    fragments = with_running(
-        placed.where(is_fragment), ["file_name"], ["split", "piece_no"], ended_before
+
+def _mend_characters(blocks: DataFrame, is_odd: Column, line_feed: bytes) -> DataFrame:
+    """Merge each block that begins in the middle of a character into the one before it."""
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    odd_before = F.count_if("is_odd").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    owners = (
+        blocks.select(*_BLOCK, is_odd.alias("is_odd"))
+        .withColumn("owner", F.when(odd_before % 2 == 0, F.col("block")))
+        .withColumn("owner", F.last("owner", ignorenulls=True).over(in_file))
+    )
+    merged = blocks.join(owners, _BLOCK).groupBy(*_FILE, "file_size", "owner")
+    joined = merged.agg(_joined_lines("block", line_feed))
+    return checkpointed(joined.withColumnRenamed("owner", "block"))
+
+
+def _split_blocks(blocks: DataFrame, skip_padding: bool) -> SplitFiles:
+    """Split files from their stored blocks, each of which ends at a line end or the file's."""
+    decoded = computed_once(blocks, "text", csv.try_decode(F.col("content"), F.col("encoding")))
+    summaries = checkpointed(_summarize(decoded, skip_padding))
+    handovers = staged(_handovers(summaries))
+
+    header_block = F.when(F.isnotnull("opening"), F.col("block"))
+    opening = F.min_by(F.concat_ws("", "opening", "received"), header_block)
+    header = F.when(F.bool_and("decodes"), csv.first_record(opening, skip_padding))
+    files = staged(
+        summaries.join(handovers, _BLOCK, "left")
+        .groupBy(*_FILE)
+        .agg(header.alias("header_record"), F.min(header_block).alias("header_block"))
+    )
+
+    header_blocks = files.dropna().select("file_id", "header_block")
+    readable = attach(decoded, header_blocks, ["file_id"], "inner")
+    kept = _without_ends(F.col("text"), F.zeroifnull("given_bytes"), 0)
+    records = csv.split_records(F.concat_ws("", kept, "received"), skip_padding)
+    numbered = readable.join(handovers, _BLOCK, "left").select(
+        *_BLOCK, "header_block", F.posexplode(records).alias("record_no", "record")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "piece_no", "piece")))
-    wholes = fragments.groupBy("file_name", "file_size", "whole_no").agg(in_order.alias("parts"))
-    content = F.array_join(F.col("parts.piece").cast("array<string>"), separator).cast("binary")
-    first = F.get("parts", 0)
-    joined = wholes.select("file_name", "file_size", first["split"], first["piece_no"], content)
-    return placed.where(~is_fragment).select(*columns).union(checkpointed(joined))
+    body = numbered.where("record_no > 0 OR block <> header_block")
+    return SplitFiles(files.drop("header_block"), body.select("file_id", "record"))
 
 
-def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Make ``from_outside`` and ``from_inside`` describe all steps of the window so far.
+def _summarize(blocks: DataFrame, skip_padding: bool) -> DataFrame:
+    """How each block reads if it begins outside a quoted field, and how if it begins inside.
 
-    A step either sets the state whatever it was, keeps it, or flips it. So the state is that of
-    the last setting step, or else the start, flipped once for each flipping step since.
+    From outside, ``opening`` is its first record. From inside, ``rest`` is the text that belongs
+    to the record begun earlier, which may be all of it.
     """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flips = F.count_if(from_outside & ~from_inside).over(so_far)
-    flipped = F.col("flipped")
-    setting = F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(so_far)
-    return steps.withColumn("flipped", flips % 2 == 1).withColumns(
-        {
-            "from_outside": F.coalesce(setting, F.lit(False)) != flipped,
-            "from_inside": F.coalesce(setting, F.lit(True)) != flipped,
-        }
+    text = F.col("text")
+    continued = F.concat(F.lit('"'), text)
+    rest = F.substr(csv.first_record(continued, skip_padding, as_written=True), F.lit(2))
+    return computed_once(blocks, "rest", rest).select(
+        *_FILE,
+        "block",
+        text.isNotNull().alias("decodes"),
+        csv.first_record(text, skip_padding, as_written=True).alias("opening"),
+        csv.ends_inside_quotes(text, skip_padding).alias("opens"),
+        csv.ends_inside_quotes(continued, skip_padding).alias("stays_open"),
+        "rest",
+        (F.col("rest") == text).alias("rest_is_all"),
     )
+
+
+def _handovers(summaries: DataFrame) -> DataFrame:
+    """For the blocks that share a record: the ``given_bytes`` at the start, and text ``received``.
+
+    A block either sets the quoting state whatever it was, keeps it, or flips it. So the state
+    after a block is that of the last setting block, flipped once for each flipping block since.
+    """
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    last_set = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(before)
+    begins_a_record = ~(F.col("begins_inside") & F.col("rest_is_all"))
+    continuing = (
+        summaries.select(*_BLOCK, opens, stays_open, "rest_is_all")
+        .withColumn("flipped", F.count_if(opens & ~stays_open).over(before) % 2 == 1)
+        .withColumn("begins_inside", F.coalesce(last_set, F.lit(False)) != flipped)
+        .withColumn("owner", F.max(F.when(begins_a_record, F.col("block"))).over(before))
+        .where("begins_inside")
+        .join(summaries.select(*_BLOCK, "rest"), _BLOCK)
+    )
+    sides = "stack(2, block, octet_length(rest), NULL, owner, 0, rest) AS (party, given, taken)"
+    parties = continuing.selectExpr(*_BLOCK, sides).groupBy("file_id", "party")
+    received = F.expr("listagg(taken) WITHIN GROUP (ORDER BY block)")
+    return parties.agg(F.max("given"), received).toDF(*_BLOCK, "given_bytes", "received")
+
+
+def _line_feed(encoding: str) -> bytes:
+    return "\n".encode(encoding)
+
+
+def _block_pattern(encoding: str) -> str:
+    """Matches about ``BLOCK_BYTES`` raw bytes and then whole code units up to a line feed."""
+    unit = len(_line_feed(encoding))
+    line_feed = "".join(rf"\x{byte:02X}" for byte in _line_feed(encoding))
+    length = BLOCK_BYTES - BLOCK_BYTES % unit
+    return rf"(?s)\G.{{0,{length}}}+(?:(?!{line_feed}).{{1,{unit}}}+)*+(?:{line_feed})?"
+
+
+def _joined_lines(order: str, line_feed: bytes) -> Column:
+    joined = f"listagg(content, x'{line_feed.hex()}') WITHIN GROUP (ORDER BY {order})"
+    return F.expr(joined).alias("content")
+
+
+def _lacks_last_line_feed(encoding: str) -> Column:
+    """An aggregate over the lines or blocks of a file, since the text source does not tell."""
+    unread = F.max("file_size") - F.sum(F.octet_length("content") + len(_line_feed(encoding)))
+    return ~unread.isin(0, len(csv.BYTE_ORDER_MARKS[csv.UTF8]))
+
+
+def _unmarked(first_line: Column, encoding: str) -> Column:
+    # The text source has already dropped a UTF-8 mark.
+    return first_line if encoding == csv.UTF8 else csv.without_mark(first_line)
+
+
+def _without_ends(text: Column, start_bytes: Column | int, end_bytes: int) -> Column:
+    length = F.octet_length(text) - start_bytes - end_bytes
+    return F.substr(text.cast("binary"), F.lit(start_bytes + 1), length).cast("string")

@@ -29,6 +29,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -49,6 +53,7 @@ class StoragePath:
     def remove(self) -> None:
         """Remove this path and all below it. Only for what the caller itself has just made."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def move_to(self, target: "StoragePath") -> None:
         if not self._system.rename(self._path, target._path):

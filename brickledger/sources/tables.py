@@ -20,7 +20,7 @@ class Table:
     """A table in a versioned folder. The earlier rows stay readable until new ones are complete.
 
     ``schema`` fixes the columns; without it the table takes whatever it is given. ``sort_by`` is
-    the order in which rows are stored.
+    the order in which rows are stored. For ``keep`` see ``VersionedFolder``.
     """
 
     def __init__(
@@ -29,20 +29,25 @@ class Table:
         path: str,
         schema: StructType | None = None,
         sort_by: Sequence[str] = (),
+        keep: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.sort_by = sort_by
-        self.versions = VersionedFolder(spark, path)
+        self.versions = VersionedFolder(spark, path, keep)
 
     def exists(self) -> bool:
         return bool(self.versions.numbers())
 
     def create_if_absent(self, holding: str | None = None) -> "Table":
-        """Create the table, either empty or ``holding`` existing Parquet data, which stays put."""
+        """Create the table, empty or ``holding`` another table's or plain Parquet data.
+
+        That data is referred to where it lies, and is never changed.
+        """
         if not self.exists():
-            self.versions.publish([str(require(self.spark, holding))] if holding else [])
+            source = holding and VersionedFolder(self.spark, str(require(self.spark, holding)))
+            self.versions.publish(source.folders_or_itself() if source else [])
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -54,10 +59,13 @@ class Table:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Replace all rows, and return how many were loaded."""
-        rows = self._conformed(rows)
         with self.versions.draft(version) as draft:
-            ordered = sorted_for_storage(rows, self.sort_by) if self.sort_by else rows
-            return _write_counted(ordered, draft.path)
+            return _write_counted(self._arranged(rows), draft.path)
+
+    def append(self, rows: DataFrame, version: int) -> int:
+        """Make ``version`` the one before it plus ``rows``. Doing so twice adds them only once."""
+        with self.versions.draft(version, on_top_of=self.versions.folders(version - 1)) as draft:
+            return _write_counted(self._arranged(rows), draft.path)
 
     def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL in which ``{table}`` is this table and ``:name`` is a parameter.
@@ -66,6 +74,10 @@ class Table:
         """
         return self.spark.sql(sql, args=dict(parameters or {}), table=self.read())
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        conformed = self._conformed(rows)
+        return sorted_for_storage(conformed, self.sort_by) if self.sort_by else conformed
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema) if self.schema else rows
 
@@ -85,8 +97,14 @@ class RegionTable(Table):
         return self._publish(rows, [], version)
 
     def replace_regions(self, rows: DataFrame) -> int:
-        """Replace the regions that occur in ``rows``. The others' files are not touched."""
-        return self._publish(rows, self.versions.folders() if self.exists() else [], None)
+        """Replace the regions that occur in ``rows``. The others' files are not touched.
+
+        A table that was last written as a whole is first divided by region.
+        """
+        self.create_if_absent()
+        if not all(f"/{_REGION_KEY}=" in path for path in self.versions.folders()):
+            self.replace(self.read())
+        return self._publish(rows, self.versions.folders(), None)
 
     def read_region(self, region: str | None) -> DataFrame:
         digest = "none" if region is None else hashlib.sha256(region.encode()).hexdigest()
@@ -98,7 +116,7 @@ class RegionTable(Table):
         keyed = self._conformed(rows).withColumn(_REGION_KEY, digest)
         # Opening a file per region takes time however few the rows are, so all cores take part.
         tasks = max(self.spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-        with self.versions.draft(version) as draft:
+        with self.versions.draft(version, on_top_of=earlier) as draft:
             ordered = sorted_for_storage(keyed, [_REGION_KEY, *self.sort_by], tasks)
             loaded = _write_counted(ordered, draft.path, _REGION_KEY)
             kept = {path.rsplit("/", 1)[1]: path for path in earlier}
@@ -112,6 +130,11 @@ def house_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, HOUSE_SCHEMA, SORT_KEY)
 
 
+def house_table_by_region(spark: SparkSession, path: str) -> RegionTable:
+    """The register's table, for loads that replace only some regions."""
+    return RegionTable(spark, path, HOUSE_SCHEMA, ["house_id"])
+
+
 def publish(rows: DataFrame, path: str) -> int:
     """Replace a report or side output, and return its rows. ``Table(spark, path)`` reads it."""
     return Table(rows.sparkSession, path).replace(rows)

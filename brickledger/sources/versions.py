@@ -11,6 +11,7 @@ goes to a new subfolder, and a small marker file, written last, makes it the cur
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,12 +30,16 @@ class Draft:
 
 
 class VersionedFolder:
-    """An output folder with numbered versions and one writer at a time."""
+    """An output folder with numbered versions and one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``keep``, the object removes what it wrote itself once that many later versions exist.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self._root = StoragePath(spark, path)
         self._markers = self._root / "_published"
-        self._written: dict[int, StoragePath] = {}
+        self._keep = keep
+        self._own_paths: dict[int, list[StoragePath]] = defaultdict(list)
 
     def numbers(self) -> list[int]:
         """The published versions in ascending order."""
@@ -64,26 +69,29 @@ class VersionedFolder:
         self._marker(self._or_next(number)).write("\n".join(lines).encode())
 
     @contextmanager
-    def draft(self, number: int | None = None) -> Iterator[Draft]:
-        """Give a fresh folder to write to, and publish it if the block ends without an error."""
+    def draft(
+        self, number: int | None = None, on_top_of: Sequence[str] | None = None
+    ) -> Iterator[Draft]:
+        """Give a fresh folder to write to, and publish it if the block ends without an error.
+
+        A folder that is published ``on_top_of`` earlier ones may be part of later versions too.
+        """
         number = self._or_next(number)
         # Made first, so that a reader can tell an unfinished first version from a plain folder.
         self._markers.make_folder()
         fresh = self._root / f"v{number}-{uuid.uuid4().hex[:12]}"
-        draft = Draft(str(fresh), [str(fresh)])
+        draft = Draft(str(fresh), [*(on_top_of or []), str(fresh)])
         try:
             yield draft
         except Exception:
             fresh.remove()
             raise
         self.publish(draft.folders, number)
-        self._written[number] = fresh
-
-    def discard_own_versions(self, before: int) -> None:
-        """Remove the versions below a number that this very object wrote, as a stream must."""
-        for number in [number for number in self._written if number < before]:
-            self._marker(number).remove()
-            self._written.pop(number).remove()
+        self._own_paths[number].append(self._marker(number))
+        if on_top_of is None:
+            self._own_paths[number].append(fresh)
+        if self._keep:
+            self._remove_own_versions(up_to=number - self._keep)
 
     def superseded(self) -> list[str]:
         """The subfolders that the current version does not use.
@@ -95,6 +103,11 @@ class VersionedFolder:
         subfolders = [f"{root}/{name}" for name in self._root.names()]
         return [sub for sub in subfolders if not any(folder.startswith(sub) for folder in used)]
 
+    def _remove_own_versions(self, up_to: int) -> None:
+        for number in [number for number in self._own_paths if number <= up_to]:
+            for path in self._own_paths.pop(number):
+                path.remove()
+
     def _marker(self, number: int) -> StoragePath:
         return self._markers / f"{number:010d}"
 

@@ -3,9 +3,6 @@
 Spark's state store holds each building's latest change, so a stale change never gets through.
 The table is not rewritten for each batch: a batch's winning changes are stored beside it and
 applied when it is read, and every so often they are folded into a new version.
-
-A *step* is the number of batches applied so far. All that a batch writes is filed under its step
-and derived from the step before, so a batch that is repeated after a crash writes the same again.
 """
 
 from collections.abc import Sequence
@@ -21,7 +18,7 @@ from brickledger.operators.cleaning import finite_doubles
 from brickledger.schema import HOUSE_SCHEMA, SORT_KEY
 from brickledger.sources import datasets
 from brickledger.sources.tables import Table
-from brickledger.streaming.runtime import replay, start_appending, start_stateful
+from brickledger.streaming.runtime import replay, start_appending, start_steps
 from brickledger.workspace import scratch_folder
 
 # The twelve columns, and the change that wrote the row; null for a row that was stored before.
@@ -41,15 +38,17 @@ class LiveTable:
         self.spark = spark
         self.folder = folder
         self._fold_every = fold_every
-        self._folded = Table(spark, f"{folder}/houses", LIVE_SCHEMA, SORT_KEY)
+        self._folded = Table(spark, f"{folder}/houses", LIVE_SCHEMA, SORT_KEY, keep=2)
         self._folded.create_if_absent(holding)
-        self._winners = Table(spark, f"{folder}/winning_changes", _WINNER_SCHEMA)
+        self._winners = Table(
+            spark, f"{folder}/winning_changes", _WINNER_SCHEMA, keep=2 * fold_every
+        )
 
     def last_step(self) -> int:
         return max(self._winners.versions.numbers(), default=0)
 
     def read(self, step: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows after a step, by default the last; ``only`` those of some ``house_id`` values."""
+        """The rows after a step, by default the last; ``only`` those of some house ids."""
         step = self.last_step() if step is None else step
         folded_at = max(number for number in self._folded.versions.numbers() if number <= step)
         parts = [self._folded.read(folded_at)]
@@ -67,8 +66,6 @@ class LiveTable:
         self._winners.replace(winners, version=step)
         if step % self._fold_every == 0:
             self._folded.replace(self.read(step), version=step)
-            self._folded.versions.discard_own_versions(before=step - self._fold_every)
-            self._winners.versions.discard_own_versions(before=step - self._fold_every)
         return self._winners.read(step)
 
 
@@ -87,15 +84,14 @@ def start_corrections(
     Changes that name no building are appended to ``changes_without_id`` in the table's folder.
     """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        step = batch_id + 1
+    def apply_batch(batch: DataFrame, step: int) -> None:
         winners = table.apply(batch, step)
         for report in reports:
             report.update(winners, step)
 
     latest = changes.latest_changes(changes.clean_changes(feed).select(*_WINNER_SCHEMA.names))
     return [
-        start_stateful(latest, "update", apply_batch, table.folder, "houses"),
+        start_steps(latest, apply_batch, table.folder, "houses"),
         start_appending(changes.without_house_id(feed), table.folder, "changes_without_id"),
     ]
 

@@ -1,5 +1,8 @@
 """Loading register files and export lines as they arrive, each exactly once across restarts."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,42 +12,70 @@ from brickledger.functions.calendar import is_invalid_year
 from brickledger.operators.cleaning import clean
 from brickledger.operators.grouping import row_count
 from brickledger.schema import COLUMNS, HOUSE_SCHEMA
-from brickledger.sources import datasets, deliveries, exports
-from brickledger.streaming.runtime import replay, start_appending
+from brickledger.session import run_together
+from brickledger.sources import datasets, deliveries, exports, folders
+from brickledger.sources.tables import Table
+from brickledger.streaming import runtime
 from brickledger.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
 
-def watch_csv_folder(spark: SparkSession, source: str) -> DataFrame:
-    """A stream of the CSV files that are moved into a folder, as ``start_file_load`` takes it."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.option("maxFileAge", "36500d").load(source, "binaryFile", schema)
-    return files.select(F.xxhash64("path"), "path", "content").toDF(*datasets.FILE_SCHEMA.names)
+_FILE_HOUSE_SCHEMA = StructType([datasets.FILE_SCHEMA["file_id"], *HOUSE_SCHEMA])
+_LINE_HOUSE_SCHEMA = StructType([datasets.LINE_SCHEMA["line_id"], *HOUSE_SCHEMA])
 
 
-def start_file_load(files: DataFrame, folder: str) -> list[StreamingQuery]:
-    """Append the files' cleaned rows to ``folder/houses``, and list the ``unusable_files``."""
-    parsed = deliveries.with_cells(deliveries.records_of_files(files))
-    houses = clean(deliveries.register_rows(parsed)).select("file_id", *COLUMNS)
-    return [
-        start_appending(houses, folder, "houses"),
-        start_appending(deliveries.unusable_files(parsed), folder, "unusable_files"),
-    ]
+def delivered_houses(spark: SparkSession, folder: str) -> Table:
+    """The table that a file load fills: ``file_id`` and the twelve cleaned columns."""
+    return Table(spark, f"{folder}/houses", _FILE_HOUSE_SCHEMA, keep=runtime.KEPT_VERSIONS)
+
+
+def start_folder_load(spark: SparkSession, source: str, folder: str) -> list[StreamingQuery]:
+    """``start_file_load`` for the CSV files, of any size, that are moved into ``source``."""
+    listing = folders.watch_files(spark, source)
+    return start_file_load(listing, folder, deliveries.records_of_listing)
+
+
+def start_file_load(
+    files: DataFrame,
+    folder: str,
+    records_of: Callable[[DataFrame], DataFrame] = deliveries.records_of_files,
+) -> list[StreamingQuery]:
+    """Append the files' cleaned rows to ``delivered_houses``, and list the ``unusable_files``."""
+    spark = files.sparkSession
+    houses = delivered_houses(spark, folder).create_if_absent()
+    unusable = Table(spark, f"{folder}/unusable_files", keep=runtime.KEPT_VERSIONS)
+    unusable.create_if_absent()
+
+    def load(batch: DataFrame, step: int) -> None:
+        parsed = deliveries.with_cells(records_of(batch))
+        counts = run_together(
+            batch.sparkSession,
+            lambda: houses.append(clean(deliveries.register_rows(parsed)), step),
+            lambda: unusable.append(deliveries.unusable_files(parsed), step),
+        )
+        log.info("Batch %d loaded %d rows and had %d unusable files", step, *counts)
+
+    return [runtime.start_steps(files, load, folder, "houses")]
 
 
 def start_export_load(lines: DataFrame, folder: str) -> list[StreamingQuery]:
-    """Append decoded lines to ``folder/houses``, and damaged ones to ``rejected_lines``."""
+    """Append decoded lines to ``folder/houses``, and damaged ones to ``rejected_lines``.
+
+    Both keep the stream's columns beside ``line_text``, which say where a line comes from.
+    """
+    origin = lines.drop("line_text").columns
     return [
-        start_appending(exports.decode_lines(lines, keep=["line_id"]), folder, "houses"),
-        start_appending(exports.rejected_lines(lines), folder, "rejected_lines"),
+        runtime.start_appending(exports.decode_lines(lines, keep=origin), folder, "houses"),
+        runtime.start_appending(exports.rejected_lines(lines), folder, "rejected_lines"),
     ]
 
 
 def stream_register_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into a table, and total that table by file and region."""
     folder = scratch_folder(spark, "stream")
-    replay(datasets.register_files(spark, data_dir), lambda files: start_file_load(files, folder))
-    schema = StructType([datasets.FILE_SCHEMA["file_id"], *HOUSE_SCHEMA])
-    houses = spark.read.schema(schema).parquet(f"{folder}/houses")
+    files = datasets.register_files(spark, data_dir)
+    runtime.replay(files, lambda stream: start_file_load(stream, folder))
+    houses = delivered_houses(spark, folder).read()
     return houses.groupBy("file_id", "region").agg(
         row_count(),
         F.count_if(is_invalid_year(F.col("maintenance_year"))).alias("invalid_years"),
@@ -55,11 +86,9 @@ def stream_register_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into a table and its rejects, and return what became of every line."""
     folder = scratch_folder(spark, "stream")
-    replay(datasets.export_lines(spark, data_dir), lambda lines: start_export_load(lines, folder))
-    schema = StructType([datasets.LINE_SCHEMA["line_id"], *HOUSE_SCHEMA])
-    houses = spark.read.schema(schema).parquet(f"{folder}/houses")
-    rejects = spark.read.schema("line_id bigint, field_count int").parquet(f"{folder}/rejected_lines")
-    loaded = houses.select(
+    lines = datasets.export_lines(spark, data_dir)
+    runtime.replay(lines, lambda stream: start_export_load(stream, folder))
+    loaded = runtime.read_appended(spark, folder, "houses", _LINE_HOUSE_SCHEMA).select(
         "line_id",
         F.lit("loaded").alias("outcome"),
         F.lit(len(COLUMNS)).alias("field_count"),
@@ -68,5 +97,6 @@ def stream_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "square",
         "description",
     )
+    rejects = runtime.read_appended(spark, folder, "rejected_lines", loaded.schema)
     rejected = rejects.withColumn("outcome", F.lit("rejected"))
     return loaded.unionByName(rejected, allowMissingColumns=True)

@@ -28,18 +28,17 @@ class LiveHistogram:
 
     def __init__(self, table: LiveTable):
         self._table = table
-        self._counts = Table(table.spark, f"{table.folder}/decade_histogram", _HISTOGRAM_SCHEMA)
+        self._counts = _report_table(table, "decade_histogram", _HISTOGRAM_SCHEMA)
         if not self._counts.exists():
             counts = reports.count_decades(table.read()).withColumn("net_change", F.lit(0))
             self._counts.replace(counts, version=table.last_step())
 
     def update(self, winners: DataFrame, step: int) -> None:
-        """Take the changed buildings' earlier rows out of their decades, and put the new ones in."""
+        """Take the changed buildings' earlier rows out of their decades, and add the new ones."""
         leaving = _moves(self._table.read(step - 1, only=winners), -1)
         arriving = _moves(winners.where("NOT is_delete"), 1)
         moves = self._counts.read(step - 1).union(leaving).union(arriving)
         self._counts.replace(moves.groupBy("decade").agg(*sums("row_count", "net_change")), step)
-        self._counts.versions.discard_own_versions(before=step + 1 - KEPT_VERSIONS)
 
     def read(self) -> DataFrame:
         """The decades that have rows. Emptied ones stay stored, to remember their net change."""
@@ -58,7 +57,7 @@ class LiveTopHouses:
         self._table = table
         self._count = count
         self._reserve = max(reserve, count)
-        self._leaders = Table(table.spark, f"{table.folder}/leading_houses", reports.LISTING_SCHEMA)
+        self._leaders = _report_table(table, "leading_houses", reports.LISTING_SCHEMA)
         if not self._leaders.exists():
             self._keep_leaders_of(table.read(), table.last_step())
             self._write_file()
@@ -71,7 +70,6 @@ class LiveTopHouses:
         if self._keep_leaders_of(certain, step) < self._count:
             self._keep_leaders_of(self._table.read(step), step)
         self._write_file()
-        self._leaders.versions.discard_own_versions(before=step + 1 - KEPT_VERSIONS)
 
     def read(self) -> DataFrame:
         return exports.read_result_file(self._table.spark, self.path, reports.LISTING_SCHEMA)
@@ -104,5 +102,9 @@ def _follow_feed(
     return report.read()
 
 
+def _report_table(table: LiveTable, name: str, schema: StructType) -> Table:
+    return Table(table.spark, f"{table.folder}/{name}", schema, keep=KEPT_VERSIONS)
+
+
 def _moves(houses: DataFrame, direction: int) -> DataFrame:
     return houses.select(decade(F.col("maintenance_year")), F.lit(direction), F.lit(direction))

@@ -1,46 +1,82 @@
-"""Reports that Spark's state store keeps current, published after each batch."""
+"""Reports over all that a stream has brought so far, published after each batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from brickledger.functions.calendar import is_invalid_year, utc_day
 from brickledger.operators.changes import clean_changes
 from brickledger.operators.cleaning import clean
-from brickledger.operators.grouping import row_count
+from brickledger.operators.grouping import row_count, sums
 from brickledger.operators.ranking import first_by, greatest_first, nulls_last
 from brickledger.operators.running import numbered
 from brickledger.sources import datasets
 from brickledger.sources.tables import Table
-from brickledger.streaming.runtime import replay, start_publishing
-from brickledger.workspace import checkpointed, scratch_folder
+from brickledger.streaming.runtime import KEPT_VERSIONS, replay, start_steps
+from brickledger.workspace import scratch_folder, staged
+
+_DAILY_QUALITY_COLUMNS = """
+    changed_day date, upserts long, deletes long, no_house_id long, invalid_years long, no_area long
+"""
+_REGION_REPORT_COLUMNS = """
+    region string, row_count long, place int, avg_year double,
+    max_square double, largest_house_id string, min_square double, smallest_house_id string
+"""
+
+
+def daily_quality(spark: SparkSession, folder: str) -> Table:
+    """The table of the feed's volume and faults by UTC day of change."""
+    schema = StructType.fromDDL(_DAILY_QUALITY_COLUMNS)
+    return Table(spark, f"{folder}/daily_quality", schema, keep=KEPT_VERSIONS)
+
+
+def region_reports(spark: SparkSession, folder: str) -> Table:
+    """The table of each region's rank, mean year, and largest and smallest building."""
+    schema = StructType.fromDDL(_REGION_REPORT_COLUMNS)
+    return Table(spark, f"{folder}/region_reports", schema, keep=KEPT_VERSIONS)
 
 
 def start_daily_quality(feed: DataFrame, folder: str) -> list[StreamingQuery]:
-    """Keep ``folder/daily_quality``: the feed's volume and faults by UTC day of change.
+    """Keep ``daily_quality`` current from a stream of changes.
 
     A change counts once and on its own day however late its copies come, so the state holds
     every change id that was ever seen.
     """
-    changes = clean_changes(feed).select(
+    is_upsert = ~F.col("is_delete")
+    counted = {
+        "upserts": is_upsert,
+        "deletes": ~is_upsert,
+        "no_house_id": F.isnull("house_id"),
+        "invalid_years": is_upsert & is_invalid_year(F.col("maintenance_year")),
+        "no_area": is_upsert & F.isnull("square"),
+    }
+    deliveries = clean_changes(feed).select(
         "change_id",
         utc_day(F.col("changed_at")).alias("changed_day"),
-        (~F.col("is_delete")).alias("upserts"),
-        F.col("is_delete").alias("deletes"),
-        F.isnull("house_id").alias("no_house_id"),
-        (~F.col("is_delete") & is_invalid_year(F.col("maintenance_year"))).alias("invalid_years"),
-        (~F.col("is_delete") & F.isnull("square")).alias("no_area"),
+        *[holds.cast("long").alias(name) for name, holds in counted.items()],
+        F.current_timestamp().alias("batch_time"),
+    )
+    # Unlike dropDuplicates, an aggregate merges a change's copies before the shuffle. In a stream
+    # the current time is that of the batch, so a change is new if it has been seen at no other.
+    changes = deliveries.groupBy("change_id", "changed_day", *counted).agg(
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-    counts = [F.count_if(name).alias(name) for name in changes.columns[2:]]
-    days = changes.dropDuplicates(["change_id"]).groupBy("changed_day").agg(*counts)
-    return [start_publishing(days, folder, "daily_quality")]
+    table = daily_quality(feed.sparkSession, folder).create_if_absent()
+
+    def add_new_changes(batch: DataFrame, step: int) -> None:
+        both = batch.where("is_new").select("changed_day", *counted).union(table.read(step - 1))
+        table.replace(both.groupBy("changed_day").agg(*sums(*counted)), step)
+
+    return [start_steps(changes, add_new_changes, folder, "daily_quality")]
 
 
 def start_region_reports(raw: DataFrame, folder: str) -> list[StreamingQuery]:
-    """Keep ``folder/region_reports``: the ranking, mean year and extreme buildings by region."""
+    """Keep ``region_reports`` current from a stream of raw rows. The state is a row per region."""
     measured_id = F.when(F.isnotnull("square"), F.col("house_id"))
     largest_first = [F.isnull("square"), *greatest_first("square", "house_id")]
-    regions = clean(raw).groupBy("region").agg(
+    houses = clean(raw)
+    regions = houses.groupBy("region").agg(
         row_count(),
         F.avg("maintenance_year").alias("avg_year"),
         F.max("square").alias("max_square"),
@@ -48,23 +84,26 @@ def start_region_reports(raw: DataFrame, folder: str) -> list[StreamingQuery]:
         F.min("square").alias("min_square"),
         first_by(measured_id, nulls_last("square", "house_id")).alias("smallest_house_id"),
     )
+    table = region_reports(raw.sparkSession, folder).create_if_absent()
 
-    def rank(batch: DataFrame) -> DataFrame:
-        ranked = numbered(checkpointed(batch), greatest_first("row_count", "region"))
-        return ranked.select("region", "row_count", "place", *batch.columns[2:])
+    def publish_ranked(totals: DataFrame, step: int) -> None:
+        # Ranking reads its input twice, which the state store should not be asked to do.
+        table.replace(numbered(staged(totals), greatest_first("row_count", "region")), step)
 
-    return [start_publishing(regions, folder, "region_reports", rank)]
+    return [start_steps(regions, publish_ranked, folder, "region_reports", "complete")]
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily quality figures after the whole change feed has been streamed."""
     folder = scratch_folder(spark, "stream")
-    replay(datasets.register_changes(spark, data_dir), lambda feed: start_daily_quality(feed, folder))
-    return Table(spark, f"{folder}/daily_quality").read()
+    feed = datasets.register_changes(spark, data_dir)
+    replay(feed, lambda stream: start_daily_quality(stream, folder))
+    return daily_quality(spark, folder).read()
 
 
 def stream_region_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region report after the whole register has been streamed."""
     folder = scratch_folder(spark, "stream")
-    replay(datasets.register_rows(spark, data_dir), lambda raw: start_region_reports(raw, folder))
-    return Table(spark, f"{folder}/region_reports").read()
+    raw = datasets.register_rows(spark, data_dir)
+    replay(raw, lambda stream: start_region_reports(stream, folder))
+    return region_reports(spark, folder).read()

@@ -1,16 +1,20 @@
-"""Starting streaming queries, and replaying a stored table through them."""
+"""Starting streaming queries, and replaying a stored table through them.
+
+A *step* is the number of batches applied so far. All that a batch writes is filed under its step
+and derived from the step before, so a batch that is repeated after a crash writes the same again.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from brickledger.sources.folders import watch_parquet
 from brickledger.sources.storage import StoragePath
-from brickledger.sources.tables import Table
-from brickledger.workspace import scratch_folder
+from brickledger.workspace import scratch_folder, scratch_scope
 
 # How many of its own versions of an output a stream keeps, for readers that are still on one.
 KEPT_VERSIONS = 5
@@ -24,49 +28,55 @@ _STATE_ON_DISK = {
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder or its subfolders."""
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(inbox)
-
-
 def start_appending(rows: DataFrame, folder: str, name: str) -> StreamingQuery:
-    """Append a stream to the Parquet table ``folder/name``.
+    """Append a stream to the Parquet table ``folder/name``, which ``read_appended`` reads.
 
     The file sink's own log hides the files of unfinished batches and skips repeated ones, so
     every row is read from the table exactly once.
     """
-    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")
-    return writer.start(f"{folder}/{name}", "parquet")
+    return _writer(rows, folder, name).start(f"{folder}/{name}", "parquet")
 
 
-def start_stateful(
-    rows: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None], folder: str, name: str
-) -> StreamingQuery:
-    """Hand each batch of a stateful stream to ``on_batch``, which must bear being repeated."""
-    spark = rows.sparkSession
-    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")
-    # Adaptive execution never merges state partitions, so Spark's default of 200 is a poor one.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, _STATE_ON_DISK | partitions):
-        return writer.outputMode(mode).foreachBatch(on_batch).start()
+def read_appended(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-def start_publishing(
-    totals: DataFrame,
+def start_steps(
+    rows: DataFrame,
+    on_step: Callable[[DataFrame, int], None],
     folder: str,
     name: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda report: report,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Replace the table ``folder/name`` with a streaming aggregate after each batch."""
-    table = Table(totals.sparkSession, f"{folder}/{name}")
+    """Hand each batch and its step, from 1, to ``on_step``, which must bear being repeated."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            on_step(batch, batch_id + 1)
+
+    spark = rows.sparkSession
+    # Adaptive execution never merges state partitions, so Spark's default of 200 is a poor one.
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if output_mode != "complete":
+        defaults |= _STATE_ON_DISK
+    with _unless_set(spark, defaults):
+        return _writer(rows, folder, name).outputMode(output_mode).foreachBatch(run_batch).start()
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        table.replace(finish(batch), version=batch_id)
-        table.versions.discard_own_versions(before=batch_id + 1 - KEPT_VERSIONS)
 
-    return start_stateful(totals, "complete", publish_batch, folder, name)
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have processed all input that has arrived."""
+    for query in queries:
+        query.processAllAvailable()
+
+
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Stop the queries when the block ends, however it ends. Their progress stays saved."""
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def replay(
@@ -74,7 +84,7 @@ def replay(
     start: Callable[[DataFrame], Sequence[StreamingQuery]],
     batches_per_run: Sequence[int] = (2, 1),
 ) -> None:
-    """Feed all of ``rows`` to a streaming job, for a backfill or a rehearsal.
+    """Feed all of a stored table's ``rows`` to a streaming job, for a backfill or a rehearsal.
 
     The rows are dealt out in turn into as many batches as ``batches_per_run`` adds up to, so they
     arrive out of order. The job is stopped after each run and resumes from its saved progress.
@@ -88,15 +98,15 @@ def replay(
     batches = waiting.names()
     for count in batches_per_run:
         arriving, batches = batches[:count], batches[count:]
-        queries = start(read_inbox(spark, str(inbox), rows.schema))
-        try:
+        with running(start(watch_parquet(spark, str(inbox), rows.schema))) as queries:
             for batch in arriving:
                 (waiting / batch).move_to(inbox / batch)
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
+                catch_up(queries)
+    folder.remove()
+
+
+def _writer(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")
 
 
 @contextmanager

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from brickledger.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -27,27 +32,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on the shared storage. It is removed when the application ends."""
-    folder = StoragePath(spark, shared_folder(spark)) / f"brickledger-{label}-{uuid.uuid4().hex}"
+    """Make a new folder on the shared storage.
+
+    It is removed when the application ends, or earlier with an enclosing ``scratch_scope``.
+    """
+    folder = StoragePath(spark, f"{shared_folder(spark)}/brickledger-{label}-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, as an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Best for narrow rows that are read whole."""
+    """Compute ``rows`` once and cut their lineage. Best for rows that are read whole."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.select("*").checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table.
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in a scratch folder, by default a new one.
 
-    Readers get column pruning, and the optimizer gets the table's true size, so it broadcasts
-    the table in a join exactly when it is small enough.
+    Readers get column pruning, and the optimizer gets the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'staged')}/rows"
+    path = f"{folder or scratch_folder(spark, 'staged')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -16,7 +16,7 @@ from brickledger.schema import COLUMNS, HOUSE_SCHEMA, RAW_SCHEMA
 from brickledger.sources import datasets
 
 MISSING = [None, "", "NA", "nan", "#N/A N/A"]
-JUNK_NUMBERS = ["?", "inf", "1e999", "12d", "0x1p3", "1_0", "١٢", ".", "+", "1e", " ", "1\x00", "--1"]
+JUNK_NUMBERS = "?|inf|1e999|12d|0x1p3|1_0|١٢|.|+|1e| |1\x00|--1".split("|")
 HOSTILE_TEXTS = [
     "\\N",
     "d:\\temp\\new\\",
@@ -32,7 +32,8 @@ HOSTILE_TEXTS = [
     "Null",
 ]
 IDS = [*map(str, range(1, 90)), "007", "7 ", "10-А", "\U0001f3e0", "\uffee"]
-REGIONS = ["Южный край", "ЮЖНЫЙ КРАЙ", " Южный\u00a0 край", "Южныи\u0306 край", "Север", "a/b=c", " "]
+ONE_REGION = ["Южный край", "ЮЖНЫЙ КРАЙ", " Южный\u00a0 край", "Южныи\u0306 край"]
+REGIONS = [*ONE_REGION, "Север", "a/b=c", " "]
 LOCALITIES = ["Ёлкино", "Елкино", "село Дальнее", "Озёрск", "Озёрск "]
 FULL_ADDRESSES = [
     pattern.format(number)
@@ -80,7 +81,9 @@ STORED_CELLS = {
     "description": [None, "", *HOSTILE_TEXTS],
 }
 
-ESCAPED_FIELDS = ["\\N", "\\\\N", "", "nan", "a\\tb", "\\\\t", "\\\\\\n", "\\x\\", "\\r\\N", "я" * 250]
+ESCAPES = ["\\N", "\\\\N", "", "nan", "a\\tb", "\\\\t", "\\\\\\n", "\\x\\", "\\r\\N"]
+ESCAPED_FIELDS = [*ESCAPES, "я" * 250]
+NUMERIC_FIELDS = ["1", " 2.5", "1e3", "\\N", "nan", "inf", "3000000000", "1,5", "", "NaN"]
 
 
 def write_data_folder(folder: Path, rows: int, seed: int = 7) -> str:
@@ -159,7 +162,7 @@ def _lines(draw, count):
             return draw.choice([*REGIONS[2:], "Восток", "", "\\N"])
         if HOUSE_SCHEMA[name].dataType == RAW_SCHEMA[name].dataType:
             return draw.choice(ESCAPED_FIELDS)
-        return draw.choice(["1", " 2.5", "1e3", "\\N", "nan", "inf", "3000000000", "1,5", "", "NaN"])
+        return draw.choice(NUMERIC_FIELDS)
 
     def line():
         fields = [field(name) for name in COLUMNS]
@@ -169,9 +172,9 @@ def _lines(draw, count):
 
 
 def _changes(draw, count):
-    starts = [datetime(year, month, 1, tzinfo=UTC) for year, month in [(2025, 2), (2025, 6), (1970, 1)]]
+    starts = [datetime(*month, 1, tzinfo=UTC) for month in [(2025, 2), (2025, 6), (1970, 1)]]
     offsets = [timedelta(0), timedelta(microseconds=-1), timedelta(hours=13), timedelta(days=3)]
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(hours=-1)]
+    delays = [timedelta(0), timedelta(1), timedelta(1, microseconds=1), timedelta(hours=-1)]
 
     def change(change_id):
         changed_at = draw.choice(starts) + draw.choice(offsets)

@@ -14,7 +14,7 @@ from brickledger.functions.cells import MISSING_MARKERS
 from brickledger.jobs import analysis, chains, intake
 from brickledger.plans import audits
 from brickledger.schema import COLUMNS, RAW_SCHEMA
-from brickledger.sources import datasets, deliveries
+from brickledger.sources import datasets, deliveries, large_files
 from brickledger.sources.tables import Table
 from brickledger.streaming import ingest
 from tests.support import awkward_tables
@@ -47,10 +47,10 @@ def test_files_are_bound_by_their_own_headers(spark, data_dir):
 
 def test_ragged_records_are_flagged(spark, data_dir):
     wanted = [
-        (number, row["house_id"], width, row["fields"], "short" if row["fields"] < width else "long")
+        (number, row["house_id"], width, fields, "short" if fields < width else "long")
         for number, file in delivered(data_dir).items()
         for row in file.rows()
-        if row["fields"] != (width := len(file.header))
+        if (fields := row["fields"]) != (width := len(file.header))
     ]
     assert_same_rows(intake.ragged_csv_records(spark, data_dir), wanted)
 
@@ -73,7 +73,8 @@ def test_audit_describes_every_file(spark, data_dir):
         ragged = sum(len(record) != len(file.header) for record in file.records)
         header = (",".join(file.missing), ",".join(extra), not file.missing)
         counts = (len(file.records), ragged)
-        wanted.append((number, file.encoding, len(content), *header, *counts, originals.get(content)))
+        original = originals.get(content)
+        wanted.append((number, file.encoding, len(content), *header, *counts, original))
         originals.setdefault(content, number)
     assert_same_rows(audits.register_file_audit(spark, data_dir), wanted)
 
@@ -143,7 +144,8 @@ def test_chain_lists_the_largest_delivered_houses(spark, data_dir):
 def test_streamed_files_are_each_loaded_once(spark, data_dir):
     groups = defaultdict(list)
     for number, file in delivered(data_dir).items():
-        for house in expected("clean_houses", data_dir, register_rows=as_register([file])).to_pylist():
+        cleaned = expected("clean_houses", data_dir, register_rows=as_register([file]))
+        for house in cleaned.to_pylist():
             groups[number, house["region"]].append(house)
     wanted = []
     for key, houses in groups.items():
@@ -153,36 +155,57 @@ def test_streamed_files_are_each_loaded_once(spark, data_dir):
     assert_same_rows(ingest.stream_register_files(spark, data_dir), wanted, tolerance=1e-11)
 
 
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Put a block border after nearly every line of a large file."""
+    monkeypatch.setattr(large_files, "BLOCK_LINES", 2)
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", 3)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "shared"])
 @pytest.mark.parametrize("skip_padding", [False, True])
-def test_any_jumble_of_special_characters_is_cut_correctly(spark, skip_padding):
+def test_any_jumble_of_special_characters_is_cut_correctly(
+    spark, tiny_blocks, skip_padding, whole_file_bytes
+):
+    # The garbled records are made up for the test.
     draw = random.Random(1)
     texts = [HEADER + "\n" + "".join(draw.choices('",,\n\r \tя', k=30)) for _ in range(2000)]
     files = [(number, "", text.encode("utf-16")) for number, text in enumerate(texts)]
     frame = spark.createDataFrame(files, datasets.FILE_SCHEMA)
-    parsed = deliveries.with_cells(deliveries.records_of_files(frame, skip_padding), skip_padding)
+    records = deliveries.records_of_files(frame, skip_padding, whole_file_bytes)
+    parsed = deliveries.with_cells(records, skip_padding)
     wanted = [
         (number, *cells(row), row["fields"])
         for number, _, content in files
         for row in parse_csv(content, skip_padding).rows()
     ]
-    assert_same_rows(parsed.select("file_id", *COLUMNS, "record_fields"), wanted)
+    rows = deliveries.register_rows(parsed)
+    assert_same_rows(rows.select("file_id", *COLUMNS, "record_fields"), wanted)
 
 
-def test_very_long_fields_are_read_whole(spark):
+@pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0], ids=["whole", "shared"])
+def test_very_long_fields_are_read_whole(spark, whole_file_bytes):
     description = 'ё""\r\n, ' * 100_000
     content = f'{HEADER}\n1,,,,,,,,,,,"{description}"'.encode("utf-16")
     files = spark.createDataFrame([(1, "long.csv", content)], datasets.FILE_SCHEMA)
-    [row] = deliveries.with_cells(deliveries.records_of_files(files)).collect()
+    records = deliveries.records_of_files(files, whole_file_bytes=whole_file_bytes)
+    [row] = deliveries.register_rows(deliveries.with_cells(records)).collect()
     assert row.description == description.replace('""', '"')
 
 
+def test_table_cells_read_alike_whole_and_shared(spark, awkward_dir, as_if_large, tiny_blocks):
+    files = datasets.register_files(spark, awkward_dir)
+    shared = deliveries.records_of_files(files, whole_file_bytes=0)
+    assert_same_rows(shared, deliveries.records_of_files(files))
+
+
 @pytest.mark.parametrize(
     ("whole_file_bytes", "split_bytes", "skip_padding"),
     [(1 << 20, 1 << 20, False), (0, 1501, False), (2000, 4096, True)],
     ids=["whole", "shared", "mixed"],
 )
 def test_folder_reads_alike_wherever_files_are_divided(
-    spark, tmp_path, as_if_large, whole_file_bytes, split_bytes, skip_padding
+    spark, tmp_path, as_if_large, tiny_blocks, whole_file_bytes, split_bytes, skip_padding
 ):
     draw = random.Random(split_bytes)
     contents = [awkward_tables.csv_file(draw, draw.choice([0, 2, 25])) for _ in range(25)] + [b""]
@@ -209,13 +232,33 @@ def test_large_file_without_broken_lines_is_shared_and_not_shuffled(spark, tmp_p
     lines = [HEADER, *[f'{number},,,,,,Њ,,"a, b",,,' for number in range(3000)]]
     (tmp_path / "big.csv").write_bytes("\r\n".join(lines).encode("utf-16"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_001}):
-        records = deliveries.records_of_large_files(spark, [str(tmp_path / "big.csv")])
+        records = deliveries.records_of_large_files(spark, [str(tmp_path / "big.csv")]).dropna()
         by_task = records.groupBy(F.spark_partition_id()).count().collect()
         assert "Exchange hashpartitioning" not in final_plan(records)
     assert sum(row["count"] for row in by_task) == 3000
     assert max(row["count"] for row in by_task) < 300
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"{HEADER}\n1,a\r\n \t\n\n2,b\r",
+        f"{HEADER}\n1,a\n\ufeff{HEADER}\n{HEADER}\n",
+        f"\n{HEADER}\n1,a\n",
+        f'"two\nlines",{HEADER}\n1,a\n',
+        f"{HEADER}\n1,\u0a15\u0400\u0a15\n2,b",
+    ],
+    ids=["last_return", "header_again", "blank_start", "broken_header", "false_line_feed"],
+)
+def test_lines_that_only_seem_to_be_records_are_noticed(spark, tmp_path, tiny_blocks, text):
+    content = text.encode("utf-16")
+    (tmp_path / "big.csv").write_bytes(content)
+    records = deliveries.read_records(spark, str(tmp_path), whole_file_bytes=0)
+    parsed = deliveries.with_cells(records)
+    wanted = [cells(row) for row in parse_csv(content).rows()]
+    assert_same_rows(deliveries.register_rows(parsed).select(*COLUMNS), wanted)
+
+
 def test_side_outputs_name_unusable_files_and_hold_ragged_text(spark, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
     source.mkdir()
