@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brickledger import catalogue
 from brickledger.jobs import analysis, chains, exporting, intake, loading, merging, results, sharing
+from brickledger.plans.editions import reconcile
 from brickledger.plans.reports import TOP_HOUSES
 from brickledger.schema import COLUMNS, LARGE_SQUARE, RAW_SCHEMA
 from brickledger.session import build_session
-from brickledger.sources import databases, datasets, folders, tables
+from brickledger.sources import databases, datasets, exports, folders, tables
 from brickledger.sources.versions import VersionedFolder
 from brickledger.streaming import corrections, ingest, live_reports, monitors, runtime
+from brickledger.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +77,16 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     merging.merge_feed(feed, tables.house_table(spark, args.table).create_if_absent(), args.output)
 
 
+def verify(spark: SparkSession, args: Arguments) -> None:
+    """Fail unless the table holds exactly the accepted lines of an export."""
+    source = exports.decode_lines(exports.read_export(spark, args.export))
+    regions = reconcile(tables.house_table(spark, args.table).read(), source)
+    differing = staged(regions.where("NOT in_sync"))
+    if count := differing.count():
+        _print("differing regions", differing, args.count)
+        raise SystemExit(f"{count} regions of the table differ from the export")
+
+
 def dump(spark: SparkSession, args: Arguments) -> None:
     """Export the table as escaped TSV."""
     exporting.export_houses(tables.house_table(spark, args.table).read(), args.export)
@@ -231,6 +243,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     load_regions: "export table output",
     load_database: "table url name --option --connections",
     merge: "feed table output",
+    verify: "export table --count",
     dump: "table export",
     sql: "table statement file --parameter --order-by",
     register: "table name",

@@ -1,6 +1,7 @@
 """The parts of a Russian postal address, such as "г. Тула, ул. Мира, д. 5а, корп. 2".
 
-Every function but ``tidy`` expects the output of ``tidy`` and gives null for a part that is absent.
+An address goes through ``tidy`` and, unless it ``has_usual_form``, through ``in_usual_form``. The
+other functions then each pick one part from it, or give null if it is absent.
 """
 
 import re
@@ -38,40 +39,58 @@ def _any_of(kinds: Mapping[str, tuple[str, ...]]) -> str:
     return "(?:" + "|".join(map(re.escape, words)) + ")"
 
 
-# Skips whole parts, so that a pattern is tried once for each part and not for each character.
-_PART_START = r"^(?>[^,]*,)*?"
-_PART_END = r"(?=,|\z)"
-_NUMBER = r"\d+[а-я]?(?:/\d+[а-я]?)*(?![^ ,])"
+_DISTRICT_KIND = _any_of(DISTRICT_KINDS)
+_LOCALITY_KIND = _any_of(LOCALITY_KINDS)
 _STREET_KIND = _any_of(STREET_KINDS)
 _HOUSE = "(?:д|дом)"
 _BLOCK = "(?:к|корп|корпус)"
 _STRUCTURE = "(?:стр|строение)"
+_NUMBER = r"\d++[а-я]?+(?:/\d++[а-я]?+)*+(?![^ ,])"
 
-_DISTRICT = (
-    rf"{_PART_START}(?:{_any_of(DISTRICT_KINDS)} |(?=[^,]+ {_any_of(DISTRICT_KINDS)}{_PART_END}))"
-    rf"([^,]+?)(?: {_any_of(DISTRICT_KINDS)})?{_PART_END}"
+# Skips whole parts, so that a pattern is tried once for each part and not for each character.
+_PART_START = r"^(?>[^,]*,)*?"
+_PART_END = r"(?![^,])"
+
+_DISTRICT = rf"{_PART_START}((?>[^,]*)(?<= {_DISTRICT_KIND})|{_DISTRICT_KIND} [^,]+)"
+_LOCALITY = rf"{_PART_START}{_LOCALITY_KIND} ([^,]+)"
+# A street that lost its kind is known by standing just before the house number.
+_STREET = rf"{_PART_START}(?:({_STREET_KIND}) |(?!{_LOCALITY_KIND} )(?=(?>[^,]+),д \d))([^,]+)"
+
+# Patterns and replacements that label a bare house number, give it a part of its own, and move
+# the street's kind before its name.
+_TO_USUAL_FORM = (
+    (
+        rf"(?s)^(?!.*(?<![^ ,]){_HOUSE} ?\d)(.*?)[ ,]"
+        rf"(?={_NUMBER}(?:\z|,(?!\d)| {_BLOCK} | {_STRUCTURE} ))",
+        "$1,д ",
+    ),
+    (rf"[ ,]{_HOUSE} ?(?=\d)", ",д "),
+    (rf"({_PART_START})(?!{_STREET_KIND} )([^,]+) ({_STREET_KIND}){_PART_END}", "$1$3 $2"),
 )
-_LOCALITY = rf"{_PART_START}{_any_of(LOCALITY_KINDS)} ([^,]+)"
-# The name ends with its part, or before a house number that lost its comma or its "д.".
-_AFTER_STREET = rf"(?: {_HOUSE} \d| ({_NUMBER})(?=,(?!{_HOUSE} \d)|\z| {_BLOCK} \d)|{_PART_END})"
-_STREET = rf"{_PART_START}({_STREET_KIND}) ([^,]+?){_AFTER_STREET}"
-_KIND_LAST = rf"({_PART_START})(?!{_STREET_KIND} )([^,]+) ({_STREET_KIND}){_PART_END}"
 
 
 def tidy(address: Column) -> Column:
     """Lower case, е for ё and / for a backslash; a space between words, a comma between parts."""
     folded = F.replace(F.replace(F.lower(address), F.lit("ё"), F.lit("е")), F.lit("\\"), F.lit("/"))
-    spaced = F.trim(F.regexp_replace(folded, r"[\s\u00A0.]+", " "))
+    spaced = F.trim(F.regexp_replace(folded, r"[\s .]+", " "))
     return F.replace(F.replace(spaced, F.lit(", "), F.lit(",")), F.lit(" ,"), F.lit(","))
 
 
-def street_kind_first(address: Column) -> Column:
-    """Rewrite "невский пр-т" as "пр-т невский", the form that the functions below expect."""
-    return F.regexp_replace(address, _KIND_LAST, "$1$3 $2")
+def has_usual_form(address: Column) -> Column:
+    """Whether it has a street's kind, its name and a labelled number, as in "ул мира,д 5"."""
+    return address.rlike(rf"{_PART_START}{_STREET_KIND} [^,]+,д \d")
+
+
+def in_usual_form(address: Column) -> Column:
+    """Rewrite "невский пр-т,5" or "пр-т невский дом 5" as "пр-т невский,д 5"."""
+    for pattern, replacement in _TO_USUAL_FORM:
+        address = F.regexp_replace(address, pattern, replacement)
+    return address
 
 
 def district(address: Column) -> Column:
-    return _part(address, _DISTRICT)
+    """The district's name, without the word for its kind before or after it."""
+    return F.regexp_replace(_part(address, _DISTRICT), f"^{_DISTRICT_KIND} | {_DISTRICT_KIND}$", "")
 
 
 def locality(address: Column) -> Column:
@@ -79,15 +98,11 @@ def locality(address: Column) -> Column:
     return _part(address, _LOCALITY)
 
 
-def names_street(address: Column) -> Column:
-    return address.rlike(rf"{_PART_START}{_any_of(STREET_KINDS)} [^,]")
-
-
 def street_kind(address: Column) -> Column:
     """The full word for the street's kind, however it was abbreviated."""
-    pairs = [(word, full) for full, short in STREET_KINDS.items() for word in (full, *short)]
-    full_words = F.str_to_map(F.lit(",".join(f"{word}:{full}" for word, full in pairs)))
-    return F.try_element_at(full_words, _part(address, _STREET, 1))
+    full_words = {word: full for full, short in STREET_KINDS.items() for word in (full, *short)}
+    lookup = F.map_from_arrays(F.lit(list(full_words)), F.lit(list(full_words.values())))
+    return F.try_element_at(lookup, _part(address, _STREET, 1))
 
 
 def street(address: Column) -> Column:
@@ -96,7 +111,7 @@ def street(address: Column) -> Column:
 
 def house_number(address: Column) -> Column:
     """The number with its letter and fraction, such as 5, 5а or 5/2."""
-    return F.coalesce(_labelled_number(address, _HOUSE), _part(address, _STREET, 3))
+    return _labelled_number(address, _HOUSE)
 
 
 def block(address: Column) -> Column:
@@ -110,7 +125,7 @@ def structure(address: Column) -> Column:
 
 
 def _labelled_number(address: Column, label: str) -> Column:
-    return _part(address, rf"(?:\A|[ ,]){label} ?({_NUMBER})")
+    return _part(address, rf"[ ,]{label} ?({_NUMBER})")
 
 
 def _part(address: Column, pattern: str, group: int = 1) -> Column:

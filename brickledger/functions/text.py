@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Exactly four digits before the word for "year" in any of its cases.
 _TOLD_YEAR = r"(?<![0-9])([0-9]{4}) год"
 
+# A company's legal form and its name in guillemets.
+_TOLD_COMPANY = r"(?<!\p{L})(?:АО|ЖСК|ЗАО|МУП|ОАО|ООО|ТСЖ|ТСН|УК) «[^«»]+»"
+
 
 def address_key(address: Column) -> Column:
     """An address without case, punctuation and the optional dots of ё; null if nothing is left."""
@@ -30,6 +33,11 @@ def told_year(description: Column) -> Column:
     return F.nullif(F.regexp_extract(description, _TOLD_YEAR, 1), F.lit("")).cast("int")
 
 
+def told_company(description: Column) -> Column:
+    """The first company that a description names, as in "Обслуживает УК «Уют»"; null if none."""
+    return F.nullif(F.regexp_extract(description, _TOLD_COMPANY, 0), F.lit(""))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

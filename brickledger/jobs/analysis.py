@@ -38,15 +38,15 @@ LONGEST_PREVIEW = 100
 # How many lines of each report are shown to a person, and under which headings.
 _AREA_COLUMNS = ("region", "locality_name", "figure AS square", "build_year")
 _PREVIEWS = {
-    "total_rows": (1, ["long(figure) AS total_rows"]),
-    "empty_rows": (1, ["long(figure) AS empty_rows"]),
-    "invalid_years": (1, ["long(figure) AS invalid_years"]),
+    "total_rows": (1, ["bigint(figure) AS total_rows"]),
+    "empty_rows": (1, ["bigint(figure) AS empty_rows"]),
+    "invalid_years": (1, ["bigint(figure) AS invalid_years"]),
     "year_stats": (1, ["figure AS avg_year", "median_year"]),
-    "top_regions": (reports.TOP_GROUPS, ["region", "long(figure) AS row_count"]),
-    "top_localities": (reports.TOP_GROUPS, ["locality_name", "long(figure) AS row_count"]),
+    "top_regions": (reports.TOP_GROUPS, ["region", "bigint(figure) AS row_count"]),
+    "top_localities": (reports.TOP_GROUPS, ["locality_name", "bigint(figure) AS row_count"]),
     "largest": (reports.PREVIEW_LINES, _AREA_COLUMNS),
     "smallest": (reports.PREVIEW_LINES, _AREA_COLUMNS),
-    "decades": (LONGEST_PREVIEW, ["build_year AS decade", "long(figure) AS row_count"]),
+    "decades": (LONGEST_PREVIEW, ["build_year AS decade", "bigint(figure) AS row_count"]),
 }
 
 

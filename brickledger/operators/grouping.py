@@ -1,4 +1,6 @@
-"""Counting and totalling groups. Both are combined within each task before the shuffle."""
+"""Counting and totalling groups. All of it is combined within each task before the shuffle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +19,13 @@ def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names, to total partial figures."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def row_hash(columns: Sequence[str], seed: str = "") -> Column:
+    """64 bits that stand for a row. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that stands for a group's rows and their repeats, in any order."""
+    return F.sum(row_hash(columns).cast("decimal(28, 0)"))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.operators.grouping import count_by
+from brickledger.operators.grouping import count_by, row_hash
 from brickledger.operators.joins import attach
 from brickledger.operators.running import sum_before, with_running
 
@@ -23,7 +23,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     steps from a random start. Every row has the same chance, copies of one row are drawn in
     proportion to their number, and only digests are shuffled to decide the draw.
     """
-    digested = rows.withColumns(_digests(rows.columns, seed))
+    digests = {name: row_hash(rows.columns, f"{name} {seed}") for name in _DIGEST}
+    digested = rows.withColumns(digests)
     counts = count_by(digested, *strata, *_DIGEST)
     lined_up = with_running(counts, strata, _DIGEST, {"earlier": sum_before(F.col("row_count"))})
     size = F.count("*")
@@ -44,9 +45,3 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         "*", f"explode(sequence(_first, least(_first + {_DRAWS_PER_PIECE} - 1, _draws))) AS _copy"
     )
     return copies.select(*rows.columns)
-
-
-def _digests(columns: Sequence[str], seed: int) -> dict[str, Column]:
-    # The hash skips nulls, so which cells are null has to be hashed too.
-    content = [*columns, *[F.isnull(name) for name in columns]]
-    return {name: F.xxhash64(F.lit(f"{name} {seed}"), *content) for name in _DIGEST}

@@ -30,15 +30,13 @@ PLACE_PARTS = ("region_key", "district", "locality")
 def split_addresses(houses: DataFrame) -> DataFrame:
     """Add the ``ADDRESS_PARTS`` and a ``region_key``, all in lower case and null where absent.
 
-    The parts come from the full address if that names a street, otherwise from the short one. A
-    locality that the address does not name is taken from its own column.
+    The parts come from the full address, and from the short one where that is incomplete. A
+    locality that neither names is taken from its own column.
     """
-    full, short = [
-        addresses.street_kind_first(addresses.tidy(F.col(name)))
-        for name in ("full_address", "address")
-    ]
     text = F.col("_text")
-    completed = F.when(addresses.names_street(text), text).otherwise(F.concat_ws(",", text, short))
+    full, short = [addresses.tidy(F.col(name)) for name in ("full_address", "address")]
+    both = F.concat_ws(",", addresses.in_usual_form(text), addresses.in_usual_form(short))
+    completed = F.when(addresses.has_usual_form(text), text).otherwise(both)
     texts = computed_once(computed_once(spread(houses), "_text", full), "_text", completed)
     named = addresses.tidy(F.col("locality_name"))
     own_locality = F.coalesce(addresses.locality(named), F.nullif(named, F.lit("")))

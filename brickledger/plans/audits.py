@@ -103,6 +103,12 @@ def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.rejected_lines(datasets.export_lines(spark, data_dir))
 
 
+def export_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable number in the export: all that must be fixed for a strict load to pass."""
+    faulty = exports.unreadable_fields(datasets.export_lines(spark, data_dir))
+    return faulty.select("line_id", F.inline("faults"))
+
+
 def load_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export in batches of 10,000 lines, so that a failed batch can be found and sent again."""
     return plan_batches(datasets.export_lines(spark, data_dir))

@@ -1,9 +1,10 @@
-"""Managing companies: what each looks after, and how they share a locality's market."""
+"""Managing companies: what they are called, what each looks after, and how they share a market."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import valid_year
+from brickledger.functions.text import told_company
 from brickledger.operators.grouping import count_by, row_count, sums
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.plans.reports import clean_houses
@@ -43,6 +44,29 @@ def locality_markets(houses: DataFrame) -> DataFrame:
     )
 
 
+def name_companies(houses: DataFrame) -> DataFrame:
+    """For each company that descriptions name, the most frequent ``company_name``.
+
+    ``naming_rows`` counts the company's rows that name any, and ``agreeing_rows`` those that name
+    this one. A wide gap suggests that an id is in use for several companies.
+    """
+    named = count_by(houses, COMPANY, told_company(F.col("description")).alias("name"))
+    # Rows without a name weigh nothing instead of being filtered, which would search them twice.
+    weighed = named.withColumn("row_count", F.when(F.isnotnull("name"), F.col("row_count")))
+    usual_first = [F.isnull("name"), *greatest_first("row_count", "name")]
+    companies = weighed.groupBy(COMPANY).agg(
+        first_by("name", usual_first).alias("company_name"),
+        F.sum("row_count").alias("naming_rows"),
+        F.max("row_count").alias("agreeing_rows"),
+    )
+    return companies.dropna()
+
+
+def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A name for each managing company's id, recovered from its buildings' descriptions."""
+    return name_companies(clean_houses(spark, data_dir))
+
+
 def company_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings that each managing company looks after, summed up."""
     return summarize_companies(clean_houses(spark, data_dir))

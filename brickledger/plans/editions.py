@@ -7,7 +7,7 @@ from brickledger.functions.calendar import MICROS_PER_DAY, MICROS_PER_SECOND, ut
 from brickledger.functions.text import names_where
 from brickledger.operators.changes import CHANGE_ORDER, clean_changes, latest_changes
 from brickledger.operators.cleaning import finite_doubles
-from brickledger.operators.grouping import count_by, row_count, sums
+from brickledger.operators.grouping import checksum, count_by, row_count, sums
 from brickledger.operators.joins import attach
 from brickledger.operators.running import min_after, sum_before, with_running
 from brickledger.plans.reports import clean_houses
@@ -59,6 +59,23 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(table: DataFrame, source: DataFrame) -> DataFrame:
+    """Each region's rows in a table and in its source, and whether they are the same rows.
+
+    Regions are compared by checksum, so this takes one scan of each side and shuffles no rows.
+    """
+    of_table, of_source = [
+        rows.groupBy("region").agg(
+            F.count("*").alias(f"{name}_rows"), checksum(COLUMNS).alias(f"{name}_sum")
+        )
+        for name, rows in {"table": table, "source": source}.items()
+    ]
+    return of_table.unionByName(of_source, allowMissingColumns=True).groupBy("region").agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("table_rows", "source_rows")],
+        F.equal_null(F.max("table_sum"), F.max("source_sum")).alias("in_sync"),
+    )
+
+
 def versions_over_time(feed: DataFrame) -> DataFrame:
     """One row per change that is not a delete, with the period in which it held.
 
@@ -140,6 +157,12 @@ def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_editions(stored, clean_houses(spark, data_dir))
 
 
+def reconcile_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regions of the stored table still equal today's register, and which need a reload."""
+    stored = finite_doubles(datasets.stored_houses(spark, data_dir))
+    return reconcile(stored, clean_houses(spark, data_dir))
+
+
 def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's building count as it stood at the end of every month of the change feed."""
     stored = datasets.stored_houses(spark, data_dir)

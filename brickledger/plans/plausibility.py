@@ -1,6 +1,6 @@
 """Values that can be read but not believed, and proposals for the years among them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import is_invalid_year, valid_year
@@ -8,6 +8,7 @@ from brickledger.functions.geo import distance_km, is_on_globe
 from brickledger.functions.text import told_year
 from brickledger.operators.grouping import count_by, sums
 from brickledger.operators.joins import attach
+from brickledger.operators.layout import computed_once
 from brickledger.operators.quantiles import exact_quantiles, median_of_counts
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
@@ -33,23 +34,33 @@ def find_area_outliers(houses: DataFrame, fence: float = 3.0) -> DataFrame:
     return judged.withColumn("reason", reason).dropna(subset="reason")
 
 
+def locality_centres(houses: DataFrame) -> DataFrame:
+    """Each locality's ``centre_lat`` and ``centre_lon``: the exact lower medians of its points."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    on_globe = is_on_globe(latitude, longitude)
+    believable = houses.dropna(subset=LOCALITY_KEY).withColumns(
+        {"latitude": F.when(on_globe, latitude), "longitude": F.when(on_globe, longitude)}
+    )
+    wanted = {"centre_lat": ("latitude", 0.5), "centre_lon": ("longitude", 0.5)}
+    return exact_quantiles(believable, LOCALITY_KEY, wanted)
+
+
+def km_from_centre(latitude: Column, longitude: Column) -> Column:
+    """The distance of a point from the row's ``locality_centres``; null if it is off the globe."""
+    distance = distance_km(latitude, longitude, F.col("centre_lat"), F.col("centre_lon"))
+    return F.when(is_on_globe(latitude, longitude), distance)
+
+
 def find_misplaced(houses: DataFrame, far_km: float = FAR_KM) -> DataFrame:
     """Rows whose point is off the globe, or far from the centre of their locality.
 
-    The centre is the exact lower median of the locality's latitudes and of its longitudes. Rows
-    without region or locality have no centre and are only checked for range.
+    Rows without region or locality have no centre and are only checked for range.
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     on_globe = is_on_globe(latitude, longitude)
     points = houses.select("house_id", *LOCALITY_KEY, "latitude", "longitude")
-    believable = points.dropna(subset=LOCALITY_KEY).withColumns(
-        {"latitude": F.when(on_globe, latitude), "longitude": F.when(on_globe, longitude)}
-    )
-    wanted = {"centre_lat": ("latitude", 0.5), "centre_lon": ("longitude", 0.5)}
-    centres = exact_quantiles(believable, LOCALITY_KEY, wanted)
-    distance = distance_km(latitude, longitude, F.col("centre_lat"), F.col("centre_lon"))
-    measured = attach(points, centres, LOCALITY_KEY).withColumn(
-        "distance_km", F.when(on_globe, distance)
+    measured = attach(points, locality_centres(points), LOCALITY_KEY).withColumn(
+        "distance_km", km_from_centre(latitude, longitude)
     )
     has_point = latitude.isNotNull() & longitude.isNotNull()
     is_far = F.col("distance_km") > far_km
@@ -61,11 +72,10 @@ def find_misplaced(houses: DataFrame, far_km: float = FAR_KM) -> DataFrame:
 def compare_told_years(houses: DataFrame) -> DataFrame:
     """Rows whose description names a valid year that ``fills`` or ``conflicts`` with the column."""
     year, told = F.col("maintenance_year"), F.col("told_year")
-    years = houses.select("house_id", year, told_year(F.col("description")).alias("told_year"))
-    verdict = F.when(is_invalid_year(year), "fills").when(year != told, "conflicts")
-    # Exploding none or one verdict filters without a copy of the text search in the condition.
-    verdicts = F.array_compact(F.array(F.when(~is_invalid_year(told), verdict)))
-    return years.select("*", F.explode(verdicts).alias("verdict"))
+    years = computed_once(houses, "told_year", told_year(F.col("description")))
+    verdict = F.when(is_invalid_year(year), "fills").otherwise("conflicts")
+    differing = years.where(~is_invalid_year(told) & ~F.equal_null(year, told))
+    return differing.select("house_id", year, told, verdict.alias("verdict"))
 
 
 def propose_years(houses: DataFrame) -> DataFrame:

@@ -2,19 +2,12 @@ WITH points AS (
     SELECT *, abs(latitude) <= 90 AND abs(longitude) <= 180 AS in_range
     FROM clean_houses
     WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-), centres AS (
-    SELECT region, locality_name,
-           list(latitude ORDER BY latitude)[ceil(count(*) / 2)::INT] AS centre_lat,
-           list(longitude ORDER BY longitude)[ceil(count(*) / 2)::INT] AS centre_lon
-    FROM points
-    WHERE in_range
-    GROUP BY region, locality_name
 ), distances AS (
     SELECT *, 2 * 6371 * asin(least(1, sqrt(
                pow(sin(radians(latitude - centre_lat) / 2), 2)
                + cos(radians(latitude)) * cos(radians(centre_lat))
                  * pow(sin(radians(longitude - centre_lon) / 2), 2)))) AS distance_km
-    FROM points JOIN centres USING (region, locality_name)
+    FROM points JOIN locality_centres USING (region, locality_name)
     WHERE in_range
 )
 SELECT house_id, region, locality_name, latitude, longitude, 'far' AS reason, distance_km

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brickledger.functions import tsv
+from brickledger.operators.layout import computed_once
 from brickledger.operators.ranking import Order
-from brickledger.schema import HOUSE_SCHEMA
+from brickledger.schema import COLUMNS, HOUSE_SCHEMA, NUMERIC_COLUMNS
 from brickledger.session import built_once
 from brickledger.sources.datasets import LINE_SCHEMA
 from brickledger.sources.storage import StoragePath, require
 from brickledger.sources.versions import VersionedFolder
 from brickledger.workspace import scratch_folder
 
+# Numeric fields that load as null without being a fault.
+_ACCEPTED_NON_NUMBERS = (tsv.NULL_MARKER, "nan", "inf")
+
 
 @dataclass(frozen=True)
 class ExportSize:
@@ -39,7 +43,7 @@ def write_export(rows: DataFrame, path: str) -> ExportSize:
         F.zeroifnull(F.sum(F.octet_length("line_text") + 1)).alias("bytes"),
     )
     with VersionedFolder(rows.sparkSession, path).draft() as draft:
-        measured.write.text(draft.path, lineSep="\n", compression="none")
+        _with_mark_where_needed(measured).write.text(draft.path, lineSep="\n", compression="none")
     return ExportSize(**observation.get)
 
 
@@ -79,6 +83,15 @@ def decode_lines(
     return accepted_lines(lines, len(schema)).select(*keep, *_decoded_fields(schema))
 
 
+def unreadable_fields(lines: DataFrame) -> DataFrame:
+    """The accepted lines that hold junk in numeric fields, with those fields as ``faults``.
+
+    A fault has a ``column_name`` and the ``field`` as written.
+    """
+    checked = computed_once(accepted_lines(lines), "faults", _faults())
+    return checked.where(F.array_size("faults") > 0).drop("fields")
+
+
 def write_result_file(
     rows: DataFrame, path: str, order: Order, columns: Sequence[str] | None = None
 ) -> None:
@@ -102,6 +115,15 @@ def read_result_file(spark: SparkSession, path: str, schema: StructType) -> Data
     return decode_lines(lines.where("place > 0 AND line_text <> ''"), schema, keep=["place"])
 
 
+def _with_mark_where_needed(lines: DataFrame) -> DataFrame:
+    """Give a byte-order mark to a file whose first character readers would mistake for one."""
+    mark, line = "\N{BYTE ORDER MARK}", F.col("line_text")
+    # The low 33 bits of this id count the rows within a partition, and so within a file.
+    starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    marked = F.when(starts_file & line.startswith(mark), F.concat(F.lit(mark), line))
+    return lines.select(marked.otherwise(line).alias("line_text"))
+
+
 @built_once
 def _encoded_line(schema: StructType) -> Column:
     quoted = {field.name: "`" + field.name.replace("`", "``") + "`" for field in schema}
@@ -109,6 +131,17 @@ def _encoded_line(schema: StructType) -> Column:
     return tsv.join_fields(fields).alias("line_text")
 
 
+@built_once
+def _faults() -> Column:
+    faults = []
+    for name in NUMERIC_COLUMNS:
+        field = F.get("fields", COLUMNS.index(name))
+        value = tsv.decode_field(field, HOUSE_SCHEMA[name].dataType)
+        fault = F.struct(F.lit(name).alias("column_name"), field.alias("field"))
+        faults.append(F.when(~field.isin(*_ACCEPTED_NON_NUMBERS) & value.isNull(), fault))
+    return F.array_compact(F.array(*faults))
+
+
 @built_once
 def _decoded_fields(schema: StructType) -> list[Column]:
     return [

@@ -1,5 +1,9 @@
+"""Changing a session for one test, and looking at how Spark ran a DataFrame."""
+
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 
 @contextmanager
 def settings(spark, values):
@@ -21,3 +25,9 @@ def final_plan(frame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(frame) -> float:
+    """The share of a DataFrame's rows that its fullest task produces."""
+    counts = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)

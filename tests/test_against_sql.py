@@ -12,6 +12,7 @@ from brickledger.plans import (
     names,
     plausibility,
     quality,
+    repairs,
     reports,
     stock,
 )
@@ -19,8 +20,10 @@ from brickledger.streaming import corrections, ingest, live_reports, monitors
 from tests.support.compare import assert_same_table, expected
 
 QUERIES = [
+    audits.export_field_faults,
     audits.export_line_rejects,
     audits.load_batch_manifest,
+    companies.company_directory,
     companies.company_portfolios,
     companies.leading_company_per_locality,
     duplicates.one_row_per_house,
@@ -30,6 +33,7 @@ QUERIES = [
     editions.edition_diff,
     editions.late_change_report,
     editions.month_end_stock,
+    editions.reconcile_regions,
     maps.map_grid_density,
     names.namesake_localities,
     names.unify_region_spellings,
@@ -43,6 +47,8 @@ QUERIES = [
     quality.parse_area_text,
     quality.region_quality_scorecard,
     quality.register_quality_counts,
+    repairs.fill_regions_from_address,
+    repairs.repair_coordinates,
     reports.area_report_preview,
     reports.clean_houses,
     reports.decade_histogram,

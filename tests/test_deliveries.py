@@ -20,10 +20,9 @@ from brickledger.streaming import ingest
 from tests.support import awkward_tables
 from tests.support.brute_force import parse_csv
 from tests.support.compare import assert_same_rows, assert_same_table, expected, read_table, rows_of
+from tests.support.frames import HEADER
 from tests.support.sessions import final_plan, settings
 
-HEADER = ",".join(COLUMNS)
-
 
 def delivered(data_dir, skip_padding=False):
     files = read_table(data_dir, "register_files").to_pylist()
