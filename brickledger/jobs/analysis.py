@@ -1,7 +1,6 @@
 """The analysis task: read the register files, count bad rows, report, and export the rows."""
 
-import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brickledger.jobs.exporting import export_houses
 from brickledger.jobs.intake import parse_delivery, report_unusable_files
+from brickledger.jobs.summaries import summarize
 from brickledger.operators.cleaning import clean_and_flag_empty
 from brickledger.operators.running import numbered
 from brickledger.plans import reports
@@ -16,11 +16,8 @@ from brickledger.plans.quality import quality_counts
 from brickledger.schema import COLUMNS
 from brickledger.session import run_together
 from brickledger.sources import datasets, deliveries
-from brickledger.sources.exports import ExportSize
-from brickledger.sources.tables import Table
-from brickledger.workspace import checkpointed, scratch_folder, staged
-
-log = logging.getLogger(__name__)
+from brickledger.sources.tables import published
+from brickledger.workspace import scratch_folder, staged
 
 # All reports share one table. A report leaves null the columns that it has no use for.
 REPORT_COLUMNS = {
@@ -35,6 +32,8 @@ REPORT_COLUMNS = {
 
 LONGEST_PREVIEW = 100
 
+_QUALITY_REPORTS = ["total_rows", "empty_rows", "invalid_years"]
+
 # How many lines of each report are shown to a person, and under which headings.
 _AREA_COLUMNS = ("region", "locality_name", "figure AS square", "build_year")
 _PREVIEWS = {
@@ -50,13 +49,22 @@ _PREVIEWS = {
 }
 
 
+@dataclass(frozen=True)
+class AnalysisCounts:
+    total_rows: int
+    empty_rows: int
+    invalid_years: int
+    unusable_files: int
+    rows_exported: int
+    bytes_exported: int
+
+
 @dataclass(frozen=True)
 class Analysis:
-    """The published report lines, the size of the export, and the files that gave no rows."""
+    """The published report lines, and what the task counted."""
 
     reports: DataFrame
-    export: ExportSize
-    unusable_files: int
+    counts: AnalysisCounts
 
 
 def stage_delivery(spark: SparkSession, source: str, skip_padding: bool = False) -> DataFrame:
@@ -68,45 +76,44 @@ def stage_delivery(spark: SparkSession, source: str, skip_padding: bool = False)
 
 def analyze(delivery: DataFrame, output: str) -> Analysis:
     """Publish a staged delivery's ``reports``, ``export`` and ``unusable_files`` in ``output``."""
-    houses = deliveries.register_rows(delivery)
-    return Analysis(
-        *run_together(
-            delivery.sparkSession,
-            lambda: publish_reports(houses, f"{output}/reports"),
-            lambda: export_houses(houses, f"{output}/export"),
-            lambda: report_unusable_files(delivery, output),
-        )
+    spark, houses = delivery.sparkSession, deliveries.register_rows(delivery)
+    lines, export, unusable = run_together(
+        spark,
+        lambda: published(report_lines(houses), f"{output}/reports"),
+        lambda: export_houses(houses, f"{output}/export"),
+        lambda: report_unusable_files(delivery, output),
     )
+    quality = lines.where(F.col("report").isin(_QUALITY_REPORTS)).collect()
+    counts = AnalysisCounts(
+        **{line.report: int(line.figure) for line in quality},
+        unusable_files=unusable,
+        rows_exported=export.rows,
+        bytes_exported=export.bytes,
+    )
+    summarize(spark, output, "analysis", asdict(counts))
+    return Analysis(lines, counts)
 
 
-def publish_reports(houses: DataFrame, path: str) -> DataFrame:
-    """Publish the three counts and six reports of rows from ``clean_and_flag_empty``."""
-    spark = houses.sparkSession
-    totals, extremes, decades = run_together(
-        spark,
-        lambda: checkpointed(houses.agg(*quality_counts(), *reports.year_statistics())),
+def report_lines(houses: DataFrame) -> DataFrame:
+    """The three counts and six reports of rows from ``clean_and_flag_empty``, as one table."""
+    years, extremes, decades = run_together(
+        houses.sparkSession,
+        lambda: reports.year_statistics(houses),
         lambda: numbered(reports.extreme_houses(houses), ["region"]),
         lambda: numbered(reports.count_decades(houses), ["decade"]),
     )
-    log.info("The register has %s", totals.first().asDict())
-    counts = totals.unpivot([], ["total_rows", "empty_rows", "invalid_years"], "report", "figure")
-    areas = reports.area_report_lines(extremes)
+    counts = houses.agg(*quality_counts()).unpivot([], _QUALITY_REPORTS, "report", "figure")
+    regions = reports.top_groups(houses, ["region"])
+    localities = reports.top_groups(houses, ["locality_name"])
     parts = [
         _lines(counts, place="1"),
-        _lines(totals, report="'year_stats'", place="1", figure="avg_year"),
-        _lines(reports.top_groups(houses, ["region"]), report="'top_regions'", figure="row_count"),
-        _lines(
-            reports.top_groups(houses, ["locality_name"]),
-            report="'top_localities'",
-            figure="row_count",
-        ),
-        _lines(areas, build_year="maintenance_year", figure="square"),
+        _lines(years, report="'year_stats'", place="1", figure="avg_year"),
+        _lines(regions, report="'top_regions'", figure="row_count"),
+        _lines(localities, report="'top_localities'", figure="row_count"),
+        _lines(reports.area_report_lines(extremes), build_year="maintenance_year", figure="square"),
         _lines(decades, report="'decades'", build_year="decade", figure="row_count"),
     ]
-    lines = reduce(DataFrame.union, parts)
-    table = Table(spark, path, lines.schema)
-    table.replace(lines)
-    return table.read()
+    return reduce(DataFrame.union, parts)
 
 
 def report_previews(lines: DataFrame) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from brickledger.jobs.analysis import Analysis, analyze, stage_delivery
 from brickledger.jobs.exporting import export_houses
 from brickledger.jobs.loading import load_export, table_of_stored_houses
 from brickledger.jobs.results import TOP_HOUSES_FILE, save_top_houses
+from brickledger.jobs.summaries import summarize
 from brickledger.operators.cleaning import clean
 from brickledger.operators.grouping import row_count
 from brickledger.session import run_together
@@ -41,7 +42,7 @@ def run_register(
 
     def load_and_query() -> tuple[int, DataFrame]:
         loaded = table.replace(deliveries.register_rows(delivery))
-        log.info("Loaded %d rows into %s", loaded, table_path)
+        summarize(spark, output, "load", {"rows_loaded": loaded})
         return loaded, save_top_houses(table, f"{output}/{TOP_HOUSES_FILE}")
 
     analysis, (loaded, top) = run_together(spark, lambda: analyze(delivery, output), load_and_query)

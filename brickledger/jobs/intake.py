@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brickledger.schema import COLUMNS
 from brickledger.sources import datasets, deliveries
-from brickledger.sources.tables import Table, publish
+from brickledger.sources.tables import publish, published
 from brickledger.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -47,9 +47,7 @@ def set_aside_ragged(spark: SparkSession, source: str, output: str) -> DataFrame
         "file_name",
         "record",
     )
-    table = Table(spark, f"{output}/ragged_records", ragged.schema)
-    log.info("Set aside %d ragged records in %s", table.replace(ragged), table.path)
-    return table.read()
+    return published(ragged, f"{output}/ragged_records")
 
 
 def read_register_files(spark: SparkSession, data_dir: str) -> DataFrame:

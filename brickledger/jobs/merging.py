@@ -1,22 +1,20 @@
 """Applying the change feed in one batch: to the table, and to a history of every building."""
 
-import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.jobs.loading import table_of_stored_houses
+from brickledger.jobs.summaries import summarize
 from brickledger.operators import changes
 from brickledger.operators.cleaning import finite_doubles
 from brickledger.plans.editions import versions_over_time
 from brickledger.session import run_together
 from brickledger.sources import datasets
-from brickledger.sources.tables import Table, publish
+from brickledger.sources.tables import Table, publish, published
 from brickledger.workspace import scratch_folder, staged
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -49,18 +47,10 @@ def merge_feed(feed: DataFrame, table: Table, output: str) -> MergeCounts:
         spark, effects.first, lambda: table.replace(changes.apply_changes(stored, latest))
     )
     counts = MergeCounts(*tally, set_aside)
-    log.info("Merged into %s: %s", table.path, counts)
+    summarize(spark, output, "merge", asdict(counts))
     return counts
 
 
-def publish_history(feed: DataFrame, path: str) -> Table:
-    """Replace the table of all versions of every building in the feed."""
-    history = versions_over_time(feed)
-    table = Table(feed.sparkSession, path, history.schema)
-    log.info("Wrote %d versions to %s", table.replace(history), path)
-    return table
-
-
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table's rows after the feed of corrections has been merged into it."""
     folder = scratch_folder(spark, "merge")
@@ -72,4 +62,4 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of a building in the change feed, with the period in which it held."""
     feed = datasets.register_changes(spark, data_dir)
-    return publish_history(feed, scratch_folder(spark, "history")).read()
+    return published(versions_over_time(feed), scratch_folder(spark, "history"))

@@ -39,6 +39,9 @@ SHOWN_COLUMNS = (
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# Quartiles to within half a percent of the rows, which keeps the sketches small.
+_SKETCH_ACCURACY = 200
+
 # The least deviation assumed for any peer group, since a small or uniform one shows none.
 _LEAST_YEARS = 15.0
 _LEAST_LOG_RATIO = 0.25
@@ -65,8 +68,9 @@ def score_records(houses: DataFrame) -> DataFrame:
         lambda: _quartiles(measured, LOCALITY_KEY, ["year", "north", "east"]),
         lambda: _quartiles(measured, ["decade"], ["log_area", "log_area_per_head"]),
     )
-    # Rows without a locality are not each other's neighbours, so that join is not null-safe.
-    compared = attach(measured, decades, ["decade"]).join(localities, list(LOCALITY_KEY), "left")
+    # Rows without a locality are not each other's neighbours.
+    compared = attach(measured, localities.dropna(subset=LOCALITY_KEY), LOCALITY_KEY)
+    compared = attach(compared, decades, ["decade"])
 
     impossible_year = F.isnotnull("maintenance_year") & F.isnull("year")
     signals = {
@@ -97,7 +101,7 @@ def implausible_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quartiles(measured: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     sketches = [
-        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles")
+        F.percentile_approx(name, [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(f"{name}_quartiles")
         for name in measures
     ]
     return staged(measured.groupBy(*keys).agg(*sketches))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.cells import is_missing
 from brickledger.operators.cleaning import clean
+from brickledger.operators.joins import attach
 
 # Of two changes the later is the greater in these columns. When they arrived plays no part.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -39,5 +40,5 @@ def latest_changes(changes: DataFrame, *per: str) -> DataFrame:
 
 def apply_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The stored rows after each building's latest change, in the columns of ``stored``."""
-    untouched = stored.join(latest.select("house_id"), "house_id", "left_anti")
+    untouched = attach(stored, latest.select("house_id"), ["house_id"], "anti")
     return latest.where("NOT is_delete").select(*stored.columns).unionByName(untouched)

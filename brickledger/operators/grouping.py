@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 1024
+
 
 def row_count() -> Column:
     """An aggregate: the group's rows, as ``row_count``."""
@@ -21,6 +23,15 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for the first of two steps in which sketches are merged.
+
+    In one step, a single task would fetch a group's sketches from every task of the scan.
+    """
+    numbered = rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return numbered.groupBy(*keys, "_merge_group")
+
+
 def row_hash(columns: Sequence[str], seed: str = "") -> Column:
     """64 bits that stand for a row. Spark's hash skips nulls, so their places are hashed too."""
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])

@@ -1,12 +1,11 @@
 """Joins in which null keys match each other, and in which no key can overload a task."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.operators.layout import shuffle_partitions
+from brickledger.operators.layout import broadcast_threshold, estimated_bytes, shuffle_partitions
 from brickledger.sources.storage import StoragePath
 from brickledger.workspace import scratch_folder, staged
 
@@ -24,7 +23,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def attach(
     rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``figures``, which have one row per key, to ``rows``, which may have any number."""
+    """Join ``figures``, which have one row per key, to ``rows``, which may have any number.
+
+    Figures need no measuring if even the input that they come from is small enough to broadcast.
+    """
+    if estimated_bytes(figures) <= broadcast_threshold(rows.sparkSession):
+        return join_on(rows, F.broadcast(figures), keys, how)
     return Lookup(figures).attach_to(rows, keys, how)
 
 
@@ -39,7 +43,7 @@ class Lookup:
         spark = figures.sparkSession
         folder = scratch_folder(spark, "lookup")
         self.figures = staged(figures, folder)
-        self._is_small = StoragePath(spark, folder).size() <= _broadcast_threshold(spark)
+        self._is_small = StoragePath(spark, folder).size() <= broadcast_threshold(spark)
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join. If salted, it reads the keys of ``rows`` first."""
@@ -58,10 +62,3 @@ def _salted_join(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how:
     last_salt = F.when(is_hot, pieces - 1).otherwise(0)
     copied = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """The session's limit in bytes, from a setting such as ``10MB`` or ``-1``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

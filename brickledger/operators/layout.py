@@ -1,26 +1,39 @@
 """Steering where and how often Spark does the work: over tasks, over files, and per row."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SMALL_BYTES_PER_CORE = 2 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work.
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The bytes that the session lets every task hold, from a setting like ``10MB`` or ``-1``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size, from that of the input files, by which Spark plans joins. This runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work.
 
-    A scan that already has a partition for most cores is left alone, so large inputs are never
-    shuffled for this.
+    Spark divides a larger input among the cores by itself, so that is never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Exact quantiles per group that neither sort nor collect a group's rows.
+"""Exact ranks and quantiles per group that neither sort nor collect a group in one task.
 
 A quantile is always one of the values: the one at position ``ceil(n * fraction)``, ascending.
-Values must be finite or null. Nulls take no part, and a group without values gives no row.
+The functions that take ``counts`` want one row per group and non-null value with its ``row_count``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,72 +12,62 @@ from pyspark.sql import functions as F
 
 from brickledger.operators.grouping import count_by
 from brickledger.operators.joins import attach
+from brickledger.operators.running import sum_after, sum_before, with_running
+
+
+def with_ranks(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add the numbers of the group's rows ``below`` and ``above`` each value."""
+    rows = F.col("row_count")
+    sides = {"below": sum_before(rows), "above": sum_after(rows)}
+    return with_running(counts, keys, [column], sides)
+
+
+def with_ranks_among_few(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """``with_ranks`` by a plain window, for values from a small, known range."""
+    group = Window.partitionBy(*keys)
+    reached = F.sum("row_count").over(group.orderBy(column))
+    total = F.sum("row_count").over(group)
+    return counts.withColumns({"below": reached - F.col("row_count"), "above": total - reached})
+
+
+def quantile(column: str, fraction: Column | float) -> Column:
+    """An aggregate over a group's values ``with_ranks``."""
+    reached = F.col("below") + F.col("row_count")
+    return F.min(F.when(reached >= (reached + F.col("above")) * fraction, F.col(column)))
 
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     wanted: Mapping[str, tuple[str, float]],
-    accuracy: int = 10_000,
+    accuracy: int = 200,
 ) -> DataFrame:
-    """The keys and one column for each ``name: (column, fraction)`` in ``wanted``.
+    """The keys and one column for each ``name: (column, fraction)`` of finite doubles.
 
-    A first pass uses a mergeable sketch to bracket each quantile. The second only counts the
-    values outside the bracket, so that at most ``8 / accuracy`` of a group is left to be ordered.
+    Counting does not shrink values that seldom repeat. So a first pass brackets each quantile
+    with a coarse sketch, and the second counts all values on one side of the bracket as one.
+    Nulls take no part, and a group without values gives no row.
     """
     margin = 3 / accuracy
-    brackets = rows.groupBy(*keys).agg(
-        *[
-            F.percentile_approx(
-                column, [max(fraction - margin, 0.0), min(fraction + margin, 1.0)], accuracy
-            ).alias(f"_bracket_{name}")
-            for name, (column, fraction) in wanted.items()
-        ]
-    )
-    observations = [
-        F.struct(
-            F.lit(name).alias("quantile"),
-            F.lit(fraction).alias("fraction"),
-            _lumped(F.col(column), F.col(f"_bracket_{name}")).alias("value"),
-        )
-        for name, (column, fraction) in wanted.items()
-    ]
-    lumped = attach(rows, brackets, keys).select(*keys, F.inline(F.array(*observations)))
-    counts = count_by(lumped.dropna(subset="value"), *keys, "quantile", "fraction", "value")
-    reached = _from_quantile_on(counts, [*keys, "quantile"], "value", F.col("fraction"))
-    return reached.groupBy(*keys).agg(
-        *[
-            _verified(F.min(F.when(F.col("quantile") == name, F.col("value"))))
-            .cast(rows.schema[column].dataType)
-            .alias(name)
-            for name, (column, _) in wanted.items()
-        ]
-    )
-
-
-def median_of_counts(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The keys and ``median`` from one row per group and value with its ``row_count``.
-
-    A group's distinct values meet in one task, so this is for values from a small, known range.
-    """
-    reached = _from_quantile_on(counts, keys, column, F.lit(0.5))
-    return reached.groupBy(*keys).agg(F.min(column).alias("median"))
-
-
-def _lumped(value: Column, bracket: Column) -> Column:
+    brackets, observations = [], []
+    for name, (column, fraction) in wanted.items():
+        around = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
+        brackets.append(F.percentile_approx(column, around, accuracy).alias(name))
+        observations.append(F.struct(F.lit(name), F.lit(fraction), _lumped(column, F.col(name))))
+    observed = F.inline(F.array(*observations)).alias("name", "fraction", "value")
+    bracketed = attach(rows, rows.groupBy(*keys).agg(*brackets), keys, "inner")
+    lumped = bracketed.select(*keys, observed).dropna(subset="value")
+    ranked = with_ranks(count_by(lumped, *lumped.columns), [*keys, "name"], "value")
+    by_name = ranked.groupBy(*keys).pivot("name", list(wanted))
+    return by_name.agg(_verified(quantile("value", F.col("fraction"))))
+
+
+def _lumped(column: str, bracket: Column) -> Column:
     """The value, or one stand-in for all values below the bracket and one for all above."""
+    value = F.col(column)
     return F.when(value < bracket[0], -inf).when(value > bracket[1], inf).otherwise(value)
 
 
-def _verified(quantile: Column) -> Column:
+def _verified(found: Column) -> Column:
     missed = F.raise_error("The sketch's bracket did not contain the quantile")
-    return F.when(F.abs(quantile) == inf, missed).otherwise(quantile)
-
-
-def _from_quantile_on(
-    counts: DataFrame, keys: Sequence[str], column: str, fraction: Column
-) -> DataFrame:
-    ascending = Window.partitionBy(*keys).orderBy(column)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached = F.sum("row_count").over(ascending) >= F.sum("row_count").over(whole) * fraction
-    return counts.withColumn("_reached", reached).where("_reached")
+    return F.when(F.abs(found) == inf, missed).otherwise(found)

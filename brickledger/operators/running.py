@@ -6,33 +6,54 @@ within a slice, and only the groups that cross a slice's edge exchange one total
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickledger.operators.layout import broadcast_threshold, estimated_bytes
 from brickledger.operators.ranking import Order
 from brickledger.workspace import checkpointed
 
 _SLICE = "_slice"
 _GROUP = "_group"
 
+# An input within this share of the broadcast threshold is not worth cutting into slices.
+_TINY_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a group's rows on one side of each row, the row itself left out."""
+    """An aggregate over a group's rows on one side of each row, the row itself left out.
+
+    ``combine`` merges the aggregates of two stretches of rows, either of which may be null.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     over_later_rows: bool
 
+    def within(self, partition: Sequence[str], order: Order, carried: Column) -> Column:
+        """The figure by a plain window, combined with what is ``carried`` in from outside it."""
+        # Later rows are reached by reversing the order: a frame that ends at the last row would be
+        # recomputed for every row.
+        terms = [F.desc(term) for term in order] if self.over_later_rows else order
+        window = Window.partitionBy(*partition).orderBy(*terms)
+        beside = self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return self.combine(beside, carried)
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; 0 for the first."""
     return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), False)
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over the later rows; 0 for the last."""
+    return replace(sum_before(value), over_later_rows=True)
+
+
 def min_after(value: Column) -> Running:
     """The minimum over the later rows; null for the last."""
     return Running(value, F.min, F.least, True)
@@ -45,27 +66,30 @@ def with_running(
 
     Rows that tie in keys and order stay in one slice, so count repeats before calling this.
     """
-    # The checkpoint pins the sampled slice borders, which every later step has to agree on.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = checkpointed(ranged)
-    if sliced.rdd.getNumPartitions() > 1:
-        sliced = _with_carried_totals(sliced, keys, figures)
+    sliced, slices = _cut_into_slices(rows, [*keys, *order])
+    carried = dict.fromkeys(figures, F.lit(None))
+    if slices > 1:
+        sliced = _with_carried_totals(sliced, keys, figures).repartitionById(slices, _SLICE)
         carried = {name: F.col(name) for name in figures}
-    else:
-        # Telling Spark that there is just one slice spares the windows their shuffle.
-        sliced = sliced.coalesce(1)
-        carried = dict.fromkeys(figures, F.lit(None))
-    results = [
-        figure.combine(_beside(figure, figure.value, [_SLICE, *keys], order), carried[name])
-        for name, figure in figures.items()
-    ]
-    return sliced.select(*rows.columns, *results).toDF(*rows.columns, *figures)
+    partition = [_SLICE, *keys]
+    results = {name: figures[name].within(partition, order, carried[name]) for name in figures}
+    return sliced.withColumns(results).drop(_SLICE, _GROUP)
 
 
 def numbered(rows: DataFrame, order: Order) -> DataFrame:
     """All rows, led by their ``place`` from 1 in an order that has no ties."""
     counted = with_running(rows, [], order, {"_earlier": sum_before(F.lit(1))})
-    return counted.select((F.col("_earlier") + 1).cast("int").alias("place"), *rows.columns)
+    return counted.select((F.col("_earlier") + 1).cast("int").alias("place"), "*").drop("_earlier")
+
+
+def _cut_into_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with the number of their slice, and how many slices there are."""
+    if estimated_bytes(rows) <= _TINY_SHARE * broadcast_threshold(rows.sparkSession):
+        return rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id()), 1
+    ranged = rows.repartitionByRange(*order)
+    # The checkpoint pins the sampled slice borders, which every later step has to agree on.
+    sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, sliced.rdd.getNumPartitions()
 
 
 def _with_carried_totals(
@@ -82,16 +106,10 @@ def _with_carried_totals(
     totals = at_edge.groupBy(_SLICE, _GROUP).agg(
         *[figure.aggregate(figure.value).alias(name) for name, figure in figures.items()]
     )
-    carried = totals.withColumns(
-        {name: _beside(figure, F.col(name), [_GROUP], [_SLICE]) for name, figure in figures.items()}
-    )
+    of_other_slices = {
+        name: replace(figure, value=F.col(name)).within([_GROUP], [_SLICE], F.lit(None))
+        for name, figure in figures.items()
+    }
     # Both broadcasts are bounded by the partition count: one and two rows for each slice.
-    return grouped.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-
-
-def _beside(figure: Running, value: Column, partition: Sequence[str], order: Order) -> Column:
-    # Later rows are reached by reversing the order: a frame that ends at the last row would be
-    # recomputed for every row.
-    terms = [F.desc(term) for term in order] if figure.over_later_rows else order
-    window = Window.partitionBy(*partition).orderBy(*terms)
-    return figure.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    carried = F.broadcast(totals.withColumns(of_other_slices))
+    return grouped.join(carried, [_SLICE, _GROUP], "left")

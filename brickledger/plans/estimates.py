@@ -5,34 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickledger.operators.grouping import row_count
+from brickledger.operators.grouping import merge_groups, row_count
 from brickledger.plans.reports import clean_houses
+from brickledger.workspace import staged
 
 MEASURES = ("maintenance_year", "square", "population")
 PERCENTS = (5, 25, 50, 75, 95)
 
-# Sketches of many tasks are first merged in this many groups, so that no task merges them all.
-_MERGE_GROUPS = 256
-
 
 def estimate_quantiles(
-    houses: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 5_000
+    houses: DataFrame, percents: Sequence[int] = PERCENTS, sketch_size: int = 8192
 ) -> DataFrame:
-    """For each region, ``measure`` and ``pct``, a value within ``n / accuracy`` positions of it."""
-    fractions = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, accuracy).cast("array<double>").alias("estimates"),
-        )
-        for name in MEASURES
-    ]
-    regions = houses.groupBy("region").agg(F.array(*sketches).alias("measures"))
-    measures = regions.select("region", F.inline("measures"))
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    lines = measures.select("*", F.explode(by_percent).alias("pct", "estimate"))
-    return lines.select("region", "measure", "pct", "value_count", "estimate")
+    """For each region, ``measure`` and ``pct``, one of the values near that position.
+
+    At the default size, a KLL sketch is seldom off by more than 0.04% of the values.
+    """
+    partial = merge_groups(houses, "region").agg(
+        *[
+            F.kll_sketch_agg_double(F.col(name).cast("double"), sketch_size).alias(name)
+            for name in MEASURES
+        ]
+    )
+    regions = partial.groupBy("region").agg(
+        *[F.kll_merge_agg_double(name, sketch_size).alias(name) for name in MEASURES]
+    )
+    sketches = regions.unpivot("region", list(MEASURES), "measure", "sketch")
+    count = F.kll_sketch_get_n_double("sketch")
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([part / 100 for part in percents]))
+    by_percent = F.when(count > 0, F.map_from_arrays(F.lit(list(percents)), values))
+    lines = sketches.select(
+        "region", "measure", count.alias("value_count"), F.explode(by_percent).alias("pct", "value")
+    )
+    return lines.selectExpr("region", "measure", "pct", "value_count", "value AS estimate")
 
 
 def estimate_distinct_counts(houses: DataFrame, precision_bits: int = 15) -> DataFrame:
@@ -47,15 +51,16 @@ def estimate_distinct_counts(houses: DataFrame, precision_bits: int = 15) -> Dat
         # The sketch takes no doubles. Adding zero gives -0.0 the same text as 0.0.
         "companies": (F.col("communal_service_id") + 0.0).cast("string"),
     }
-    regions = houses.groupBy("region").agg(
+    partial = merge_groups(houses, "region").agg(
         row_count(),
         *[F.hll_sketch_agg(value, precision_bits).alias(name) for name, value in counted.items()],
     )
-    overall = regions.agg(
-        F.lit("total").alias("grain"),
+    merged = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *[F.hll_union_agg(name).alias(name) for name in counted],
-    )
+    ]
+    regions = staged(partial.groupBy("region").agg(*merged))
+    overall = regions.agg(F.lit("total").alias("grain"), *merged)
     both = regions.select(F.lit("region").alias("grain"), "*").unionByName(overall, True)
     return both.withColumns({name: F.zeroifnull(F.hll_sketch_estimate(name)) for name in counted})
 
@@ -70,11 +75,8 @@ def estimate_frequent_localities(
     tracked = int(8 / tolerance)
     cut_off = share - tolerance / 2
     named = houses.select("locality_name").dropna()
-    partial = (
-        named.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(row_count(), F.expr(f"approx_top_k_accumulate(locality_name, {tracked}) AS sketch"))
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(locality_name, {tracked}) AS sketch")
+    partial = merge_groups(named).agg(row_count(), sketch)
     merged = f"approx_top_k_combine(sketch, {tracked})"
     top = partial.groupBy(F.lit(True)).agg(
         F.sum("row_count").alias("named_rows"),

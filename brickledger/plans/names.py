@@ -13,11 +13,11 @@ from brickledger.workspace import checkpointed
 
 def find_namesakes(houses: DataFrame) -> DataFrame:
     """One row per locality name and region, for the names that occur in several regions."""
-    places = count_by(houses.select("locality_name", "region").dropna(), "locality_name", "region")
+    places = checkpointed(count_by(houses, "locality_name", "region").dropna())
     names = places.groupBy("locality_name").agg(
         F.count("*").alias("name_regions"), F.sum("row_count").alias("name_rows")
     )
-    return attach(places, names, ["locality_name"]).where("name_regions > 1")
+    return attach(places, names.where("name_regions > 1"), ["locality_name"], "inner")
 
 
 def usual_region_spellings(houses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from brickledger.functions.text import told_year
 from brickledger.operators.grouping import count_by, sums
 from brickledger.operators.joins import attach
 from brickledger.operators.layout import computed_once
-from brickledger.operators.quantiles import exact_quantiles, median_of_counts
+from brickledger.operators.quantiles import exact_quantiles, quantile, with_ranks_among_few
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
 from brickledger.workspace import staged
@@ -88,8 +88,9 @@ def propose_years(houses: DataFrame) -> DataFrame:
     levels = counts.rollup("year", *LOCALITY_KEY).agg(
         F.grouping_id().alias("level"), *sums("row_count")
     )
-    dated = levels.dropna(subset="year")
-    medians = staged(median_of_counts(dated, ["level", *LOCALITY_KEY], "year"))
+    group = ["level", *LOCALITY_KEY]
+    ranked = with_ranks_among_few(levels.dropna(subset="year"), group, "year")
+    medians = staged(ranked.groupBy(*group).agg(quantile("year", 0.5).alias("median")))
     of_locality = medians.where("level = 0").selectExpr(*LOCALITY_KEY, "median AS of_locality")
     of_region = medians.where("level = 1").selectExpr("region", "median AS of_region")
     overall = medians.where("level = 3").select("median").scalar()

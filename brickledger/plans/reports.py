@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from brickledger.functions.calendar import decade
 from brickledger.operators.cleaning import clean
 from brickledger.operators.grouping import count_by
+from brickledger.operators.quantiles import quantile, with_ranks
 from brickledger.operators.ranking import Order, first_by, greatest_first, nulls_last, top_rows
 from brickledger.operators.running import numbered
 from brickledger.schema import HOUSE_SCHEMA, LARGE_SQUARE
+from brickledger.session import built_once
 from brickledger.sources import datasets
 
 TOP_GROUPS = 10
@@ -35,20 +37,26 @@ LISTING_COLUMNS = (
 LISTING_SCHEMA = StructType([HOUSE_SCHEMA[name] for name in LISTING_COLUMNS])
 
 
-def year_statistics(accuracy: int = 40_000) -> list[Column]:
-    """Aggregates over the non-null years: ``avg_year`` and ``median_year``; null without any.
+def year_statistics(houses: DataFrame) -> DataFrame:
+    """One row: ``avg_year`` and ``median_year`` of the non-null years; both null without any.
 
     The mean has two decimals, with halves away from zero; it is worked out in whole numbers so
-    that a half is exactly a half. The median is one of the years, within ``n / accuracy``
-    positions of the middle.
+    that a half is exactly a half. Years repeat so much that counting them is cheaper than a
+    sketch, which makes the median the exact lower one.
     """
-    total = F.sum("maintenance_year").cast("decimal(25, 0)")
-    count = F.nullifzero(F.count("maintenance_year"))
+    total = F.sum(F.col("maintenance_year").cast("decimal(10, 0)") * F.col("row_count"))
+    count = F.sum("row_count")
     hundredths = F.call_function("div", 200 * F.abs(total) + count, 2 * count)
-    return [
+    return ranked_years(houses).agg(
         (F.when(total < 0, -hundredths).otherwise(hundredths) / 100).alias("avg_year"),
-        F.percentile_approx("maintenance_year", 0.5, accuracy).alias("median_year"),
-    ]
+        quantile("maintenance_year", 0.5).alias("median_year"),
+    )
+
+
+def ranked_years(houses: DataFrame, *keys: str) -> DataFrame:
+    """Each group's distinct non-null years, counted and ready for ``quantile``."""
+    counts = count_by(houses, *keys, "maintenance_year").dropna(subset="maintenance_year")
+    return with_ranks(counts, keys, "maintenance_year")
 
 
 def top_groups(houses: DataFrame, keys: Sequence[str], count: int = TOP_GROUPS) -> DataFrame:
@@ -91,6 +99,7 @@ def is_large(above: float = LARGE_SQUARE) -> Column:
     return (square > above) & (square < float("inf"))
 
 
+@built_once
 def listing_order() -> Order:
     """Largest area first; ties go by the other listed columns in turn."""
     return greatest_first("square", *[name for name in LISTING_COLUMNS if name != "square"])
@@ -109,8 +118,8 @@ def clean_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and the approximate median construction year."""
-    return clean_houses(spark, data_dir).agg(*year_statistics())
+    """The mean and the median construction year."""
+    return year_statistics(clean_houses(spark, data_dir))
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from brickledger.functions.calendar import decade, valid_year
 from brickledger.operators.grouping import count_by, row_count, sums
 from brickledger.operators.joins import attach, join_on
-from brickledger.operators.quantiles import exact_quantiles
+from brickledger.operators.quantiles import quantile, with_ranks
 from brickledger.operators.ranking import greatest_first, top_per_group
-from brickledger.operators.running import sum_before, with_running
-from brickledger.plans.reports import clean_houses, is_large
+from brickledger.plans.reports import clean_houses, is_large, ranked_years
 from brickledger.schema import LOCALITY_KEY
 
 
@@ -34,7 +33,8 @@ def summarize_regions(houses: DataFrame) -> DataFrame:
         F.sum("square").alias("total_square"),
         F.sum("population").alias("total_population"),
     )
-    medians = exact_quantiles(houses, ["region"], {"median_year": ("maintenance_year", 0.5)})
+    median = quantile("maintenance_year", 0.5).alias("median_year")
+    medians = ranked_years(houses, "region").groupBy("region").agg(median)
     return join_on(regions, medians, ["region"]).select(
         "region",
         "row_count",
@@ -113,15 +113,11 @@ def leading_localities(houses: DataFrame, count: int = 10) -> DataFrame:
 def rank_areas(houses: DataFrame) -> DataFrame:
     """Every row with an area, with its exact rank and cumulative share within its region."""
     areas = houses.select("house_id", "region", "square").dropna(subset="square")
-    counts = count_by(areas, "region", "square")
-    larger = {"larger": sum_before(F.col("row_count"))}
-    ranked = with_running(counts, ["region"], [F.negative("square")], larger)
-    regions = ranked.groupBy("region").agg(F.sum("row_count").alias("total"))
-    ranks = attach(ranked, regions, ["region"]).selectExpr(
+    ranks = with_ranks(count_by(areas, "region", "square"), ["region"], "square").selectExpr(
         "region",
         "square",
-        "larger + 1 AS area_rank",
-        "(total - larger) / total AS share_not_larger",
+        "above + 1 AS area_rank",
+        "(below + row_count) / (below + row_count + above) AS share_not_larger",
     )
     return attach(areas, ranks, ["region", "square"])
 

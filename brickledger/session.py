@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -32,7 +33,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     waited for, and the first failure is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
 
 

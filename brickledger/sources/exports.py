@@ -13,6 +13,7 @@ from brickledger.operators.ranking import Order
 from brickledger.schema import COLUMNS, HOUSE_SCHEMA, NUMERIC_COLUMNS
 from brickledger.session import built_once
 from brickledger.sources.datasets import LINE_SCHEMA
+from brickledger.sources.folders import read_text
 from brickledger.sources.storage import StoragePath, require
 from brickledger.sources.versions import VersionedFolder
 from brickledger.workspace import scratch_folder
@@ -56,8 +57,7 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
     found = require(spark, source)
     if str(found).endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(source)
-    lines = spark.read.text(VersionedFolder(spark, source).folders_or_itself(), lineSep="\n")
-    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+    return read_text(spark, VersionedFolder(spark, source).folders_or_itself())
 
 
 def accepted_lines(lines: DataFrame, width: int = len(HOUSE_SCHEMA)) -> DataFrame:

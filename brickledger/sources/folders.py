@@ -32,6 +32,11 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return scanned.union(empty.select("path", F.lit(0), F.lit(b"")))
 
 
+def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``line_text`` of UTF-8 files with LF or CRLF line ends, and their bare ``file_name``."""
+    return _named_lines(spark.read.text(_literally(paths), lineSep="\n"))
+
+
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream like ``list_files`` of the non-empty files that are moved into a folder."""
     schema = "path string, modificationTime timestamp, length long, content binary"
@@ -44,9 +49,8 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of ``file_name`` and ``line_text`` of the UTF-8 files moved into a folder."""
-    lines = _watcher(spark).text(folder, lineSep="\n")
-    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+    """A stream like ``read_text`` of the files that are moved into a folder."""
+    return _named_lines(_watcher(spark).text(folder, lineSep="\n"))
 
 
 def as_file_table(listing: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def read_starts(spark: SparkSession, paths: Sequence[str], length: int) -> list[
         return list(pool.map(lambda path: StoragePath(spark, path).read_start(length), paths))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes) -> DataFrame:
+def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes) -> DataFrame:
     """The undecoded ``content`` of each line, with its file and that file's ``file_size``.
 
     ``split`` and ``line_no`` order the lines of a file. They hold within one pass only, because
@@ -80,6 +84,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes) -> D
     )
 
 
+def _named_lines(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select("_metadata.file_name", without_return.alias("line_text"))
+
+
 def _watcher(spark: SparkSession) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

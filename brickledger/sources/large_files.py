@@ -43,7 +43,7 @@ def split_stored_files(
     spark: SparkSession, paths: Sequence[str], encoding: str, skip_padding: bool = False
 ) -> SplitFiles:
     """Split the files at ``paths``, which all have one encoding."""
-    lines = folders.read_lines(spark, paths, _line_feed(encoding))
+    lines = folders.read_raw_lines(spark, paths, _line_feed(encoding))
     by_line = _split_line_by_line(lines, encoding, skip_padding)
     return by_line or _split_blocks(_gather_blocks(lines, encoding), skip_padding)
 

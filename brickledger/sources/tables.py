@@ -1,18 +1,21 @@
 """Parquet tables whose rows are replaced all at once, and SQL over them."""
 
 import hashlib
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brickledger.operators.grouping import row_count
-from brickledger.operators.layout import sorted_for_storage
+from brickledger.operators.layout import shuffle_partitions, sorted_for_storage
 from brickledger.schema import HOUSE_SCHEMA, SORT_KEY
 from brickledger.sources.storage import StoragePath, require
 from brickledger.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 _REGION_KEY = "region_key"
 
 
@@ -52,10 +55,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or an earlier version's. Later loads do not change the result."""
-        folders = self.versions.folders(version)
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self._read_folders(folders)
+        return self._read_folders(self.versions.folders(version))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Replace all rows, and return how many were loaded."""
@@ -82,6 +82,8 @@ class Table:
         return rows.to(self.schema) if self.schema else rows
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema or StructType())
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*folders)
 
@@ -108,20 +110,28 @@ class RegionTable(Table):
 
     def read_region(self, region: str | None) -> DataFrame:
         digest = "none" if region is None else hashlib.sha256(region.encode()).hexdigest()
-        folders = [path for path in self.versions.folders() if path.endswith(f"={digest}")]
-        return self._read_folders(folders) if folders else empty_frame(self.spark, self.schema)
+        folder = _by_digest(self.versions.folders()).get(digest)
+        return self._read_folders([folder] if folder else [])
+
+    def region_outcome(self) -> Column:
+        """Whether the last ``replace_regions`` kept, added or replaced a row's region."""
+        before, after = [_by_digest(self.versions.folders(n)) for n in self.versions.numbers()[-2:]]
+        kept = [digest for digest in before if before[digest] == after.get(digest)]
+        return (
+            F.when(_region_digest().isin(kept), "kept")
+            .when(_region_digest().isin(list(before)), "replaced")
+            .otherwise("added")
+        )
 
     def _publish(self, rows: DataFrame, earlier: Sequence[str], version: int | None) -> int:
-        digest = F.coalesce(F.sha2("region", 256), F.lit("none"))
-        keyed = self._conformed(rows).withColumn(_REGION_KEY, digest)
-        # Opening a file per region takes time however few the rows are, so all cores take part.
-        tasks = max(self.spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+        keyed = self._conformed(rows).withColumn(_REGION_KEY, _region_digest())
+        # Opening a file per region takes time however few the rows are, so tasks are not merged.
+        tasks = shuffle_partitions(self.spark)
         with self.versions.draft(version, on_top_of=earlier) as draft:
             ordered = sorted_for_storage(keyed, [_REGION_KEY, *self.sort_by], tasks)
             loaded = _write_counted(ordered, draft.path, _REGION_KEY)
-            kept = {path.rsplit("/", 1)[1]: path for path in earlier}
-            names = StoragePath(self.spark, draft.path).names()
-            draft.folders = list((kept | {name: f"{draft.path}/{name}" for name in names}).values())
+            fresh = [f"{draft.path}/{name}" for name in StoragePath(self.spark, draft.path).names()]
+            draft.folders = list((_by_digest(earlier) | _by_digest(fresh)).values())
         return loaded
 
 
@@ -136,23 +146,39 @@ def house_table_by_region(spark: SparkSession, path: str) -> RegionTable:
 
 
 def publish(rows: DataFrame, path: str) -> int:
-    """Replace a report or side output, and return its rows. ``Table(spark, path)`` reads it."""
+    """Replace a report or side output, and count its rows. ``Table(spark, path)`` reads it."""
     return Table(rows.sparkSession, path).replace(rows)
 
 
+def published(rows: DataFrame, path: str) -> DataFrame:
+    """``publish`` the rows, and return them as stored."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    log.info("Wrote %d rows to %s", table.replace(rows), path)
+    return table.read()
+
+
 def register_in_catalog(table: Table, name: str) -> None:
     """Point a catalog table at the current rows of ``table``, for those who query by name."""
-    (folder,) = table.versions.folders()
-    if not table.spark.catalog.tableExists(name):
-        table.spark.catalog.createTable(name, folder, "parquet", table.schema)
-        return
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    table.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", {"name": name})
+    folders = table.versions.folders()
+    if len(folders) != 1:
+        raise ValueError(f"{table.path} was not last written as a whole, so it has no one location")
+    if table.spark.catalog.tableExists(name):
+        location = folders[0].replace("\\", "\\\\").replace("'", "\\'")
+        table.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", {"name": name})
+    else:
+        table.spark.catalog.createTable(name, folders[0], "parquet", table.schema)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+def _region_digest() -> Column:
+    return F.coalesce(F.sha2("region", 256), F.lit("none"))
+
+
+def _by_digest(region_folders: Sequence[str]) -> dict[str, str]:
+    return {folder.rpartition("=")[2]: folder for folder in region_folders}
 
 
 def _write_counted(rows: DataFrame, path: str, *partition_by: str) -> int:

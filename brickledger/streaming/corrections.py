@@ -15,9 +15,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from brickledger.operators import changes
 from brickledger.operators.cleaning import finite_doubles
+from brickledger.operators.joins import attach
 from brickledger.schema import HOUSE_SCHEMA, SORT_KEY
 from brickledger.sources import datasets
-from brickledger.sources.tables import Table
+from brickledger.sources.tables import Table, empty_frame
 from brickledger.streaming.runtime import replay, start_appending, start_steps
 from brickledger.workspace import scratch_folder
 
@@ -51,15 +52,15 @@ class LiveTable:
         """The rows after a step, by default the last; ``only`` those of some house ids."""
         step = self.last_step() if step is None else step
         folded_at = max(number for number in self._folded.versions.numbers() if number <= step)
-        parts = [self._folded.read(folded_at)]
-        parts += [self._winners.read(later) for later in range(folded_at + 1, step + 1)]
+        stored = self._folded.read(folded_at)
+        batches = [self._winners.read(later) for later in range(folded_at + 1, step + 1)]
+        pending = reduce(DataFrame.union, batches, empty_frame(self.spark, _WINNER_SCHEMA))
         if only is not None:
-            parts = [part.join(only.select("house_id"), "house_id", "left_semi") for part in parts]
-        stored, *pending = parts
-        if pending:
-            latest = changes.latest_changes(reduce(DataFrame.union, pending))
-            stored = changes.apply_changes(stored, latest)
-        return finite_doubles(stored)
+            stored, pending = [
+                attach(rows, only.select("house_id"), ["house_id"], "semi")
+                for rows in (stored, pending)
+            ]
+        return finite_doubles(changes.apply_changes(stored, changes.latest_changes(pending)))
 
     def apply(self, winners: DataFrame, step: int) -> DataFrame:
         """Make a batch's winning changes part of the table, and return them as stored."""

@@ -48,7 +48,7 @@ def test_quantiles_are_values_near_their_positions(houses):
 
 def test_median_year_is_near_the_middle(houses):
     years = sorted(houses.select("maintenance_year").dropna().toArrow()[0].to_pylist())
-    median = houses.agg(*reports.year_statistics()).first().median_year
+    median = reports.year_statistics(houses).first().median_year
     if years:
         off = distance_from_position(years, median, math.ceil(len(years) / 2))
         assert off <= math.ceil(len(years) / 10_000)

@@ -1,5 +1,7 @@
 """What the batch jobs write, count and refuse, beyond the rows that they return."""
 
+import json
+
 import pytest
 
 from brickledger.jobs import chains, exporting, loading, merging, results, sharing
@@ -48,10 +50,11 @@ def test_chain_leaves_the_same_outputs_when_run_twice(spark, tmp_path):
 
     for _ in range(2):
         run = chains.run_register(spark, str(source), str(tmp_path / "houses"), str(output))
-        assert (run.rows_loaded, run.analysis.export.rows, run.analysis.unusable_files) == (4, 4, 1)
-        figures = {row.report: row.figure for row in run.analysis.reports.collect()}
-        counts = [figures[name] for name in ("total_rows", "empty_rows", "invalid_years")]
-        assert counts == [4, 1, 3] and figures["year_stats"] == 1830.5
+        summary = json.loads((output / "summaries" / "analysis.json").read_text())
+        counts = {"total_rows": 4, "empty_rows": 1, "invalid_years": 3, "unusable_files": 1}
+        assert summary.items() >= counts.items()
+        assert run.rows_loaded == run.analysis.counts.rows_exported == 4
+        assert run.analysis.reports.where("report = 'year_stats'").first().figure == 1830.5
         exported = exports.decode_lines(exports.read_export(spark, f"{output}/export"))
         assert_same_rows(house_table(spark, str(tmp_path / "houses")).read(), exported)
         assert (output / "top_houses.tsv").read_text().splitlines() == [
@@ -81,6 +84,12 @@ def test_load_sets_damaged_lines_aside_and_counts(spark, table, tmp_path):
     assert_same_rows(rejects, [("export.tsv", 1, "я" * 200), ("export.tsv", 1, "")])
 
 
+def test_load_accepts_crlf_line_ends(spark, table, tmp_path):
+    source = write_lines(tmp_path / "export.tsv", export_line(house_id="x") + "\r")
+    loading.load_export(spark, source, table, str(tmp_path))
+    assert_same_rows(table.read(), houses(spark, {"house_id": "x"}))
+
+
 def test_strict_load_changes_all_or_nothing(spark, table, tmp_path):
     sound = [export_line(house_id="x", square="nan", latitude="inf"), "too\tshort"]
     faulty = write_lines(tmp_path / "faulty", *sound, export_line(house_id="y", square="1,5"))

@@ -34,7 +34,7 @@ def test_cells_are_cleaned(spark, column):
 )
 def test_mean_rounds_halves_outward_and_median_is_a_year(spark, years, mean, median):
     rows = houses(spark, *[{"maintenance_year": year} for year in years])
-    assert_same_rows(rows.agg(*reports.year_statistics()), [(mean, median)])
+    assert_same_rows(reports.year_statistics(rows), [(mean, median)])
 
 
 def test_batches_skip_rejects_and_end_with_the_remainder(spark, as_if_large):
