@@ -48,9 +48,9 @@ def without_mark(content: Column) -> Column:
 
 def try_decode(content: Column, encoding: Column) -> Column:
     """Bytes as text, or null if they are not valid in their encoding."""
-    text = F.when(encoding == UTF8, F.try_validate_utf8(content.cast("string")))
+    text = F.when(encoding.isin(UTF8), F.try_validate_utf8(content.cast("string")))
     for name, pattern in _WELL_FORMED.items():
-        decodes = (encoding == name) & F.decode(content, BYTES_AS_TEXT).rlike(pattern)
+        decodes = encoding.isin(name) & F.decode(content, BYTES_AS_TEXT).rlike(pattern)
         text = text.when(decodes, F.decode(content, name))
     return text
 

@@ -30,10 +30,12 @@ def first_by(value: Column | str, order: Order) -> Column:
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, led by their ``place`` from 1.
 
-    Each task keeps only its own best rows, and the window sees no more than ``count``.
+    Each task keeps only its own best rows, and no more than ``count`` are then lined up.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    entry = F.struct(F.struct(*order).alias("rank"), F.struct("*").alias("row"))
+    lined_up = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)))
+    entries = lined_up.toDF("entries").select(F.posexplode("entries.row"))
+    return entries.selectExpr("pos + 1 AS place", "col.*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -96,7 +96,8 @@ def _with_carried_totals(
     sliced: DataFrame, keys: Sequence[str], figures: Mapping[str, Running]
 ) -> DataFrame:
     """Add, under each figure's name, what the row's group contributes from other slices."""
-    grouped = sliced.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
+    everything = F.col(_SLICE) >= 0
+    grouped = sliced.withColumn(_GROUP, F.struct(*keys) if keys else everything)
     at_edge = grouped
     if keys:
         ends = grouped.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))

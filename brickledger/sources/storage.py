@@ -43,11 +43,8 @@ class StoragePath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that did not exist, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
+    def remove_at_exit(self) -> None:
+        """``remove`` when the application ends."""
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

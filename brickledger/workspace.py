@@ -1,4 +1,7 @@
-"""Intermediate results, kept on the cluster's shared storage so that they outlive any executor."""
+"""Intermediate results, kept on the cluster's shared storage so that they outlive any executor.
+
+Each gets a new subfolder there, which is removed when the application ends.
+"""
 
 import tempfile
 import uuid
@@ -32,20 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on the shared storage.
-
-    It is removed when the application ends, or earlier with an enclosing ``scratch_scope``.
-    """
+    """Make a new folder on the shared storage."""
     folder = StoragePath(spark, f"{shared_folder(spark)}/brickledger-{label}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.remove)
+    folder.make_folder()
+    _remove_when_done(folder)
     return str(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, as an endless stream must."""
+    """Remove what is made inside the block already at its end, as an endless stream must."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -53,10 +52,14 @@ def scratch_scope() -> Iterator[None]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Best for rows that are read whole."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.select("*").checkpoint()
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    saved = rows.select("*").checkpoint()
+    # Spark has just made a subfolder for this checkpoint alone, and would leave it behind.
+    subfolder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _remove_when_done(StoragePath(spark, subfolder))
+    return saved
 
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -68,3 +71,9 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark, 'staged')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_when_done(new_folder: StoragePath) -> None:
+    new_folder.remove_at_exit()
+    if (scope := _scope.get()) is not None:
+        scope.callback(new_folder.remove)
