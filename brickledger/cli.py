@@ -5,6 +5,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,8 @@ def load_database(spark: SparkSession, args: Arguments) -> None:
 
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Export CSV files and load the export. Run it again with the same output to resume."""
-    raw = intake.read_delivery(spark, args.source, args.output)
-    chains.reload_through_export(raw, tables.house_table(spark, args.table), args.output)
+    read_raw = partial(intake.read_delivery, spark, args.source, args.output)
+    chains.reload_through_export(read_raw, tables.house_table(spark, args.table), args.output)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -142,6 +143,12 @@ def watch(spark: SparkSession, args: Arguments) -> None:
             spark.streams.awaitAnyTermination()
 
 
+def snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Replace the table's rows with those that `watch changes` has arrived at in its output."""
+    live = corrections.LiveTable.existing(spark, args.output)
+    log.info("Loaded %d rows", tables.house_table(spark, args.table).replace(live.read()))
+
+
 def superseded(spark: SparkSession, args: Arguments) -> None:
     """List the subfolders of a table or output that its current version no longer uses."""
     for folder in VersionedFolder(spark, args.output).superseded():
@@ -251,6 +258,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     convert: "source data_dir",
     query: "query data_dir --count --save-to",
     watch: "stream inbox output --once --start-from",
+    snapshot: "output table",
     superseded: "output",
 }
 

@@ -1,7 +1,9 @@
 """The tasks in sequence: from CSV files to the result file, and a reload that can be resumed."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,7 @@ def run_register(
 
 
 def reload_through_export(
-    raw: DataFrame, table: Table, run_folder: str, stop_after: str | None = None
+    read_raw: Callable[[], DataFrame], table: Table, run_folder: str, stop_after: str | None = None
 ) -> list[str]:
     """Clean and export the register, then load the table from the export. Returns the stages run.
 
@@ -58,10 +60,10 @@ def reload_through_export(
     same folder, after a crash or after ``stop_after`` a stage, does just what is left. Each new
     edition of the register needs a folder of its own.
     """
-    spark = raw.sparkSession
+    spark = table.spark
     export = f"{run_folder}/export"
     stages = {
-        "export": lambda: export_houses(clean(raw), export),
+        "export": lambda: export_houses(clean(read_raw()), export),
         "load": lambda: load_export(spark, export, table, run_folder),
     }
     if stop_after not in (None, *stages):
@@ -90,9 +92,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a reload between export and load, start it again, and total the table by region."""
     folder = scratch_folder(spark, "reload")
     table = table_of_stored_houses(spark, data_dir, folder)
-    raw = datasets.register_rows(spark, data_dir)
-    reload_through_export(raw, table, f"{folder}/run", stop_after="export")
-    reload_through_export(raw, table, f"{folder}/run")
+    read_raw = partial(datasets.register_rows, spark, data_dir)
+    reload_through_export(read_raw, table, f"{folder}/run", stop_after="export")
+    reload_through_export(read_raw, table, f"{folder}/run")
     return table.read().groupBy("region").agg(
         row_count(),
         F.count_distinct("house_id").alias("house_ids"),

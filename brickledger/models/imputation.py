@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brickledger.functions import addresses
 from brickledger.functions.calendar import valid_year
 from brickledger.operators.grouping import sums
-from brickledger.operators.joins import attach, join_on
+from brickledger.operators.joins import attach
 from brickledger.operators.layout import spread
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
@@ -129,7 +129,7 @@ def _with_usual_value(examples: DataFrame, overall_mean: float) -> DataFrame:
     than they deserve on unseen rows.
     """
     places = list(_PLACE_PRIORS)
-    streets = examples.groupBy(*places).agg(F.count("label").alias("known"), *sums("label"))
+    streets = staged(examples.groupBy(*places).agg(F.count("label").alias("known"), *sums("label")))
     totals, usual = streets.select(*places), F.lit(overall_mean)
     own_label, own_count = F.zeroifnull("label"), F.isnotnull("label").cast("int")
     for depth, (place, prior) in enumerate(_PLACE_PRIORS.items(), start=1):
@@ -137,7 +137,7 @@ def _with_usual_value(examples: DataFrame, overall_mean: float) -> DataFrame:
             F.zeroifnull(F.sum("label")).alias(f"{place}_sum"),
             F.sum("known").alias(f"{place}_known"),
         )
-        totals = join_on(totals, level, places[:depth])
+        totals = attach(totals, level, places[:depth])
         others_sum = F.col(f"{place}_sum") - own_label
         usual = (others_sum + prior * usual) / (F.col(f"{place}_known") - own_count + prior)
     return attach(examples, totals, places).withColumn("usual", usual)

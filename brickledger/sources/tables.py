@@ -64,7 +64,8 @@ class Table:
 
     def append(self, rows: DataFrame, version: int) -> int:
         """Make ``version`` the one before it plus ``rows``. Doing so twice adds them only once."""
-        with self.versions.draft(version, on_top_of=self.versions.folders(version - 1)) as draft:
+        with self.versions.draft(version) as draft:
+            draft.folders += self.versions.folders(version - 1)
             return _write_counted(self._arranged(rows), draft.path)
 
     def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -103,15 +104,16 @@ class RegionTable(Table):
 
         A table that was last written as a whole is first divided by region.
         """
-        self.create_if_absent()
-        if not all(f"/{_REGION_KEY}=" in path for path in self.versions.folders()):
+        if not _is_divided(self.create_if_absent().versions.folders()):
             self.replace(self.read())
         return self._publish(rows, self.versions.folders(), None)
 
     def read_region(self, region: str | None) -> DataFrame:
+        folders = self.versions.folders()
+        if not _is_divided(folders):
+            return self._read_folders(folders).where(F.col("region").eqNullSafe(region))
         digest = "none" if region is None else hashlib.sha256(region.encode()).hexdigest()
-        folder = _by_digest(self.versions.folders()).get(digest)
-        return self._read_folders([folder] if folder else [])
+        return self._read_folders([path for path in folders if path.endswith(f"={digest}")])
 
     def region_outcome(self) -> Column:
         """Whether the last ``replace_regions`` kept, added or replaced a row's region."""
@@ -127,7 +129,7 @@ class RegionTable(Table):
         keyed = self._conformed(rows).withColumn(_REGION_KEY, _region_digest())
         # Opening a file per region takes time however few the rows are, so tasks are not merged.
         tasks = shuffle_partitions(self.spark)
-        with self.versions.draft(version, on_top_of=earlier) as draft:
+        with self.versions.draft(version) as draft:
             ordered = sorted_for_storage(keyed, [_REGION_KEY, *self.sort_by], tasks)
             loaded = _write_counted(ordered, draft.path, _REGION_KEY)
             fresh = [f"{draft.path}/{name}" for name in StoragePath(self.spark, draft.path).names()]
@@ -177,6 +179,10 @@ def _region_digest() -> Column:
     return F.coalesce(F.sha2("region", 256), F.lit("none"))
 
 
+def _is_divided(folders: Sequence[str]) -> bool:
+    return all(f"/{_REGION_KEY}=" in folder for folder in folders)
+
+
 def _by_digest(region_folders: Sequence[str]) -> dict[str, str]:
     return {folder.rpartition("=")[2]: folder for folder in region_folders}
 

@@ -10,8 +10,8 @@ goes to a new subfolder, and a small marker file, written last, makes it the cur
         v1-77b0e4aa/part-*
 """
 
+import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from brickledger.sources.storage import StoragePath
 
+_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{12}")
+
 
 @dataclass
 class Draft:
@@ -32,14 +34,16 @@ class Draft:
 class VersionedFolder:
     """An output folder with numbered versions and one writer at a time.
 
-    With ``keep``, the object removes what it wrote itself once that many later versions exist.
+    With ``keep``, the object removes the versions that it wrote itself once they are that many
+    numbers behind the current one.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self._root = StoragePath(spark, path)
         self._markers = self._root / "_published"
         self._keep = keep
-        self._own_paths: dict[int, list[StoragePath]] = defaultdict(list)
+        self._own_numbers: set[int] = set()
+        self._own_folders: dict[StoragePath, int] = {}
 
     def numbers(self) -> list[int]:
         """The published versions in ascending order."""
@@ -69,47 +73,59 @@ class VersionedFolder:
         self._marker(self._or_next(number)).write("\n".join(lines).encode())
 
     @contextmanager
-    def draft(
-        self, number: int | None = None, on_top_of: Sequence[str] | None = None
-    ) -> Iterator[Draft]:
-        """Give a fresh folder to write to, and publish it if the block ends without an error.
-
-        A folder that is published ``on_top_of`` earlier ones may be part of later versions too.
-        """
+    def draft(self, number: int | None = None) -> Iterator[Draft]:
+        """Give a fresh folder to write to, and publish it if the block ends without an error."""
         number = self._or_next(number)
         # Made first, so that a reader can tell an unfinished first version from a plain folder.
         self._markers.make_folder()
         fresh = self._root / f"v{number}-{uuid.uuid4().hex[:12]}"
-        draft = Draft(str(fresh), [*(on_top_of or []), str(fresh)])
+        draft = Draft(str(fresh), [str(fresh)])
         try:
             yield draft
         except Exception:
             fresh.remove()
             raise
         self.publish(draft.folders, number)
-        self._own_paths[number].append(self._marker(number))
-        if on_top_of is None:
-            self._own_paths[number].append(fresh)
         if self._keep:
-            self._remove_own_versions(up_to=number - self._keep)
+            self._own_numbers.add(number)
+            self._own_folders[fresh] = number
+            self._remove_own_versions(before=number + 1 - self._keep)
 
     def superseded(self) -> list[str]:
-        """The subfolders that the current version does not use.
+        """The subfolders of earlier versions that the current one does not use.
 
         What other runs wrote is never removed here: a reader may still be on it. This list is for
-        the storage's retention policy.
+        the storage's retention policy, and leaves out a version that is still being written.
         """
-        root, used = str(self._root), self.folders()
-        subfolders = [f"{root}/{name}" for name in self._root.names()]
-        return [sub for sub in subfolders if not any(folder.startswith(sub) for folder in used)]
-
-    def _remove_own_versions(self, up_to: int) -> None:
-        for number in [number for number in self._own_paths if number <= up_to]:
-            for path in self._own_paths.pop(number):
-                path.remove()
+        current = max(self.numbers(), default=None)
+        used = self.folders(current)
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self._root.names()))
+        earlier = [f"{self._root}/{match[0]}" for match in matches if int(match[1]) < current]
+        return [folder for folder in earlier if not _is_used(folder, used)]
+
+    def _remove_own_versions(self, before: int) -> None:
+        expired = {number for number in self._own_numbers if number < before}
+        if not expired:
+            return
+        for number in expired:
+            self._marker(number).remove()
+        self._own_numbers -= expired
+        # A later version can take over a folder only from the version before it.
+        used = self.folders(min(self._own_numbers))
+        for folder, number in list(self._own_folders.items()):
+            if number < before and not _is_used(str(folder), used):
+                folder.remove()
+                del self._own_folders[folder]
 
     def _marker(self, number: int) -> StoragePath:
         return self._markers / f"{number:010d}"
 
     def _or_next(self, number: int | None) -> int:
-        return max(self.numbers(), default=-1) + 1 if number is None else number
+        current = max(self.numbers(), default=-1)
+        if number is not None and number < current:
+            raise ValueError(f"{self._root} is already at version {current}, past {number}")
+        return current + 1 if number is None else number
+
+
+def _is_used(folder: str, listed: Sequence[str]) -> bool:
+    return any(path.startswith(folder) for path in listed)

@@ -6,19 +6,20 @@ applied when it is read, and every so often they are folded into a new version.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from brickledger.operators import changes
 from brickledger.operators.cleaning import finite_doubles
 from brickledger.operators.joins import attach
 from brickledger.schema import HOUSE_SCHEMA, SORT_KEY
 from brickledger.sources import datasets
-from brickledger.sources.tables import Table, empty_frame
+from brickledger.sources.storage import require
+from brickledger.sources.tables import Table
 from brickledger.streaming.runtime import replay, start_appending, start_steps
 from brickledger.workspace import scratch_folder
 
@@ -26,7 +27,12 @@ from brickledger.workspace import scratch_folder
 LIVE_SCHEMA = StructType([*HOUSE_SCHEMA, datasets.CHANGE_SCHEMA["change_id"]])
 
 _WINNER_SCHEMA = StructType(
-    [*LIVE_SCHEMA, datasets.CHANGE_SCHEMA["changed_at"], StructField("is_delete", BooleanType())]
+    [
+        *LIVE_SCHEMA,
+        datasets.CHANGE_SCHEMA["changed_at"],
+        StructField("is_delete", BooleanType()),
+        StructField("step", LongType()),
+    ]
 )
 
 
@@ -39,22 +45,26 @@ class LiveTable:
         self.spark = spark
         self.folder = folder
         self._fold_every = fold_every
-        self._folded = Table(spark, f"{folder}/houses", LIVE_SCHEMA, SORT_KEY, keep=2)
+        # Two folds and the changes on top of the older one are kept, for readers still on it.
+        kept_steps = 2 * fold_every
+        self._folded = Table(spark, f"{folder}/folded_houses", LIVE_SCHEMA, SORT_KEY, kept_steps)
+        self._pending = Table(spark, f"{folder}/pending_changes", _WINNER_SCHEMA, keep=kept_steps)
         self._folded.create_if_absent(holding)
-        self._winners = Table(
-            spark, f"{folder}/winning_changes", _WINNER_SCHEMA, keep=2 * fold_every
-        )
+        self._pending.create_if_absent()
+
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> "LiveTable":
+        """The table that a stream keeps in ``folder``, for reading. It has to be there."""
+        require(spark, f"{folder}/pending_changes")
+        return cls(spark, folder)
 
     def last_step(self) -> int:
-        return max(self._winners.versions.numbers(), default=0)
+        return self._pending.versions.numbers()[-1]
 
     def read(self, step: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows after a step, by default the last; ``only`` those of some house ids."""
         step = self.last_step() if step is None else step
-        folded_at = max(number for number in self._folded.versions.numbers() if number <= step)
-        stored = self._folded.read(folded_at)
-        batches = [self._winners.read(later) for later in range(folded_at + 1, step + 1)]
-        pending = reduce(DataFrame.union, batches, empty_frame(self.spark, _WINNER_SCHEMA))
+        stored, pending = self._folded.read(self._last_fold(step)), self._pending.read(step)
         if only is not None:
             stored, pending = [
                 attach(rows, only.select("house_id"), ["house_id"], "semi")
@@ -64,10 +74,17 @@ class LiveTable:
 
     def apply(self, winners: DataFrame, step: int) -> DataFrame:
         """Make a batch's winning changes part of the table, and return them as stored."""
-        self._winners.replace(winners, version=step)
+        stamped = winners.withColumn("step", F.lit(step))
+        if self._last_fold(step - 1) == step - 1:
+            self._pending.replace(stamped, step)
+        else:
+            self._pending.append(stamped, step)
         if step % self._fold_every == 0:
-            self._folded.replace(self.read(step), version=step)
-        return self._winners.read(step)
+            self._folded.replace(self.read(step), step)
+        return self._pending.read(step).where(F.col("step") == step)
+
+    def _last_fold(self, step: int) -> int:
+        return max(number for number in self._folded.versions.numbers() if number <= step)
 
 
 class LiveReport(Protocol):
@@ -90,9 +107,9 @@ def start_corrections(
         for report in reports:
             report.update(winners, step)
 
-    latest = changes.latest_changes(changes.clean_changes(feed).select(*_WINNER_SCHEMA.names))
+    latest = changes.latest_changes(changes.clean_changes(feed).drop("received_at"))
     return [
-        start_steps(latest, apply_batch, table.folder, "houses"),
+        start_steps(latest, apply_batch, table.folder, "corrections"),
         start_appending(changes.without_house_id(feed), table.folder, "changes_without_id"),
     ]
 

@@ -79,6 +79,10 @@ def test_watched_folders_are_caught_up_with(spark, command, tmp_path):
     feed(spark, change(1, "h3", square="150")).write.parquet(f"{tmp_path}/feed")
     command("watch changes @feed @live --once --start-from @files/houses")
     assert first_column(tmp_path / "live" / "top_houses.tsv") == ["h2", "h3", "h1"]
+    command("snapshot @live @houses")
+    assert ids(house_table(spark, f"{tmp_path}/houses").read()) == ["h1", "h2", "h3"]
+    with pytest.raises(FileNotFoundError):
+        command("snapshot @csv @houses")
 
     raw_rows(spark, {"region": "Юг"}).write.parquet(f"{tmp_path}/rows")
     command("watch rows @rows @live --once")

@@ -1,6 +1,7 @@
 """What the batch jobs write, count and refuse, beyond the rows that they return."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -113,8 +114,8 @@ def test_quarantine_holds_whole_rows_and_adds_up_with_the_table(spark, table, tm
     ("broken", "redone"), [("export_houses", ["export", "load"]), ("load_export", ["load"])]
 )
 def test_reload_redoes_only_unfinished_stages(spark, table, tmp_path, monkeypatch, broken, redone):
-    raw, folder = raw_rows(spark, {"house_id": "x"}, {"house_id": "x"}), str(tmp_path / "run")
-    stage = getattr(chains, broken)
+    raw = partial(raw_rows, spark, {"house_id": "x"}, {"house_id": "x"})
+    stage, folder = getattr(chains, broken), str(tmp_path / "run")
 
     def crash_before_the_record(*arguments):
         stage(*arguments)

@@ -80,6 +80,27 @@ def test_repeated_append_adds_its_rows_once(spark, tmp_path):
     assert ids(table.read()) == ["a", "b", "c", "d"]
 
 
+def test_appended_folders_are_removed_once_no_kept_version_has_them(spark, tmp_path):
+    table = tables.Table(spark, str(tmp_path), HOUSE_SCHEMA, keep=1).create_if_absent()
+    for version in (1, 2):
+        table.append(houses(spark, {"house_id": "appended"}), version)
+    table.replace(houses(spark, {"house_id": "new"}))
+    assert [path.name[:2] for path in tmp_path.glob("v*")] == ["v3"]
+
+
+def test_stream_that_lost_its_progress_cannot_write_behind_the_current_version(table):
+    table.replace(table.read(), version=5)
+    with pytest.raises(ValueError, match="already at version 5"):
+        table.replace(table.read(), version=1)
+
+
+def test_neither_a_draft_nor_a_foreign_folder_is_superseded(table):
+    (local(table.path) / "notes").mkdir()
+    with table.versions.draft() as draft:
+        table.read().write.parquet(draft.path)
+        assert table.versions.superseded() == []
+
+
 def test_regions_are_replaced_and_read_alone(spark, tmp_path):
     regions = [None, "", "a/b=c", "Север", "север", "я" * 500]
     table = tables.house_table_by_region(spark, str(tmp_path))
@@ -95,6 +116,7 @@ def test_regions_are_replaced_and_read_alone(spark, tmp_path):
 
 def test_table_written_whole_can_be_reloaded_by_region(spark, table):
     by_region = tables.house_table_by_region(spark, table.path)
+    assert ids(by_region.read_region(None)) == ["old"]
     by_region.replace_regions(houses(spark, {"house_id": "new", "region": "Юг"}))
     assert ids(table.read()) == ["new", "old"]
 
@@ -171,10 +193,14 @@ def test_database_keeps_its_definition_and_a_refused_batch_fails_the_load(spark)
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = local(workspace.scratch_folder(spark, "test"))
+    checkpoints = set(lasting.parent.glob("*/rdd-*"))
     with workspace.scratch_scope():
         brief = local(workspace.scratch_folder(spark, "test"))
         assert brief.is_dir()
+        workspace.checkpointed(spark.range(3))
+        assert set(lasting.parent.glob("*/rdd-*")) > checkpoints
     assert lasting.is_dir() and not brief.exists()
+    assert set(lasting.parent.glob("*/rdd-*")) == checkpoints
     assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
