@@ -33,7 +33,9 @@ def encode_field(value: Column, data_type: DataType) -> Column:
     """A value as the text of one field. Doubles get a spelling that reads back equal."""
     text = value.cast("string")
     if not isinstance(data_type, NumericType):
-        text = _replace_in_turn(text, _ESCAPE_STEPS)
+        # Looking for the characters is much cheaper than replacing them, and few texts have any.
+        has_special = F.greatest(*[text.contains(special) for special, _ in _ESCAPE_STEPS])
+        text = F.when(has_special, _replace_in_turn(text, _ESCAPE_STEPS)).otherwise(text)
     return F.coalesce(text, F.lit(NULL_MARKER))
 
 

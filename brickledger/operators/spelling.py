@@ -5,7 +5,7 @@ That covers a lost, surplus or wrong letter and two swapped ones. Digits are nev
 "1-я Парковая" and "2-я Парковая" stay apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from brickledger.operators.joins import attach
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.workspace import staged
 
+# Anything longer is stray text and not a name. It keeps its spelling: its variants would take
+# time and space that grow with the square of its length.
+LONGEST_NAME = 200
+
 
 def typo_keys(name: Column) -> Column:
     """Hashes of a name with at most one letter deleted. Names one typo apart share one."""
@@ -28,20 +32,28 @@ def typo_keys(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without_letter))
 
 
+def clear_majority(own_rows: Column) -> Column:
+    """The rows that a rival needs to overrule a name: 2 against 1, 8 against 2, 200 against 10.
+
+    The same slip is seldom made often, so a name with many rows is more likely a name of its own.
+    """
+    return 2 * F.pow(own_rows, 2)
+
+
 def spelling_corrections(
-    rows: DataFrame, scope: Sequence[str], column: str, dominance: int = 2
+    rows: DataFrame,
+    scope: Sequence[str],
+    column: str,
+    rows_needed: Callable[[Column], Column] = clear_majority,
 ) -> DataFrame:
     """The ``scope`` keys, a mistyped name in ``column``, and its ``correction``.
 
-    A name is taken for mistyped if one a typo apart has ``dominance`` times as many rows in the
-    same scope. The most frequent such name is the correction.
+    The correction is the most frequent name one typo apart in the same scope, if it has the
+    ``rows_needed`` against the name's own.
     """
-    names = count_by(rows.dropna(subset=column), *scope, column)
-    keyed = staged(
-        names.withColumn("typo_key", F.explode(typo_keys(F.col(column)))).withColumn(
-            "typo_key", F.xxhash64(*scope, "typo_key")
-        )
-    )
+    names = count_by(rows.where(F.length(column) <= LONGEST_NAME), *scope, column)
+    variants = names.withColumn("typo_key", F.explode(typo_keys(F.col(column))))
+    keyed = staged(variants.withColumn("typo_key", F.xxhash64(*scope, "typo_key")))
     leaders = keyed.groupBy("typo_key").agg(
         first_by(column, greatest_first("row_count", column)).alias("correction"),
         F.max("row_count").alias("support"),
@@ -50,7 +62,7 @@ def spelling_corrections(
     offers = (
         attach(keyed, leaders.where("names > 1"), ["typo_key"], "inner")
         .where(F.col("correction") != F.col(column))
-        .where(F.col("support") >= dominance * F.col("row_count"))
+        .where(F.col("support") >= rows_needed(F.col("row_count")))
     )
     best = first_by("correction", greatest_first("support", "correction"))
     return offers.groupBy(*scope, column).agg(best.alias("correction"))

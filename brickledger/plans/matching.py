@@ -115,7 +115,8 @@ def _entries(houses: DataFrame, degree_tolerance: float, area_tolerance: float)
 
 def _signed(entries: DataFrame) -> DataFrame:
     """Each entry's signatures, under its street's name and under the usual name a typo away."""
-    corrections = spelling_corrections(entries, ["place"], "street", dominance=1)
+    # A wrong correction does no harm here, since the point or the figures have to agree too.
+    corrections = spelling_corrections(entries, ["place"], "street", rows_needed=lambda own: own)
     corrected = attach(entries.dropna(subset="street"), corrections, ["place", "street"])
     names = F.array(F.xxhash64("street"), F.xxhash64(F.coalesce("correction", "street")))
     named = corrected.withColumn("street_key", F.explode(F.array_distinct(names)))

@@ -29,6 +29,7 @@ ADDRESSES = {
         *("Лесной", "Новые Дубки", "проспект", "Тихий"),
         *("12б", "2", "1"),
     ),
+    "ул. " + "абв" * 20_000 + ", д. 5": (None, None, "улица", "Абв" + "абв" * 19_999, *MIRA_5[4:]),
     "без адреса": (None,) * 7,
     "а," * 20_000 + "г. Озёрск, ул. Мира, д. 5": MIRA_5,
 }
@@ -52,6 +53,12 @@ def test_rare_misspelling_of_a_street_gets_the_usual_spelling(spark):
     assert_same_rows(standard, [("Парковая", False), ("Парковая", False), ("Парковая", True)])
 
 
+def test_similar_street_with_many_buildings_keeps_its_name(spark):
+    streets = ["Полевая"] * 23 + ["Долевая"] * 9
+    rows = houses(spark, *[{"full_address": f"г. Тула, ул. {name}, д. 1"} for name in streets])
+    assert addresses.standard_addresses(rows).where("street_corrected").isEmpty()
+
+
 def test_every_row_is_kept(spark, data_dir):
     written = ["house_id", "address", "full_address"]
     standard = addresses.standardize_addresses(spark, data_dir)
