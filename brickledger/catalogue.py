@@ -13,6 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
+    """Find the queries, so that a new one needs no entry in a list."""
     modules = [
         importlib.import_module(found.name)
         for package in (jobs, plans, models, streaming)
@@ -27,6 +28,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def purpose(query: Query) -> str:
+    """The first line of the query's docstring."""
     return inspect.getdoc(query).splitlines()[0]
 
 

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brickledger import catalogue
 from brickledger.jobs import analysis, chains, exporting, intake, loading, merging, results, sharing
-from brickledger.plans.editions import reconcile
+from brickledger.operators.cleaning import clean
+from brickledger.plans.editions import reconcile, versions_over_time
 from brickledger.plans.reports import TOP_HOUSES
 from brickledger.schema import COLUMNS, LARGE_SQUARE, RAW_SCHEMA
 from brickledger.session import build_session
@@ -49,6 +50,12 @@ def load(spark: SparkSession, args: Arguments) -> None:
     load_export(spark, args.export, tables.house_table(spark, args.table), args.output)
 
 
+def load_complete(spark: SparkSession, args: Arguments) -> None:
+    """Load the rows of CSV files that have all required values, and quarantine the others."""
+    houses = clean(intake.read_delivery(spark, args.source, args.output))
+    loading.load_complete_rows(houses, tables.house_table(spark, args.table), args.output)
+
+
 def load_regions(spark: SparkSession, args: Arguments) -> None:
     """Replace just the regions that an export delivers, in a table that is kept by region."""
     table = tables.house_table_by_region(spark, args.table)
@@ -74,8 +81,13 @@ def reload(spark: SparkSession, args: Arguments) -> None:
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet feed of corrections into the table."""
-    feed = spark.read.schema(datasets.CHANGE_SCHEMA).parquet(args.feed)
-    merging.merge_feed(feed, tables.house_table(spark, args.table).create_if_absent(), args.output)
+    table = tables.house_table(spark, args.table).create_if_absent()
+    merging.merge_feed(_read_feed(spark, args), table, args.output)
+
+
+def history(spark: SparkSession, args: Arguments) -> None:
+    """Publish every version of the buildings in a feed of corrections, with when it held."""
+    tables.published(versions_over_time(_read_feed(spark, args)), f"{args.output}/history")
 
 
 def verify(spark: SparkSession, args: Arguments) -> None:
@@ -100,6 +112,12 @@ def top_houses(spark: SparkSession, args: Arguments) -> None:
     _print("top_houses", top, args.count)
 
 
+def top_by_region(spark: SparkSession, args: Arguments) -> None:
+    """Publish each region's list of its largest buildings."""
+    houses = tables.house_table(spark, args.table).read()
+    results.publish_region_listings(houses, f"{args.output}/listings", args.above, args.count)
+
+
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Save the ordered answer to an SQL query over the table as a result file."""
     table = tables.house_table(spark, args.table)
@@ -156,6 +174,7 @@ def superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Any failure raises, which ends the process with a non-zero status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("brickledger").setLevel(logging.INFO)
@@ -185,6 +204,10 @@ def _watch_rows(spark: SparkSession, args: Arguments) -> list[StreamingQuery]:
     return monitors.start_region_reports(raw, args.output)
 
 
+def _read_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(datasets.CHANGE_SCHEMA).parquet(args.feed)
+
+
 def _print_reports(lines: DataFrame) -> None:
     for name, preview in analysis.report_previews(lines).items():
         _print(name, preview, analysis.LONGEST_PREVIEW)
@@ -247,9 +270,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     load: "export table output --strict",
     top_houses: "table file --above --count",
     reload: "source table output",
+    load_complete: "source table output",
     load_regions: "export table output",
     load_database: "table url name --option --connections",
     merge: "feed table output",
+    history: "feed output",
+    top_by_region: "table output --above --count",
     verify: "export table --count",
     dump: "table export",
     sql: "table statement file --parameter --order-by",

@@ -106,6 +106,7 @@ def street_kind(address: Column) -> Column:
 
 
 def street(address: Column) -> Column:
+    """The street's name, without the word for its kind."""
     return _part(address, _STREET, 2)
 
 

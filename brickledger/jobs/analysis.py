@@ -51,6 +51,8 @@ _PREVIEWS = {
 
 @dataclass(frozen=True)
 class AnalysisCounts:
+    """What the analysis found and wrote. A row can be both empty and of an invalid year."""
+
     total_rows: int
     empty_rows: int
     invalid_years: int

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RegisterRun:
+    """The outcome of the whole chain. ``top_houses`` is read back from the result file."""
+
     analysis: Analysis
     rows_loaded: int
     top_houses: DataFrame

@@ -18,6 +18,8 @@ from brickledger.workspace import scratch_folder, staged
 
 @dataclass(frozen=True)
 class MergeCounts:
+    """What a merge did. Deleting an id that was not stored counts as nothing."""
+
     ids_inserted: int
     ids_replaced: int
     ids_deleted: int

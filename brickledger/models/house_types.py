@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brickledger.functions.calendar import is_invalid_year
 from brickledger.operators.grouping import row_count
 from brickledger.operators.layout import spread
+from brickledger.operators.quantiles import COARSE_ACCURACY
 from brickledger.plans.reports import clean_houses
 from brickledger.workspace import staged
 
@@ -49,7 +50,7 @@ def cluster_houses(houses: DataFrame, types: int = 8, seed: int = 42) -> HouseTy
         points = assembler.transform(rows.withColumns(scaled))
         k_means = KMeans(k=types, seed=seed, maxIter=60, tol=0.02, predictionCol="house_type")
         typed = k_means.fit(points).transform(points).select(*rows.columns, "house_type")
-    medians = [F.percentile_approx(name, 0.5).alias(name) for name in FIGURES]
+    medians = [F.percentile_approx(name, 0.5, COARSE_ACCURACY).alias(name) for name in FIGURES]
     return HouseTypes(typed, typed.groupBy("house_type").agg(row_count(), *medians))
 
 

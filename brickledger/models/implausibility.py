@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brickledger.functions.calendar import decade, valid_year
 from brickledger.functions.geo import distance_km, is_on_globe
 from brickledger.operators.joins import attach
+from brickledger.operators.quantiles import COARSE_ACCURACY
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
 from brickledger.session import run_together
@@ -39,9 +40,6 @@ SHOWN_COLUMNS = (
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-# Quartiles to within half a percent of the rows, which keeps the sketches small.
-_SKETCH_ACCURACY = 200
-
 # The least deviation assumed for any peer group, since a small or uniform one shows none.
 _LEAST_YEARS = 15.0
 _LEAST_LOG_RATIO = 0.25
@@ -101,7 +99,7 @@ def implausible_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quartiles(measured: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     sketches = [
-        F.percentile_approx(name, [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(f"{name}_quartiles")
+        F.percentile_approx(name, [0.25, 0.5, 0.75], COARSE_ACCURACY).alias(f"{name}_quartiles")
         for name in measures
     ]
     return staged(measured.groupBy(*keys).agg(*sketches))

@@ -19,6 +19,7 @@ from brickledger.functions.calendar import valid_year
 from brickledger.operators.grouping import sums
 from brickledger.operators.joins import attach
 from brickledger.operators.layout import spread
+from brickledger.operators.quantiles import COARSE_ACCURACY
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import LOCALITY_KEY
 from brickledger.workspace import staged
@@ -83,7 +84,10 @@ def _estimate(
     examples = staged(_examples(houses, shown, truth))
     columns = ["house_id", shown, "held_out"]
     mean, median, least, greatest = examples.agg(
-        F.avg("label"), F.percentile_approx("label", 0.5), F.min("label"), F.max("label")
+        F.avg("label"),
+        F.percentile_approx("label", 0.5, COARSE_ACCURACY),
+        F.min("label"),
+        F.max("label"),
     ).first()
     if mean is None:
         log.warning("There is no %s to learn from", shown)
@@ -104,6 +108,7 @@ def _estimate(
 
 
 def _examples(houses: DataFrame, shown: str, truth: Column) -> DataFrame:
+    """Every row's evidence, its ``truth``, and as ``label`` the truth that may be learned from."""
     evidence = ["maintenance_year", "square", "population", *LOCALITY_KEY, "address"]
     held_out = F.coalesce(F.col("house_id").endswith("7"), F.lit(False))
     street = addresses.street(addresses.tidy(F.col("address")))

@@ -14,6 +14,10 @@ from brickledger.operators.grouping import count_by
 from brickledger.operators.joins import attach
 from brickledger.operators.running import sum_after, sum_before, with_running
 
+# For percentile_approx: within half a percent of the rows. Its sketches all meet in one task per
+# group, so they have to stay small.
+COARSE_ACCURACY = 200
+
 
 def with_ranks(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add the numbers of the group's rows ``below`` and ``above`` each value."""
@@ -40,7 +44,7 @@ def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     wanted: Mapping[str, tuple[str, float]],
-    accuracy: int = 200,
+    accuracy: int = COARSE_ACCURACY,
 ) -> DataFrame:
     """The keys and one column for each ``name: (column, fraction)`` of finite doubles.
 

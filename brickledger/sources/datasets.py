@@ -1,13 +1,4 @@
-"""The five Parquet tables of a data folder.
-
-``register_rows``      today's register, cell by cell as read from CSV
-``register_files``     CSV files as delivered, one row per file
-``export_lines``       an escaped TSV export, one row per line
-``stored_houses``      the typed table as an earlier load left it
-``register_changes``   a feed of corrections to the stored table
-
-The schemas are fixed, which saves Spark a job to infer them.
-"""
+"""The five Parquet tables of a data folder. Fixed schemas save Spark a job to infer them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -43,24 +34,30 @@ CHANGE_SCHEMA = StructType(
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's register, cell by cell as read from CSV. It has no key, and any cell may be null."""
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "register_rows"))
 
 
 def register_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV files as delivered, one row per file with its whole content."""
     return spark.read.schema(FILE_SCHEMA).parquet(table_path(data_dir, "register_files"))
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An escaped TSV export, one row per line, ordered by a ``line_id`` that may have gaps."""
     return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, "export_lines"))
 
 
 def stored_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table as an earlier load left it, with its repeated rows and NaN values."""
     return spark.read.schema(HOUSE_SCHEMA).parquet(table_path(data_dir, "stored_houses"))
 
 
 def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feed of corrections to the stored table. Rows with the same ``change_id`` are copies."""
     return spark.read.schema(CHANGE_SCHEMA).parquet(table_path(data_dir, "register_changes"))

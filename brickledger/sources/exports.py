@@ -92,16 +92,14 @@ def unreadable_fields(lines: DataFrame) -> DataFrame:
     return checked.where(F.array_size("faults") > 0).drop("fields")
 
 
-def write_result_file(
-    rows: DataFrame, path: str, order: Order, columns: Sequence[str] | None = None
-) -> None:
-    """Replace one TSV file: a header, then ``columns`` of the rows in ``order``.
+def write_result_file(rows: DataFrame, path: str, order: Order) -> None:
+    """Replace one TSV file: a header, then the rows in ``order``.
 
     Sorting and encoding are distributed, and the finished parts are then joined end to end. That
     last step is a single stream, so use ``write_export`` for anything of a table's size.
     """
     spark = rows.sparkSession
-    ordered = rows.orderBy(*order).select(*(columns or rows.columns))
+    ordered = rows.orderBy(*order)
     parts = StoragePath(spark, scratch_folder(spark, "result")) / "parts"
     encode_lines(ordered).write.text(str(parts), lineSep="\n", compression="none")
     header = tsv.SEPARATOR.join(ordered.columns) + "\n"

@@ -70,15 +70,21 @@ def _split_line_by_line(lines: DataFrame, encoding: str, skip_padding: bool) ->
     is_header = text.contains("house_id")
     is_whole = F.coalesce(~csv.ends_inside_quotes(text, skip_padding), F.lit(False))
     decoded = computed_once(lines, "text", csv.try_decode(F.col("content"), F.lit(encoding)))
-    files = decoded.groupBy(*_FILE).agg(
-        csv.try_decode(_unmarked(F.min_by("content", position), encoding), F.lit(encoding)),
-        # Unlike bool_and, a set lets Spark keep the first line without sorting all the lines.
-        (F.collect_set(is_whole) == F.array(F.lit(True)))
-        & (F.count_if(is_header) == 1)
-        & ~(_lacks_last_line_feed(encoding) & F.max_by(text.endswith("\r"), position)),
+    first_line = _unmarked(F.min_by("content", position), encoding)
+    # A carriage return at the very end of a file is data and not part of a line end.
+    ends_in_return = _lacks_last_line_feed(encoding) & F.max_by(text.endswith("\r"), position)
+    files = staged(
+        decoded.groupBy(*_FILE).agg(
+            csv.try_decode(first_line, F.lit(encoding)).alias("text"),
+            # Unlike bool_and, a set lets Spark find the first line without sorting all lines.
+            (~F.array_contains(F.collect_set(is_whole), False)).alias("all_whole"),
+            F.count_if(is_header).alias("headers"),
+            ends_in_return.alias("ends_in_return"),
+        )
     )
-    files = staged(files.toDF(*_FILE, "text", "has_plain_lines"))
-    if not files.where(~(F.col("has_plain_lines") & is_header & is_whole)).isEmpty():
+    starts_with_header = is_header & is_whole
+    is_plain = starts_with_header & F.expr("all_whole AND headers = 1 AND NOT ends_in_return")
+    if not files.where(~is_plain).isEmpty():
         return None
 
     record = F.when(text.endswith("\r"), _without_ends(text, 0, 1)).otherwise(text)
@@ -192,6 +198,7 @@ def _handovers(summaries: DataFrame) -> DataFrame:
         .where("begins_inside")
         .join(summaries.select(*_BLOCK, "rest"), _BLOCK)
     )
+    # Each continuing block gives its rest away, and the block where the record began takes it.
     sides = "stack(2, block, octet_length(rest), NULL, owner, 0, rest) AS (party, given, taken)"
     parties = continuing.selectExpr(*_BLOCK, sides).groupBy("file_id", "party")
     received = F.expr("listagg(taken) WITHIN GROUP (ORDER BY block)")

@@ -84,7 +84,7 @@ class Table:
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, self.schema or StructType())
+            return _empty_frame(self.spark, self.schema or StructType())
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*folders)
 
@@ -171,7 +171,7 @@ def register_in_catalog(table: Table, name: str) -> None:
         table.spark.catalog.createTable(name, folders[0], "parquet", table.schema)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def _empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 

@@ -63,6 +63,7 @@ class LiveTopHouses:
             self._write_file()
 
     def update(self, winners: DataFrame, step: int) -> None:
+        """Apply the batch to the kept rows, and replace the result file."""
         earlier = self._leaders.read(step - 1)
         # Unseen rows of the table could beat any changed building that ranks after the last leader.
         rank = F.struct(*reports.listing_order())
@@ -72,14 +73,16 @@ class LiveTopHouses:
         self._write_file()
 
     def read(self) -> DataFrame:
+        """The rows of the result file, led by their ``place``."""
         return exports.read_result_file(self._table.spark, self.path, reports.LISTING_SCHEMA)
 
     def _keep_leaders_of(self, houses: DataFrame, step: int) -> int:
         return self._leaders.replace(reports.largest_houses(houses, count=self._reserve), step)
 
     def _write_file(self) -> None:
-        top = reports.largest_houses(self._leaders.read(), count=self._count)
-        exports.write_result_file(top, self.path, reports.listing_order(), reports.LISTING_COLUMNS)
+        order = reports.listing_order()
+        top = self._leaders.read().orderBy(*order).limit(self._count)
+        exports.write_result_file(top, self.path, order)
 
 
 def stream_decade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ def start_appending(rows: DataFrame, folder: str, name: str) -> StreamingQuery:
 
 
 def read_appended(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """The rows of all batches that ``start_appending`` has finished."""
     return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 

@@ -62,6 +62,20 @@ def test_tasks_can_be_run_one_by_one(spark, command, tmp_path):
     assert region[:3] == ("Юг", "added", 2)
 
 
+def test_side_jobs_publish_their_tables(spark, command, tmp_path):
+    def stored(name):
+        return ids(Table(spark, f"{tmp_path}/{name}").read())
+
+    command("load-complete @csv @complete @out")
+    assert (stored("complete"), stored("out/quarantine")) == ([], ["h1", "h2"])
+    command("reload @csv @houses @run")
+    command("top-by-region @houses @out --count 1")
+    assert stored("out/listings") == ["h2"]
+    feed(spark, change(1, "h1"), change(2, "h1")).write.parquet(f"{tmp_path}/feed")
+    command("history @feed @out")
+    assert stored("out/history") == ["h1", "h1"]
+
+
 def test_sample_can_be_reloaded_and_queried(spark, command, tmp_path):
     command("sample @csv @out --one-in 1")
     command("reload @out/sample @houses @run")

@@ -104,9 +104,9 @@ def test_strict_load_changes_all_or_nothing(spark, table, tmp_path):
 def test_quarantine_holds_whole_rows_and_adds_up_with_the_table(spark, table, tmp_path):
     complete = {"house_id": " ", "latitude": 0.0, "longitude": 999.0, "region": "Юг"}
     rows = houses(spark, complete, {"house_id": "y", "latitude": 1.0, "description": "kept"})
-    quarantine = Table(spark, str(tmp_path / "quarantine"))
-    assert loading.load_complete_rows(rows, table, quarantine) == (1, 1)
-    [row] = quarantine.read().collect()
+    [row] = loading.load_complete_rows(rows, table, str(tmp_path)).collect()
+    summary = json.loads((tmp_path / "summaries" / "load.json").read_text())
+    assert (summary["rows_loaded"], summary["rows_quarantined"]) == (1, 1)
     assert (row.description, row.lacking, ids(table.read())) == ("kept", "longitude,region", [" "])
 
 
