@@ -6,7 +6,7 @@ hash. A step removes a constant share of the nodes in expectation, so the number
 with the logarithm of the graph's size and not with the length of its chains.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,17 +17,21 @@ from brickledger.workspace import checkpointed
 FINISH_LINKS = 200_000
 
 
-def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish_links: int = FINISH_LINKS, stars: bool = False
+) -> DataFrame:
     """Label the nodes of ``links``, whose two columns are nodes of one type.
 
     The result has a ``node`` and its ``component``, which is some node of that component. Nodes
-    that are linked only to themselves are left out.
+    that are linked only to themselves are left out. If the links are mostly ``stars`` around
+    their least node, saying so lets a first step by node order dissolve them all.
     """
     links = checkpointed(links.toDF("a", "b").where("a <> b"))
     moves = []
     while links.count() > finish_links:
-        moves.append(Lookup(_least_neighbours(links, seed=len(moves))))
-        links = checkpointed(_contract(links, moves[-1]))
+        seed = None if stars and not moves else len(moves)
+        moves.append(Lookup(_least_neighbours(links, seed)))
+        links = checkpointed(_moved_links(links, moves[-1]))
     labels = checkpointed(_label_in_one_task(links))
     # Undoing the steps from the last keeps each join as small as the graph was at that step.
     for move in reversed(moves):
@@ -60,17 +64,19 @@ def named_groups(labels: DataFrame) -> DataFrame:
     return attach(labels, groups, ["component"]).drop("component")
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` and its ``target``: whichever of it and its neighbours has the least hash."""
-    hashed = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("target"))
-        for end in ("a", "b")
-    ]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("to"))
+def _least_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
+    """Each ``node`` and its ``target``: the least of it and its neighbours, by hash if seeded."""
+
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("target"))
+
+    lesser_end = F.least(ranked("a"), ranked("b")).alias("to")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lesser_end)
     return offers.groupBy("node").agg(F.min("to")["target"].alias("target"))
 
 
-def _contract(links: DataFrame, move: Lookup) -> DataFrame:
+def _moved_links(links: DataFrame, move: Lookup) -> DataFrame:
     """Move both ends of every link, and drop the links that then repeat or lead nowhere."""
     for _ in range(2):
         moved = move.attach_to(links.toDF("node", "other"), ["node"], "inner")

@@ -15,10 +15,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
-    """The bytes that the session lets every task hold, from a setting like ``10MB`` or ``-1``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """The bytes that the session lets every task hold a copy of; negative for none."""
+    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,6 +24,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that Spark would merge any shuffle of them into one task."""
+    spark, merging = rows.sparkSession, "spark.sql.adaptive.coalescePartitions"
+    switches = [spark.conf.get(f"{feature}.enabled") for feature in ("spark.sql.adaptive", merging)]
+    least_task = _size_setting(spark, f"{merging}.minPartitionSize")
+    return switches == ["true", "true"] and estimated_bytes(rows) <= least_task
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
@@ -60,3 +66,10 @@ def sorted_for_storage(
         .drop("_origin")
         .sortWithinPartitions(*sort_by)
     )
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB``, ``1048576b`` or ``-1``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

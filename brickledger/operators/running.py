@@ -11,16 +11,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickledger.operators.layout import broadcast_threshold, estimated_bytes
+from brickledger.operators.layout import fits_one_task
 from brickledger.operators.ranking import Order
 from brickledger.workspace import checkpointed
 
 _SLICE = "_slice"
 _GROUP = "_group"
 
-# An input within this share of the broadcast threshold is not worth cutting into slices.
-_TINY_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class Running:
@@ -84,7 +81,7 @@ def numbered(rows: DataFrame, order: Order) -> DataFrame:
 
 def _cut_into_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """The rows with the number of their slice, and how many slices there are."""
-    if estimated_bytes(rows) <= _TINY_SHARE * broadcast_threshold(rows.sparkSession):
+    if fits_one_task(rows):
         return rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id()), 1
     ranged = rows.repartitionByRange(*order)
     # The checkpoint pins the sampled slice borders, which every later step has to agree on.

@@ -60,7 +60,8 @@ def group_by_shared_addresses(houses: DataFrame) -> DataFrame:
     """Every id with the group of ids that shared addresses connect it to, over any distance."""
     entries = staged(_ids_and_addresses(houses))
     links = links_by_shared_key(entries.dropna(), "house_id", "address_key")
-    groups = named_groups(connected_components(links)).withColumnRenamed("node", "house_id")
+    labels = connected_components(links, stars=True)
+    groups = named_groups(labels).withColumnRenamed("node", "house_id")
     return entries.select("house_id").distinct().join(groups, "house_id", "left").select(
         "house_id",
         F.coalesce("group_id", "house_id").alias("group_id"),

@@ -7,6 +7,7 @@ from brickledger.functions.calendar import valid_year
 from brickledger.functions.geo import grid_cell, is_on_globe
 from brickledger.operators.components import connected_components
 from brickledger.operators.grouping import count_by, row_count, sums
+from brickledger.operators.layout import computed_once
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.plans.reports import clean_houses
 from brickledger.workspace import staged
@@ -71,7 +72,8 @@ def built_up_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_grid(houses: DataFrame, cells_per_degree: int) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    return houses.where(is_on_globe(latitude, longitude)).withColumns(
+    points = computed_once(computed_once(houses, "latitude", latitude), "longitude", longitude)
+    return points.where(is_on_globe(latitude, longitude)).withColumns(
         {
             "lat_cell": grid_cell(latitude, cells_per_degree),
             "lon_cell": grid_cell(longitude, cells_per_degree),

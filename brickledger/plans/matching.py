@@ -81,7 +81,8 @@ def match_buildings(
     leaders = members.groupBy("signature").agg(F.min("house_id").alias("least_id"))
     matches = checkpointed(attach(members, leaders, ["signature"]).drop("signature").distinct())
 
-    groups = named_groups(connected_components(matches.select("house_id", "least_id").distinct()))
+    links = matches.select("house_id", "least_id").distinct()
+    groups = named_groups(connected_components(links, stars=True))
     rules = F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_on")
     buildings = groups.toDF("house_id", "building_id", "group_size")
     return buildings.join(matches.groupBy("house_id").agg(rules), "house_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brickledger.functions.calendar import decade, valid_year
 from brickledger.operators.grouping import count_by, row_count, sums
 from brickledger.operators.joins import attach, join_on
+from brickledger.operators.layout import computed_once
 from brickledger.operators.quantiles import quantile, with_ranks
 from brickledger.operators.ranking import greatest_first, top_per_group
 from brickledger.plans.reports import clean_houses, is_large, ranked_years
@@ -75,8 +76,8 @@ def roll_up_stock(houses: DataFrame) -> DataFrame:
 
 def decade_growth(houses: DataFrame) -> DataFrame:
     """Each region's buildings with a valid year by decade, gaps included, with running totals."""
-    built = decade(valid_year(F.col("maintenance_year"))).alias("decade")
-    counts = houses.groupBy("region", built).agg(row_count(), *sums("square"))
+    dated = computed_once(houses, "decade", decade(valid_year(F.col("maintenance_year"))))
+    counts = dated.groupBy("region", "decade").agg(row_count(), *sums("square"))
     # Valid years span 23 decades, which bounds a region's window.
     in_time = Window.partitionBy("region").orderBy("decade")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -71,8 +71,10 @@ def test_quantiles_are_exact_however_coarse_the_sketch(skewed, as_if_large, accu
     assert_same_rows(quantiles.exact_quantiles(skewed, ["key"], asked, accuracy), wanted)
 
 
-@pytest.mark.parametrize("finish_links", [20, components.FINISH_LINKS])
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, finish_links):
+@pytest.mark.parametrize(
+    ("finish_links", "stars"), [(20, False), (20, True), (components.FINISH_LINKS, False)]
+)
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, finish_links, stars):
     draw = random.Random(3)
     chain = draw.sample(range(600), 600)
     links = [
@@ -81,7 +83,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, finish_links):
         *[(draw.randrange(2000, 2500), draw.randrange(2000, 2500)) for _ in range(250)],
         (9999, 9999),
     ]
-    labels = components.connected_components(spark.createDataFrame(links), finish_links)
+    labels = components.connected_components(spark.createDataFrame(links), finish_links, stars)
     groups = [group for group in brute_force.components(links) if len(group) > 1]
     wanted = [(node, min(group), len(group)) for group in groups for node in group]
     assert_same_rows(components.named_groups(labels), wanted)
