@@ -1,16 +1,18 @@
 """Joins in which null keys match each other, and in which no key can overload a task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.operators.layout import broadcast_threshold, estimated_bytes, shuffle_partitions
 from brickledger.sources.storage import StoragePath
 from brickledger.workspace import scratch_folder, staged
 
-# The most keys that are salted, and the most pieces that each of them is split into.
-_SALTING_LIMIT = 1000
+# Hot keys are split into pieces of one share of the rows each, and there are at most this many
+# shares. That bounds both the number of hot keys and the copies made of their figures.
+_MOST_SHARES = 4000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,7 +23,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def attach(
-    rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    figures: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_count: str | None = None,
 ) -> DataFrame:
     """Join ``figures``, which have one row per key, to ``rows``, which may have any number.
 
@@ -29,36 +35,52 @@ def attach(
     """
     if estimated_bytes(figures) <= broadcast_threshold(rows.sparkSession):
         return join_on(rows, F.broadcast(figures), keys, how)
-    return Lookup(figures).attach_to(rows, keys, how)
+    return Lookup(figures, row_count).attach_to(rows, keys, how)
 
 
 class Lookup:
     """Figures with one row per key, stored and measured once and then joined to any rows.
 
     Figures within the session's broadcast threshold are broadcast. Larger ones are joined by a
-    shuffle in which the keys that hold many of the rows are salted.
+    shuffle in which the keys that hold many of the rows are salted. If the figures' column
+    ``row_count`` tells how many rows each key has, the rows are not read to find those keys.
     """
 
-    def __init__(self, figures: DataFrame):
+    def __init__(self, figures: DataFrame, row_count: str | None = None):
         spark = figures.sparkSession
         folder = scratch_folder(spark, "lookup")
-        self.figures = staged(figures, folder)
+        self.figures, self._row_count = staged(figures, folder), row_count
         self._is_small = StoragePath(spark, folder).size() <= broadcast_threshold(spark)
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join. If salted, it reads the keys of ``rows`` first."""
+        """An inner, left, semi or anti join."""
         if self._is_small:
             return join_on(rows, F.broadcast(self.figures), keys, how)
-        return _salted_join(rows, self.figures, keys, how)
-
-
-def _salted_join(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    pieces = min(4 * shuffle_partitions(rows.sparkSession), _SALTING_LIMIT)
-    key_hash = F.xxhash64(*keys)
-    [frequent] = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / pieces).first()
-    is_hot = key_hash.isin(frequent)
-    # Unlike a random salt, the partition that a row is in stays the same when a task is rerun.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % pieces).otherwise(0))
-    last_salt = F.when(is_hot, pieces - 1).otherwise(0)
-    copied = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+        key_hash = F.hash(*keys)
+        shares = min(2 * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
+        if self._row_count:
+            hot = _shares_by_count(self.figures, key_hash, self._row_count, shares)
+        else:
+            hot = _shares_by_sketch(rows, key_hash, shares)
+        if not hot:
+            return join_on(rows, self.figures, keys, how)
+        by_hash = F.expr(f"map({', '.join(f'int({key}), {n}' for key, n in hot.items())})")
+        pieces = F.when(key_hash.isin(list(hot)), by_hash[key_hash]).otherwise(1)
+        # Unlike a random salt, the partition that a row is in stays the same when a task is rerun.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        copied = self.figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _shares_by_count(figures: DataFrame, key_hash: Column, count: str, shares: int) -> dict:
+    """The key hashes that hold several shares of the rows, each with how many."""
+    [total] = figures.select(F.sum(count)).first()
+    held = F.floor(F.col(count) / (total or 1) * shares)
+    return dict(figures.where(held > 1).select(key_hash, held).collect())
+
+
+def _shares_by_sketch(rows: DataFrame, key_hash: Column, shares: int) -> dict:
+    """The same from the rows: such a hash comes up repeatedly among evenly spaced quantiles."""
+    evenly = F.expr(f"array({', '.join(f'{share / shares}D' for share in range(shares))})")
+    [quantiles] = rows.select(F.percentile_approx(key_hash, evenly, 2 * shares)).first()
+    return {key: held for key, held in Counter(quantiles or []).items() if held > 1}
