@@ -12,8 +12,13 @@ from brickledger.llm import (
     decontamination,
     line_dedup,
     mixing,
+    near_duplicates,
+    neighbours,
+    quality,
     secret_scan,
+    surrogates,
     token_files,
+    toxicity,
 )
 from brickledger.llm.corpus import read_table
 from brickledger.operators.layout import spread
@@ -22,6 +27,18 @@ from brickledger.workspace import scratch_folder
 BOILERPLATE_DOCUMENTS = 10
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
+# A new folder in which token files are to be kept. Without it they go to scratch space.
+TOKEN_FOLDER_SETTING = "spark.brickledger.corpus.output"
+
+# Surrogates are private only under a secret of your own. Spark redacts settings named like this.
+SECRET_SETTING = "spark.brickledger.surrogates.secret"
+_PUBLIC_SECRET = "brickledger"
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, named after its least id."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, data_dir)).drop("text_hash")
+
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
@@ -38,6 +55,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.words_taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data."""
+    secret = spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET).encode()
+    replaced = surrogates.replace_personal_data(_documents(spark, data_dir), secret)
+    return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those found by rule, and all spans."""
 
@@ -57,11 +81,31 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a fifth of them."""
+    docs, is_held_out = _documents(spark, data_dir), _fold(5) == 0
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), is_held_out, threshold=0.5)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, is_query=F.col("vec_id") % 20 == 0)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in freshly written token files."""
     return write_and_verify_tokens(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that has not seen the labels of a quarter of them."""
+    docs, is_held_out = _documents(spark, data_dir), _fold(4) == 2
+    model = quality.train_quality(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    return _predictions(quality.score_quality(docs, model), is_held_out, threshold=0.7)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and of which."""
     found = decontamination.find_contamination(
@@ -82,13 +126,13 @@ def cycling_weights(sources: list[str | None]) -> list[int]:
     return [place % 3 + 1 for place in range(len(sources))]
 
 
-def write_and_verify_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write token files, by default to scratch space, and describe each document as read back.
+def write_and_verify_tokens(docs: DataFrame) -> DataFrame:
+    """Write token files, and describe each document as read back.
 
     The tokenizer is taken from the folder that the environment variable TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
-    folder = folder or scratch_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_folder(spark, "tokens")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     token_files.write_token_files(docs, folder, tokenizer_file)
     return token_files.read_documents(spark, folder).select(
@@ -98,3 +142,14 @@ def write_and_verify_tokens(docs: DataFrame, folder: str | None = None) -> DataF
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predictions(scored: DataFrame, is_held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select(
+        "doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
