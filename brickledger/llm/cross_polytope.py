@@ -66,8 +66,9 @@ class CrossPolytopeTables:
             axes = self.last_axes if polytope == self.polytopes - 1 else self.dimensions
             rotated = self._rotate(columns, table, polytope)[:axes].T
             # A best bucket extends a best bucket of the earlier polytopes, so the beam is exact.
-            sums = (promise[:, :, None] + np.hstack([rotated, -rotated])[:, None]).reshape(count, -1)
-            best = sums.argmax(1, keepdims=True) if probes == 1 else np.argsort(-sums)[:, :probes]
+            towards = np.hstack([rotated, -rotated])
+            sums = (promise[:, :, None] + towards[:, None]).reshape(count, -1)
+            best = _greatest(sums, probes)
             earlier, vertex = np.divmod(best, 2 * axes)
             promise = np.take_along_axis(sums, best, 1)
             buckets = np.take_along_axis(buckets, earlier, 1) * 2 * axes + vertex
@@ -78,3 +79,10 @@ class CrossPolytopeTables:
         for signs in random.choice([-1.0, 1.0], (_ROTATION_ROUNDS, self.dimensions, 1)):
             columns = hadamard(columns * signs)
         return columns
+
+
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """Where each row has its greatest values; of equal ones the first."""
+    if count == 1:
+        return values.argmax(axis=1, keepdims=True)
+    return np.argsort(-values, kind="stable")[:, :count]

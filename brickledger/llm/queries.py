@@ -4,6 +4,7 @@ The results hold counts and digests in place of texts, so that two runs are chea
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expected_sql(name: str) -> str:
+    """What the query ``name`` should return, stated once more in plain DuckDB SQL."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def cycling_weights(sources: list[str | None]) -> list[int]:
     """The weights 1, 2, 3, repeating."""
     return [place % 3 + 1 for place in range(len(sources))]

@@ -60,7 +60,8 @@ ALLOW_LIST = (
     r"^[0-9+/_-]+$",  # numbers and dates
     r"^[A-Z+/_-]+$",  # constants
     r"^[A-Z]?[a-z+/_-]+$",  # long words
-    r"^(?:[A-Z]?[a-z]{3,}+[0-9]{0,4}+|[/_-][A-Za-z]{0,2}+[0-9]*+(?![A-Za-z])|[/_-])++$",  # paths
+    # identifiers and paths that are made of words
+    r"^(?:[A-Za-z][a-z]{2,}+[0-9]{0,4}+|[/_-][A-Za-z]{0,2}+[0-9]*+(?![A-Za-z])|[/_-])++$",
     r"^sha(1|256|384|512)-",  # integrity digests
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",  # stand-ins and alphabets
 )

@@ -28,10 +28,10 @@ NGRAM_LENGTHS = range(3, 7)
 PADDING_SUBWORDS = 800
 
 # The lasso's pull halves at this length, so that it stops holding back the vectors that matter.
-_EASING_LENGTH = 5
+_EASING_LENGTH = 10
 
 # A telling subword is about a thousandth of an average, so the softmax starts with large weights.
-_WEIGHT_SCALE = 30
+_WEIGHT_SCALE = 15
 
 _TOXIC_LESS_CLEAN = np.array([-1, 1], np.float32)
 
@@ -45,7 +45,7 @@ class ToxicityOptions:
     dimensions: int = 8
     steps: int = 60
     learning_rate: float = 0.5
-    sparsity: float = 1.5
+    sparsity: float = 0.75
     seed: int = 0
 
 
@@ -108,7 +108,7 @@ def fit(sample: Sample, options: ToxicityOptions = ToxicityOptions()) -> Toxicit
     if len(set(sample.labels)) < 2:
         return model
     bags = SubwordBags(sample.texts, options.buckets)
-    penalty = options.sparsity * sample.labels.std() * bags.standard_errors()
+    penalty = bags.chance_pull(options.sparsity * sample.labels.std())
     embeddings, weights = _Adam(model.embeddings), _Adam(model.weights)
     is_live = np.zeros(options.buckets, bool)
     for step in range(options.steps):
@@ -160,13 +160,15 @@ class SubwordBags:
         by_entry = np.repeat(by_text.astype(np.float32), np.diff(self._text_offsets))
         return self._sum_by_bucket(by_entry * self._shares)
 
-    def standard_errors(self) -> np.ndarray:
-        """About what ``spread`` gives each bucket for random errors of size one.
+    def chance_pull(self, error: float) -> np.ndarray:
+        """What ``spread`` may give each bucket by chance, for errors of this typical size.
 
-        The second term stands for the many words of one text that share a frequent n-gram.
+        That is its standard error, which is larger for an n-gram that many words of a text share,
+        plus what two wrongly labelled texts would add.
         """
-        together = (2 * self._sum_by_bucket(self._shares)) ** 2 / len(self._text_offsets)
-        return np.sqrt(self._sum_by_bucket(self._shares**2) + together)
+        sums, squares = self._sum_by_bucket(self._shares), self._sum_by_bucket(self._shares**2)
+        standard_error = np.sqrt(squares + (2 * sums) ** 2 / len(self._text_offsets))
+        return error * standard_error + 2 * squares / np.maximum(sums, 1e-12)
 
     def _sum_by_bucket(self, by_entry: np.ndarray) -> np.ndarray:
         by_word = np.zeros(len(self._word_offsets) - 1, np.float32)
