@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The full word for each kind of place, and the abbreviations that stand for it.
+REGION_KINDS = {"область": ("обл",), "край": (), "республика": ("респ",), "округ": ("ао",)}
 DISTRICT_KINDS = {"округ": ("окр",), "район": ("р-н",)}
 LOCALITY_KINDS = {
     "город": ("г", "гор"),
@@ -40,12 +41,14 @@ def _any_of(kinds: Mapping[str, tuple[str, ...]]) -> str:
 
 
 _DISTRICT_KIND = _any_of(DISTRICT_KINDS)
-_LOCALITY_KIND = _any_of(LOCALITY_KINDS)
+# "д" is a village before a name, and a house before a number or "б/н", which says it has none.
+_LOCALITY_KIND = rf"(?:{_any_of(LOCALITY_KINDS)}|д(?! \d| б/н))"
 _STREET_KIND = _any_of(STREET_KINDS)
 _HOUSE = "(?:д|дом)"
 _BLOCK = "(?:к|корп|корпус)"
 _STRUCTURE = "(?:стр|строение)"
-_NUMBER = r"\d++[а-я]?+(?:/\d++[а-я]?+)*+(?![^ ,])"
+_LETTERED = r"\d++(?:[а-я]|-[а-ж])?+"
+_NUMBER = rf"{_LETTERED}(?:/{_LETTERED})*+(?![^ ,])"
 
 # Skips whole parts, so that a pattern is tried once for each part and not for each character.
 _PART_START = r"^(?>[^,]*,)*?"
@@ -53,6 +56,12 @@ _PART_END = r"(?![^,])"
 
 _DISTRICT = rf"{_PART_START}((?>[^,]*)(?<= {_DISTRICT_KIND})|{_DISTRICT_KIND} [^,]+)"
 _LOCALITY = rf"{_PART_START}{_LOCALITY_KIND} ([^,]+)"
+# A locality without its kind is known by standing just before the street and being nothing wider.
+_WIDER_PLACE = rf"[^,]*?(?<![^ ,])(?:{_any_of(REGION_KINDS)}|{_DISTRICT_KIND})(?![^ ,])"
+_BARE_LOCALITY = (
+    rf"{_PART_START}(?!{_WIDER_PLACE}|{_STREET_KIND} )(\p{{L}}[^,]*+)"
+    rf"(?=,{_STREET_KIND} |,[^,]++,д \d)"
+)
 # A street that lost its kind is known by standing just before the house number.
 _STREET = rf"{_PART_START}(?:({_STREET_KIND}) |(?!{_LOCALITY_KIND} )(?=(?>[^,]+),д \d))([^,]+)"
 
@@ -98,6 +107,11 @@ def locality(address: Column) -> Column:
     return _part(address, _LOCALITY)
 
 
+def bare_locality(address: Column) -> Column:
+    """The name of a town that stands without a word for its kind."""
+    return _part(address, _BARE_LOCALITY)
+
+
 def street_kind(address: Column) -> Column:
     """The full word for the street's kind, however it was abbreviated."""
     full_words = {word: full for full, short in STREET_KINDS.items() for word in (full, *short)}
@@ -111,7 +125,7 @@ def street(address: Column) -> Column:
 
 
 def house_number(address: Column) -> Column:
-    """The number with its letter and fraction, such as 5, 5а or 5/2."""
+    """The number with its letter and fraction, such as 5, 5а or 5/2. 5-а is 5а."""
     return _labelled_number(address, _HOUSE)
 
 
@@ -125,8 +139,15 @@ def structure(address: Column) -> Column:
     return _labelled_number(address, _STRUCTURE)
 
 
+def capitalized(name: Column) -> Column:
+    """A tidy name as it is printed: Санкт-Петербург, but Ростов-на-Дону and 1-я Парковая."""
+    # Only a space starts a word for initcap. A tidy name has no dot, so one marks the added spaces.
+    opened = F.regexp_replace(name, r"(?<!\d)-(?!(?:на|де)-)", "-. ")
+    return F.replace(F.initcap(opened), F.lit(". "))
+
+
 def _labelled_number(address: Column, label: str) -> Column:
-    return _part(address, rf"[ ,]{label} ?({_NUMBER})")
+    return F.replace(_part(address, rf"[ ,]{label} ?({_NUMBER})"), F.lit("-"))
 
 
 def _part(address: Column, pattern: str, group: int = 1) -> Column:

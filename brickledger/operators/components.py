@@ -18,7 +18,7 @@ FINISH_LINKS = 200_000
 
 
 def connected_components(
-    links: DataFrame, finish_links: int = FINISH_LINKS, stars: bool = False
+    links: DataFrame, finish_links: int | None = None, stars: bool = False
 ) -> DataFrame:
     """Label the nodes of ``links``, whose two columns are nodes of one type.
 
@@ -28,7 +28,7 @@ def connected_components(
     """
     links = checkpointed(links.toDF("a", "b").where("a <> b"))
     moves = []
-    while links.count() > finish_links:
+    while links.count() > (finish_links or FINISH_LINKS):
         seed = None if stars and not moves else len(moves)
         moves.append(Lookup(_least_neighbours(links, seed)))
         links = checkpointed(_moved_links(links, moves[-1]))

@@ -10,26 +10,45 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickledger.functions.arrays import let, scan
 from brickledger.operators.grouping import count_by
 from brickledger.operators.joins import attach
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.workspace import staged
 
-# Anything longer is stray text and not a name. It keeps its spelling: its variants would take
-# time and space that grow with the square of its length.
-LONGEST_NAME = 200
-
 
 def typo_keys(name: Column) -> Column:
-    """Hashes of a name with at most one letter deleted. Names one typo apart share one."""
+    """Hashes of a name with at most one letter deleted. Names one typo apart share one.
+
+    A hash is the exclusive or of one hash for each letter and its place. Deleting a letter moves
+    the later ones forward by a place, so one scan gives all the variants, and none is spelled out.
+    """
+
+    def placed(letter: Column, at: Column) -> Column:
+        return F.struct(
+            F.xxhash64(letter, at).alias("here"),
+            F.xxhash64(letter, at - 1).alias("moved"),
+            letter.between("0", "9").alias("is_digit"),
+        )
+
+    def combined(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), _either)
+
+    def keys(letters: Column) -> Column:
+        moves_undone = scan(F.transform(letters, lambda own: _either(own.here, own.moved)), _either)
 
-    def without_letter(at: Column) -> Column:
-        rest = F.concat(F.left(name, at - 1), F.substr(name, at + 1))
-        is_digit = F.substr(name, at, F.lit(1)).between("0", "9")
-        return F.xxhash64(F.when(is_digit, name).otherwise(rest))
+        def deletions(all_moved: Column) -> Column:
+            return F.zip_with(
+                letters,
+                moves_undone,
+                lambda own, undone: F.when(
+                    ~own.is_digit, _either(_either(all_moved, undone), own.here)
+                ),
+            )
 
-    # Deleting at the position after the last letter gives the name itself.
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without_letter))
+        return F.array_append(let(combined(letters.moved), deletions), combined(letters.here))
+
+    return F.array_distinct(F.array_compact(let(F.transform(F.split(name, ""), placed), keys)))
 
 
 def clear_majority(own_rows: Column) -> Column:
@@ -51,7 +70,7 @@ def spelling_corrections(
     The correction is the most frequent name one typo apart in the same scope, if it has the
     ``rows_needed`` against the name's own.
     """
-    names = count_by(rows.where(F.length(column) <= LONGEST_NAME), *scope, column)
+    names = count_by(rows.dropna(subset=column), *scope, column)
     variants = names.withColumn("typo_key", F.explode(typo_keys(F.col(column))))
     keyed = staged(variants.withColumn("typo_key", F.xxhash64(*scope, "typo_key")))
     leaders = keyed.groupBy("typo_key").agg(
@@ -60,9 +79,21 @@ def spelling_corrections(
         F.count("*").alias("names"),
     )
     offers = (
-        attach(keyed, leaders.where("names > 1"), ["typo_key"], "inner")
+        attach(keyed, leaders.where("names > 1"), ["typo_key"], "inner", "names")
         .where(F.col("correction") != F.col(column))
         .where(F.col("support") >= rows_needed(F.col("row_count")))
     )
     best = first_by("correction", greatest_first("support", "correction"))
     return offers.groupBy(*scope, column).agg(best.alias("correction"))
+
+
+def with_usual_spelling(rows: DataFrame, scope: Sequence[str], column: str) -> DataFrame:
+    """Apply the ``spelling_corrections`` to stored rows, and mark them ``<column>_corrected``."""
+    corrected = attach(rows, spelling_corrections(rows, scope, column), [*scope, column])
+    return corrected.withColumns(
+        {column: F.coalesce("correction", column), f"{column}_corrected": F.isnotnull("correction")}
+    ).drop("correction")
+
+
+def _either(first: Column, second: Column) -> Column:
+    return first.bitwiseXOR(second)

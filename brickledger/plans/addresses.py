@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions import addresses
+from brickledger.operators.grouping import count_by
 from brickledger.operators.joins import attach
 from brickledger.operators.layout import computed_once, spread
-from brickledger.operators.spelling import spelling_corrections
+from brickledger.operators.ranking import first_by, greatest_first
+from brickledger.operators.spelling import with_usual_spelling
 from brickledger.plans.reports import clean_houses
 from brickledger.workspace import staged
 
@@ -31,7 +33,8 @@ def split_addresses(houses: DataFrame) -> DataFrame:
     """Add the ``ADDRESS_PARTS`` and a ``region_key``, all in lower case and null where absent.
 
     The parts come from the full address, and from the short one where that is incomplete. A
-    locality that neither names is taken from its own column.
+    locality that neither names with its kind is taken from its own column, or else from where it
+    stands in the full address.
     """
     text = F.col("_text")
     full, short = [addresses.tidy(F.col(name)) for name in ("full_address", "address")]
@@ -40,10 +43,11 @@ def split_addresses(houses: DataFrame) -> DataFrame:
     texts = computed_once(computed_once(spread(houses), "_text", full), "_text", completed)
     named = addresses.tidy(F.col("locality_name"))
     own_locality = F.coalesce(addresses.locality(named), F.nullif(named, F.lit("")))
+    bare_locality = addresses.bare_locality(addresses.in_usual_form(full))
     parts = {
         "region_key": addresses.tidy(F.col("region")),
         "district": addresses.district(text),
-        "locality": F.coalesce(addresses.locality(text), own_locality),
+        "locality": F.coalesce(addresses.locality(text), own_locality, bare_locality),
         "street_kind": addresses.street_kind(text),
         "street": addresses.street(text),
         "house_number": addresses.house_number(text),
@@ -53,28 +57,36 @@ def split_addresses(houses: DataFrame) -> DataFrame:
     return texts.withColumns(parts).drop("_text")
 
 
+def with_usual_places(parts: DataFrame) -> DataFrame:
+    """Correct stored parts' districts within their region, then localities within those."""
+    districts = with_usual_spelling(parts, ["region_key"], "district")
+    return with_usual_spelling(districts, ["region_key", "district"], "locality")
+
+
 def standard_addresses(houses: DataFrame) -> DataFrame:
     """One row per input row: its id, its addresses as written, and their standard parts.
 
-    Kinds are spelled out and names are capitalised. A street name that is one typo away from a
-    much more frequent one in its locality is replaced by that, and marked ``street_corrected``.
+    Kinds are spelled out and names are capitalised. A district, locality or street that is one
+    typo away from a much more frequent one in the same wider place is replaced by that, and marked
+    as corrected. A street without a kind gets the one that it usually has there.
     """
     written = ["house_id", "address", "full_address"]
+    names = ["district", "locality", "street"]
     split = split_addresses(houses.select("house_id", *ADDRESS_COLUMNS))
-    parts = staged(split.select(*written, "region_key", *ADDRESS_PARTS))
-    scope = [*PLACE_PARTS, "street_kind"]
-    corrections = spelling_corrections(parts, scope, "street")
-    standard = attach(parts, corrections, [*scope, "street"]).withColumns(
-        {
-            "district": F.initcap("district"),
-            "locality": F.initcap("locality"),
-            "street": F.initcap(F.coalesce("correction", "street")),
-            "street_corrected": F.isnotnull("correction"),
-        }
-    )
-    return standard.select(*written, *ADDRESS_PARTS, "street_corrected")
+    places = staged(with_usual_places(staged(split.select(*written, "region_key", *ADDRESS_PARTS))))
+    streets = _with_usual_kinds(with_usual_spelling(places, PLACE_PARTS, "street"))
+    standard = streets.withColumns({name: addresses.capitalized(F.col(name)) for name in names})
+    return standard.select(*written, *ADDRESS_PARTS, *[f"{name}_corrected" for name in names])
 
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's district, locality, street kind, street, house number, block and structure."""
     return standard_addresses(clean_houses(spark, data_dir))
+
+
+def _with_usual_kinds(parts: DataFrame) -> DataFrame:
+    street = [*PLACE_PARTS, "street"]
+    stated = count_by(parts.dropna(subset="street_kind"), *street, "street_kind")
+    usual = first_by("street_kind", greatest_first("row_count", "street_kind")).alias("usual_kind")
+    known = attach(parts, stated.groupBy(*street).agg(usual), street)
+    return known.withColumn("street_kind", F.coalesce("street_kind", "usual_kind"))

@@ -7,27 +7,37 @@ Two entries match if they have the same house number and agree in one of these w
 ``point_and_area``      their points and their areas are close, whatever block they name;
 ``place_and_figures``   they name the same locality, block and year, and their areas are close.
 
-The last three also want the same street name, but allow one typo in it.
+The last three also want the same street name, but allow one typo in it. They fail if the entries
+contradict each other: by two kinds of street, by two blocks, or by areas that are not close. A
+block that only one of them names is accepted only if their years do not differ.
 
-No pairs are compared. "Close" means sharing a cell in one of ``d + 1`` grids over the ``d``
+Candidates come from grouping. Close entries share a cell in one of ``d + 1`` grids over the ``d``
 measures, each shifted by a fraction of a cell (Chan, "Approximate nearest neighbor queries
-revisited", 1998). Entries within the tolerance always share one; entries more than ``d + 1``
-tolerances apart never do. Each way of agreeing thus becomes a few hashes per entry, and matching
-becomes grouping, whose cost does not depend on how many entries crowd one spot.
+revisited", 1998), so each way of agreeing becomes a few signatures per entry. Cells are wider than
+the tolerance, so each entry is then verified against its signature's leader, and those that fail
+choose a new leader among themselves. No pairs are formed, however many entries crowd one spot.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickledger.functions.calendar import valid_year
 from brickledger.functions.geo import is_located
 from brickledger.operators.components import connected_components, named_groups
+from brickledger.operators.grouping import row_count
 from brickledger.operators.joins import attach
 from brickledger.operators.spelling import spelling_corrections
-from brickledger.plans.addresses import ADDRESS_COLUMNS, PLACE_PARTS, split_addresses
+from brickledger.plans.addresses import (
+    ADDRESS_COLUMNS,
+    PLACE_PARTS,
+    split_addresses,
+    with_usual_places,
+)
 from brickledger.plans.reports import clean_houses
-from brickledger.workspace import checkpointed, staged
+from brickledger.workspace import staged
 
 # About 55 metres from north to south.
 DEGREE_TOLERANCE = 0.0005
@@ -54,6 +64,21 @@ class Rule:
             signatures.append(F.struct(F.lit(self.name).alias("rule"), hashed.alias("signature")))
         return signatures
 
+    def is_confirmed(self, entry: Column, other: Column) -> Column:
+        """Whether two entries that share a signature of this rule really agree."""
+
+        def differ(name: str) -> Column:
+            return F.coalesce(entry[name] != other[name], F.lit(False))
+
+        def are_apart(name: str) -> Column:
+            return F.coalesce(F.abs(entry[name] - other[name]) > 1, F.lit(False))
+
+        if not self.close:
+            return F.lit(True)
+        is_other_block = differ("block") | (~entry.block.eqNullSafe(other.block) & differ("year"))
+        apart = [are_apart(name) for name in dict.fromkeys([*self.close, "size"])]
+        return ~F.greatest(differ("street_kind"), is_other_block, *apart)
+
 
 RULES = (
     Rule("address", equal=("place", "written_street", "wing")),
@@ -62,6 +87,9 @@ RULES = (
     Rule("place_and_figures", equal=("place", "street_key", "wing", "year"), close=("size",)),
 )
 
+# What two candidates are compared on. The id comes first, so that the least id leads.
+_EVIDENCE = ("house_id", "north", "east", "size", "year", "street_kind", "block")
+
 
 def match_buildings(
     houses: DataFrame,
@@ -75,17 +103,19 @@ def match_buildings(
     """
     signed = _signed(staged(_entries(houses, degree_tolerance, area_tolerance)))
     # Few signatures are shared, and finding those needs only hashes of the ids.
-    id_hash = F.xxhash64("house_id")
-    shared = signed.groupBy("signature").agg((F.min(id_hash) != F.max(id_hash)).alias("is_shared"))
-    members = staged(attach(signed, shared.where("is_shared"), ["signature"], "semi"))
-    leaders = members.groupBy("signature").agg(F.min("house_id").alias("least_id"))
-    matches = checkpointed(attach(members, leaders, ["signature"]).drop("signature").distinct())
+    id_hash = F.xxhash64("entry.house_id")
+    shared = signed.groupBy("signature").agg(
+        (F.min(id_hash) != F.max(id_hash)).alias("is_shared"), row_count()
+    )
+    members = attach(signed, shared.where("is_shared"), ["signature"], "semi", "row_count")
+    matches = _confirmed_matches(staged(members))
 
-    links = matches.select("house_id", "least_id").distinct()
+    links = matches.select("house_id", "leader_id").distinct()
     groups = named_groups(connected_components(links, stars=True))
     rules = F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_on")
     buildings = groups.toDF("house_id", "building_id", "group_size")
-    return buildings.join(matches.groupBy("house_id").agg(rules), "house_id")
+    sides = matches.withColumn("house_id", F.explode(F.array("house_id", "leader_id")))
+    return buildings.join(sides.groupBy("house_id").agg(rules), "house_id")
 
 
 def fuzzy_building_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +130,11 @@ def _entries(houses: DataFrame, degree_tolerance: float, area_tolerance: float)
     known = houses.where(F.isnotnull("house_id")).select(
         "house_id", *ADDRESS_COLUMNS, latitude, longitude, "square", "maintenance_year"
     )
-    return split_addresses(known).select(
+    return with_usual_places(staged(split_addresses(known).drop(*ADDRESS_COLUMNS))).select(
         "house_id",
+        "street_kind",
         "street",
+        "block",
         "house_number",
         F.xxhash64("street_kind", "street").alias("written_street"),
         F.xxhash64(F.coalesce("block", F.lit("")), F.lit("/"), "structure").alias("wing"),
@@ -110,7 +142,7 @@ def _entries(houses: DataFrame, degree_tolerance: float, area_tolerance: float)
         F.when(located, latitude / degree_tolerance).alias("north"),
         F.when(located, longitude / degree_tolerance).alias("east"),
         (F.log("square") / area_tolerance).alias("size"),
-        F.col("maintenance_year").alias("year"),
+        valid_year(F.col("maintenance_year")).alias("year"),
     )
 
 
@@ -122,4 +154,23 @@ def _signed(entries: DataFrame) -> DataFrame:
     names = F.array(F.xxhash64("street"), F.xxhash64(F.coalesce("correction", "street")))
     named = corrected.withColumn("street_key", F.explode(F.array_distinct(names)))
     signatures = F.array(*[signature for rule in RULES for signature in rule.signatures()])
-    return named.select("house_id", F.inline(signatures)).where(F.isnotnull("signature"))
+    entry = F.struct(*_EVIDENCE).alias("entry")
+    return named.select(entry, F.inline(signatures)).where(F.isnotnull("signature"))
+
+
+def _confirmed_matches(members: DataFrame) -> DataFrame:
+    """Each ``house_id`` with a ``leader_id`` that it agrees with, and the ``rule`` by which."""
+    entry, leader = F.col("entry"), F.col("leader")
+    verdicts = [F.when(F.col("rule") == own.name, own.is_confirmed(entry, leader)) for own in RULES]
+    confirmed = []
+    while not confirmed or not members.isEmpty():
+        groups = members.groupBy("signature").agg(
+            F.min(entry).alias("leader"), F.max(entry.house_id).alias("last_id"), row_count()
+        )
+        contested = groups.where("leader.house_id <> last_id")
+        led = attach(members, contested, ["signature"], "inner", "row_count")
+        judged = staged(led.withColumn("agrees", F.coalesce(*verdicts)))
+        confirmed.append(judged.where("agrees AND entry.house_id <> leader.house_id"))
+        members = judged.where("NOT agrees").select(*members.columns)
+    matches = reduce(DataFrame.union, confirmed)
+    return matches.selectExpr("entry.house_id", "leader.house_id AS leader_id", "rule")

@@ -2,17 +2,20 @@
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from brickledger.operators import components
 from brickledger.plans import addresses, maps, matching
 from brickledger.plans.reports import clean_houses
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, expected
-from tests.support.frames import houses
+from tests.support.frames import houses, ids
 
 MIRA_5 = (None, "Озерск", "улица", "Мира", "5", None, None)
+MIRA_5A = (*MIRA_5[:4], "5а", None, None)
 ADDRESSES = {
     "Южный край, г. Озёрск, ул. Мира, д. 5": MIRA_5,
     "ЮЖНЫЙ КРАЙ,  Г.ОЗЕРСК ,УЛ.МИРА,\tД.5 ": MIRA_5,
@@ -21,7 +24,19 @@ ADDRESSES = {
     "г. Озёрск, ул. Мира 5": MIRA_5,
     "г. Озёрск, ул. Мира, 5": MIRA_5,
     "г. Озёрск, ул Мира д 5": MIRA_5,
-    "г. Озёрск, Мира, д. 5": (None, "Озерск", None, "Мира", "5", None, None),
+    "г. Озёрск, Мира, д. 5": MIRA_5,
+    "г. Озёрск, Тихая, д. 5": (None, "Озерск", None, "Тихая", "5", None, None),
+    "Южная область, Озёрск, ул. Мира, д. 5": MIRA_5,
+    "Южная область, ул. Мира, д. 5": (None, None, *MIRA_5[2:]),
+    "р-н. Лесной, д. Ивановка, ул. Мира, д. 5-а": ("Лесной", "Ивановка", *MIRA_5A[2:]),
+    "г. Санкт-Петербург, ул. Римского-Корсакова, д. 5": (
+        *(None, "Санкт-Петербург", "улица", "Римского-Корсакова"),
+        *MIRA_5[4:],
+    ),
+    "г. РОСТОВ-НА-ДОНУ, ул. 1-Я ЛИНИЯ, 5-А": (
+        *(None, "Ростов-на-Дону", "улица", "1-я Линия"),
+        *MIRA_5A[4:],
+    ),
     "ул. 8 Марта, д. 5\\2": (None, None, "улица", "8 Марта", "5/2", None, None),
     "ул. Линия 3, д. 7": (None, None, "улица", "Линия 3", "7", None, None),
     "ул. Набережная, д. 7": (None, None, "улица", "Набережная", "7", None, None),
@@ -53,6 +68,26 @@ def test_rare_misspelling_of_a_street_gets_the_usual_spelling(spark):
     assert_same_rows(standard, [("Парковая", False), ("Парковая", False), ("Парковая", True)])
 
 
+def test_district_locality_and_street_are_corrected_in_turn(spark):
+    usual = "Лесной район, г. Озёрск, ул. Парковая, д. 1"
+    slips = [usual.replace("Лесной", "Леснй"), "Леснй район, г. Озреск, Парковя, д. 1"]
+    rows = houses(spark, *[{"full_address": text} for text in [usual] * 30 + slips])
+    standard = addresses.standard_addresses(rows)
+    parts = standard.select("district", "locality", "street_kind", "street")
+    assert_same_rows(parts, [("Лесной", "Озерск", "улица", "Парковая")] * 32)
+    marks = [F.count_if(f"{name}_corrected") for name in ("district", "locality", "street")]
+    assert_same_rows(standard.select(*marks), [(2, 1, 1)])
+
+
+def test_a_typo_is_corrected_in_a_name_of_any_length(spark):
+    draw = random.Random(1)
+    names = ["".join(draw.choices("абвгд", k=length)) for length in (200, 201, 20_000)]
+    streets = [street for name in names for street in (name, name, name[:99] + "я" + name[100:])]
+    rows = houses(spark, *[{"full_address": f"г. Тула, ул. {name}, д. 1"} for name in streets])
+    standard = addresses.standard_addresses(rows).select(F.lower("street"))
+    assert_same_rows(standard, [(name,) for name in names] * 3)
+
+
 def test_similar_street_with_many_buildings_keeps_its_name(spark):
     streets = ["Полевая"] * 23 + ["Долевая"] * 9
     rows = houses(spark, *[{"full_address": f"г. Тула, ул. {name}, д. 1"} for name in streets])
@@ -100,6 +135,52 @@ def test_each_way_of_agreeing_matches_and_neighbours_do_not(spark):
     )
 
 
+def test_blocks_of_one_number_and_streets_of_one_name_stay_apart(spark):
+    def entry(house_id, address, square, year, metres_north=0):
+        point = {"latitude": 55.0 + metres_north / 111_000, "longitude": 37.0}
+        figures = {"square": square, "maintenance_year": year}
+        return {"house_id": house_id, "full_address": f"г. Тула, {address}"} | point | figures
+
+    blocks = [
+        entry(f"block {n}", f"ул. Парковая, д. 5, корп. {n}", 1000 * 1.07**n, 1960 + 8 * n, 44 * n)
+        for n in range(1, 7)
+    ]
+    rows = houses(
+        spark,
+        *blocks,
+        entry("a street", "ул. Мира, д. 1", 300.0, 1950),
+        entry("lane", "пер. Мира, д. 1", 9000.0, 2015),
+        entry("lane again", "пер. Мираа, д. 1", None, None),
+    )
+    assert ids(matching.match_buildings(rows)) == ["lane", "lane again"]
+
+
+def test_planted_neighbours_do_not_match(spark, ordinary_dir):
+    def planted(name, address, north=0.0, area=1.0):
+        return originals.withColumns(
+            {
+                "house_id": F.concat(F.lit(f"planted {name} "), "house_id"),
+                "full_address": address,
+                "latitude": F.col("latitude") + north,
+                "square": F.col("square") * area,
+                "maintenance_year": F.col("maintenance_year") - len(name),
+            }
+        )
+
+    register, address = clean_houses(spark, ordinary_dir), F.col("full_address")
+    sound = register.dropna().where("maintenance_year BETWEEN 1900 AND 2025 AND square > 0")
+    originals = sound.where("house_id LIKE '%1'").where(address.rlike(r", ул\. [^,]+, д\. \d+$"))
+    neighbours = (
+        planted("block", F.concat(address, F.lit(", корп. 9")), north=0.0004, area=1.05)
+        .union(planted("letter", F.concat(address, F.lit("ж")), north=0.0002))
+        .union(planted("kind", F.replace(address, F.lit("ул."), F.lit("туп."))))
+        .union(planted("annex", F.concat(address, F.lit(", стр. 9")), area=0.8))
+    )
+    matches = matching.match_buildings(register.union(neighbours))
+    assert neighbours.count() > 500
+    assert matches.where("house_id LIKE 'planted%'").count() <= 0.02 * neighbours.count()
+
+
 def test_disturbed_copies_of_the_register_find_their_originals(spark, ordinary_dir):
     register = clean_houses(spark, ordinary_dir)
     copies = register.where("house_id LIKE '%11'").dropna().withColumns(
@@ -128,7 +209,7 @@ def test_match_groups_are_consistent(spark, data_dir):
         assert least == min(members) and size == len(members) == len(set(members)) > 1
 
 
-def test_built_up_areas_equal_flooded_cells(spark, data_dir):
+def flooded_areas(data_dir):
     cells = defaultdict(list)
     for row in expected("clean_houses", data_dir).to_pylist():
         point = row["latitude"], row["longitude"]
@@ -142,4 +223,13 @@ def test_built_up_areas_equal_flooded_cells(spark, data_dir):
         names = Counter(name for cell in area for name in cells[cell])
         main = min(set(names) - {None}, key=lambda name: (-names[name], name), default=None)
         wanted.append((*min(area), len(area), names.total(), main))
-    assert_same_rows(maps.built_up_areas(spark, data_dir), wanted)
+    return wanted
+
+
+def test_built_up_areas_equal_flooded_cells(spark, data_dir):
+    assert_same_rows(maps.built_up_areas(spark, data_dir), flooded_areas(data_dir))
+
+
+def test_built_up_areas_through_the_distributed_contraction(spark, ordinary_dir, monkeypatch):
+    monkeypatch.setattr(components, "FINISH_LINKS", 20)
+    assert_same_rows(maps.built_up_areas(spark, ordinary_dir), flooded_areas(ordinary_dir))
