@@ -8,8 +8,9 @@ on its own is tied to the full name.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brickledger.functions.arrays import let
 from brickledger.llm import names
-from brickledger.llm.spans import find_all, let
+from brickledger.llm.spans import find_all
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _FEMALE = [name for script in names.SCRIPTS for name in script.female_names]

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickledger.functions.arrays import let
 from brickledger.llm.corpus import whole_text
-from brickledger.llm.spans import find_all, let
+from brickledger.llm.spans import find_all
 from brickledger.operators.layout import computed_once
 
 

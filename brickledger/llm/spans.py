@@ -1,32 +1,11 @@
 """Where a pattern matches in a text, by built-in functions alone and without a shuffle."""
 
-from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running_totals(numbers: Column) -> Column:
-    """The inclusive prefix sums of an array.
-
-    They take logarithmically many passes of doubling reach, where appending to an accumulator
-    would copy the array for every element.
-    """
-
-    def add_earlier(sums: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
-
-    def scan(values: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
-        return F.aggregate(steps, values, add_earlier)
-
-    return let(numbers, scan)
+from brickledger.functions.arrays import let, scan
 
 
 def find_all(text: Column, pattern: Column) -> Column:
@@ -38,7 +17,7 @@ def find_all(text: Column, pattern: Column) -> Column:
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        ends = F.when(F.size(values) > 0, running_totals(strides)).otherwise(F.array())
+        ends = F.when(F.size(values) > 0, scan(strides, add)).otherwise(F.array())
         return F.zip_with(values, ends, _span)
 
     return let(F.regexp_extract_all(text, pattern, 0), located)

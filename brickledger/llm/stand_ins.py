@@ -11,9 +11,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brickledger.functions.arrays import let
 from brickledger.llm.entities import country_code, name_ending
 from brickledger.llm.names import SCRIPTS
-from brickledger.llm.spans import let
 
 # After this many collisions an entity's own shape counts as used up, and a wider one is drawn.
 SAME_SHAPE_ATTEMPTS = 4
