@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brickledger import catalogue
-from brickledger.jobs import analysis, chains, exporting, intake, loading, merging, results, sharing
+from brickledger.jobs import (
+    analysis,
+    chains,
+    exporting,
+    intake,
+    loading,
+    mastering,
+    merging,
+    results,
+    sharing,
+)
 from brickledger.operators.cleaning import clean
 from brickledger.plans.editions import reconcile, versions_over_time
 from brickledger.plans.reports import TOP_HOUSES
-from brickledger.schema import COLUMNS, LARGE_SQUARE, RAW_SCHEMA
+from brickledger.schema import COLUMNS, LARGE_SQUARE, RAW_SCHEMA, VALID_YEARS
 from brickledger.session import build_session
 from brickledger.sources import databases, datasets, exports, folders, tables
 from brickledger.sources.versions import VersionedFolder
-from brickledger.streaming import corrections, ingest, live_reports, monitors, runtime
+from brickledger.streaming import corrections, decades, ingest, live_reports, monitors, runtime
 from brickledger.workspace import staged
 
 log = logging.getLogger(__name__)
@@ -33,15 +43,19 @@ Arguments = argparse.Namespace
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """The whole chain: CSV files to checks, reports, export, table and result file."""
-    outcome = chains.run_register(spark, args.source, args.table, args.output, args.skip_padding)
+    outcome = chains.run_register(
+        spark, args.source, args.table, args.output, args.skip_padding, args.allow_empty, args.years
+    )
     _print_reports(outcome.analysis.reports)
     _print("top_houses", outcome.top_houses, TOP_HOUSES)
 
 
 def analyze(spark: SparkSession, args: Arguments) -> None:
     """Check and report on CSV files, and export their cleaned rows."""
-    delivery = analysis.stage_delivery(spark, args.source, args.skip_padding)
-    _print_reports(analysis.analyze(delivery, args.output).reports)
+    delivery = analysis.stage_delivery(
+        spark, args.source, args.output, args.skip_padding, args.allow_empty
+    )
+    _print_reports(analysis.analyze(delivery, args.output, args.years).reports)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -65,14 +79,23 @@ def load_regions(spark: SparkSession, args: Arguments) -> None:
 
 def load_database(spark: SparkSession, args: Arguments) -> None:
     """Empty a table of an SQL database and load the register's table into it."""
-    options = dict(args.option)
-    if PASSWORD_VARIABLE in os.environ:
-        options["password"] = os.environ[PASSWORD_VARIABLE]
-    database = databases.Database(args.url, options, args.connections)
-    houses = tables.house_table(spark, args.table).read()
+    houses, database = tables.house_table(spark, args.table).read(), _database(args)
     log.info("Loaded %d rows into %s", databases.load_table(houses, database, args.name), args.name)
 
 
+def top_in_database(spark: SparkSession, args: Arguments) -> None:
+    """Save the largest buildings of an SQL database's table as a result file."""
+    top = results.save_database_top_houses(
+        spark, _database(args), args.name, args.file, args.above, args.count
+    )
+    _print("top_houses", top, args.count)
+
+
+def master(spark: SparkSession, args: Arguments) -> None:
+    """Publish one mended row for each building of CSV files, with a map of ids and the mends."""
+    mastering.publish_master(intake.read_delivery(spark, args.source, args.output), args.output)
+
+
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Export CSV files and load the export. Run it again with the same output to resume."""
     read_raw = partial(intake.read_delivery, spark, args.source, args.output)
@@ -184,9 +207,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _watch_changes(spark: SparkSession, args: Arguments) -> list[StreamingQuery]:
     feed = folders.watch_parquet(spark, args.inbox, datasets.CHANGE_SCHEMA)
     table = corrections.LiveTable(spark, args.output, holding=args.start_from)
-    reports = [live_reports.LiveHistogram(table), live_reports.LiveTopHouses(table)]
+    histogram = decades.LiveHistogram(table.read(), args.output)
     return [
-        *corrections.start_corrections(feed, table, reports),
+        *corrections.start_corrections(feed, table, [live_reports.LiveTopHouses(table)]),
+        *histogram.start(feed),
         *monitors.start_daily_quality(feed, args.output),
     ]
 
@@ -204,6 +228,13 @@ def _watch_rows(spark: SparkSession, args: Arguments) -> list[StreamingQuery]:
     return monitors.start_region_reports(raw, args.output)
 
 
+def _database(args: Arguments) -> databases.Database:
+    options = dict(args.option)
+    if PASSWORD_VARIABLE in os.environ:
+        options["password"] = os.environ[PASSWORD_VARIABLE]
+    return databases.Database(args.url, options, args.connections)
+
+
 def _read_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(datasets.CHANGE_SCHEMA).parquet(args.feed)
 
@@ -250,6 +281,8 @@ _ARGUMENTS = {
     "inbox": {"help": "the folder into which finished files are moved"},
     "query": {"choices": catalogue.all_queries(), "metavar": "query", "help": "see below"},
     "--skip-padding": _FLAG | {"help": "drop spaces and tabs at the start of each field"},
+    "--allow-empty": _FLAG | {"help": "go on, with no rows, even if no file is usable"},
+    "--years": {"type": int, "nargs": 2, "default": VALID_YEARS, "help": "first and last valid"},
     "--strict": _FLAG | {"help": "fail, and keep the table, if any number is unreadable"},
     "--once": _FLAG | {"help": "stop when all files that have arrived are processed"},
     "--above": {"type": float, "default": LARGE_SQUARE, "help": "the area to exceed"},
@@ -265,14 +298,16 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    run: "source table output --skip-padding",
-    analyze: "source output --skip-padding",
+    run: "source table output --skip-padding --allow-empty --years",
+    analyze: "source output --skip-padding --allow-empty --years",
     load: "export table output --strict",
     top_houses: "table file --above --count",
     reload: "source table output",
     load_complete: "source table output",
     load_regions: "export table output",
     load_database: "table url name --option --connections",
+    top_in_database: "url name file --option --connections --above --count",
+    master: "source output",
     merge: "feed table output",
     history: "feed output",
     top_by_region: "table output --above --count",

@@ -64,7 +64,7 @@ def field_count(line: Column) -> Column:
 
 def excerpt(line: Column) -> Column:
     """Enough of a line for a person to recognise it in a message or a list of rejects."""
-    return F.substring(line, 1, EXCERPT_LENGTH)
+    return F.substring(F.make_valid_utf8(line), 1, EXCERPT_LENGTH)
 
 
 def _replace_in_turn(text: Column, steps: tuple[tuple[str, str], ...]) -> Column:

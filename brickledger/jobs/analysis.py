@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.jobs.exporting import export_houses
-from brickledger.jobs.intake import parse_delivery, report_unusable_files
+from brickledger.jobs.intake import Delivery, take_delivery
+from brickledger.jobs.stages import stage
 from brickledger.jobs.summaries import summarize
 from brickledger.operators.cleaning import clean_and_flag_empty
 from brickledger.operators.running import numbered
 from brickledger.plans import reports
 from brickledger.plans.quality import quality_counts
-from brickledger.schema import COLUMNS
+from brickledger.schema import VALID_YEARS
 from brickledger.session import run_together
-from brickledger.sources import datasets, deliveries
+from brickledger.sources import datasets
 from brickledger.sources.tables import published
 from brickledger.workspace import scratch_folder, staged
 
@@ -69,26 +70,31 @@ class Analysis:
     counts: AnalysisCounts
 
 
-def stage_delivery(spark: SparkSession, source: str, skip_padding: bool = False) -> DataFrame:
-    """Parse and clean a delivery once, so that each later step reads just the columns it needs."""
-    cleaned = clean_and_flag_empty(parse_delivery(spark, source, skip_padding))
-    file_columns = ["file_id", "file_name", "missing_columns", "is_record"]
-    return staged(cleaned.select(*file_columns, "is_empty", *COLUMNS))
-
-
-def analyze(delivery: DataFrame, output: str) -> Analysis:
-    """Publish a staged delivery's ``reports``, ``export`` and ``unusable_files`` in ``output``."""
-    spark, houses = delivery.sparkSession, deliveries.register_rows(delivery)
-    lines, export, unusable = run_together(
-        spark,
-        lambda: published(report_lines(houses), f"{output}/reports"),
-        lambda: export_houses(houses, f"{output}/export"),
-        lambda: report_unusable_files(delivery, output),
-    )
+def stage_delivery(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    skip_padding: bool = False,
+    allow_empty: bool = False,
+) -> Delivery:
+    """The stage ``read``: ``take_delivery``, with cleaned cells and the empty rows flagged."""
+    with stage("read"):
+        return take_delivery(spark, source, output, clean_and_flag_empty, skip_padding, allow_empty)
+
+
+def analyze(
+    delivery: Delivery, output: str, valid_years: tuple[int, int] = VALID_YEARS
+) -> Analysis:
+    """Publish a staged delivery's ``reports`` and then its ``export`` in ``output``."""
+    spark, houses = delivery.rows.sparkSession, delivery.rows
+    with stage("reports"):
+        lines = published(report_lines(houses, valid_years), f"{output}/reports")
+    with stage("export"):
+        export = export_houses(houses, f"{output}/export")
     quality = lines.where(F.col("report").isin(_QUALITY_REPORTS)).collect()
     counts = AnalysisCounts(
         **{line.report: int(line.figure) for line in quality},
-        unusable_files=unusable,
+        unusable_files=delivery.unusable_files,
         rows_exported=export.rows,
         bytes_exported=export.bytes,
     )
@@ -96,7 +102,7 @@ def analyze(delivery: DataFrame, output: str) -> Analysis:
     return Analysis(lines, counts)
 
 
-def report_lines(houses: DataFrame) -> DataFrame:
+def report_lines(houses: DataFrame, valid_years: tuple[int, int] = VALID_YEARS) -> DataFrame:
     """The three counts and six reports of rows from ``clean_and_flag_empty``, as one table."""
     years, extremes, decades = run_together(
         houses.sparkSession,
@@ -104,7 +110,8 @@ def report_lines(houses: DataFrame) -> DataFrame:
         lambda: numbered(reports.extreme_houses(houses), ["region"]),
         lambda: numbered(reports.count_decades(houses), ["decade"]),
     )
-    counts = houses.agg(*quality_counts()).unpivot([], _QUALITY_REPORTS, "report", "figure")
+    quality = houses.agg(*quality_counts(valid_years))
+    counts = quality.unpivot([], _QUALITY_REPORTS, "report", "figure")
     regions = reports.top_groups(houses, ["region"])
     localities = reports.top_groups(houses, ["locality_name"])
     parts = [
@@ -128,8 +135,9 @@ def report_previews(lines: DataFrame) -> dict[str, DataFrame]:
 
 def register_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse and export the delivered files, and return one row per report line."""
-    delivery = stage_delivery(spark, datasets.table_path(data_dir, "register_files"))
-    return analyze(delivery, scratch_folder(spark, "analysis")).reports
+    source = datasets.table_path(data_dir, "register_files")
+    output = scratch_folder(spark, "analysis")
+    return analyze(stage_delivery(spark, source, output, allow_empty=True), output).reports
 
 
 def _lines(rows: DataFrame, **expressions: str) -> DataFrame:

@@ -12,11 +12,12 @@ from brickledger.jobs.analysis import Analysis, analyze, stage_delivery
 from brickledger.jobs.exporting import export_houses
 from brickledger.jobs.loading import load_export, table_of_stored_houses
 from brickledger.jobs.results import TOP_HOUSES_FILE, save_top_houses
+from brickledger.jobs.stages import stage
 from brickledger.jobs.summaries import summarize
 from brickledger.operators.cleaning import clean
 from brickledger.operators.grouping import row_count
-from brickledger.session import run_together
-from brickledger.sources import datasets, deliveries
+from brickledger.schema import VALID_YEARS
+from brickledger.sources import datasets
 from brickledger.sources.storage import StoragePath
 from brickledger.sources.tables import Table, house_table
 from brickledger.workspace import scratch_folder
@@ -34,23 +35,31 @@ class RegisterRun:
 
 
 def run_register(
-    spark: SparkSession, source: str, table_path: str, output: str, skip_padding: bool = False
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    output: str,
+    skip_padding: bool = False,
+    allow_empty: bool = False,
+    valid_years: tuple[int, int] = VALID_YEARS,
 ) -> RegisterRun:
     """Take the CSV files in ``source`` to checks, reports, export, table and result file.
 
+    The stages are read, reports, export, load and result. The first that fails raises
+    ``StageFailed``, so the table changes only once reports and export are complete. A delivery
+    without a usable file fails at read, unless ``allow_empty``.
+
     No row is dropped on the way, and a second run leaves the same outputs. The table is loaded
-    from the cleaned rows while the export is written, instead of by reading the export back.
+    from the cleaned rows, instead of by reading the export back.
     """
-    delivery = stage_delivery(spark, source, skip_padding)
-    table = house_table(spark, table_path).create_if_absent()
-
-    def load_and_query() -> tuple[int, DataFrame]:
-        loaded = table.replace(deliveries.register_rows(delivery))
+    delivery = stage_delivery(spark, source, output, skip_padding, allow_empty)
+    analysis = analyze(delivery, output, valid_years)
+    table = house_table(spark, table_path)
+    with stage("load"):
+        loaded = table.create_if_absent().replace(delivery.rows)
         summarize(spark, output, "load", {"rows_loaded": loaded})
-        return loaded, save_top_houses(table, f"{output}/{TOP_HOUSES_FILE}")
-
-    analysis, (loaded, top) = run_together(spark, lambda: analyze(delivery, output), load_and_query)
-    return RegisterRun(analysis, loaded, top)
+    with stage("result"):
+        return RegisterRun(analysis, loaded, save_top_houses(table, f"{output}/{TOP_HOUSES_FILE}"))
 
 
 def reload_through_export(
@@ -71,12 +80,12 @@ def reload_through_export(
     if stop_after not in (None, *stages):
         raise ValueError(f"There is no stage {stop_after!r}; the stages are {list(stages)}")
     ran = []
-    for name, stage in stages.items():
+    for name, run in stages.items():
         record = StoragePath(spark, run_folder) / "finished_stages" / name
         if record.exists():
             log.info("Stage %s is already finished: %s", name, record.read_text())
         else:
-            record.write(repr(stage()).encode())
+            record.write(repr(run()).encode())
             ran.append(name)
         if name == stop_after:
             break
@@ -87,7 +96,7 @@ def register_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the delivered files, and return the 25 largest buildings."""
     folder = scratch_folder(spark, "register")
     source = datasets.table_path(data_dir, "register_files")
-    return run_register(spark, source, f"{folder}/houses", folder).top_houses
+    return run_register(spark, source, f"{folder}/houses", folder, allow_empty=True).top_houses
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Taking in delivered CSV files, and telling their senders what is wrong with them."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +15,53 @@ from brickledger.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The stored records of a delivery's usable files, and the number of its other files."""
+
+    rows: DataFrame
+    unusable_files: int
+
+
+class UnusableDelivery(ValueError):
+    """A delivery of which no file could be used."""
+
+
 def parse_delivery(spark: SparkSession, source: str, skip_padding: bool = False) -> DataFrame:
     """The records of ``source`` with their raw cells; see ``deliveries.read_records``."""
     return deliveries.with_cells(deliveries.read_records(spark, source, skip_padding), skip_padding)
 
 
-def report_unusable_files(parsed: DataFrame, output: str) -> int:
-    """Publish the files that gave no rows to ``output/unusable_files``, and count them."""
+def take_delivery(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    convert: Callable[[DataFrame], DataFrame] = lambda raw: raw,
+    skip_padding: bool = False,
+    allow_empty: bool = False,
+) -> Delivery:
+    """Parse, ``convert`` and store a delivery in one pass, and publish ``output/unusable_files``.
+
+    A delivery without any usable file raises ``UnusableDelivery``, unless ``allow_empty``: loading
+    it would empty the table. A file that holds only a header is usable.
+    """
+    store = deliveries.cell_store(convert, skip_padding)
+    parsed = deliveries.read_records(spark, source, skip_padding, store=store)
     path = f"{output}/unusable_files"
     unusable = publish(deliveries.unusable_files(parsed), path)
     if unusable:
-        log.warning("%d files do not decode or lack a column; see %s", unusable, path)
-    return unusable
+        log.warning("%d files are unusable and give no rows; see %s", unusable, path)
+    if not allow_empty and parsed.where("missing_columns = ''").isEmpty():
+        raise UnusableDelivery(f"None of the {unusable} files in {source} is usable; see {path}")
+    return Delivery(deliveries.register_rows(parsed), unusable)
 
 
-def read_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """``file_id`` and the twelve raw cells of every record, after reporting the unusable files."""
-    parsed = parse_delivery(spark, source)
-    report_unusable_files(parsed, output)
-    return deliveries.register_rows(parsed).select("file_id", *COLUMNS)
+def read_delivery(
+    spark: SparkSession, source: str, output: str, allow_empty: bool = False
+) -> DataFrame:
+    """``file_id`` and the twelve raw cells of every record; see ``take_delivery``."""
+    delivery = take_delivery(spark, source, output, allow_empty=allow_empty)
+    return delivery.rows.select("file_id", *COLUMNS)
 
 
 def set_aside_ragged(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -53,7 +83,7 @@ def set_aside_ragged(spark: SparkSession, source: str, output: str) -> DataFrame
 def read_register_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered UTF-16 and UTF-8 files as raw rows, bound by each file's own header."""
     source = datasets.table_path(data_dir, "register_files")
-    return read_delivery(spark, source, scratch_folder(spark, "intake"))
+    return read_delivery(spark, source, scratch_folder(spark, "intake"), allow_empty=True)
 
 
 def ragged_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

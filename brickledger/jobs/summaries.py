@@ -8,12 +8,22 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from brickledger.sources.storage import StoragePath
+from brickledger.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The session setting that names an output folder for the summaries of ready-made queries.
+QUERY_OUTPUT_SETTING = "spark.brickledger.query.output"
 
-def summarize(spark: SparkSession, output: str, job: str, counts: Mapping[str, int]) -> None:
+
+def summarize(spark: SparkSession, output: str, job: str, counts: Mapping[str, object]) -> None:
     """Log a finished job's counts, and replace ``output/summaries/<job>.json`` with them."""
     log.info("Finished %s: %s", job, counts)
     summary = {"finished_at": datetime.now(UTC).isoformat(timespec="seconds"), **counts}
     StoragePath(spark, f"{output}/summaries/{job}.json").write(json.dumps(summary).encode())
+
+
+def summarize_query(spark: SparkSession, query: str, counts: Mapping[str, object]) -> None:
+    """``summarize`` a ready-made query, in the folder that the session names or in scratch space."""
+    output = spark.conf.get(QUERY_OUTPUT_SETTING, None) or scratch_folder(spark, "summary")
+    summarize(spark, output, query, counts)

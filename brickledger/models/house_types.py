@@ -1,6 +1,5 @@
 """Sorting buildings into types by age, area and population, with k-means."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -9,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import is_invalid_year
+from brickledger.jobs.summaries import summarize_query
 from brickledger.operators.grouping import row_count
 from brickledger.operators.layout import spread
 from brickledger.operators.quantiles import COARSE_ACCURACY
 from brickledger.plans.reports import clean_houses
 from brickledger.workspace import staged
 
-log = logging.getLogger(__name__)
-
 FIGURES = ("maintenance_year", "square", "population")
 
 
@@ -55,8 +53,8 @@ def cluster_houses(houses: DataFrame, types: int = 8, seed: int = 42) -> HouseTy
 
 
 def house_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register's buildings in eight types. Each type's size and typical figures are logged."""
+    """The register's buildings in eight types, with a summary of their sizes and figures."""
     house_types = cluster_houses(clean_houses(spark, data_dir))
-    for line in sorted(house_types.summary.collect()):
-        log.info("House type %d has %d rows; typical are year %d, %.1f m² and %d people", *line)
+    described = [line.asDict() for line in sorted(house_types.summary.collect())]
+    summarize_query(spark, "house_type_clusters", {"house_types": described})
     return house_types.rows

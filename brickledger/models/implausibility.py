@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import decade, valid_year
 from brickledger.functions.geo import distance_km, is_on_globe
+from brickledger.operators.grouping import row_count
 from brickledger.operators.joins import attach
 from brickledger.operators.quantiles import COARSE_ACCURACY
 from brickledger.plans.reports import clean_houses
@@ -51,7 +52,7 @@ def score_records(houses: DataFrame) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
     on_globe = is_on_globe(latitude, longitude)
     year = valid_year(F.col("maintenance_year"))
-    measured = houses.select(*SHOWN_COLUMNS).withColumns(
+    measured = staged(houses.select(*SHOWN_COLUMNS)).withColumns(
         {
             "year": year,
             "decade": decade(year),
@@ -67,8 +68,9 @@ def score_records(houses: DataFrame) -> DataFrame:
         lambda: _quartiles(measured, ["decade"], ["log_area", "log_area_per_head"]),
     )
     # Rows without a locality are not each other's neighbours.
-    compared = attach(measured, localities.dropna(subset=LOCALITY_KEY), LOCALITY_KEY)
-    compared = attach(compared, decades, ["decade"])
+    named = localities.dropna(subset=LOCALITY_KEY)
+    compared = attach(measured, named, LOCALITY_KEY, row_count="row_count").drop("row_count")
+    compared = attach(compared, decades, ["decade"], row_count="row_count")
 
     impossible_year = F.isnotnull("maintenance_year") & F.isnull("year")
     signals = {
@@ -102,7 +104,7 @@ def _quartiles(measured: DataFrame, keys: list[str], measures: list[str]) -> Dat
         F.percentile_approx(name, [0.25, 0.5, 0.75], COARSE_ACCURACY).alias(f"{name}_quartiles")
         for name in measures
     ]
-    return staged(measured.groupBy(*keys).agg(*sketches))
+    return staged(measured.groupBy(*keys).agg(*sketches, row_count()))
 
 
 def _departure(measure: str, least_deviation: float) -> Column:

@@ -1,7 +1,7 @@
 """Estimating a building's construction year and area, to fill those that are missing.
 
 Both estimates are linear regressions over the building's other figures and what is usual at its
-place. Ids ending in 7 are held out: their values inform nothing, and the error on them is logged
+place. Ids ending in 7 are held out: their values inform nothing, and the error on them is reported
 beside that of always answering the median.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions import addresses
 from brickledger.functions.calendar import valid_year
+from brickledger.jobs.summaries import summarize_query
 from brickledger.operators.grouping import sums
 from brickledger.operators.joins import attach
 from brickledger.operators.layout import spread
@@ -69,12 +70,18 @@ def estimate_areas(houses: DataFrame) -> Estimates:
 
 def predict_build_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated construction year for every row of the register."""
-    return estimate_years(clean_houses(spark, data_dir)).rows
+    return _reported("predict_build_year", estimate_years(clean_houses(spark, data_dir)))
 
 
 def predict_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated area for every row of the register."""
-    return estimate_areas(clean_houses(spark, data_dir)).rows
+    return _reported("predict_area", estimate_areas(clean_houses(spark, data_dir)))
+
+
+def _reported(query: str, estimates: Estimates) -> DataFrame:
+    errors = {"model_error": estimates.model_error, "median_error": estimates.median_error}
+    summarize_query(estimates.rows.sparkSession, query, errors)
+    return estimates.rows
 
 
 def _estimate(
@@ -103,7 +110,6 @@ def _estimate(
 
     errors = [F.avg(F.abs(F.col("truth") - guess)) for guess in (F.col("estimate"), median)]
     model_error, median_error = rows.where("held_out").agg(*errors).first()
-    log.info("Held-out error of %s: %s; the median's is %s", shown, model_error, median_error)
     return Estimates(rows.select(*columns, "estimate"), model_error, median_error)
 
 

@@ -10,7 +10,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickledger.operators.grouping import count_by
+from brickledger.operators.grouping import count_by, row_count
 from brickledger.operators.joins import attach
 from brickledger.operators.running import sum_after, sum_before, with_running
 
@@ -50,7 +50,7 @@ def exact_quantiles(
 
     Counting does not shrink values that seldom repeat. So a first pass brackets each quantile
     with a coarse sketch, and the second counts all values on one side of the bracket as one.
-    Nulls take no part, and a group without values gives no row.
+    So ``rows`` should be stored. Nulls take no part, and a group without values gives no row.
     """
     margin = 3 / accuracy
     brackets, observations = [], []
@@ -59,7 +59,9 @@ def exact_quantiles(
         brackets.append(F.percentile_approx(column, around, accuracy).alias(name))
         observations.append(F.struct(F.lit(name), F.lit(fraction), _lumped(column, F.col(name))))
     observed = F.inline(F.array(*observations)).alias("name", "fraction", "value")
-    bracketed = attach(rows, rows.groupBy(*keys).agg(*brackets), keys, "inner")
+    bracketed = attach(
+        rows, rows.groupBy(*keys).agg(*brackets, row_count()), keys, "inner", "row_count"
+    )
     lumped = bracketed.select(*keys, observed).dropna(subset="value")
     ranked = with_ranks(count_by(lumped, *lumped.columns), [*keys, "name"], "value")
     by_name = ranked.groupBy(*keys).pivot("name", list(wanted))

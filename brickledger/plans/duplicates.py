@@ -12,7 +12,7 @@ from brickledger.operators.components import (
 from brickledger.operators.grouping import count_by, sums
 from brickledger.operators.joins import attach
 from brickledger.operators.layout import spread
-from brickledger.operators.ranking import nulls_last, top_per_group
+from brickledger.operators.ranking import Order, nulls_last, top_per_group
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import COLUMNS
 from brickledger.workspace import staged
@@ -36,12 +36,16 @@ def find_repeated_ids(houses: DataFrame) -> DataFrame:
     )
 
 
+def fullest_first() -> Order:
+    """The order of rows by their number of nulls, and then by the twelve columns."""
+    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in _VALUE_COLUMNS))
+    return [nulls, "house_id", *nulls_last(*_VALUE_COLUMNS)]
+
+
 def most_complete_rows(houses: DataFrame) -> DataFrame:
     """For each non-null id, its one row with the fewest nulls; ties go by the columns in order."""
-    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in _VALUE_COLUMNS))
     known = houses.where(F.isnotnull("house_id"))
-    fullest_first = [nulls, *nulls_last(*_VALUE_COLUMNS)]
-    return top_per_group(known, ["house_id"], fullest_first, 1).drop("place")
+    return top_per_group(known, ["house_id"], fullest_first(), 1).drop("place")
 
 
 def find_shared_addresses(houses: DataFrame) -> DataFrame:

@@ -24,13 +24,14 @@ def find_area_outliers(houses: DataFrame, fence: float = 3.0) -> DataFrame:
     region's positive areas.
     """
     square, q1, q3 = F.col("square"), F.col("q1"), F.col("q3")
-    positive = houses.select("region", F.when(square > 0, square).alias("square"))
+    areas = staged(houses.select("house_id", "region", "square"))
+    positive = areas.select("region", F.when(square > 0, square).alias("square"))
     wanted = {"q1": ("square", 0.25), "q3": ("square", 0.75)}
     limits = exact_quantiles(positive, ["region"], wanted).select(
         "region", (q3 + fence * (q3 - q1)).alias("upper_limit")
     )
     reason = F.when(square <= 0, "not_positive").when(square > F.col("upper_limit"), "too_large")
-    judged = attach(houses.select("house_id", "region", "square"), limits, ["region"])
+    judged = attach(areas, limits, ["region"])
     return judged.withColumn("reason", reason).dropna(subset="reason")
 
 
@@ -58,7 +59,7 @@ def find_misplaced(houses: DataFrame, far_km: float = FAR_KM) -> DataFrame:
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     on_globe = is_on_globe(latitude, longitude)
-    points = houses.select("house_id", *LOCALITY_KEY, "latitude", "longitude")
+    points = staged(houses.select("house_id", *LOCALITY_KEY, "latitude", "longitude"))
     measured = attach(points, locality_centres(points), LOCALITY_KEY).withColumn(
         "distance_km", km_from_centre(latitude, longitude)
     )

@@ -8,16 +8,16 @@ from brickledger.functions.cells import is_missing, null_if_missing, plain_notat
 from brickledger.operators.cleaning import clean, clean_and_flag_empty, lacking
 from brickledger.operators.grouping import count_by, row_count
 from brickledger.operators.layout import spread
-from brickledger.schema import COLUMNS, FIRST_VALID_YEAR, NUMERIC_COLUMNS
+from brickledger.schema import COLUMNS, FIRST_VALID_YEAR, NUMERIC_COLUMNS, VALID_YEARS
 from brickledger.sources import datasets
 
 
-def quality_counts() -> list[Column]:
+def quality_counts(valid_years: tuple[int, int] = VALID_YEARS) -> list[Column]:
     """Aggregates over rows from ``clean_and_flag_empty``: all, empty and invalid-year rows."""
     return [
         F.count("*").alias("total_rows"),
         F.count_if("is_empty").alias("empty_rows"),
-        F.count_if(is_invalid_year(F.col("maintenance_year"))).alias("invalid_years"),
+        F.count_if(is_invalid_year(F.col("maintenance_year"), *valid_years)).alias("invalid_years"),
     ]
 
 

@@ -23,9 +23,22 @@ def propose_points(raw: DataFrame, far_km: float = FAR_KM) -> DataFrame:
     the first of these that helps: that ``notation`` alone, ``swapped`` coordinates, or the other
     ``longitude_sign``. Rows that none of them helps are left out.
     """
-    north, east = F.col("north"), F.col("east")
+    wanted = ["house_id", *LOCALITY_KEY, "latitude", "longitude", "north", "east"]
+    points = staged(clean_with_lenient_point(raw).select(*wanted))
+    centred = attach(points, locality_centres(points), LOCALITY_KEY, "inner")
+    proposed = computed_once(centred, "proposal", proposed_point(far_km))
+    return proposed.select("house_id", *LOCALITY_KEY, "proposal.*").dropna(subset="repair")
+
+
+def clean_with_lenient_point(raw: DataFrame) -> DataFrame:
+    """The cleaned rows, and their coordinates read leniently as ``north`` and ``east``."""
     reread = {"north": _lenient_degrees("latitude"), "east": _lenient_degrees("longitude")}
-    points = clean(raw.withColumns(reread))
+    return clean(raw.withColumns(reread))
+
+
+def proposed_point(far_km: float = FAR_KM) -> Column:
+    """The first reading near the row's centre; its ``repair`` is null if the row needs none."""
+    north, east = F.col("north"), F.col("east")
     readings = {
         None: (F.col("latitude"), F.col("longitude")),
         "notation": (north, east),
@@ -36,9 +49,7 @@ def propose_points(raw: DataFrame, far_km: float = FAR_KM) -> DataFrame:
         F.when(km_from_centre(*point) <= far_km, _proposal(*point, repair))
         for repair, point in readings.items()
     ]
-    centred = attach(points, locality_centres(points), LOCALITY_KEY, "inner")
-    proposed = computed_once(centred, "proposal", F.coalesce(*near))
-    return proposed.select("house_id", *LOCALITY_KEY, "proposal.*").dropna(subset="repair")
+    return F.coalesce(*near)
 
 
 def propose_regions(houses: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ LOCALITY_KEY = ("region", "locality_name")
 # Valid construction years, both ends included. Fixed, so that results do not drift with the date.
 FIRST_VALID_YEAR = 1800
 LAST_VALID_YEAR = 2025
+VALID_YEARS = (FIRST_VALID_YEAR, LAST_VALID_YEAR)
 
 # A building counts as large if its area, in square metres, is strictly above this.
 LARGE_SQUARE = 60.0

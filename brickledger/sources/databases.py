@@ -2,9 +2,10 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from itertools import accumulate, groupby, pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,13 @@ log = logging.getLogger(__name__)
 BATCH_ROWS = 10_000
 CONNECTIONS = 16
 
+# The session setting that names the database for the ready-made queries.
+URL_SETTING = "spark.brickledger.jdbc.url"
+
+# The columns by which a read is divided, in turn, each with its bins per unit and the magnitude up
+# to which it is binned. That bounds the counts that the database returns.
+_SPLIT_COLUMNS = (("longitude", 100, 180), ("square", 1, 20_000), ("maintenance_year", 1, 3000))
+
 _LOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
 
@@ -52,22 +60,21 @@ def load_table(
     raise RuntimeError(f"{table} does not hold exactly the {expected} rows that were loaded")
 
 
-def read_table(
-    spark: SparkSession,
-    database: Database,
-    table: str,
-    split_by: str = "longitude",
-    usual_range: tuple[int, int] = (20, 180),
-) -> DataFrame:
-    """All rows of a table, read over several connections that share a numeric column's range.
+def read_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """All rows of a table of houses, over several connections that get about equal shares.
 
-    Nulls and values outside ``usual_range`` are read too; the range only balances the work.
+    Spark sends a filter on the result, and its choice of columns, on to the database.
     """
-    low, high = usual_range
-    options = dict(database.options)
-    return spark.read.option("fetchsize", BATCH_ROWS).jdbc(
-        database.url, table, split_by, low, high, database.connections, properties=options
-    )
+    shares = _divide(spark, database, table, "1 = 1", _SPLIT_COLUMNS, database.connections)
+    reader = spark.read.option("fetchsize", BATCH_ROWS)
+    rows = reader.jdbc(database.url, table, predicates=shares, properties=dict(database.options))
+    return rows.coalesce(database.connections)
+
+
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the session's ``URL_SETTING`` names, or else an embedded one."""
+    url = spark.conf.get(URL_SETTING, None)
+    return nullcontext(Database(url)) if url else embedded_database(spark)
 
 
 @contextmanager
@@ -102,3 +109,32 @@ def _count_rows(
     options = {**database.options, **({"sessionInitStatement": after} if after else {})}
     counted = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
     return int(spark.read.jdbc(database.url, counted, properties=options).first()[0])
+
+
+def _divide(
+    spark: SparkSession, database: Database, table: str, rows: str, columns: Sequence, parts: int
+) -> list[str]:
+    """Conditions that divide those for which ``rows`` holds into about ``parts`` equal shares.
+
+    The database counts them by bins of the first column. A bin that holds several shares, such as
+    one crowded place or all the nulls, is divided again by the next column.
+    """
+    if parts < 2 or not columns:
+        return [rows]
+    (name, per_unit, limit), *further = columns
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+    value, beyond = dialect.quoteIdentifier(name), per_unit * limit + 1
+    binned = f"{value} BETWEEN {-limit} AND {limit} THEN FLOOR({value} * {per_unit})"
+    bin_of = f"(CASE WHEN {binned} ELSE {beyond} END)"
+    numbered = f"(SELECT {bin_of} AS bin_no FROM {table} WHERE {rows}) numbered"
+    counted = f"(SELECT bin_no, COUNT(*) AS row_count FROM {numbered} GROUP BY bin_no) counted"
+    found = spark.read.jdbc(database.url, counted, properties=dict(database.options)).collect()
+    counts = {int(number): int(count) for number, count in sorted(found)}
+    share = sum(counts.values()) / parts
+    middles = {at: end - counts[at] / 2 for at, end in zip(counts, accumulate(counts.values()))}
+    runs = groupby(counts, lambda at: (middles[at] // share, counts[at] > 1.5 * share))
+    firsts, conditions = [next(run) for _, run in runs], []
+    for first, (start, end) in zip(firsts, pairwise([-beyond, *firsts[1:], beyond + 1])):
+        within = f"{rows} AND {bin_of} BETWEEN {start} AND {end - 1}"
+        conditions += _divide(spark, database, table, within, further, round(counts[first] / share))
+    return conditions or [rows]

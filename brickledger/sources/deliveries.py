@@ -5,11 +5,11 @@ null ``record`` that stands for the file itself. Every row carries its file's ``
 ``file_name`` and layout. ``with_cells`` then splits the fields.
 
 A file that does not decode or lacks one of the twelve names is *unusable*: it can be audited, but
-gives the register no rows. All of this runs as JVM expressions; see ``functions.csv``.
+gives the register no rows. So is one that ``folders`` lists as not read. A file's size changes only
+how the work is divided. The parsing runs as JVM expressions; see ``functions.csv``.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from brickledger.sources import folders, large_files
 from brickledger.sources.datasets import FILE_SCHEMA
 from brickledger.sources.storage import require
 from brickledger.sources.versions import VersionedFolder
+from brickledger.workspace import staged
 
 # A file up to this size is parsed by one task. A larger one is shared among many.
 WHOLE_FILE_BYTES = 8 << 20
@@ -31,74 +32,103 @@ WHOLE_FILE_BYTES = 8 << 20
 _FILE_COLUMNS = (
     "file_id",
     "file_name",
+    "not_read",
     "missing_columns",
     "extra_columns",
     "header_fields",
     "positions",
 )
 
+_PUT_OFF = "left for a second pass"
+
+# Computes records, or something made of them, once and returns the stored result.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read_records(
     spark: SparkSession,
     source: str,
     skip_padding: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    store: Store | None = None,
 ) -> DataFrame:
-    """The records of a delivery. A missing source is an error.
+    """The records of a delivery, or what ``store`` makes of them. A missing source is an error.
 
-    ``source`` is a CSV file or a folder of them, of any size; or a Parquet table of files whose
-    name ends in ``.parquet``. ``skip_padding`` drops spaces and tabs at the start of a field,
-    which recovers records with a padded opening quote.
+    ``source`` is a CSV file or a folder of them, of any size and at any depth; or a Parquet table
+    of files whose name ends in ``.parquet``. ``skip_padding`` drops spaces and tabs at the start of
+    a field, which recovers records with a padded opening quote.
     """
     if str(require(spark, source)).endswith(".parquet"):
         files = spark.read.schema(FILE_SCHEMA).parquet(source)
-        return records_of_files(files, skip_padding, whole_file_bytes)
+        return records_of_files(files, skip_padding, whole_file_bytes, store)
     listing = folders.list_files(spark, VersionedFolder(spark, source).folders_or_itself())
-    return records_of_listing(listing, skip_padding, whole_file_bytes)
+    return records_of_listing(listing, skip_padding, whole_file_bytes, store)
 
 
 def records_of_files(
-    files: DataFrame, skip_padding: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    files: DataFrame,
+    skip_padding: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    store: Store | None = None,
 ) -> DataFrame:
-    """The records of a table of ``file_id``, ``file_name`` and ``file_bytes``."""
+    """The records of a table of ``file_id``, ``file_name`` and ``file_bytes``.
+
+    With a ``store``, the pass that parses the small files also finds out whether any is large.
+    """
     is_large = F.octet_length("file_bytes") > whole_file_bytes
-    records = _records_of_small_files(files.where(~is_large), skip_padding)
-    if not files.where(is_large).count():
+    is_put_off = F.col("not_read").eqNullSafe(_PUT_OFF)
+    small = files.withColumns(
+        {"not_read": F.when(is_large, _PUT_OFF), "file_bytes": F.when(~is_large, files.file_bytes)}
+    )
+    finish = store or (lambda records: records)
+    records = finish(_records_of_small_files(small, skip_padding))
+    if not (records if store else small).where(is_put_off).count():
         return records
     split = large_files.split_file_cells(files.where(is_large), skip_padding)
-    return records.unionByName(_records_of_split_files(split, skip_padding))
+    shared = finish(_records_of_split_files(split, skip_padding))
+    return records.where(~is_put_off).unionByName(shared)
 
 
 def records_of_listing(
-    listing: DataFrame, skip_padding: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    listing: DataFrame,
+    skip_padding: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    store: Store | None = None,
 ) -> DataFrame:
     """The records of the stored files that ``folders.list_files`` gives."""
-    is_large = F.col("length") > whole_file_bytes
+    is_large = (F.col("length") > whole_file_bytes) & F.isnull("not_read")
     records = _records_of_small_files(folders.as_file_table(listing.where(~is_large)), skip_padding)
-    # Spark holds the list of a scan's files in one place anyway; this is a part of that list.
+    # A scan is given its files by name, and Spark holds that list in one place anyway.
     large_paths = [row.path for row in listing.where(is_large).select("path").collect()]
-    if not large_paths:
-        return records
-    shared = records_of_large_files(listing.sparkSession, large_paths, skip_padding)
-    return records.unionByName(shared)
+    if large_paths:
+        shared = records_of_large_files(listing.sparkSession, large_paths, skip_padding)
+        records = records.unionByName(shared)
+    return store(records) if store else records
 
 
 def records_of_large_files(
     spark: SparkSession, paths: Sequence[str], skip_padding: bool = False
 ) -> DataFrame:
     """The records of one or more stored files, each read in several pieces at once."""
-    encodings = {mark: name for name, mark in csv.BYTE_ORDER_MARKS.items()}
-    groups = defaultdict(list)
-    for path, start in zip(paths, folders.read_starts(spark, paths, 2)):
-        groups[encodings.get(start, csv.UTF8)].append(path)
-    splits = [
-        large_files.split_stored_files(spark, group, encoding, skip_padding)
-        for encoding, group in groups.items()
+    by_encoding = folders.first_lines(spark, paths).groupBy(csv.encoding_of(F.col("content")))
+    parts = [
+        _records_of_split_files(split, skip_padding)
+        for encoding, group in by_encoding.agg(F.collect_list("file_name")).collect()
+        for split in large_files.split_stored_files(spark, group, encoding, skip_padding)
     ]
-    parts = [_records_of_split_files(split, skip_padding) for split in splits]
     return reduce(DataFrame.unionByName, parts)
 
 
+def cell_store(convert: Callable[[DataFrame], DataFrame], skip_padding: bool = False) -> Store:
+    """A ``store`` that keeps the converted cells, and what ``unusable_files`` needs."""
+
+    def store(records: DataFrame) -> DataFrame:
+        kept = ["file_id", "file_name", "not_read", "missing_columns", "is_record", *COLUMNS]
+        return staged(convert(with_cells(records, skip_padding).select(*kept)))
+
+    return store
+
+
 def with_cells(records: DataFrame, skip_padding: bool = False) -> DataFrame:
     """Add the twelve raw cells, ``is_record``, ``record_fields`` and ``ragged``.
 
@@ -115,9 +145,12 @@ def register_rows(parsed: DataFrame) -> DataFrame:
 
 
 def unusable_files(parsed: DataFrame) -> DataFrame:
-    """Of the output of ``with_cells``, the files that gave no rows, with the names they lack."""
+    """Of the output of ``with_cells``, the files that gave no rows, with the ``reason``."""
     unusable = parsed.where("NOT is_record AND missing_columns <> ''")
-    return unusable.select("file_id", "file_name", "missing_columns")
+    lacks_all = F.col("missing_columns") == ",".join(COLUMNS)
+    content = F.when(lacks_all, "no readable header").otherwise("lacks columns")
+    reason = F.coalesce("not_read", content).alias("reason")
+    return unusable.select("file_id", "file_name", "missing_columns", reason)
 
 
 def write_delivery(raw: DataFrame, path: str) -> None:
@@ -142,7 +175,8 @@ def _records_of_small_files(files: DataFrame, skip_padding: bool) -> DataFrame:
 
 
 def _records_of_split_files(split: large_files.SplitFiles, skip_padding: bool) -> DataFrame:
-    files = _with_layout(split.headers, F.col("header_record"), skip_padding).select(*_FILE_COLUMNS)
+    headers = split.headers.withColumn("not_read", F.lit(None).cast("string"))
+    files = _with_layout(headers, F.col("header_record"), skip_padding).select(*_FILE_COLUMNS)
     records = attach(split.records, files, ["file_id"], "inner")
     return records.unionByName(files, allowMissingColumns=True)
 

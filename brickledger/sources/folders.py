@@ -1,46 +1,63 @@
-"""Files on storage as rows. A file's ``file_name`` is its path, and ``file_id`` a hash of that."""
+"""Files on storage as rows. A file's ``file_name`` is its path, and ``file_id`` a hash of that.
 
-import re
+Spark's readers pass over empty files and over names that begin with ``_`` or ``.``, and only some
+of them decompress. A listing here accounts for every file: those with a hidden name and those named
+as compressed come without content, whatever their size, and say why they are ``not_read``.
+"""
+
+import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from brickledger.sources.datasets import FILE_SCHEMA
-from brickledger.sources.storage import StoragePath
+from brickledger.sources.storage import StoragePath, without_wildcards
+
+log = logging.getLogger(__name__)
+
+# The endings by which Spark's text source takes a file for compressed.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
-_OPEN_FILES = 32
+# With these, no file is divided and none shares its task, which is handed one line at a time.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 38,
+    "spark.sql.files.openCostInBytes": 1 << 38,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+}
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``path``, ``length`` and ``content`` of the files at or in ``paths``.
+    """The ``path``, ``length``, ``content`` and ``not_read`` of all files at or below ``paths``.
 
     A file's content is read only where it is used, so filter by length first.
     """
-    scanned = spark.read.load(_literally(paths), "binaryFile").select("path", "length", "content")
-    # Spark lists empty files but does not scan them, and spells their paths as URIs.
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles()]
-    if len(listed) == scanned.count():
-        return scanned
-    named = spark.createDataFrame(pa.table({"path": listed}))
-    empty = named.join(scanned, "path", "left_anti")
-    return scanned.union(empty.select("path", F.lit(0), F.lit(b"")))
+    scanned = _scan(spark, paths)
+    return _as_listing(scanned).union(_passed_over(scanned, paths))
+
+
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Of ``list_files``, the empty and the hidden files, which ``watch_files`` never gives."""
+    return _passed_over(_scan(spark, [folder]), [folder])
 
 
 def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``line_text`` of UTF-8 files with LF or CRLF line ends, and their bare ``file_name``."""
-    return _named_lines(spark.read.text(_literally(paths), lineSep="\n"))
+    """The ``line_text`` of files with LF or CRLF line ends, and their bare ``file_name``.
+
+    A line keeps its bytes even if they are not UTF-8. Hidden files are left out with a warning.
+    """
+    if hidden := _hidden_files(spark, paths):
+        log.warning("%d files with hidden names are not read, such as %s", len(hidden), hidden[0])
+    return _named_lines(spark.read.text(_literally(paths), lineSep="\n", recursiveFileLookup=True))
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream like ``list_files`` of the non-empty files that are moved into a folder."""
+    """A stream like ``list_files`` of the files that are moved into a folder."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    return _watcher(spark).load(folder, "binaryFile", schema).drop("modificationTime")
+    return _as_listing(_watcher(spark).load(folder, "binaryFile", schema))
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -54,14 +71,22 @@ def watch_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_file_table(listing: DataFrame) -> DataFrame:
-    """Listed files as ``file_id``, ``file_name`` and ``file_bytes``."""
-    return listing.select(F.xxhash64("path"), "path", "content").toDF(*FILE_SCHEMA.names)
+    """Listed files as ``file_id``, ``file_name``, ``file_bytes`` and ``not_read``."""
+    named = ["xxhash64(path) AS file_id", "path AS file_name", "content AS file_bytes"]
+    return listing.selectExpr(*named, "not_read")
 
 
-def read_starts(spark: SparkSession, paths: Sequence[str], length: int) -> list[bytes]:
-    """The first few bytes of each file."""
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        return list(pool.map(lambda path: StoragePath(spark, path).read_start(length), paths))
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``file_name`` and the ``content`` up to its first line feed, after which a task stops."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("fs."):
+            session.conf.set(name, value)
+    for name, value in _ONE_TASK_PER_FILE.items():
+        session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = read_raw_lines(session, paths, b"\n").select("file_name", "split", "content")
+    return lines.mapInArrow(lambda batches: islice(batches, 1), lines.schema).where("split = 0")
 
 
 def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes) -> DataFrame:
@@ -71,9 +96,7 @@ def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes)
     Spark divides files by the number of cores that it has at the time.
     """
     lines = spark.read.text(_literally(paths), lineSep=line_feed.decode("ascii"))
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    path = _path_of(F.col("_metadata.file_path"))
     return lines.select(
         F.xxhash64(path).alias("file_id"),
         path.alias("file_name"),
@@ -84,9 +107,47 @@ def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes)
     )
 
 
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.load(_literally(paths), "binaryFile", recursiveFileLookup=True)
+
+
+def _as_listing(files: DataFrame) -> DataFrame:
+    is_compressed = F.col("path").rlike(_COMPRESSED)
+    content = F.when(~is_compressed, F.col("content")).alias("content")
+    not_read = F.when(is_compressed, "compressed").alias("not_read")
+    return files.select("path", "length", content, not_read)
+
+
+def _passed_over(scanned: DataFrame, paths: Sequence[str]) -> DataFrame:
+    spark, java = scanned.sparkSession, scanned.sparkSession._jvm
+    # Spark's own list of the scan's files has the empty ones too. It becomes rows inside the JVM.
+    uris = spark._jsparkSession.createDataset(
+        java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles()),
+        java.org.apache.spark.sql.Encoders.STRING(),
+    )
+    path = F.regexp_replace(_path_of(F.col("value")), "^([^:]+):///", "$1:/").alias("path")
+    empty = DataFrame(uris.toDF(), spark).select(path).join(scanned, "path", "anti")
+    hidden = pa.table({"path": pa.array(_hidden_files(spark, paths), pa.string())})
+    return _as_listing(empty.withColumns({"length": F.lit(0), "content": F.lit(b"")})).union(
+        spark.createDataFrame(hidden).select("path", F.lit(0), F.lit(None), F.lit("hidden name"))
+    )
+
+
+def _hidden_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Without the marker that Spark's writers leave in a finished folder."""
+    hidden = (file for path in paths for file in StoragePath(spark, path).hidden_files())
+    return [file for file in hidden if not file.endswith("/_SUCCESS")]
+
+
+def _path_of(uri: Column) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    shortened = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    without_return = F.when(line.endswith("\r"), shortened).otherwise(line)
     return text.select("_metadata.file_name", without_return.alias("line_text"))
 
 
@@ -96,5 +157,4 @@ def _watcher(spark: SparkSession) -> DataStreamReader:
 
 
 def _literally(paths: Sequence[str]) -> list[str]:
-    """Keep Spark from taking brackets and stars in a path for wildcards."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return [without_wildcards(path) for path in paths]

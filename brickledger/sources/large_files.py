@@ -1,7 +1,7 @@
 """Cutting CSV files of any size into records, with many tasks sharing each file.
 
-Spark's text source divides a stored file into lines. If a first pass shows that every line is one
-record, nothing is shuffled. Otherwise, as when a quoted field holds a line break, the lines are
+Spark's text source divides a stored file into lines. If a first pass shows that every line of a
+file is one record, it is not shuffled. Otherwise, as when a field holds a line break, its lines are
 gathered into *blocks*; a file that is held in a table cell is cut into blocks directly.
 
 A block may begin inside a quoted field, which only the blocks before it can tell. So each block is
@@ -9,8 +9,9 @@ summarised for both cases, the summaries of a file are chained, and the few reco
 border are handed whole to the block in which they began.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from brickledger.workspace import checkpointed, staged
 BLOCK_LINES = 2_000
 BLOCK_BYTES = 1 << 20
 
+# No value of Spark's holds much more than this. Such a record comes of a quote that is never closed.
+MAX_RECORD_BYTES = 1 << 30
+
 _FILE = ["file_id", "file_name"]
 _BLOCK = ["file_id", "block"]
 
@@ -41,11 +45,15 @@ class SplitFiles:
 
 def split_stored_files(
     spark: SparkSession, paths: Sequence[str], encoding: str, skip_padding: bool = False
-) -> SplitFiles:
-    """Split the files at ``paths``, which all have one encoding."""
-    lines = folders.read_raw_lines(spark, paths, _line_feed(encoding))
-    by_line = _split_line_by_line(lines, encoding, skip_padding)
-    return by_line or _split_blocks(_gather_blocks(lines, encoding), skip_padding)
+) -> Iterator[SplitFiles]:
+    """Split the files at ``paths``, which all have one encoding, each in the way that it needs."""
+    read_lines = partial(folders.read_raw_lines, spark, line_feed=_line_feed(encoding))
+    files = _examine(read_lines(paths), encoding, skip_padding)
+    for is_plain, group in files.groupBy("is_plain").agg(F.collect_list("file_name")).collect():
+        if is_plain:
+            yield _split_line_by_line(read_lines(group), files.where("is_plain"), encoding)
+        else:
+            yield _split_blocks(_gather_blocks(read_lines(group), encoding), skip_padding)
 
 
 def split_file_cells(files: DataFrame, skip_padding: bool = False) -> SplitFiles:
@@ -63,11 +71,9 @@ def split_file_cells(files: DataFrame, skip_padding: bool = False) -> SplitFiles
     return _split_blocks(checkpointed(blocks), skip_padding)
 
 
-def _split_line_by_line(lines: DataFrame, encoding: str, skip_padding: bool) -> SplitFiles | None:
-    """Take each line for a record, or return ``None`` if that would be wrong for any file."""
-    text, position = F.col("text"), F.struct("split", "line_no")
-    # Positions can differ between two passes, so the header is recognised by what it says.
-    is_header = text.contains("house_id")
+def _examine(lines: DataFrame, encoding: str, skip_padding: bool) -> DataFrame:
+    """Each file's first line as ``text``, and ``is_plain`` if every line of it is one record."""
+    text, position, is_header = F.col("text"), F.struct("split", "line_no"), _is_header()
     is_whole = F.coalesce(~csv.ends_inside_quotes(text, skip_padding), F.lit(False))
     decoded = computed_once(lines, "text", csv.try_decode(F.col("content"), F.lit(encoding)))
     first_line = _unmarked(F.min_by("content", position), encoding)
@@ -84,9 +90,16 @@ def _split_line_by_line(lines: DataFrame, encoding: str, skip_padding: bool) ->
     )
     starts_with_header = is_header & is_whole
     is_plain = starts_with_header & F.expr("all_whole AND headers = 1 AND NOT ends_in_return")
-    if not files.where(~is_plain).isEmpty():
-        return None
+    return files.select(*_FILE, text, F.coalesce(is_plain, F.lit(False)).alias("is_plain"))
+
+
+def _is_header() -> Column:
+    # Positions can differ between two passes, so the header is recognised by what it says.
+    return F.col("text").contains("house_id")
+
 
+def _split_line_by_line(lines: DataFrame, files: DataFrame, encoding: str) -> SplitFiles:
+    text, is_header = F.col("text"), _is_header()
     record = F.when(text.endswith("\r"), _without_ends(text, 0, 1)).otherwise(text)
     body = computed_once(lines, "text", F.decode("content", encoding)).where(~is_header)
     records = computed_once(body, "record", record).where(F.ltrim("record", F.lit(" \t")) != "")
@@ -190,12 +203,17 @@ def _handovers(summaries: DataFrame) -> DataFrame:
     opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
     last_set = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(before)
     begins_a_record = ~(F.col("begins_inside") & F.col("rest_is_all"))
+    rest_bytes = F.octet_length("rest").alias("rest_bytes")
+    record_bytes = F.sum("rest_bytes").over(Window.partitionBy("file_id", "owner"))
+    fits = F.zeroifnull(record_bytes) <= MAX_RECORD_BYTES
+    complaint = F.format_string("A quote in %s is left open for too long", "file_name")
     continuing = (
-        summaries.select(*_BLOCK, opens, stays_open, "rest_is_all")
+        summaries.select(*_FILE, "block", opens, stays_open, "rest_is_all", rest_bytes)
         .withColumn("flipped", F.count_if(opens & ~stays_open).over(before) % 2 == 1)
         .withColumn("begins_inside", F.coalesce(last_set, F.lit(False)) != flipped)
         .withColumn("owner", F.max(F.when(begins_a_record, F.col("block"))).over(before))
         .where("begins_inside")
+        .withColumn("owner", F.when(fits, F.col("owner")).otherwise(F.raise_error(complaint)))
         .join(summaries.select(*_BLOCK, "rest"), _BLOCK)
     )
     # Each continuing block gives its rest away, and the block where the record began takes it.

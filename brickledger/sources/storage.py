@@ -1,7 +1,8 @@
 """Paths on any file system that Spark can reach, for the small files around the data."""
 
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,16 @@ class StoragePath:
         listed = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
+    def hidden_files(self) -> list[str]:
+        """The files at any depth that have, or lie below, a name that Spark treats as hidden.
+
+        The file system does the matching, so no other names are fetched.
+        """
+        folders = self._levels(without_wildcards(str(self)))
+        hidden = (below for folder in folders for below in self._levels(f"{folder}/[_.]*"))
+        entries = (entry for pattern in hidden for entry in self._matches(pattern))
+        return sorted({entry.getPath().toString() for entry in entries if entry.isFile()})
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -56,16 +67,11 @@ class StoragePath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def read_start(self, length: int) -> bytes:
-        """The first ``length`` bytes of this file, or fewer if it is shorter."""
-        with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readNBytes(length))
-
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write(self, start: bytes, parts: Iterable["StoragePath"] = ()) -> None:
+    def write(self, start: bytes, parts: Sequence["StoragePath"] = ()) -> None:
         """Write this file from ``start`` followed by the content of ``parts``.
 
         The file is built under a hidden name and then renamed, so nobody sees it half written.
@@ -85,10 +91,24 @@ class StoragePath:
         context = self._hadoop("fs.FileContext").getFileContext(self._path.toUri(), self._settings)
         context.rename(draft, self._path, options)
 
+    def _levels(self, pattern: str) -> Iterator[str]:
+        """The pattern and those for each level below it, as far as anything matches."""
+        while self._matches(pattern):
+            yield pattern
+            pattern += "/*"
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._hadoop("fs.Path")(pattern)) or ()
+
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
 
 
+def without_wildcards(path: str) -> str:
+    """Keep Spark and Hadoop from taking brackets and stars in a path for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def require(spark: SparkSession, path: str) -> StoragePath:
     """The path of an input, which has to exist."""
     found = StoragePath(spark, path)

@@ -16,6 +16,8 @@ from brickledger.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+MERGE_AT_FOLDERS = 12
+
 _REGION_KEY = "region_key"
 
 
@@ -57,16 +59,38 @@ class Table:
         """The current rows, or an earlier version's. Later loads do not change the result."""
         return self._read_folders(self.versions.folders(version))
 
+    def size(self, version: int | None = None) -> int:
+        """The bytes that the current rows, or an earlier version's, take on storage."""
+        return sum(self._sizes(self.versions.folders(version)))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Replace all rows, and return how many were loaded."""
+        return self.replace_measuring(rows, [row_count()], version)["row_count"]
+
+    def replace_measuring(
+        self, rows: DataFrame, figures: Sequence[Column], version: int | None = None
+    ) -> dict:
+        """Replace all rows, and return these aggregates of them, taken during the write."""
         with self.versions.draft(version) as draft:
-            return _write_counted(self._arranged(rows), draft.path)
+            return _write_measured(self._arranged(rows), draft.path, figures)
 
     def append(self, rows: DataFrame, version: int) -> int:
-        """Make ``version`` the one before it plus ``rows``. Doing so twice adds them only once."""
+        """Make ``version`` the one before it plus ``rows``. Doing so twice adds them only once.
+
+        Once there are many folders, the small ones at the end are merged. That keeps the list
+        short, and rewrites a row only logarithmically often.
+        """
+        earlier = self.versions.folders(version - 1)
+        kept = len(earlier) if len(earlier) < MERGE_AT_FOLDERS else _settled(self._sizes(earlier))
         with self.versions.draft(version) as draft:
-            draft.folders += self.versions.folders(version - 1)
-            return _write_counted(self._arranged(rows), draft.path)
+            draft.folders = earlier[:kept]
+            if earlier[kept:]:
+                draft.folders.append(f"{draft.path}/merged")
+                small = self._read_folders(earlier[kept:]).hint("rebalance")
+                self._arranged(small).write.parquet(draft.folders[-1])
+            draft.folders.append(f"{draft.path}/added")
+            added = _write_measured(self._arranged(rows), draft.folders[-1], [row_count()])
+        return added["row_count"]
 
     def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL in which ``{table}`` is this table and ``:name`` is a parameter.
@@ -75,6 +99,9 @@ class Table:
         """
         return self.spark.sql(sql, args=dict(parameters or {}), table=self.read())
 
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [StoragePath(self.spark, folder).size() for folder in folders]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         conformed = self._conformed(rows)
         return sorted_for_storage(conformed, self.sort_by) if self.sort_by else conformed
@@ -96,8 +123,10 @@ class RegionTable(Table):
     and empty text under one folder, and file systems may limit length or ignore case.
     """
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> int:
-        return self._publish(rows, [], version)
+    def replace_measuring(
+        self, rows: DataFrame, figures: Sequence[Column], version: int | None = None
+    ) -> dict:
+        return self._publish(rows, figures, [], version)
 
     def replace_regions(self, rows: DataFrame) -> int:
         """Replace the regions that occur in ``rows``. The others' files are not touched.
@@ -106,7 +135,7 @@ class RegionTable(Table):
         """
         if not _is_divided(self.create_if_absent().versions.folders()):
             self.replace(self.read())
-        return self._publish(rows, self.versions.folders(), None)
+        return self._publish(rows, [row_count()], self.versions.folders(), None)["row_count"]
 
     def read_region(self, region: str | None) -> DataFrame:
         folders = self.versions.folders()
@@ -125,16 +154,18 @@ class RegionTable(Table):
             .otherwise("added")
         )
 
-    def _publish(self, rows: DataFrame, earlier: Sequence[str], version: int | None) -> int:
+    def _publish(
+        self, rows: DataFrame, figures: Sequence[Column], earlier: list[str], version: int | None
+    ) -> dict:
         keyed = self._conformed(rows).withColumn(_REGION_KEY, _region_digest())
         # Opening a file per region takes time however few the rows are, so tasks are not merged.
         tasks = shuffle_partitions(self.spark)
         with self.versions.draft(version) as draft:
             ordered = sorted_for_storage(keyed, [_REGION_KEY, *self.sort_by], tasks)
-            loaded = _write_counted(ordered, draft.path, _REGION_KEY)
+            measured = _write_measured(ordered, draft.path, figures, _REGION_KEY)
             fresh = [f"{draft.path}/{name}" for name in StoragePath(self.spark, draft.path).names()]
             draft.folders = list((_by_digest(earlier) | _by_digest(fresh)).values())
-        return loaded
+        return measured
 
 
 def house_table(spark: SparkSession, path: str) -> Table:
@@ -187,8 +218,15 @@ def _by_digest(region_folders: Sequence[str]) -> dict[str, str]:
     return {folder.rpartition("=")[2]: folder for folder in region_folders}
 
 
-def _write_counted(rows: DataFrame, path: str, *partition_by: str) -> int:
+def _settled(sizes: Sequence[int]) -> int:
+    """How many folders, from the first on, are each larger than all the later ones together."""
+    return next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes))
+
+
+def _write_measured(
+    rows: DataFrame, path: str, figures: Sequence[Column], *partition_by: str
+) -> dict:
     # Observed in the last stage, where neither a sampling pass nor a retry is counted twice.
     observation = Observation()
-    rows.observe(observation, row_count()).write.parquet(path, partitionBy=partition_by or None)
-    return observation.get["row_count"]
+    rows.observe(observation, *figures).write.parquet(path, partitionBy=partition_by or None)
+    return observation.get

@@ -34,8 +34,8 @@ class Draft:
 class VersionedFolder:
     """An output folder with numbered versions and one writer at a time.
 
-    With ``keep``, the object removes the versions that it wrote itself once they are that many
-    numbers behind the current one.
+    With ``keep``, the object keeps that many of the versions that it wrote itself, and removes
+    its earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
@@ -89,7 +89,7 @@ class VersionedFolder:
         if self._keep:
             self._own_numbers.add(number)
             self._own_folders[fresh] = number
-            self._remove_own_versions(before=number + 1 - self._keep)
+            self._remove_own_versions(before=min(sorted(self._own_numbers)[-self._keep :]))
 
     def superseded(self) -> list[str]:
         """The subfolders of earlier versions that the current one does not use.

@@ -2,7 +2,8 @@
 
 Spark's state store holds each building's latest change, so a stale change never gets through.
 The table is not rewritten for each batch: a batch's winning changes are stored beside it and
-applied when it is read, and every so often they are folded into a new version.
+applied when it is read. They are folded into a new version only once they amount to a share of
+the table, so that the cost of the rewrites stays in proportion to the changes.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ from brickledger.schema import HOUSE_SCHEMA, SORT_KEY
 from brickledger.sources import datasets
 from brickledger.sources.storage import require
 from brickledger.sources.tables import Table
-from brickledger.streaming.runtime import replay, start_appending, start_steps
+from brickledger.streaming.runtime import KEPT_VERSIONS, replay, start_appending, start_steps
 from brickledger.workspace import scratch_folder
 
 # The twelve columns, and the change that wrote the row; null for a row that was stored before.
@@ -37,18 +38,24 @@ _WINNER_SCHEMA = StructType(
 
 
 class LiveTable:
-    """The register's table in ``folder``, which a new one starts ``holding`` from Parquet data."""
+    """The register's table in ``folder``, which a new one starts ``holding`` from Parquet data.
+
+    Changes are folded in when they reach both ``fold_share`` of its bytes and ``fold_bytes``.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, holding: str | None = None, fold_every: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        holding: str | None = None,
+        fold_share: float = 0.25,
+        fold_bytes: int = 64 << 20,
     ):
         self.spark = spark
         self.folder = folder
-        self._fold_every = fold_every
-        # Two folds and the changes on top of the older one are kept, for readers still on it.
-        kept_steps = 2 * fold_every
-        self._folded = Table(spark, f"{folder}/folded_houses", LIVE_SCHEMA, SORT_KEY, kept_steps)
-        self._pending = Table(spark, f"{folder}/pending_changes", _WINNER_SCHEMA, keep=kept_steps)
+        self._fold_share, self._fold_bytes = fold_share, fold_bytes
+        self._folded = Table(spark, f"{folder}/folded_houses", LIVE_SCHEMA, SORT_KEY, KEPT_VERSIONS)
+        self._pending = Table(spark, f"{folder}/pending_changes", _WINNER_SCHEMA, (), KEPT_VERSIONS)
         self._folded.create_if_absent(holding)
         self._pending.create_if_absent()
 
@@ -61,16 +68,13 @@ class LiveTable:
     def last_step(self) -> int:
         return self._pending.versions.numbers()[-1]
 
-    def read(self, step: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows after a step, by default the last; ``only`` those of some house ids."""
+    def read(self, step: int | None = None) -> DataFrame:
+        """The rows after a step, by default the last."""
         step = self.last_step() if step is None else step
-        stored, pending = self._folded.read(self._last_fold(step)), self._pending.read(step)
-        if only is not None:
-            stored, pending = [
-                attach(rows, only.select("house_id"), ["house_id"], "semi")
-                for rows in (stored, pending)
-            ]
-        return finite_doubles(changes.apply_changes(stored, changes.latest_changes(pending)))
+        stored = self._folded.read(self._last_fold(step))
+        if self._last_fold(step) < step:
+            stored = changes.apply_changes(stored, changes.latest_changes(self._pending.read(step)))
+        return finite_doubles(stored)
 
     def apply(self, winners: DataFrame, step: int) -> DataFrame:
         """Make a batch's winning changes part of the table, and return them as stored."""
@@ -79,10 +83,16 @@ class LiveTable:
             self._pending.replace(stamped, step)
         else:
             self._pending.append(stamped, step)
-        if step % self._fold_every == 0:
+        if self._is_due(step):
             self._folded.replace(self.read(step), step)
         return self._pending.read(step).where(F.col("step") == step)
 
+    def _is_due(self, step: int) -> bool:
+        waiting = self._pending.size(step)
+        if waiting < self._fold_bytes:
+            return False
+        return waiting >= self._fold_share * self._folded.size(self._last_fold(step))
+
     def _last_fold(self, step: int) -> int:
         return max(number for number in self._folded.versions.numbers() if number <= step)
 

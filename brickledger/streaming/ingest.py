@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from brickledger.functions.calendar import is_invalid_year
 from brickledger.operators.cleaning import clean
@@ -21,6 +21,12 @@ from brickledger.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 _FILE_HOUSE_SCHEMA = StructType([datasets.FILE_SCHEMA["file_id"], *HOUSE_SCHEMA])
+_UNUSABLE_SCHEMA = StructType(
+    [
+        datasets.FILE_SCHEMA["file_id"],
+        *[StructField(name, StringType()) for name in ("file_name", "missing_columns", "reason")],
+    ]
+)
 _LINE_HOUSE_SCHEMA = StructType([datasets.LINE_SCHEMA["line_id"], *HOUSE_SCHEMA])
 
 
@@ -30,32 +36,24 @@ def delivered_houses(spark: SparkSession, folder: str) -> Table:
 
 
 def start_folder_load(spark: SparkSession, source: str, folder: str) -> list[StreamingQuery]:
-    """``start_file_load`` for the CSV files, of any size, that are moved into ``source``."""
-    listing = folders.watch_files(spark, source)
-    return start_file_load(listing, folder, deliveries.records_of_listing)
+    """``start_file_load`` for the CSV files, of any size, that are moved into ``source``.
 
+    Empty files are listed as unusable too. So are hidden ones, which start no batch, with the next.
+    """
 
-def start_file_load(
-    files: DataFrame,
-    folder: str,
-    records_of: Callable[[DataFrame], DataFrame] = deliveries.records_of_files,
-) -> list[StreamingQuery]:
-    """Append the files' cleaned rows to ``delivered_houses``, and list the ``unusable_files``."""
-    spark = files.sparkSession
-    houses = delivered_houses(spark, folder).create_if_absent()
-    unusable = Table(spark, f"{folder}/unusable_files", keep=runtime.KEPT_VERSIONS)
-    unusable.create_if_absent()
+    def records_of(listing: DataFrame, store: deliveries.Store, known: DataFrame) -> DataFrame:
+        passed_over = folders.passed_over_files(listing.sparkSession, source)
+        unlisted = passed_over.join(known.selectExpr("file_name AS path"), "path", "anti")
+        return deliveries.records_of_listing(listing.unionByName(unlisted), store=store)
 
-    def load(batch: DataFrame, step: int) -> None:
-        parsed = deliveries.with_cells(records_of(batch))
-        counts = run_together(
-            batch.sparkSession,
-            lambda: houses.append(clean(deliveries.register_rows(parsed)), step),
-            lambda: unusable.append(deliveries.unusable_files(parsed), step),
-        )
-        log.info("Batch %d loaded %d rows and had %d unusable files", step, *counts)
+    return _start_load(folders.watch_files(spark, source), folder, records_of)
 
-    return [runtime.start_steps(files, load, folder, "houses")]
+
+def start_file_load(files: DataFrame, folder: str) -> list[StreamingQuery]:
+    """Append the files' cleaned rows to ``delivered_houses``, and list the ``unusable_files``."""
+    return _start_load(
+        files, folder, lambda batch, store, _: deliveries.records_of_files(batch, store=store)
+    )
 
 
 def start_export_load(lines: DataFrame, folder: str) -> list[StreamingQuery]:
@@ -100,3 +98,26 @@ def stream_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = runtime.read_appended(spark, folder, "rejected_lines", loaded.schema)
     rejected = rejects.withColumn("outcome", F.lit("rejected"))
     return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
+def _start_load(
+    files: DataFrame,
+    folder: str,
+    records_of: Callable[[DataFrame, deliveries.Store, DataFrame], DataFrame],
+) -> list[StreamingQuery]:
+    """``records_of`` parses a batch into a store, given the unusable files listed before it."""
+    spark = files.sparkSession
+    houses = delivered_houses(spark, folder).create_if_absent()
+    unusable = Table(spark, f"{folder}/unusable_files", _UNUSABLE_SCHEMA, (), runtime.KEPT_VERSIONS)
+    unusable.create_if_absent()
+
+    def load(batch: DataFrame, step: int) -> None:
+        parsed = records_of(batch, deliveries.cell_store(clean), unusable.read(step - 1))
+        counts = run_together(
+            batch.sparkSession,
+            lambda: houses.append(deliveries.register_rows(parsed), step),
+            lambda: unusable.append(deliveries.unusable_files(parsed), step),
+        )
+        log.info("Batch %d loaded %d rows and had %d unusable files", step, *counts)
+
+    return [runtime.start_steps(files, load, folder, "houses")]

@@ -1,49 +1,16 @@
-"""Reports that follow a live table from each batch's changes, without being worked out anew."""
+"""A report that follows a live table from each batch's changes, without being worked out anew."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from brickledger.functions.calendar import decade
 from brickledger.jobs.results import TOP_HOUSES_FILE
 from brickledger.operators.changes import apply_changes
-from brickledger.operators.grouping import sums
 from brickledger.plans import reports
 from brickledger.sources import datasets, exports
 from brickledger.sources.tables import Table
 from brickledger.streaming.corrections import LiveTable, live_stored_houses, start_corrections
 from brickledger.streaming.runtime import KEPT_VERSIONS, replay
 
-_HISTOGRAM_SCHEMA = StructType(
-    [
-        StructField("decade", IntegerType()),
-        StructField("row_count", LongType()),
-        StructField("net_change", LongType()),
-    ]
-)
-
-
-class LiveHistogram:
-    """Rows by decade, and their ``net_change`` since the histogram was started."""
-
-    def __init__(self, table: LiveTable):
-        self._table = table
-        self._counts = _report_table(table, "decade_histogram", _HISTOGRAM_SCHEMA)
-        if not self._counts.exists():
-            counts = reports.count_decades(table.read()).withColumn("net_change", F.lit(0))
-            self._counts.replace(counts, version=table.last_step())
-
-    def update(self, winners: DataFrame, step: int) -> None:
-        """Take the changed buildings' earlier rows out of their decades, and add the new ones."""
-        leaving = _moves(self._table.read(step - 1, only=winners), -1)
-        arriving = _moves(winners.where("NOT is_delete"), 1)
-        moves = self._counts.read(step - 1).union(leaving).union(arriving)
-        self._counts.replace(moves.groupBy("decade").agg(*sums("row_count", "net_change")), step)
-
-    def read(self) -> DataFrame:
-        """The decades that have rows. Emptied ones stay stored, to remember their net change."""
-        return self._counts.read().where("row_count > 0")
-
 
 class LiveTopHouses:
     """The result file of the largest buildings.
@@ -57,7 +24,8 @@ class LiveTopHouses:
         self._table = table
         self._count = count
         self._reserve = max(reserve, count)
-        self._leaders = _report_table(table, "leading_houses", reports.LISTING_SCHEMA)
+        folder = f"{table.folder}/leading_houses"
+        self._leaders = Table(table.spark, folder, reports.LISTING_SCHEMA, keep=KEPT_VERSIONS)
         if not self._leaders.exists():
             self._keep_leaders_of(table.read(), table.last_step())
             self._write_file()
@@ -85,29 +53,10 @@ class LiveTopHouses:
         exports.write_result_file(top, self.path, order)
 
 
-def stream_decade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decade histogram of the stored table after the whole change feed has been streamed."""
-    return _follow_feed(spark, data_dir, LiveHistogram)
-
-
 def stream_top_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-25 result file of the stored table after the whole change feed has been streamed."""
-    return _follow_feed(spark, data_dir, LiveTopHouses)
-
-
-def _follow_feed(
-    spark: SparkSession, data_dir: str, report_type: type[LiveHistogram | LiveTopHouses]
-) -> DataFrame:
     table = live_stored_houses(spark, data_dir)
-    report = report_type(table)
+    report = LiveTopHouses(table)
     changes = datasets.register_changes(spark, data_dir)
     replay(changes, lambda feed: start_corrections(feed, table, [report]))
     return report.read()
-
-
-def _report_table(table: LiveTable, name: str, schema: StructType) -> Table:
-    return Table(table.spark, f"{table.folder}/{name}", schema, keep=KEPT_VERSIONS)
-
-
-def _moves(houses: DataFrame, direction: int) -> DataFrame:
-    return houses.select(decade(F.col("maintenance_year")), F.lit(direction), F.lit(direction))

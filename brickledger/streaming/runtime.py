@@ -103,6 +103,7 @@ def replay(
             for batch in arriving:
                 (waiting / batch).move_to(inbox / batch)
                 catch_up(queries)
+            catch_up(queries)
     folder.remove()
 
 

@@ -205,3 +205,18 @@ def _comparable_editions(draw, count):
 def _with_repeats(draw, rows):
     repeated = rows + [draw.choice(rows) for _ in range(len(rows) // 5)]
     return draw.sample(repeated, len(repeated))
+
+
+def write_untidy_delivery(folder) -> list[tuple[str, str]]:
+    """Files whose one record names them. Returns those that are unusable, with the reason."""
+    unusable = {
+        "_c.csv": "hidden name",
+        "north/.d.csv": "hidden name",
+        "_old/deep/e.csv": "hidden name",
+        "north/empty.csv": "no readable header",
+        "plain.csv.gz": "compressed",
+    }
+    for name in ["a.csv", "north/k=v/b.csv", "_SUCCESS", *unusable]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("" if "empty" in name else f"{','.join(COLUMNS)}\n{name}")
+    return list(unusable.items())

@@ -18,7 +18,7 @@ def read_table(data_dir, name) -> pa.Table:
 
 def run_sql(sql, data_dir, **replaced_tables) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in {*TABLES, *replaced_tables}:
             table = replaced_tables[name] if name in replaced_tables else read_table(data_dir, name)
             connection.register(name, table)
         return pa.table(connection.sql(sql))

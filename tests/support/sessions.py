@@ -31,3 +31,15 @@ def largest_task_share(frame) -> float:
     """The share of a DataFrame's rows that its fullest task produces."""
     counts = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
+
+
+def counting_reads(frame):
+    """The same rows, and a function that tells how many times over they have been read."""
+    rows, seen = frame.count(), frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), lambda: seen.value / rows

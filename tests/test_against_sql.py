@@ -2,7 +2,8 @@
 
 import pytest
 
-from brickledger.jobs import chains, exporting, loading, merging, results
+from brickledger.jobs import chains, exporting, loading, mastering, merging, results
+from brickledger.operators import components
 from brickledger.plans import (
     audits,
     companies,
@@ -16,7 +17,7 @@ from brickledger.plans import (
     reports,
     stock,
 )
-from brickledger.streaming import corrections, ingest, live_reports, monitors
+from brickledger.streaming import corrections, decades, ingest, live_reports, monitors
 from tests.support.compare import assert_same_table, expected
 
 QUERIES = [
@@ -71,14 +72,16 @@ QUERIES = [
     loading.refresh_sorted_table,
     loading.reload_delivered_regions,
     loading.required_value_quarantine,
+    mastering.master_register_job,
     merging.house_history,
     merging.merge_changes,
+    results.database_top_houses_job,
     results.stored_table_sql_report,
     results.top_houses_job,
     results.top_houses_per_region,
     corrections.stream_merge_changes,
     ingest.stream_export_load,
-    live_reports.stream_decade_histogram,
+    decades.stream_decade_histogram,
     live_reports.stream_top_houses,
     monitors.stream_daily_quality,
     monitors.stream_region_reports,
@@ -88,3 +91,9 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, data_dir, query):
     assert_same_table(query(spark, data_dir), expected(query.__name__, data_dir))
+
+
+def test_building_groups_through_the_distributed_contraction(spark, ordinary_dir, monkeypatch):
+    monkeypatch.setattr(components, "FINISH_LINKS", 3)
+    groups = duplicates.same_building_groups(spark, ordinary_dir)
+    assert_same_table(groups, expected("same_building_groups", ordinary_dir))

@@ -1,5 +1,6 @@
 """Reading CSV deliveries, against a parser that walks through the text character by character."""
 
+import gzip
 import math
 import random
 import re
@@ -14,14 +15,14 @@ from brickledger.functions.cells import MISSING_MARKERS
 from brickledger.jobs import analysis, chains, intake
 from brickledger.plans import audits
 from brickledger.schema import COLUMNS, RAW_SCHEMA
-from brickledger.sources import datasets, deliveries, large_files
+from brickledger.sources import datasets, deliveries, folders, large_files
 from brickledger.sources.tables import Table
 from brickledger.streaming import ingest
 from tests.support import awkward_tables
 from tests.support.brute_force import parse_csv
 from tests.support.compare import assert_same_rows, assert_same_table, expected, read_table, rows_of
-from tests.support.frames import HEADER
-from tests.support.sessions import final_plan, settings
+from tests.support.frames import HEADER, ids
+from tests.support.sessions import counting_reads, final_plan, settings
 
 
 def delivered(data_dir, skip_padding=False):
@@ -222,7 +223,7 @@ def test_folder_reads_alike_wherever_files_are_divided(
         [(at, *cells(row), row["fields"]) for at, file in enumerate(files) for row in file.rows()],
     )
     assert_same_rows(
-        deliveries.unusable_files(parsed).drop("file_name"),
+        deliveries.unusable_files(parsed).select("file_id", "missing_columns"),
         [(at, ",".join(file.missing)) for at, file in enumerate(files) if file.missing],
     )
 
@@ -231,7 +232,8 @@ def test_large_file_without_broken_lines_is_shared_and_not_shuffled(spark, tmp_p
     lines = [HEADER, *[f'{number},,,,,,Њ,,"a, b",,,' for number in range(3000)]]
     (tmp_path / "big.csv").write_bytes("\r\n".join(lines).encode("utf-16"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_001}):
-        records = deliveries.records_of_large_files(spark, [str(tmp_path / "big.csv")]).dropna()
+        records = deliveries.records_of_large_files(spark, [str(tmp_path / "big.csv")])
+        records = records.dropna(subset="record")
         by_task = records.groupBy(F.spark_partition_id()).count().collect()
         assert "Exchange hashpartitioning" not in final_plan(records)
     assert sum(row["count"] for row in by_task) == 3000
@@ -277,3 +279,47 @@ def test_missing_source_fails(spark, tmp_path):
 
 def test_empty_folder_gives_no_rows(spark, tmp_path):
     assert intake.parse_delivery(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "shared"])
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, whole_file_bytes):
+    source = tmp_path / "_delivery [1]"
+    wanted = awkward_tables.write_untidy_delivery(source)
+    (source / "real.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nzipped".encode()))
+    store = deliveries.cell_store(lambda raw: raw)
+    parsed = deliveries.read_records(spark, str(source), False, whole_file_bytes, store)
+    assert ids(deliveries.register_rows(parsed)) == ["a.csv", "north/k=v/b.csv"]
+    name = F.substring_index("file_name", "[1]/", -1)
+    unusable = deliveries.unusable_files(parsed).select(name, "reason")
+    assert_same_rows(unusable, [*wanted, ("real.csv.gz", "compressed")])
+
+
+def test_only_the_file_with_a_broken_line_is_shuffled(spark, tmp_path):
+    texts = {"plain.csv": "1,a\n2,b", "other.csv": "3,c", "broken.csv": '4,"d\ne"'}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(f"{HEADER}\n{text}")
+    splits = large_files.split_stored_files(spark, [str(tmp_path / n) for n in texts], "UTF-8")
+    is_direct = {s.records.count(): "FileScan text" in final_plan(s.records) for s in splits}
+    assert is_direct == {3: True, 1: False}
+
+
+def test_tasks_read_the_first_line_of_each_file(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text(f"{name}\n" + "more\n" * 200_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        lines = folders.first_lines(spark, [str(tmp_path / name) for name in "abc"])
+        assert_same_rows(lines.select("content"), [(b"a",), (b"b",), (b"c",)])
+
+
+def test_quote_that_stays_open_too_long_names_its_file(spark, tmp_path, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "open.csv").write_text(f'{HEADER}\n1,"' + "line\n" * 100)
+    with pytest.raises(Exception, match=r"open\.csv is left open"):
+        deliveries.read_records(spark, str(tmp_path), whole_file_bytes=0)
+
+
+def test_stored_delivery_is_scanned_once(spark, ordinary_dir):
+    files, passes = counting_reads(datasets.register_files(spark, ordinary_dir))
+    parsed = deliveries.records_of_files(files, store=deliveries.cell_store(lambda raw: raw))
+    assert deliveries.register_rows(parsed).count() > deliveries.unusable_files(parsed).count()
+    assert passes() == 1

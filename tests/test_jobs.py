@@ -5,8 +5,11 @@ from functools import partial
 
 import pytest
 
-from brickledger.jobs import chains, exporting, loading, merging, results, sharing
+from brickledger.jobs import chains, exporting, loading, mastering, merging, results, sharing
 from brickledger.jobs.intake import read_delivery
+from brickledger.jobs.stages import StageFailed
+from brickledger.jobs.summaries import QUERY_OUTPUT_SETTING
+from brickledger.models import house_types, imputation
 from brickledger.schema import COLUMNS
 from brickledger.sources import datasets, exports
 from brickledger.sources.tables import Table, house_table
@@ -21,6 +24,7 @@ from tests.support.frames import (
     ids,
     raw_rows,
 )
+from tests.support.sessions import settings
 
 COMPLETE = {"latitude": "1", "longitude": "2", "region": "Юг"}
 
@@ -67,13 +71,83 @@ def test_chain_leaves_the_same_outputs_when_run_twice(spark, tmp_path):
 
 def test_missing_source_leaves_the_table_alone(spark, table, tmp_path):
     absent = str(tmp_path / "absent")
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(StageFailed, match="'read' failed: The source .* does not exist"):
         chains.run_register(spark, absent, table.path, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         loading.load_export(spark, absent, table, str(tmp_path))
     assert ids(table.read()) == ["a", "b", "b", "c"]
 
 
+@pytest.mark.parametrize("failing", ["read", "reports", "export"])
+def test_table_changes_only_after_the_earlier_stages(spark, table, tmp_path, failing):
+    source, output = tmp_path / "source.csv", tmp_path / "output"
+    output.mkdir()
+    source.write_bytes(f"{HEADER}\nЮг".encode("cp1251" if failing == "read" else "utf-8"))
+    (output / failing).write_text("A file where a folder is needed.")
+    with pytest.raises(StageFailed) as failure:
+        chains.run_register(spark, str(source), table.path, str(output))
+    assert failure.value.stage == failing and ids(table.read()) == ["a", "b", "b", "c"]
+    assert not (output / "export").is_dir() and not (output / "top_houses.tsv").exists()
+    assert Table(spark, f"{output}/unusable_files").read().count() == (failing == "read")
+
+
+def test_delivery_of_only_a_header_empties_the_table(spark, table, tmp_path):
+    source = write_lines(tmp_path / "source.csv", HEADER)
+    assert chains.run_register(spark, source, table.path, str(tmp_path)).rows_loaded == 0
+    assert table.read().isEmpty()
+
+
+def test_valid_years_reach_the_counts(spark, table, tmp_path):
+    records = [csv_record(maintenance_year=year) for year in ("1850", "2026", "2027")]
+    source = write_lines(tmp_path / "source.csv", HEADER, *records)
+    run = chains.run_register(spark, source, table.path, str(tmp_path), valid_years=(1900, 2030))
+    assert run.analysis.counts.invalid_years == 1
+
+
+@pytest.mark.parametrize("load", [loading.load_export, loading.load_export_strictly])
+def test_export_that_is_not_utf8_is_refused(spark, table, tmp_path, load):
+    source = tmp_path / "export"
+    (source / "deep").mkdir(parents=True)
+    write_lines(source / "sound.tsv", export_line(house_id="\ufffd"))
+    legacy = f"{export_line(house_id='Юг')}\r\nЮг\n"
+    (source / "deep" / "legacy.tsv").write_bytes(legacy.encode("cp1251"))
+    with pytest.raises(loading.MisencodedExport, match="2 lines .* legacy.tsv"):
+        load(spark, str(source), table, str(tmp_path))
+    assert ids(table.read()) == ["a", "b", "b", "c"]
+    (source / "deep" / "legacy.tsv").write_bytes(legacy.encode())
+    load(spark, str(source), table, str(tmp_path))
+    assert ids(table.read()) == ["Юг", "\ufffd"]
+
+
+@pytest.mark.parametrize(
+    ("query", "figures"),
+    [
+        (loading.refresh_sorted_table, {"rows_loaded"}),
+        (loading.database_batch_load, {"rows_loaded"}),
+        (house_types.house_type_clusters, {"house_types"}),
+        (imputation.predict_area, {"model_error", "median_error"}),
+        (imputation.predict_build_year, {"model_error", "median_error"}),
+    ],
+)
+def test_queries_write_their_summaries(spark, data_root, tmp_path, query, figures):
+    with settings(spark, {QUERY_OUTPUT_SETTING: str(tmp_path)}):
+        query(spark, str(data_root / "sf0.001"))
+    summary = json.loads((tmp_path / "summaries" / f"{query.__name__}.json").read_text())
+    assert set(summary) == {"finished_at", *figures} and all(summary.values())
+
+
+def test_master_comes_with_its_ids_mends_and_set_aside_rows(spark, tmp_path):
+    shared = {"full_address": "ул. Мира, д. 1"}
+    fuller = {"house_id": "2", "region": "юг", "description": "Сдан в 1987 году"}
+    raw = raw_rows(spark, {"house_id": "1"} | shared, fuller | shared, *[{"region": "Юг"}] * 2)
+    [row] = mastering.publish_master(raw, str(tmp_path)).collect()
+    assert (row.building_id, row.house_id, row.source_rows) == ("1", "2", 2)
+    mends = [("1", "maintenance_year", None, "1987"), ("1", "region", "юг", "Юг")]
+    assert_same_rows(Table(spark, f"{tmp_path}/mends").read(), mends)
+    assert_same_rows(Table(spark, f"{tmp_path}/building_ids").read(), [("1", "1"), ("2", "1")])
+    assert Table(spark, f"{tmp_path}/rows_without_id").read().count() == 2
+
+
 def test_load_sets_damaged_lines_aside_and_counts(spark, table, tmp_path):
     # The damaged lines are made up for the test.
     lines = [export_line(house_id="x", **COMPLETE), export_line(house_id="y"), "я" * 300, ""]

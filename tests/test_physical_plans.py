@@ -6,8 +6,10 @@ import pytest
 
 from brickledger.jobs import intake, results
 from brickledger.jobs.loading import table_of_stored_houses
-from brickledger.plans import duplicates, quality, reports, stock
-from tests.support.sessions import final_plan
+from brickledger.models import implausibility
+from brickledger.plans import duplicates, plausibility, quality, repairs, reports, stock
+from brickledger.sources import datasets
+from tests.support.sessions import counting_reads, final_plan
 
 
 @pytest.mark.parametrize(
@@ -48,3 +50,19 @@ def test_rows_per_id_are_limited_before_the_shuffle(spark, ordinary_dir):
 def test_files_headers_and_records_are_each_split_once(spark, ordinary_dir):
     plan = final_plan(intake.read_register_files(spark, ordinary_dir))
     assert plan.count("regexp_extract_all(") == 3 and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plausibility.misplaced_coordinates,
+        plausibility.area_outliers,
+        repairs.repair_coordinates,
+        implausibility.implausible_record_scores,
+    ],
+)
+def test_register_is_read_once(spark, ordinary_dir, as_if_large, monkeypatch, query):
+    rows, passes = counting_reads(datasets.register_rows(spark, ordinary_dir))
+    monkeypatch.setattr(datasets, "register_rows", lambda *_: rows)
+    assert query(spark, ordinary_dir).collect()
+    assert passes() == 1

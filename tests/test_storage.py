@@ -6,14 +6,17 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from brickledger import workspace
+from brickledger.jobs import results
 from brickledger.schema import HOUSE_SCHEMA
 from brickledger.sources import databases, exports, tables
 from brickledger.sources.versions import VersionedFolder
 from tests.support.compare import assert_same_rows
 from tests.support.frames import houses, ids
+from tests.support.sessions import final_plan, largest_task_share
 
 
 def local(path: str) -> Path:
@@ -191,6 +194,44 @@ def test_database_keeps_its_definition_and_a_refused_batch_fails_the_load(spark)
             databases.load_table(spark.range(2**40, 2**40 + 3), database, "numbers")
 
 
+def test_database_is_loaded_anew_after_rows_were_doubled(spark, monkeypatch):
+    write, appends = DataFrameWriter.jdbc, itertools.count()
+
+    def first_append_twice(writer, url, table, mode, options):
+        for _ in range(2 if mode == "append" and next(appends) == 0 else 1):
+            write(writer, url, table, mode, options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", first_append_twice)
+    with databases.embedded_database(spark) as database:
+        assert databases.load_table(houses(spark, {"house_id": "a"}), database, "houses") == 1
+        assert ids(databases.read_table(spark, database, "houses")) == ["a"]
+    assert next(appends) == 2
+
+
+def test_crowded_place_and_nulls_are_shared_among_connections(spark):
+    longitudes = [37.5] * 200 + [None] * 200 + [1e300, -180.0, 180.0]
+    rows = [{"longitude": east, "square": float(at)} for at, east in enumerate(longitudes)]
+    with databases.embedded_database(spark) as database:
+        databases.load_table(houses(spark, *rows), database, "houses")
+        read = databases.read_table(spark, database, "houses")
+        assert_same_rows(read, houses(spark, *rows))
+        assert largest_task_share(read) < 0.3
+
+
+def test_database_sends_only_the_qualifying_rows(spark, tmp_path):
+    sizes = {"b": 90.0, "B": 90.0, "c": 60.0, "d": None, "e": 61.0}
+    rows = houses(spark, *[{"house_id": name, "square": size} for name, size in sizes.items()])
+    file = tmp_path / "top.tsv"
+    with databases.embedded_database(spark) as database:
+        databases.load_table(rows, database, "houses")
+        plan = final_plan(results.largest_in_database(spark, database, "houses"))
+        top = results.save_database_top_houses(spark, database, "houses", str(file))
+        with pytest.raises(Exception, match="ABSENT"):
+            results.save_database_top_houses(spark, database, "absent", str(file))
+    assert "*GreaterThan(square,60.0)" in plan and "description" not in plan
+    assert_same_rows(top.select("place", "house_id"), [(1, "B"), (2, "b"), (3, "e")])
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = local(workspace.scratch_folder(spark, "test"))
     checkpoints = set(lasting.parent.glob("*/rdd-*"))

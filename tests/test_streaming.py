@@ -5,14 +5,27 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from brickledger.operators.changes import clean_changes, latest_changes
 from brickledger.schema import HOUSE_SCHEMA, RAW_SCHEMA
 from brickledger.sources import folders
 from brickledger.sources.datasets import CHANGE_SCHEMA
-from brickledger.sources.tables import Table
-from brickledger.streaming import corrections, ingest, live_reports, monitors, runtime
+from brickledger.sources.tables import MERGE_AT_FOLDERS, Table
+from brickledger.streaming import corrections, decades, ingest, live_reports, monitors, runtime
+from tests.support.awkward_tables import write_untidy_delivery
 from tests.support.compare import assert_same_rows
-from tests.support.frames import HEADER, arrow_table, change, csv_record, export_line, ids
+from tests.support.frames import (
+    HEADER,
+    arrow_table,
+    change,
+    csv_record,
+    export_line,
+    feed,
+    houses,
+    ids,
+)
+from tests.support.sessions import counting_reads
 
 
 class Inbox:
@@ -104,11 +117,11 @@ def test_table_and_reports_follow_corrections_through_folds_and_a_crash(spark, i
 
     @contextmanager
     def started():
-        table = corrections.LiveTable(spark, inbox.output, str(tmp_path / "stored"), fold_every=2)
-        histogram = live_reports.LiveHistogram(table)
+        table = corrections.LiveTable(spark, inbox.output, str(tmp_path / "stored"), fold_bytes=9000)
+        histogram = decades.LiveHistogram(table.read(), inbox.output)
         top = live_reports.LiveTopHouses(table, count=2, reserve=3)
-        feed = inbox.stream(CHANGE_SCHEMA)
-        queries = corrections.start_corrections(feed, table, [histogram, top])
+        stream = inbox.stream(CHANGE_SCHEMA)
+        queries = [*corrections.start_corrections(stream, table, [top]), *histogram.start(stream)]
 
         def after(*changes):
             inbox.put_rows(CHANGE_SCHEMA, *changes)
@@ -132,6 +145,39 @@ def test_table_and_reports_follow_corrections_through_folds_and_a_crash(spark, i
         assert after(returned, change(21, "b", "delete")) == ("acde", "ca", {1950: (4, -2)})
     set_aside = spark.read.parquet(f"{inbox.output}/changes_without_id")
     assert_same_rows(set_aside.select("change_id"), [(11,)])
+    assert 1 < len(Table(spark, f"{inbox.output}/folded_houses").versions.numbers()) < 5
+
+
+def test_many_tiny_batches_rewrite_nothing_and_keep_few_folders(spark, tmp_path, data_root):
+    stored = str(data_root / "sf0.1" / "stored_houses.parquet")
+    table = corrections.LiveTable(spark, str(tmp_path), stored, fold_bytes=0)
+    winner = latest_changes(clean_changes(feed(spark, change(1, "new")))).checkpoint()
+    for step in range(1, 26):
+        table.apply(winner.withColumn("house_id", F.lit(f"new {step}")), step)
+    assert Table(spark, f"{tmp_path}/folded_houses").versions.numbers() == [0]
+    assert len(Table(spark, f"{tmp_path}/pending_changes").versions.folders()) <= MERGE_AT_FOLDERS
+    assert table.read().count() == spark.read.parquet(stored).count() + 25
+
+
+def test_histogram_reads_the_stored_table_once(spark, inbox):
+    rows = [{"house_id": name, "maintenance_year": 1955} for name in ("a", "a", "b", None)]
+    stored, passes = counting_reads(houses(spark, *rows, {"house_id": "a"}))
+    for number, name in enumerate("ab"):
+        histogram = decades.LiveHistogram(stored, inbox.output)
+        inbox.put_rows(CHANGE_SCHEMA, change(number, name, maintenance_year="2001"))
+        run_once(histogram.start(inbox.stream(CHANGE_SCHEMA)))
+    assert_same_rows(histogram.read(), [(1950, 1, -3), (2000, 2, 2)])
+    assert passes() == 1
+
+
+def test_every_file_that_arrives_is_loaded_or_reported_once(spark, inbox):
+    wanted = write_untidy_delivery(inbox.path)
+    for _ in range(2):
+        inbox.put_bytes(HEADER.encode())
+        run_once(ingest.start_folder_load(spark, str(inbox.path), inbox.output))
+    assert ids(ingest.delivered_houses(spark, inbox.output).read()) == ["a.csv", "north/k=v/b.csv"]
+    unusable = Table(spark, f"{inbox.output}/unusable_files").read()
+    assert_same_rows(unusable.select(F.substring_index("file_name", "inbox/", -1), "reason"), wanted)
 
 
 def test_streams_leave_the_session_as_they_found_it(spark, inbox):
