@@ -10,7 +10,16 @@ from brickledger.llm.arrays import offsets_of, ranges
 from brickledger.llm.words import cut_at, utf8
 
 _MAX_REMEMBERED_PIECES = 1_000_000
-_PIECES_PER_CALL = 2048
+_PIECES_PER_CALL = 4096
+
+# After a letter, each of these starts a new token.
+_WORD_ENDS = b"\n.,:;!?"
+
+# A piece that any other of its kind can follow without changing its tokens.
+_PLAIN_WORD = r"^ [\p{L}\p{N}]+$"
+
+# How a byte-level vocabulary spells a space.
+_SPACE = "Ġ"
 
 
 class Encoder:
@@ -25,18 +34,20 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_count = max(vocabulary.values()) + 1
+        self._starts_word = np.zeros(self.id_count, bool)
+        self._starts_word[[at for token, at in vocabulary.items() if token[:1] == _SPACE]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that cut them by text."""
         if not self._keeps_words_apart():
-            encode = self._tokenizer.encode
-            ids = [encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.concatenate(ids).astype(np.uint32), offsets_of([len(own) for own in ids])
+            ids = [self._ids_of(text or "") for text in texts.to_pylist()]
+            return np.concatenate(ids), offsets_of([len(own) for own in ids])
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[_spaces_after_words(data)] = True
+        is_cut = np.append(_follows_word(data), True)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_at(data, cuts).dictionary_encode()
         entries = self._remember(pieces.dictionary)[pieces.indices.to_numpy()]
@@ -52,7 +63,8 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
+            and not any(set(token.content.encode()) & set(b" " + _WORD_ENDS) for token in added)
         )
 
     def _forget(self) -> None:
@@ -64,23 +76,43 @@ class Encoder:
         if len(self._pieces) > _MAX_REMEMBERED_PIECES:
             self._forget()
         entries = np.array(pc.index_in(pieces, self._pieces).fill_null(-1))
-        new = pieces.filter(entries < 0)
-        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-        ids, counts = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            some = new[first : first + _PIECES_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._pieces = pa.concat_arrays([self._pieces, new])
+        new = np.flatnonzero(entries < 0)
+        is_word = np.array(pc.match_substring_regex(pieces.take(new), _PLAIN_WORD))
+        encoded = [(self._ids, np.diff(self._offsets))]
+        for group, encode in [(new[is_word], self._as_one_text), (new[~is_word], self._one_by_one)]:
+            own = pieces.take(group)
+            entries[group] = len(self._pieces) + np.arange(len(group))
+            self._pieces = pa.concat_arrays([self._pieces, own])
+            for first in range(0, len(own), _PIECES_PER_CALL):
+                encoded.append(encode(own[first : first + _PIECES_PER_CALL]))
+        ids, counts = zip(*encoded)
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
         return entries
 
+    def _as_one_text(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words, and how many each has. A word's first token has its space."""
+        ids = self._ids_of(utf8(words)[0].tobytes().decode())
+        return ids, np.diff(np.flatnonzero(self._starts_word[ids]), append=len(ids))
+
+    def _one_by_one(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        listed = pieces.to_pylist()
+        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32), np.bincount(encoded.word_ids, minlength=len(listed))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The positions of spaces that follow a character which is certainly not white space."""
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """Marks the ``_WORD_ENDS`` after ASCII letters, and the spaces after anything but white space."""
+    marked = np.zeros(len(data), bool)
+    ends = np.flatnonzero(np.any([data[1:] == end for end in _WORD_ENDS], axis=0)) + 1
+    folded = data[ends - 1] | 0x20
+    marked[ends] = (folded >= ord("a")) & (folded <= ord("z"))
     spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
     # Every white space beyond ASCII is encoded with the lead byte C2, E1, E2 or E3.
     lead = data[spaces - 3]
     may_be_space = (data[spaces - 2] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
-    return spaces[(data[spaces - 1] > ord(" ")) & ~may_be_space]
+    marked[spaces] = (data[spaces - 1] > ord(" ")) & ~may_be_space
+    return marked

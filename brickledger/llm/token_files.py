@@ -36,6 +36,7 @@ from brickledger.operators.running import sum_before, with_running
 from brickledger.sources.storage import StoragePath
 from brickledger.workspace import staged
 
+_ENCODING_BYTES = 4 << 20
 _WRITTEN = "shard int, file string, n_documents long, n_tokens long"
 
 
@@ -181,7 +182,7 @@ def _write_shard(
     system, path = _resolve(f"{folder}/{name}")
     with system.open_output_stream(path) as sink, pa.ipc.new_file(sink, packer.schema) as file:
         for batch in batches:
-            for rows in chunk_rows(batch["text"]):
+            for rows in chunk_rows(batch["text"], _ENCODING_BYTES):
                 packer.add(batch["doc_id"][rows], *encoder.encode(batch["text"][rows]))
                 while packer.waiting >= layout.batch_sequences * layout.sequence_length:
                     file.write_batch(packer.next_batch())
