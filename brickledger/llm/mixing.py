@@ -150,7 +150,8 @@ def mix_sources(docs: DataFrame, weights: Weights, options: MixOptions = MixOpti
     indexed = join_on(sized, F.broadcast(spark.createDataFrame(recipe)), ["source"], "inner")
     offset = {"offset": sum_before(F.col("size"))}
     placed = staged(with_running(indexed, ["source_index"], DOCUMENT, offset))
-    return Mix(placed, _draw_slots(spark, recipe, options), options.block_words)
+    # Unless they are stored, Spark takes the slots for as few as the draws, and broadcasts them.
+    return Mix(placed, staged(_draw_slots(spark, recipe, options)), options.block_words)
 
 
 def capped_targets(weights: np.ndarray, limits: np.ndarray, total: float) -> np.ndarray:
