@@ -8,6 +8,8 @@ from brickledger.sources.datasets import table_path
 # The columns that identify a document in the narrow tables that stand in for the corpus.
 DOCUMENT = ["doc_id", "text_hash"]
 
+_BITMAP_WORDS = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
@@ -27,3 +29,17 @@ def document_key() -> list[Column]:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The ``DOCUMENT`` columns beside ``row``, a struct in which no input column can clash."""
     return docs.select(*document_key(), F.struct("*").alias("row"))
+
+
+def split_by_bitmap(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed ``rows`` that may be among the ``wanted`` documents, and those that are not.
+
+    A broadcast bitmap of fixed size decides, so only the first part has to be shuffled for an exact
+    join. Beyond tens of millions of wanted documents the bitmap fills up, and that part is all rows.
+    """
+    word, bit = F.pmod(F.xxhash64(*DOCUMENT), _BITMAP_WORDS), F.pmod(F.hash(*DOCUMENT), 64)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.getbit(F.zeroifnull("_bits"), bit) == 1
+    return tuple(tested.where(side).select(*rows.columns) for side in (is_set, ~is_set))

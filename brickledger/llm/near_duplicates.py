@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickledger.llm.arrays import as_lists, offsets_of
-from brickledger.llm.corpus import DOCUMENT, document_key, keyed_rows, whole_text
+from brickledger.llm.corpus import DOCUMENT, document_key, keyed_rows, split_by_bitmap, whole_text
 from brickledger.llm.darts import band_keys, shingle_counts, signatures, unit_strips
 from brickledger.llm.overlap import similar_components
 from brickledger.llm.words import chunks
@@ -49,14 +49,14 @@ class NearDuplicateOptions:
     bands: int = 32
     band_rows: int = 6
     crowded_bucket: int = 256
-    star_size: int = 1024
+    star_size: int = 256
     tile_shingles: int = 1 << 17
 
 
 def near_duplicate_classes(
     docs: DataFrame, options: NearDuplicateOptions = NearDuplicateOptions()
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``class_id``, ``class_size`` and ``keep``.
+    """Each document's key and ``n_rows``, with its ``class_id``, ``class_size`` and ``keep``.
 
     Similarity is the weighted Jaccard similarity of the shingle counts, over lower-cased words
     between white space, and a class is all documents that a chain of links connects. ``class_id``
@@ -89,11 +89,10 @@ def drop_near_duplicates(
     docs: DataFrame, options: NearDuplicateOptions = NearDuplicateOptions()
 ) -> DataFrame:
     """One row, with all its columns, of the document that each class keeps."""
-    # One struct as the key lets the removal of repeated rows and the join share a shuffle.
-    document = F.struct(*DOCUMENT).alias("document")
-    dropped = staged(near_duplicate_classes(docs, options).where(~F.col("keep")).select(document))
-    rows = keyed_rows(docs).select(document, "row").dropDuplicates(["document"])
-    return rows.join(dropped, "document", "anti").select("row.*")
+    contested = staged(near_duplicate_classes(docs, options).where("class_size > 1 OR n_rows > 1"))
+    maybe_contested, alone = split_by_bitmap(keyed_rows(docs), contested)
+    judged = _join_distinct(maybe_contested, contested, "left")
+    return judged.where("keep IS NOT FALSE").select("row.*").union(alone.select("row.*"))
 
 
 def _signer(options: NearDuplicateOptions):
@@ -122,9 +121,15 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    found = join_on(texts, nodes.select(*DOCUMENT, "node"), DOCUMENT, "inner")
-    return found.select("node", "text").dropDuplicates(["node"])
+    wanted = staged(nodes.select(*DOCUMENT, "node"))
+    texts, _ = split_by_bitmap(docs.select(*document_key(), whole_text().alias("text")), wanted)
+    return _join_distinct(texts, wanted, "inner").select("node", "text")
+
+
+def _join_distinct(rows: DataFrame, figures: DataFrame, how: str) -> DataFrame:
+    """One row of each document with its figures. One struct as the key makes that one shuffle."""
+    rows, figures = (side.withColumn("document", F.struct(*DOCUMENT)) for side in (rows, figures))
+    return rows.dropDuplicates(["document"]).join(figures.drop(*DOCUMENT), "document", how)
 
 
 def _without_loners(
@@ -249,13 +254,14 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _classes(signed: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     labels = _with_component(nodes.select("fingerprint", "node"), components).drop("node")
     documents = attach(signed.select(*DOCUMENT, "fingerprint"), labels, ["fingerprint"], "inner")
-    documents = staged(documents.drop("fingerprint").distinct())
+    documents = staged(documents.groupBy(*DOCUMENT, "component").agg(F.count("*").alias("n_rows")))
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), *DOCUMENT)
     classes = documents.groupBy("component").agg(
         F.min(precedence).alias("first"), F.count("*").alias("class_size")
     )
     return attach(documents, classes, ["component"], "inner", "class_size").select(
         *DOCUMENT,
+        "n_rows",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
         (F.col("first") == precedence).alias("keep"),

@@ -38,7 +38,8 @@ _PUBLIC_SECRET = "brickledger"
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, named after its least id."""
-    return near_duplicates.near_duplicate_classes(_documents(spark, data_dir)).drop("text_hash")
+    classes = near_duplicates.near_duplicate_classes(_documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size", "keep")
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(spark, as_if_large)
     rows = list(enumerate(draw.sample(texts, len(texts))))
     options = NearDuplicateOptions(crowded_bucket=10, star_size=100, tile_shingles=1000)
     classes = near_duplicates.near_duplicate_classes(documents(spark, rows), options)
-    assert_same_rows(classes.drop("text_hash"), exact_classes(rows))
+    assert_same_rows(classes.drop("text_hash", "n_rows"), exact_classes(rows))
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
