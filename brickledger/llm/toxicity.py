@@ -23,15 +23,15 @@ from brickledger.llm.words import chunks, hash_strings, split_words, utf8
 
 NGRAM_LENGTHS = range(3, 7)
 
-# Every average includes this many zero vectors, about fifty words' worth, so that one chance
+# Every average includes this many zero vectors, about a hundred words, so that one chance
 # n-gram cannot condemn a text of a few words.
-PADDING_SUBWORDS = 800
+PADDING_SUBWORDS = 1500
 
 # The lasso's pull halves at this length, so that it stops holding back the vectors that matter.
-_EASING_LENGTH = 10
+_EASING_LENGTH = 4
 
 # A telling subword is about a thousandth of an average, so the softmax starts with large weights.
-_WEIGHT_SCALE = 15
+_WEIGHT_SCALE = 30
 
 _TOXIC_LESS_CLEAN = np.array([-1, 1], np.float32)
 
@@ -45,7 +45,7 @@ class ToxicityOptions:
     dimensions: int = 8
     steps: int = 60
     learning_rate: float = 0.5
-    sparsity: float = 0.75
+    sparsity: float = 0.7
     seed: int = 0
 
 
@@ -164,11 +164,11 @@ class SubwordBags:
         """What ``spread`` may give each bucket by chance, for errors of this typical size.
 
         That is its standard error, which is larger for an n-gram that many words of a text share,
-        plus what two wrongly labelled texts would add.
+        plus what one or two wrongly labelled texts would add.
         """
         sums, squares = self._sum_by_bucket(self._shares), self._sum_by_bucket(self._shares**2)
         standard_error = np.sqrt(squares + (2 * sums) ** 2 / len(self._text_offsets))
-        return error * standard_error + 2 * squares / np.maximum(sums, 1e-12)
+        return error * standard_error + 1.5 * squares / np.maximum(sums, 1e-12)
 
     def _sum_by_bucket(self, by_entry: np.ndarray) -> np.ndarray:
         by_word = np.zeros(len(self._word_offsets) - 1, np.float32)
