@@ -35,7 +35,7 @@ def split_by_bitmap(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Data
     """The keyed ``rows`` that may be among the ``wanted`` documents, and those that are not.
 
     A broadcast bitmap of fixed size decides, so only the first part has to be shuffled for an exact
-    join. Beyond tens of millions of wanted documents the bitmap fills up, and that part is all rows.
+    join. Past tens of millions of wanted documents the bitmap fills up, and that part is all rows.
     """
     word, bit = F.pmod(F.xxhash64(*DOCUMENT), _BITMAP_WORDS), F.pmod(F.hash(*DOCUMENT), 64)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)

@@ -29,6 +29,9 @@ _DARTS_IN_REGION = np.searchsorted(
 _FRACTION_BITS = 44
 NO_DART = np.iinfo(np.uint64).max
 
+# This bounds the darts in memory, however heavy one set is.
+_STRIPS_AT_ONCE = 1 << 13
+
 
 class WeightedSets(NamedTuple):
     """Sparse vectors: hashed ``elements`` and their positive ``weights``, cut by ``offsets``."""
@@ -83,17 +86,12 @@ def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     earliest = np.full((len(strip_counts), size), NO_DART)
     elapsed, unfilled = np.zeros_like(horizon), strip_counts > 0
     while unfilled.any():
-        periods = (horizon * unfilled)[set_of_strip]
-        strip, period = owners(periods), ranges(elapsed[set_of_strip], periods)
-        regions = derive(strips.elements[strip], period)
-        thrown = _DARTS_IN_REGION[regions >> 48]
-        region = owners(thrown)
-        darts, strip = derive(regions[region], ranges(0, thrown)), strip[region]
-        times = period[region].view(np.uint64) << _FRACTION_BITS | darts >> (64 - _FRACTION_BITS)
-        places = scramble(darts)
-        times[(places & 0xFFFFFFFF) / 2**32 >= strips.weights[strip]] = NO_DART
-        coordinates = ((places >> 32) * size >> 32).view(np.int64)
-        np.minimum.at(earliest.ravel(), set_of_strip[strip] * size + coordinates, times)
+        waiting = np.flatnonzero(unfilled[set_of_strip])
+        for some in np.array_split(waiting, len(waiting) // _STRIPS_AT_ONCE + 1):
+            periods = horizon[set_of_strip[some]]
+            period = ranges(elapsed[set_of_strip[some]], periods)
+            strip, coordinates, times = _throw(strips, np.repeat(some, periods), period, size)
+            np.minimum.at(earliest.ravel(), set_of_strip[strip] * size + coordinates, times)
         elapsed += horizon
         unfilled &= (earliest == NO_DART).any(axis=1)
     return earliest
@@ -103,3 +101,18 @@ def band_keys(signed: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band of each signature. Different bands share no keys."""
     hashed = derive(signed, np.arange(signed.shape[1]))
     return hashed.reshape(len(signed), bands, -1).sum(axis=2).view(np.int64)
+
+
+def _throw(
+    strips: WeightedSets, strip: np.ndarray, period: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strip, coordinate and time of each dart in these regions; ``NO_DART`` for a miss."""
+    regions = derive(strips.elements[strip], period)
+    thrown = _DARTS_IN_REGION[regions >> 48]
+    region = owners(thrown)
+    darts, strip = derive(regions[region], ranges(0, thrown)), strip[region]
+    times = period[region].view(np.uint64) << _FRACTION_BITS | darts >> (64 - _FRACTION_BITS)
+    places = scramble(darts)
+    heights, coordinates = (places & 0xFFFFFFFF) / 2**32, (places >> 32) * size >> 32
+    times[heights >= strips.weights[strip]] = NO_DART
+    return strip, coordinates.view(np.int64), times

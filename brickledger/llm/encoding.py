@@ -97,7 +97,8 @@ class Encoder:
     def _one_by_one(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         listed = pieces.to_pylist()
         encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoded.ids, np.uint32), np.bincount(encoded.word_ids, minlength=len(listed))
+        counts = np.bincount(encoded.word_ids, minlength=len(listed))
+        return np.array(encoded.ids, np.uint32), counts
 
     def _ids_of(self, text: str) -> np.ndarray:
         [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -105,7 +106,7 @@ class Encoder:
 
 
 def _follows_word(data: np.ndarray) -> np.ndarray:
-    """Marks the ``_WORD_ENDS`` after ASCII letters, and the spaces after anything but white space."""
+    """Marks ``_WORD_ENDS`` after ASCII letters, and spaces after anything but white space."""
     marked = np.zeros(len(data), bool)
     ends = np.flatnonzero(np.any([data[1:] == end for end in _WORD_ENDS], axis=0)) + 1
     folded = data[ends - 1] | 0x20

@@ -114,7 +114,7 @@ def _in_sorted_ranges(occurrences: DataFrame) -> DataFrame:
 def _stream_dropped(
     batches: Iterator[pa.RecordBatch], min_documents: int, keep_first: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The lines to drop. Only a key with too few documents so far is held over to the next batch."""
+    """The lines to drop. Only a key with too few documents so far waits for the next batch."""
     held, open_key = [], None
     for batch in batches:
         rows = pa.concat_batches([*held, batch])

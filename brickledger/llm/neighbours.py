@@ -23,6 +23,7 @@ from brickledger.workspace import staged
 log = logging.getLogger(__name__)
 
 _BLOCK_ROWS = 1024
+_TRUE_NEIGHBOUR = "vec_id long, buckets array<long>, query long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
@@ -118,16 +119,12 @@ def _needed_probes(
         for batch in batches:
             own = batch["vec_id"].to_numpy(), _matrix(batch["vector"], tables)
             query, row, score = _best_pairs(ids, matrix, *own, options.neighbours)
-            best = batch.select(["vec_id", "buckets"]).take(row)
-            yield best.append_column("query", pa.array(query)).append_column("score", pa.array(score))
+            best = {name: batch[name].take(row) for name in ("vec_id", "buckets")}
+            yield pa.record_batch(best | {"query": query, "score": score})
 
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    truth = (
-        indexed.mapInArrow(brute_force, "vec_id long, buckets array<long>, query long, score double")
-        .withColumn("place", place)
-        .where(F.col("place") <= options.neighbours)
-        .toArrow()
-    )
+    best = indexed.mapInArrow(brute_force, _TRUE_NEIGHBOUR).withColumn("place", place)
+    truth = best.where(F.col("place") <= options.neighbours).toArrow()
     homes = truth["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, tables.tables)
     homes_by_query = [homes[truth["query"].to_numpy() == query] for query in range(len(ids))]
     probes = 1

@@ -19,7 +19,7 @@ from brickledger.operators.layout import computed_once
 
 
 class Rule(NamedTuple):
-    """A match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``group`` is at least ``min_length`` long."""
 
     kind: str
     pattern: str
@@ -117,7 +117,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         gained = gains[state.counts[entering] - (entering == leaving).cast("int")]
         mass = state.mass - lost + gained
         counts = F.transform(
-            state.counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int")
+            state.counts,
+            lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int"),
         )
         return _window_state(counts, mass, F.when(step.is_full, F.least(state.least_mass, mass)))
 
@@ -157,11 +158,12 @@ def _random_strings(
         is_allowed = F.lit(False)
         for pattern in allow_list:
             is_allowed |= match.value.rlike(pattern)
-        verdict = F.when(is_allowed, False)
+        outcome = F.when(is_allowed, False)
         for alphabet, window, min_bits in classes:
             holds_it = match.value.rlike(f"^[{re.escape(alphabet)}]++$")
-            verdict = verdict.when(holds_it, peak_entropy(match.value, alphabet, window) >= min_bits)
-        return verdict
+            bits = peak_entropy(match.value, alphabet, window)
+            outcome = outcome.when(holds_it, bits >= min_bits)
+        return outcome
 
     shortest = min(character_class.window for character_class in classes)
     candidate = f"[{re.escape(classes[-1].alphabet)}]{{{shortest},}}"

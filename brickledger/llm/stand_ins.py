@@ -50,7 +50,7 @@ def propose(secret: bytes, kind: Column, entity: Column, gender: Column, attempt
 
 
 def listed_name(secret: bytes, entity: Column) -> Column:
-    """For a listed given name, the next one of its gender and script in a keyed cycle; else null."""
+    """For a listed given name, the next of its gender and script in a keyed cycle; else null."""
     successors = []
     for pool in (pool for script in SCRIPTS for pool in (script.female_names, script.male_names)):
         cycle = sorted(pool, key=lambda name: hmac.digest(secret, name.encode(), "sha256"))

@@ -26,7 +26,7 @@ def brute_force(rows, min_documents, keep_first):
 
 
 @pytest.mark.parametrize(("min_documents", "keep_first"), [(1, True), (10, False), (4, True)])
-def test_equals_brute_force_across_ranges_and_batches(spark, as_if_large, min_documents, keep_first):
+def test_equals_brute_force_over_many_batches(spark, as_if_large, min_documents, keep_first):
     draw = random.Random(min_documents)
     lines = ["Menu", " menu\r", "", " ", "É", "é"] * 8 + [f"line {n}" for n in range(70)]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(1, 20)))) for n in range(100)]

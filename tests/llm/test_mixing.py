@@ -93,7 +93,7 @@ def test_query_meets_the_cycling_weights(spark, ordinary_dir):
     result = queries.source_mix(spark, ordinary_dir).collect()
     assert {row.doc_id: row.size for row in result} == sizes
     for row in result:
-        assert (row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source]))
-        assert row.taken <= 3 * row.size
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.source_size == totals[row.source] and row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)

@@ -22,7 +22,8 @@ def test_every_stage_takes_effect_on_all_that_the_last_one_kept(spark, ordinary_
         return {row.doc_id for row in rows}
 
     marks = compare.read_table(ordinary_dir, "labels").to_pylist()
-    assert sum((mark["doc_id"] in ids(civil)) == mark["toxic"] for mark in marks) < 0.01 * len(marks)
+    mistakes = sum((mark["doc_id"] in ids(civil)) == mark["toxic"] for mark in marks)
+    assert mistakes < 0.01 * len(marks)
     classes = exact_classes((row.doc_id, row.text) for row in civil)
     assert ids(distinct) == {class_id for _, class_id, *_ in classes} != ids(civil)
     overlap = by_sql("benchmark_overlap", ordinary_dir).to_pylist()
