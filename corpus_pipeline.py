@@ -4,6 +4,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 also holds ``labels`` and ``benchmark``. All but the last return rows of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from brickledger.llm.corpus import read_table
 from brickledger.llm.decontamination import drop_contaminated
 from brickledger.llm.mixing import mix_sources
 from brickledger.llm.near_duplicates import drop_near_duplicates
-from brickledger.llm.queries import cycling_weights, write_and_verify_tokens
+from brickledger.llm.queries import TOKEN_FOLDER_SETTING, cycling_weights, write_and_verify_tokens
 from brickledger.llm.toxicity import drop_toxic, train_toxicity
 from brickledger.operators.layout import spread
+from brickledger.session import build_session
 from brickledger.workspace import staged
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    args = parser.parse_args()
+    encoded = run(build_session(settings={TOKEN_FOLDER_SETTING: args.tokens}), args.corpus)
+    encoded.select(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
