@@ -24,6 +24,6 @@ def summarize(spark: SparkSession, output: str, job: str, counts: Mapping[str, o
 
 
 def summarize_query(spark: SparkSession, query: str, counts: Mapping[str, object]) -> None:
-    """``summarize`` a ready-made query, in the folder that the session names or in scratch space."""
+    """``summarize`` a ready-made query, in the session's output folder or in scratch space."""
     output = spark.conf.get(QUERY_OUTPUT_SETTING, None) or scratch_folder(spark, "summary")
     summarize(spark, output, query, counts)

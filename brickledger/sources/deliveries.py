@@ -111,9 +111,12 @@ def records_of_large_files(
 ) -> DataFrame:
     """The records of one or more stored files, each read in several pieces at once."""
     by_encoding = folders.first_lines(spark, paths).groupBy(csv.encoding_of(F.col("content")))
+    groups = dict(by_encoding.agg(F.collect_list("file_name")).collect())
+    if sum(map(len, groups.values())) != len(paths):
+        raise RuntimeError(f"Not all of {len(paths)} large files gave a first line")
     parts = [
         _records_of_split_files(split, skip_padding)
-        for encoding, group in by_encoding.agg(F.collect_list("file_name")).collect()
+        for encoding, group in groups.items()
         for split in large_files.split_stored_files(spark, group, encoding, skip_padding)
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -18,6 +18,8 @@ from brickledger.sources.storage import StoragePath, require
 from brickledger.sources.versions import VersionedFolder
 from brickledger.workspace import scratch_folder
 
+MAX_RESULT_BYTES = 1 << 30
+
 # Numeric fields that load as null without being a fault.
 _ACCEPTED_NON_NUMBERS = (tsv.NULL_MARKER, "nan", "inf")
 
@@ -61,9 +63,8 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame, width: int = len(HOUSE_SCHEMA)) -> DataFrame:
-    """The lines with exactly ``width`` fields, and those ``fields``, still escaped."""
-    line = F.col("line_text")
-    return lines.where(tsv.field_count(line) == width).withColumn("fields", tsv.split_fields(line))
+    """The UTF-8 lines with exactly ``width`` fields, and those ``fields``, still escaped."""
+    return lines.where(_is_sound(width)).withColumn("fields", tsv.split_fields(F.col("line_text")))
 
 
 def rejected_lines(lines: DataFrame, width: int = len(HOUSE_SCHEMA)) -> DataFrame:
@@ -71,7 +72,7 @@ def rejected_lines(lines: DataFrame, width: int = len(HOUSE_SCHEMA)) -> DataFram
     line = F.col("line_text")
     return (
         lines.withColumns({"field_count": tsv.field_count(line), "excerpt": tsv.excerpt(line)})
-        .where(F.col("field_count") != width)
+        .where(~_is_sound(width))
         .drop("line_text")
     )
 
@@ -96,12 +97,14 @@ def write_result_file(rows: DataFrame, path: str, order: Order) -> None:
     """Replace one TSV file: a header, then the rows in ``order``.
 
     Sorting and encoding are distributed, and the finished parts are then joined end to end. That
-    last step is a single stream, so use ``write_export`` for anything of a table's size.
+    last step is a single stream, so a result over ``MAX_RESULT_BYTES`` is an error.
     """
     spark = rows.sparkSession
     ordered = rows.orderBy(*order)
     parts = StoragePath(spark, scratch_folder(spark, "result")) / "parts"
     encode_lines(ordered).write.text(str(parts), lineSep="\n", compression="none")
+    if parts.size() > MAX_RESULT_BYTES:
+        raise ValueError(f"The result is too large for the one file {path}; write it as an export")
     header = tsv.SEPARATOR.join(ordered.columns) + "\n"
     StoragePath(spark, path).write(header.encode(), [parts / name for name in parts.names()])
 
@@ -113,6 +116,10 @@ def read_result_file(spark: SparkSession, path: str, schema: StructType) -> Data
     return decode_lines(lines.where("place > 0 AND line_text <> ''"), schema, keep=["place"])
 
 
+def _is_sound(width: int) -> Column:
+    return (tsv.field_count(F.col("line_text")) == width) & F.is_valid_utf8("line_text")
+
+
 def _with_mark_where_needed(lines: DataFrame) -> DataFrame:
     """Give a byte-order mark to a file whose first character readers would mistake for one."""
     mark, line = "\N{BYTE ORDER MARK}", F.col("line_text")

@@ -77,7 +77,7 @@ def as_file_table(listing: DataFrame) -> DataFrame:
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``file_name`` and the ``content`` up to its first line feed, after which a task stops."""
+    """Each ``file_name`` and the ``content`` up to its first line feed, where its task stops."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if name.startswith("fs."):

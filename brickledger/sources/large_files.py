@@ -26,7 +26,7 @@ from brickledger.workspace import checkpointed, staged
 BLOCK_LINES = 2_000
 BLOCK_BYTES = 1 << 20
 
-# No value of Spark's holds much more than this. Such a record comes of a quote that is never closed.
+# No value in Spark holds much more than this. Such a record comes of a quote that is never closed.
 MAX_RECORD_BYTES = 1 << 30
 
 _FILE = ["file_id", "file_name"]

@@ -16,7 +16,6 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from brickledger.operators import changes
 from brickledger.operators.cleaning import finite_doubles
-from brickledger.operators.joins import attach
 from brickledger.schema import HOUSE_SCHEMA, SORT_KEY
 from brickledger.sources import datasets
 from brickledger.sources.storage import require

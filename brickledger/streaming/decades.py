@@ -66,7 +66,7 @@ class LiveHistogram:
             decade(F.col("maintenance_year")),
             F.when(F.col("is_delete"), 0).otherwise(1),
         )
-        moves = _moves(stored.union(changed), F.pmod(F.xxhash64("house_id"), groups))
+        moves = _moves(stored.union(_thinned(changed)), F.pmod(F.xxhash64("house_id"), groups))
         return [start_steps(moves, self._publish, self._folder, "decade_histogram")]
 
     def read(self) -> DataFrame:
@@ -100,6 +100,16 @@ def _versions(
     )
 
 
+def _thinned(changes: DataFrame) -> DataFrame:
+    """Only each id's latest change of each Arrow batch, so that no busy id floods its group."""
+
+    def keep_latest(batches):
+        for batch in batches:
+            yield batch.sort_values(["moment", "change_id"]).groupby("house_id").tail(1)
+
+    return changes.mapInPandas(keep_latest, changes.schema)
+
+
 def _moves(versions: DataFrame, group: Column) -> DataFrame:
     """What each batch adds to the ``row_count`` and ``net_change`` of each decade."""
     columns, oldest = versions.columns, _BEFORE_ALL_CHANGES

@@ -177,6 +177,13 @@ def test_result_file_is_one_ordered_file_that_gets_replaced(spark, tmp_path, as_
     assert file.read_text() == "id\ttext\n"
 
 
+def test_result_too_large_for_one_file_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_RESULT_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        exports.write_result_file(spark.range(100), str(tmp_path / "result.tsv"), ["id"])
+    assert not (tmp_path / "result.tsv").exists()
+
+
 @pytest.mark.parametrize("count", [0, 9, 10, 11])
 def test_database_holds_the_last_load_wherever_batches_end(spark, count):
     rows = houses(spark, *[{"house_id": f"{at} ", "address": "я" * 40_000} for at in range(count)])

@@ -117,7 +117,7 @@ def test_table_and_reports_follow_corrections_through_folds_and_a_crash(spark, i
 
     @contextmanager
     def started():
-        table = corrections.LiveTable(spark, inbox.output, str(tmp_path / "stored"), fold_bytes=9000)
+        table = corrections.LiveTable(spark, inbox.output, f"{tmp_path}/stored", fold_bytes=9000)
         histogram = decades.LiveHistogram(table.read(), inbox.output)
         top = live_reports.LiveTopHouses(table, count=2, reserve=3)
         stream = inbox.stream(CHANGE_SCHEMA)
@@ -177,7 +177,8 @@ def test_every_file_that_arrives_is_loaded_or_reported_once(spark, inbox):
         run_once(ingest.start_folder_load(spark, str(inbox.path), inbox.output))
     assert ids(ingest.delivered_houses(spark, inbox.output).read()) == ["a.csv", "north/k=v/b.csv"]
     unusable = Table(spark, f"{inbox.output}/unusable_files").read()
-    assert_same_rows(unusable.select(F.substring_index("file_name", "inbox/", -1), "reason"), wanted)
+    name = F.substring_index("file_name", "inbox/", -1)
+    assert_same_rows(unusable.select(name, "reason"), wanted)
 
 
 def test_streams_leave_the_session_as_they_found_it(spark, inbox):
