@@ -10,10 +10,13 @@ from brickledger.operators.layout import broadcast_threshold, estimated_bytes, s
 from brickledger.sources.storage import StoragePath
 from brickledger.workspace import scratch_folder, staged
 
-# Hot keys are split into pieces of one share of the rows each, and there are at most this many
-# shares. That bounds both the number of hot keys and the copies made of their figures.
+# A key is hot if it holds several shares of the rows, and there are at most this many shares. That
+# bounds both the number of hot keys and the copies made of their figures.
 _MOST_SHARES = 4000
 
+# Pieces are dealt to tasks by their hash, and only small ones even out.
+_PIECES_PER_SHARE = 8
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A plain join, for sides that have few rows per key, such as two aggregates."""
@@ -65,7 +68,8 @@ class Lookup:
         if not hot:
             return join_on(rows, self.figures, keys, how)
         by_hash = F.expr(f"map({', '.join(f'int({key}), {n}' for key, n in hot.items())})")
-        pieces = F.when(key_hash.isin(list(hot)), by_hash[key_hash]).otherwise(1)
+        is_hot = key_hash.isin(list(hot))
+        pieces = F.when(is_hot, by_hash[key_hash] * _PIECES_PER_SHARE).otherwise(1)
         # Unlike a random salt, the partition that a row is in stays the same when a task is rerun.
         salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
         copied = self.figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -8,7 +8,7 @@ from brickledger.jobs import intake, results
 from brickledger.jobs.loading import table_of_stored_houses
 from brickledger.models import implausibility
 from brickledger.plans import duplicates, plausibility, quality, repairs, reports, stock
-from brickledger.sources import datasets
+from brickledger.sources import datasets, deliveries
 from tests.support.sessions import counting_reads, final_plan
 
 
@@ -48,7 +48,8 @@ def test_rows_per_id_are_limited_before_the_shuffle(spark, ordinary_dir):
 
 
 def test_files_headers_and_records_are_each_split_once(spark, ordinary_dir):
-    plan = final_plan(intake.read_register_files(spark, ordinary_dir))
+    parsed = intake.parse_delivery(spark, datasets.table_path(ordinary_dir, "register_files"))
+    plan = final_plan(deliveries.register_rows(parsed))
     assert plan.count("regexp_extract_all(") == 3 and "Python" not in plan
 
 
