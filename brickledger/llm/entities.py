@@ -19,7 +19,9 @@ _GIVEN = "|".join(_FEMALE + _MALE)
 _TITLE = "|".join(names.FEMALE_TITLES + names.MALE_TITLES + names.NEUTRAL_TITLES)
 _ENDING = "|".join(ending for pair in names.GENDERED_ENDINGS for ending in pair)
 _NAME_WORD = r"(?:\p{Lu}'|Ma?c(?=\p{Lu}))?+\p{Lu}\p{Ll}++(?![\p{L}\p{N}@])"
-_WORD_START = r"(?=\p{Lu}|г)(?<![\p{L}\p{N}])"
+_WORD_START = r"(?<![\p{L}\p{N}])"
+# How every name begins. It spares most capitalised words the comparison with the lists.
+_TWO_CAPITALS = r"[\p{Lu}г][\p{L}-]{1,40}+\.? \p{Lu}"
 
 # Earlier kinds win where two start at one place. The look-behinds keep every scan linear.
 PATTERNS = {
@@ -32,11 +34,21 @@ PATTERNS = {
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,5}\) ?\d{2}|\d{3}|\d[ .-]\d\d|\d\d[ .-]\d)(?:[ .-]?\d){4,9})(?!\w)",
 }
 _PERSON = (
-    rf"{_WORD_START}(?:(?:{_TITLE})\.?(?: (?:{_TITLE})\.?)?|(?:{_GIVEN})(?:-{_NAME_WORD})?)"
+    rf"(?={_TWO_CAPITALS}){_WORD_START}"
+    rf"(?:(?:{_TITLE})\.?(?: (?:{_TITLE})\.?)?|(?:{_GIVEN})(?:-{_NAME_WORD})?)"
     rf"(?: \p{{Lu}}\.)? {_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
 )
 _NUMBERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-ANY_MENTION = rf"{PATTERNS['email']}|(?=[0-9A-Z+(])(?:{_NUMBERS})|{_PERSON}"
+_NUMBER = rf"(?=[0-9+(]|[A-Z]{{2}})(?:{_NUMBERS})"
+_ANY_MENTION = f"{PATTERNS['email']}|{_NUMBER}|{_PERSON}"
+
+
+def has_mention(text: Column) -> Column:
+    """Whether any pattern matches. Cheap tests for a needed character go before the costly ones."""
+    has_email = text.contains("@") & text.rlike(PATTERNS["email"])
+    has_number = text.rlike(r"\d") & text.rlike(_NUMBER)
+    has_person = text.rlike(_TWO_CAPITALS) & text.rlike(_PERSON)
+    return has_email | has_number | has_person
 
 
 def mentions(text: Column) -> Column:
@@ -50,7 +62,7 @@ def mentions(text: Column) -> Column:
         words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME_WORD), 0)
         named = F.array_join(F.array_except(words, F.lit(_TITLE.split("|"))), "|")
         alone = F.concat(F.lit(f"|{_WORD_START}(?:"), named, F.lit(r")(?![\p{L}\p{N}])"))
-        return F.concat(F.lit(ANY_MENTION), F.when(F.length(named) > 0, alone).otherwise(""))
+        return F.concat(F.lit(_ANY_MENTION), F.when(F.length(named) > 0, alone).otherwise(""))
 
     pattern = let(F.regexp_extract_all(text, F.lit(_PERSON), 0), with_their_names)
     return F.flatten(F.transform(let(pattern, lambda own: find_all(text, own)), _typed))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brickledger.llm import stand_ins
 from brickledger.llm.corpus import whole_text
-from brickledger.llm.entities import ANY_MENTION, mentions
+from brickledger.llm.entities import has_mention, mentions
 from brickledger.operators.joins import attach
 from brickledger.operators.layout import computed_once
 from brickledger.workspace import staged
@@ -36,7 +36,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     no rows.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    is_affected = F.col("text").rlike(ANY_MENTION)
+    is_affected = has_mention(F.col("text"))
     affected = staged(
         texts.where(is_affected).withColumns(
             {"mentions": mentions(F.col("text")), "row": F.monotonically_increasing_id()}
