@@ -4,10 +4,20 @@ import pytest
 
 from brickledger import catalogue
 from brickledger.cli import main
+from brickledger.jobs.stages import StageFailed
 from brickledger.sources import databases
 from brickledger.sources.tables import Table, house_table
 from brickledger.streaming import ingest, monitors
-from tests.support.frames import HEADER, change, csv_record, export_line, feed, ids, raw_rows
+from tests.support.frames import (
+    HEADER,
+    change,
+    csv_record,
+    export_line,
+    feed,
+    houses,
+    ids,
+    raw_rows,
+)
 
 
 @pytest.fixture
@@ -45,6 +55,8 @@ def test_chain_prints_reports_and_leaves_a_table_to_work_with(spark, command, tm
     with databases.embedded_database(spark) as database:
         command(f"load-database @houses {database.url} houses --connections 2")
         assert ids(databases.read_table(spark, database, "houses")) == ["h2", "h3"]
+        command(f"top-in-database {database.url} houses @asked.tsv --above 100")
+    assert first_column(tmp_path / "asked.tsv") == ["h2"]
 
 
 def test_tasks_can_be_run_one_by_one(spark, command, tmp_path):
@@ -74,6 +86,19 @@ def test_side_jobs_publish_their_tables(spark, command, tmp_path):
     feed(spark, change(1, "h1"), change(2, "h1")).write.parquet(f"{tmp_path}/feed")
     command("history @feed @out")
     assert stored("out/history") == ["h1", "h1"]
+    command("master @csv @out")
+    assert stored("out/master") == ["h1", "h2"]
+
+
+def test_delivery_without_a_usable_file_is_refused_unless_allowed(spark, command, tmp_path):
+    table = house_table(spark, f"{tmp_path}/houses")
+    table.replace(houses(spark, {"house_id": "earlier"}))
+    (tmp_path / "csv" / "register.csv").write_bytes(f"{HEADER}\nЮг".encode("cp1251"))
+    with pytest.raises(StageFailed, match="None of the 1 files"):
+        command("run @csv @houses @out")
+    assert ids(table.read()) == ["earlier"]
+    command("run @csv @houses @out --allow-empty --years 1900 2030")
+    assert table.read().isEmpty()
 
 
 def test_sample_can_be_reloaded_and_queried(spark, command, tmp_path):
