@@ -7,6 +7,7 @@ exact and the corpus is never shuffled.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from brickledger.llm.arrays import owners, run_starts, scramble
 from brickledger.llm.corpus import whole_text
-from brickledger.llm.training import Sample, SampleBound, labelled_sample
+from brickledger.llm.training import Sample, SampleBound, fit_in_task, labelled_sample
 from brickledger.llm.words import chunks, hash_strings, split_words, utf8
 
 # A word counts twice: as itself, and as its form, which tells of layout in any language.
@@ -79,7 +80,8 @@ def train_quality(
     docs: DataFrame, labels: DataFrame, options: QualityOptions = QualityOptions()
 ) -> QualityModel:
     """Fit on at most ``options.sample`` of the documents that ``labels.quality`` marks 0 or 1."""
-    return fit(labelled_sample(docs, labels, "quality", options.sample), options)
+    sample = labelled_sample(docs, labels, "quality", options.sample)
+    return QualityModel(*fit_in_task(sample, partial(fit, options=options)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -7,7 +7,9 @@ are trained together.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brickledger.llm.arrays import group_sums, offsets_of, owners, ranges, scramble
 from brickledger.llm.corpus import whole_text
-from brickledger.llm.training import Sample, SampleBound, labelled_sample
+from brickledger.llm.training import Sample, SampleBound, fit_in_task, labelled_sample
 from brickledger.llm.words import chunks, hash_strings, split_words, utf8
 
 NGRAM_LENGTHS = range(3, 7)
@@ -76,7 +78,8 @@ def train_toxicity(
 
     Without any labels, the model finds nothing toxic.
     """
-    return fit(labelled_sample(docs, labels, "toxic", options.sample), options)
+    sample = labelled_sample(docs, labels, "toxic", options.sample)
+    return ToxicityModel(*fit_in_task(sample, partial(fit, options=options)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,16 +146,16 @@ class SubwordBags:
         vocabulary = pa.concat_arrays(vocabularies).dictionary_encode()
         self._words = vocabulary.indices.to_numpy()[np.concatenate(words)]
         self._text_offsets = offsets_of(np.concatenate(sizes))
-        self._subwords, self._word_offsets = subword_buckets(vocabulary.dictionary, buckets)
-        self._buckets = buckets
-        counts = np.concatenate(counts)
-        totals = group_sums(counts * np.diff(self._word_offsets)[self._words], self._text_offsets)
-        padded = (totals + PADDING_SUBWORDS).astype(np.float32)
-        self._shares = counts / np.repeat(padded, np.diff(self._text_offsets))
+        self._blocks = list(subword_buckets(vocabulary.dictionary, buckets))
+        self._buckets, self._shares = buckets, np.concatenate(counts)
+        # While the shares are still counts, this "average" is each text's number of subwords.
+        padded = self.average(np.ones(buckets, np.float32)) + PADDING_SUBWORDS
+        self._shares /= np.repeat(padded, np.diff(self._text_offsets))
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value per bucket."""
-        by_word = group_sums(by_bucket[self._subwords], self._word_offsets)
+        sums = [group_sums(by_bucket[subwords], cuts) for subwords, cuts in self._blocks]
+        by_word = np.concatenate([by_bucket[:0], *sums])
         return group_sums(by_word[self._words] * self._shares, self._text_offsets)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
@@ -171,17 +174,17 @@ class SubwordBags:
         return error * standard_error + 1.5 * squares / np.maximum(sums, 1e-12)
 
     def _sum_by_bucket(self, by_entry: np.ndarray) -> np.ndarray:
-        by_word = np.zeros(len(self._word_offsets) - 1, np.float32)
-        by_bucket = np.zeros(self._buckets, np.float32)
+        firsts = offsets_of([len(cuts) - 1 for _, cuts in self._blocks])
+        by_word, by_bucket = np.zeros(firsts[-1], np.float32), np.zeros(self._buckets, np.float32)
         np.add.at(by_word, self._words, by_entry)
-        np.add.at(by_bucket, self._subwords, np.repeat(by_word, np.diff(self._word_offsets)))
+        for (subwords, cuts), values in zip(self._blocks, np.split(by_word, firsts[1:])):
+            np.add.at(by_bucket, subwords, np.repeat(values, np.diff(cuts)))
         return by_bucket
 
 
-def subword_buckets(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word and of the n-grams of ``<word>``, and the offsets that cut them."""
-    found, counts = [np.zeros(0, np.int32)], [np.zeros(0, int)]
-    for some in chunks(words.cast(pa.string()), 16 << 20):
+def subword_buckets(words: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the buckets of each word and of the n-grams of ``<word>``, with offsets."""
+    for some in chunks(words.cast(pa.string())):
         marked = pc.binary_join_element_wise("<", some, ">", "")
         sizes = pc.utf8_length(marked).to_numpy()
         points = np.frombuffer(utf8(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
@@ -195,9 +198,8 @@ def subword_buckets(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
                 hashes.append(rolled)
                 fits.append(room >= length)
         fits = np.column_stack(fits)
-        found.append((np.column_stack(hashes)[fits] % buckets).astype(np.int32))
-        counts.append(group_sums(fits.sum(axis=1), offsets_of(sizes)))
-    return np.concatenate(found), offsets_of(np.concatenate(counts))
+        found = (np.column_stack(hashes)[fits] % buckets).astype(np.int32)
+        yield found, offsets_of(fits.sum(axis=1))[offsets_of(sizes)]
 
 
 class _Adam:

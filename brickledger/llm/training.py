@@ -1,5 +1,8 @@
-"""Drawing the bounded sample of labelled texts on which a classifier is fitted."""
+"""Fitting a classifier, in one task, on a bounded sample of labelled texts."""
 
+import pickle
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,7 +30,24 @@ class Sample(NamedTuple):
     labels: np.ndarray
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: SampleBound) -> Sample:
+def fit_in_task(sample: DataFrame, fit: Callable[[Sample], tuple]) -> tuple:
+    """The parameters that ``fit`` finds for a ``labelled_sample``. No text leaves the executors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            rows = pa.concat_batches(gathered).sort_by("turn")
+            gathered.clear()
+            parameters = tuple(fit(Sample(rows["text"], rows["label"].to_numpy())))
+            yield pa.record_batch({"parameters": [zlib.compress(pickle.dumps(parameters), 1)]})
+
+    if fitted := sample.coalesce(1).mapInArrow(run, "parameters binary").collect():
+        return pickle.loads(zlib.decompress(fitted[0].parameters))
+    return fit(Sample(pa.array([], pa.string()), np.zeros(0, int)))
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, column: str, bound: SampleBound
+) -> DataFrame:
     """The first labelled documents in the order of a hash, as many as the ``bound`` allows.
 
     ``labels`` has ``doc_id`` and the label ``column``. A null id or label is no label, and of
@@ -50,6 +70,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: Samp
     )
     sizes = rows.select("turn", F.octet_length("text")).orderBy("turn").limit(bound.rows).toArrow()
     turns = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= bound.text_bytes]
-    is_within = F.col("turn") <= int(turns[-1]) if len(turns) else F.lit(False)
-    sample = rows.where(is_within).toArrow().sort_by("turn")
-    return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return rows.where(F.col("turn") <= int(turns[-1]) if len(turns) else F.lit(False))

@@ -43,7 +43,7 @@ def test_unseen_misspellings_are_toxic_and_clean_rows_keep_their_columns(spark):
 def test_toxicity_is_the_softmax_of_the_mean_embedding():
     draw = np.random.default_rng(1)
     model = toxicity.ToxicityModel(*(draw.normal(size=s) for s in [(64, 4), (4, 2), 2]))
-    subwords, _ = toxicity.subword_buckets(pa.array(["añb", "c", "añb"]), 64)
+    [(subwords, _)] = toxicity.subword_buckets(pa.array(["añb", "c", "añb"]), 64)
     assert len(subwords) == 7 + 2 + 7
     mean = model.embeddings[subwords].sum(axis=0) / (len(subwords) + toxicity.PADDING_SUBWORDS)
     odds = np.exp(mean @ model.weights + model.bias)
@@ -79,10 +79,13 @@ def test_odd_rows_are_learned_from_and_scored(spark, column):
 
 
 def test_sample_keeps_its_bounds_in_any_partitioning(spark):
+    def drawn(corpus, **bound):
+        sample = training.labelled_sample(corpus, marks, "toxic", training.SampleBound(**bound))
+        return training.Sample(*training.fit_in_task(sample, tuple))
+
     docs, marks = labelled_corpus(spark)
-    by_rows = training.labelled_sample(docs, marks, "toxic", training.SampleBound(rows=30))
-    bound = training.SampleBound(rows=30, text_bytes=5000)
-    by_bytes = training.labelled_sample(docs.union(docs).repartition(7), marks, "toxic", bound)
+    by_rows = drawn(docs, rows=30)
+    by_bytes = drawn(docs.union(docs).repartition(7), rows=30, text_bytes=5000)
     assert len(by_rows.texts) == 30
     assert 4000 < len("".join(by_bytes.texts.to_pylist()).encode()) <= 5000
     assert by_bytes.texts == by_rows.texts[: len(by_bytes.texts)]
