@@ -43,3 +43,13 @@ def split_by_bitmap(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Data
     tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_set = F.getbit(F.zeroifnull("_bits"), bit) == 1
     return tuple(tested.where(side).select(*rows.columns) for side in (is_set, ~is_set))
+
+
+def join_distinct(rows: DataFrame, figures: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join one row for each value of ``keys``, nulls included, to its figures.
+
+    With one string for a key, the removal of repeated rows and the join share a shuffle.
+    """
+    key = F.to_json(F.struct(*keys))
+    distinct = rows.withColumn("_key", key).dropDuplicates(["_key"])
+    return distinct.join(figures.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickledger.llm.arrays import derive, owners, ranges, scramble
-from brickledger.llm.corpus import DOCUMENT, document_key, keyed_rows, whole_text
+from brickledger.llm.corpus import DOCUMENT, document_key, join_distinct, keyed_rows, whole_text
 from brickledger.operators.joins import join_on
 from brickledger.operators.layout import computed_once, shuffle_partitions
 from brickledger.operators.running import sum_before, with_running
@@ -80,7 +80,7 @@ class Mix:
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each ``shard`` and ``slot`` with its ``source`` and ``words``."""
         texts = docs.select(*document_key(), _source(), whole_text().alias("text"))
-        placed = join_on(self.placed, texts.dropDuplicates(_ENTRY), _ENTRY, "inner")
+        placed = join_distinct(texts, self.placed, _ENTRY, "inner")
         split = computed_once(placed, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
         block_start = F.col("block") * self.block_words - F.col("offset")
         first = F.greatest(block_start, F.lit(0))
@@ -110,10 +110,7 @@ class Mix:
         )
         drawn = join_on(drawn, self.placed.select(*_ENTRY, "size"), _ENTRY, "inner")
         rows = keyed_rows(docs).withColumn("source", F.col("row.source").cast("string"))
-        # One struct as the key lets the removal of repeated rows and the join share a shuffle.
-        entry = F.struct(*_ENTRY).alias("entry")
-        distinct = rows.select(entry, "row").dropDuplicates(["entry"])
-        joined = distinct.join(drawn.select(entry, "taken", "parts", "size"), "entry")
+        joined = join_distinct(rows, drawn, _ENTRY, "inner")
         is_cut = F.col("taken") < F.col("size")
         spaced_words = F.regexp_extract_all("row.text", F.lit(_WORD + _SPACES), 0)
         parts = F.transform("parts", lambda at: F.slice("words", at.first_word + 1, at.n_words))

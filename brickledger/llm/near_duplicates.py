@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickledger.llm.arrays import as_lists, offsets_of
-from brickledger.llm.corpus import DOCUMENT, document_key, keyed_rows, split_by_bitmap, whole_text
+from brickledger.llm.corpus import (
+    DOCUMENT,
+    document_key,
+    join_distinct,
+    keyed_rows,
+    split_by_bitmap,
+    whole_text,
+)
 from brickledger.llm.darts import band_keys, shingle_counts, signatures, unit_strips
 from brickledger.llm.overlap import similar_components
 from brickledger.llm.words import chunks
@@ -91,7 +98,7 @@ def drop_near_duplicates(
     """One row, with all its columns, of the document that each class keeps."""
     contested = staged(near_duplicate_classes(docs, options).where("class_size > 1 OR n_rows > 1"))
     maybe_contested, alone = split_by_bitmap(keyed_rows(docs), contested)
-    judged = _join_distinct(maybe_contested, contested, "left")
+    judged = join_distinct(maybe_contested, contested, DOCUMENT, "left")
     return judged.where("keep IS NOT FALSE").select("row.*").union(alone.select("row.*"))
 
 
@@ -123,13 +130,7 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = staged(nodes.select(*DOCUMENT, "node"))
     texts, _ = split_by_bitmap(docs.select(*document_key(), whole_text().alias("text")), wanted)
-    return _join_distinct(texts, wanted, "inner").select("node", "text")
-
-
-def _join_distinct(rows: DataFrame, figures: DataFrame, how: str) -> DataFrame:
-    """One row of each document with its figures. One struct as the key makes that one shuffle."""
-    rows, figures = (side.withColumn("document", F.struct(*DOCUMENT)) for side in (rows, figures))
-    return rows.dropDuplicates(["document"]).join(figures.drop(*DOCUMENT), "document", how)
+    return join_distinct(texts, wanted, DOCUMENT, "inner").select("node", "text")
 
 
 def _without_loners(

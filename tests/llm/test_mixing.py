@@ -8,6 +8,7 @@ from brickledger.llm import mixing, queries
 from brickledger.llm.mixing import MixOptions
 from tests.llm.support import documents, odd_rows
 from tests.support.compare import assert_same_rows, read_table
+from tests.support.sessions import final_plan
 
 SMALL = MixOptions(block_words=8, shard_blocks=5)
 WEIGHTS = {"hot": 1, "tiny": 5, None: 2, "unwanted": 0}
@@ -58,6 +59,7 @@ def test_blocks_documents_and_counts_describe_one_mix_on_target(spark, as_if_lar
 
     mixed = mix.documents(docs)
     assert mixed.columns == docs.columns
+    assert final_plan(mixed).count("Exchange hashpartitioning(_key") == 2
     assert Counter(word for row in mixed.collect() for word in row.text.split()) == words
 
 
