@@ -22,6 +22,7 @@ URL_SETTING = "spark.brickledger.jdbc.url"
 # to which it is binned. That bounds the counts that the database returns.
 _SPLIT_COLUMNS = (("longitude", 100, 180), ("square", 1, 20_000), ("maintenance_year", 1, 3000))
 
+_ALL_ROWS = "1 = 1"
 _LOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
 
@@ -65,10 +66,14 @@ def read_table(spark: SparkSession, database: Database, table: str) -> DataFrame
 
     Spark sends a filter on the result, and its choice of columns, on to the database.
     """
-    shares = _divide(spark, database, table, "1 = 1", _SPLIT_COLUMNS, database.connections)
-    reader = spark.read.option("fetchsize", BATCH_ROWS)
-    rows = reader.jdbc(database.url, table, predicates=shares, properties=dict(database.options))
-    return rows.coalesce(database.connections)
+    sizes = _divide(spark, database, table, _ALL_ROWS, _SPLIT_COLUMNS, database.connections)
+    shares = [[] for _ in range(database.connections)]
+    for condition in sorted(sizes, key=sizes.get, reverse=True):
+        min(shares, key=lambda share: sum(map(sizes.get, share))).append(condition)
+    predicates = [" OR ".join(share) for share in shares if share] or [_ALL_ROWS]
+    return spark.read.option("fetchsize", BATCH_ROWS).jdbc(
+        database.url, table, predicates=predicates, properties=dict(database.options)
+    )
 
 
 def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
@@ -113,14 +118,14 @@ def _count_rows(
 
 def _divide(
     spark: SparkSession, database: Database, table: str, rows: str, columns: Sequence, parts: int
-) -> list[str]:
-    """Conditions that divide those for which ``rows`` holds into about ``parts`` equal shares.
+) -> dict[str, int]:
+    """Conditions, with their counts, that divide the ``rows`` into about ``parts`` equal shares.
 
     The database counts them by bins of the first column. A bin that holds several shares, such as
     one crowded place or all the nulls, is divided again by the next column.
     """
     if parts < 2 or not columns:
-        return [rows]
+        return {}
     (name, per_unit, limit), *further = columns
     dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
     value, beyond = dialect.quoteIdentifier(name), per_unit * limit + 1
@@ -133,8 +138,10 @@ def _divide(
     share = sum(counts.values()) / parts
     middles = {at: end - counts[at] / 2 for at, end in zip(counts, accumulate(counts.values()))}
     runs = groupby(counts, lambda at: (middles[at] // share, counts[at] > 1.5 * share))
-    firsts, conditions = [next(run) for _, run in runs], []
-    for first, (start, end) in zip(firsts, pairwise([-beyond, *firsts[1:], beyond + 1])):
+    runs, sizes = [list(run) for _, run in runs], {}
+    starts = [-beyond, *(run[0] for run in runs[1:]), beyond + 1]
+    for run, (start, end) in zip(runs, pairwise(starts)):
         within = f"{rows} AND {bin_of} BETWEEN {start} AND {end - 1}"
-        conditions += _divide(spark, database, table, within, further, round(counts[first] / share))
-    return conditions or [rows]
+        finer = _divide(spark, database, table, within, further, round(counts[run[0]] / share))
+        sizes |= finer or {within: sum(map(counts.get, run))}
+    return sizes
