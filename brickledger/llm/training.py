@@ -1,6 +1,8 @@
 """Fitting a classifier, in one task, on a bounded sample of labelled texts."""
 
+import ctypes
 import pickle
+import platform
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,10 +37,9 @@ def fit_in_task(sample: DataFrame, fit: Callable[[Sample], tuple]) -> tuple:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if gathered := list(batches):
-            rows = pa.concat_batches(gathered).sort_by("turn")
-            gathered.clear()
-            parameters = tuple(fit(Sample(rows["text"], rows["label"].to_numpy())))
-            yield pa.record_batch({"parameters": [zlib.compress(pickle.dumps(parameters), 1)]})
+            packed = zlib.compress(pickle.dumps(tuple(fit(_drained(gathered)))), 1)
+            _release_memory()
+            yield pa.record_batch({"parameters": [packed]})
 
     if fitted := sample.coalesce(1).mapInArrow(run, "parameters binary").collect():
         return pickle.loads(zlib.decompress(fitted[0].parameters))
@@ -71,3 +72,17 @@ def labelled_sample(
     sizes = rows.select("turn", F.octet_length("text")).orderBy("turn").limit(bound.rows).toArrow()
     turns = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= bound.text_bytes]
     return rows.where(F.col("turn") <= int(turns[-1]) if len(turns) else F.lit(False))
+
+
+def _drained(batches: list[pa.RecordBatch]) -> Sample:
+    rows = pa.concat_batches(batches).sort_by("turn")
+    batches.clear()
+    _release_memory()
+    return Sample(rows["text"], rows["label"].to_numpy())
+
+
+def _release_memory() -> None:
+    """Spark reuses a worker, whose allocators would hold on to a fit's hundreds of megabytes."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
