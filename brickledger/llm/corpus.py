@@ -31,13 +31,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
-def split_by_bitmap(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keyed ``rows`` that may be among the ``wanted`` documents, and those that are not.
+def split_by_bitmap(
+    rows: DataFrame, wanted: DataFrame, keys: list[str] = DOCUMENT
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``keys`` may be among the ``wanted`` ones, and those whose are not.
 
     A broadcast bitmap of fixed size decides, so only the first part has to be shuffled for an exact
-    join. Past tens of millions of wanted documents the bitmap fills up, and that part is all rows.
+    join. Past tens of millions of wanted keys the bitmap fills up, and that part is all rows.
     """
-    word, bit = F.pmod(F.xxhash64(*DOCUMENT), _BITMAP_WORDS), F.pmod(F.hash(*DOCUMENT), 64)
+    word, bit = F.pmod(F.xxhash64(*keys), _BITMAP_WORDS), F.pmod(F.hash(*keys), 64)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")

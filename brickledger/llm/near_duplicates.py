@@ -124,7 +124,9 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` and its ``size``, once for each ``bucket`` that it shares with another."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     counts = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return attach(members, counts.where("bucket_size > 1"), ["bucket"], "inner", "bucket_size")
+    shared = Lookup(counts.where("bucket_size > 1"), "bucket_size")
+    maybe_sharing, _ = split_by_bitmap(members, shared.figures, ["bucket"])
+    return shared.attach_to(maybe_sharing, ["bucket"], "inner")
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
