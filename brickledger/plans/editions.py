@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from brickledger.functions.calendar import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day, utc_month
 from brickledger.functions.text import names_where
 from brickledger.operators.changes import CHANGE_ORDER, clean_changes, latest_changes
-from brickledger.operators.cleaning import finite_doubles
-from brickledger.operators.grouping import checksum, count_by, row_count, sums
-from brickledger.operators.joins import attach
+from brickledger.operators.cleaning import clean, finite_doubles
+from brickledger.operators.grouping import checksum, count_by, row_count, row_hash, sums
+from brickledger.operators.joins import Lookup, attach, split_by_bitmap
 from brickledger.operators.running import min_after, sum_before, with_running
 from brickledger.plans.reports import clean_houses
 from brickledger.schema import COLUMNS
@@ -76,6 +76,29 @@ def reconcile(table: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+def differing_rows(table: DataFrame, source: DataFrame) -> DataFrame:
+    """Each distinct row that a table and its source hold unequally often, with both counts.
+
+    A changed row comes twice, once as each side has it. The sides are compared by digests of 128
+    bits, so only the rows that differ are shuffled whole.
+    """
+    digests = {name: row_hash(COLUMNS, name) for name in ("digest_a", "digest_b")}
+    both = (
+        table.select(*COLUMNS, F.lit(True).alias("in_table"))
+        .unionByName(source.select(*COLUMNS, F.lit(False).alias("in_table")))
+        .withColumns(digests)
+    )
+    counts = both.groupBy(*digests).agg(
+        F.count_if("in_table").alias("table_rows"),
+        F.count_if(~F.col("in_table")).alias("source_rows"),
+        row_count(),
+    )
+    unequal = Lookup(counts.where("table_rows <> source_rows"), "row_count")
+    suspects, _ = split_by_bitmap(both, unequal.figures, list(digests))
+    differing = unequal.attach_to(suspects, list(digests), "inner")
+    return differing.select(*COLUMNS, "table_rows", "source_rows").distinct()
+
+
 def versions_over_time(feed: DataFrame) -> DataFrame:
     """One row per change that is not a delete, with the period in which it held.
 
@@ -163,6 +186,16 @@ def reconcile_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(stored, clean_houses(spark, data_dir))
 
 
+def resent_region_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regions of the stored table hold exactly the rows that they sent again."""
+    return reconcile(*_stored_and_resent(spark, data_dir))
+
+
+def resent_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that were lost, repeated or altered between the resent source and the table."""
+    return differing_rows(*_stored_and_resent(spark, data_dir))
+
+
 def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's building count as it stood at the end of every month of the change feed."""
     stored = datasets.stored_houses(spark, data_dir)
@@ -172,3 +205,8 @@ def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many corrections arrive late, twice or out of order, by day."""
     return measure_lateness(datasets.register_changes(spark, data_dir))
+
+
+def _stored_and_resent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    stored = finite_doubles(datasets.stored_houses(spark, data_dir))
+    return stored, clean(datasets.resent_rows(spark, data_dir))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import valid_year
 from brickledger.functions.geo import is_located
+from brickledger.operators.cleaning import clean
 from brickledger.operators.components import connected_components, named_groups
 from brickledger.operators.grouping import row_count
 from brickledger.operators.joins import attach
@@ -37,6 +38,7 @@ from brickledger.plans.addresses import (
     with_usual_places,
 )
 from brickledger.plans.reports import clean_houses
+from brickledger.sources import datasets
 from brickledger.workspace import staged
 
 # About 55 metres from north to south.
@@ -90,6 +92,9 @@ RULES = (
 # What two candidates are compared on. The id comes first, so that the least id leads.
 _EVIDENCE = ("house_id", "north", "east", "size", "year", "street_kind", "block")
 
+# Put before ids to keep two inputs apart. The register's is the lesser, so its ids name the groups.
+_REGISTERED, _FILED = "0", "1"
+
 
 def match_buildings(
     houses: DataFrame,
@@ -118,6 +123,39 @@ def match_buildings(
     return buildings.join(sides.groupBy("house_id").agg(rules), "house_id")
 
 
+def link_entries(register: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per id of ``entries``, with the ``building_id`` under which it belongs.
+
+    Its ``status`` is ``registered`` if it matches an id of the register, ``repeated`` if it matches
+    only a lesser id of the entries, and else ``new``. Having the same id as a registered building
+    is no evidence. ``matched_on`` is null without a match, and entries without an id are left out.
+    """
+
+    def marked(houses: DataFrame, mark: str) -> DataFrame:
+        return houses.withColumn("house_id", F.concat(F.lit(mark), "house_id"))
+
+    filed = marked(entries, _FILED)
+    matches = match_buildings(marked(register, _REGISTERED).unionByName(filed))
+    building = F.coalesce("building_id", "house_id")
+    status = (
+        F.when(building.startswith(_REGISTERED), "registered")
+        .when(building != F.col("house_id"), "repeated")
+        .otherwise("new")
+    )
+    ids = filed.select("house_id").dropna().distinct()
+    return ids.join(matches, "house_id", "left").select(
+        F.substr("house_id", F.lit(2)).alias("house_id"),
+        status.alias("status"),
+        F.substr(building, F.lit(2)).alias("building_id"),
+        "matched_on",
+    )
+
+
+def link_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which newly filed entries describe a building that is registered already, and which one."""
+    return link_entries(clean_houses(spark, data_dir), clean(datasets.new_entries(spark, data_dir)))
+
+
 def fuzzy_building_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that stand for one building, with the evidence, for a person to confirm."""
     return match_buildings(clean_houses(spark, data_dir))

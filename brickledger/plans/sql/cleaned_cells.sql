@@ -1,8 +1,10 @@
--- The rows of the register and of the change feed with typed cells, beside the raw ones.
+-- The register, the change feed and the resent rows with typed cells, beside the raw ones.
 WITH raw_rows AS (
     SELECT 'register' AS origin, * FROM register_rows
     UNION ALL BY NAME
     SELECT 'feed' AS origin, * FROM register_changes
+    UNION ALL BY NAME
+    SELECT 'resent' AS origin, * FROM resent_rows
 ), rules AS (
     SELECT *, raw_rows AS raw,
            replace(replace(square, ' ', ''), ',', '.') AS plain_square,

@@ -1,4 +1,4 @@
-"""The five Parquet tables of a data folder. Fixed schemas save Spark a job to infer them."""
+"""The Parquet tables of a data folder. Fixed schemas save Spark a job to infer them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -61,3 +61,13 @@ def stored_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of corrections to the stored table. Rows with the same ``change_id`` are copies."""
     return spark.read.schema(CHANGE_SCHEMA).parquet(table_path(data_dir, "register_changes"))
+
+
+def new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw entries filed under new ids, many of which describe a building that is registered."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "new_entries"))
+
+
+def resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw source of the stored table, as the regions sent it again for a check."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "resent_rows"))

@@ -99,6 +99,8 @@ def write_data_folder(folder: Path, rows: int, seed: int = 7) -> str:
         "export_lines": (datasets.LINE_SCHEMA, _lines(draw, rows // 2)),
         "stored_houses": (HOUSE_SCHEMA, stored),
         "register_changes": (datasets.CHANGE_SCHEMA, _changes(draw, rows // 3)),
+        "new_entries": (RAW_SCHEMA, _with_repeats(draw, [raw_row(draw) for _ in range(rows // 6)])),
+        "resent_rows": (RAW_SCHEMA, _with_repeats(draw, register[len(register) // 2 :])),
     }
     for name, (schema, content) in tables.items():
         table = pa.Table.from_pylist(content, to_arrow_schema(schema))

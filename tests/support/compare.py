@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from brickledger.crosscheck import expected_sql
 
-TABLES = ("register_rows", "export_lines", "stored_houses", "register_changes")
+TABLES = ("register_rows", "export_lines", "stored_houses", "register_changes", "resent_rows")
 
 
 def read_table(data_dir, name) -> pa.Table:

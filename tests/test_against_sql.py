@@ -35,6 +35,8 @@ QUERIES = [
     editions.late_change_report,
     editions.month_end_stock,
     editions.reconcile_regions,
+    editions.resent_region_check,
+    editions.resent_row_differences,
     maps.map_grid_density,
     names.namesake_localities,
     names.unify_region_spellings,

@@ -11,7 +11,7 @@ from brickledger.operators import components
 from brickledger.plans import addresses, maps, matching
 from brickledger.plans.reports import clean_houses
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, expected
+from tests.support.compare import assert_same_rows, expected, read_table
 from tests.support.frames import houses, ids
 
 MIRA_5 = (None, "Озерск", "улица", "Мира", "5", None, None)
@@ -209,6 +209,45 @@ def test_match_groups_are_consistent(spark, data_dir):
         assert least == min(members) and size == len(members) == len(set(members)) > 1
 
 
+def test_entries_are_registered_repeated_or_new(spark):
+    def entry(house_id, address):
+        figures = {"latitude": 55.0, "longitude": 37.0, "square": 1000.0, "maintenance_year": 1970}
+        return {"house_id": house_id, "full_address": f"г. Тула, {address}"} | figures
+
+    register = houses(spark, entry("9", "ул. Парковая, д. 5"), entry("5", "ул. Мира, д. 1"))
+    entries = houses(
+        spark,
+        *[entry("1", "ул. Парковя, д. 5")] * 2,
+        entry("2", "пер. Парковая, д. 5"),
+        entry("3", "ул. Лесная, д. 2"),
+        entry("4", "улица Лесная, дом 2"),
+        entry("5", "ул. Парковая, д. 5а"),
+        entry(None, "ул. Мира, д. 1"),
+    )
+    assert_same_rows(
+        matching.link_entries(register, entries).drop("matched_on"),
+        [
+            ("1", "registered", "9"),
+            ("2", "new", "2"),
+            ("3", "new", "3"),
+            ("4", "repeated", "3"),
+            ("5", "new", "5"),
+        ],
+    )
+
+
+def test_every_new_id_is_linked_once_and_to_a_building_that_exists(spark, data_dir):
+    def ids_of(table):
+        cleaned = expected("clean_houses", data_dir, register_rows=read_table(data_dir, table))
+        return set(cleaned["house_id"].drop_null().to_pylist())
+
+    links = matching.link_new_entries(spark, data_dir).collect()
+    assert sorted(link.house_id for link in links) == sorted(ids_of("new_entries"))
+    new = {link.house_id for link in links if link.status == "new"}
+    buildings = {"registered": ids_of("register_rows"), "repeated": new, "new": new}
+    assert all(link.building_id in buildings[link.status] for link in links)
+
+
 def flooded_areas(data_dir):
     cells = defaultdict(list)
     for row in expected("clean_houses", data_dir).to_pylist():
