@@ -8,8 +8,6 @@ from brickledger.sources.datasets import table_path
 # The columns that identify a document in the narrow tables that stand in for the corpus.
 DOCUMENT = ["doc_id", "text_hash"]
 
-_BITMAP_WORDS = 1 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
@@ -31,22 +29,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
-def split_by_bitmap(
-    rows: DataFrame, wanted: DataFrame, keys: list[str] = DOCUMENT
-) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` whose ``keys`` may be among the ``wanted`` ones, and those whose are not.
-
-    A broadcast bitmap of fixed size decides, so only the first part has to be shuffled for an exact
-    join. Past tens of millions of wanted keys the bitmap fills up, and that part is all rows.
-    """
-    word, bit = F.pmod(F.xxhash64(*keys), _BITMAP_WORDS), F.pmod(F.hash(*keys), 64)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_set = F.getbit(F.zeroifnull("_bits"), bit) == 1
-    return tuple(tested.where(side).select(*rows.columns) for side in (is_set, ~is_set))
-
-
 def join_distinct(rows: DataFrame, figures: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join one row for each value of ``keys``, nulls included, to its figures.
 

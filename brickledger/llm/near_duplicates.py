@@ -23,19 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickledger.llm.arrays import as_lists, offsets_of
-from brickledger.llm.corpus import (
-    DOCUMENT,
-    document_key,
-    join_distinct,
-    keyed_rows,
-    split_by_bitmap,
-    whole_text,
-)
+from brickledger.llm.corpus import DOCUMENT, document_key, join_distinct, keyed_rows, whole_text
 from brickledger.llm.darts import band_keys, shingle_counts, signatures, unit_strips
 from brickledger.llm.overlap import similar_components
 from brickledger.llm.words import chunks
 from brickledger.operators.components import connected_components
-from brickledger.operators.joins import Lookup, attach
+from brickledger.operators.joins import Lookup, attach, split_by_bitmap
 from brickledger.operators.running import sum_before, with_running
 from brickledger.workspace import staged
 
@@ -97,7 +90,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of the document that each class keeps."""
     contested = staged(near_duplicate_classes(docs, options).where("class_size > 1 OR n_rows > 1"))
-    maybe_contested, alone = split_by_bitmap(keyed_rows(docs), contested)
+    maybe_contested, alone = split_by_bitmap(keyed_rows(docs), contested, DOCUMENT)
     judged = join_distinct(maybe_contested, contested, DOCUMENT, "left")
     return judged.where("keep IS NOT FALSE").select("row.*").union(alone.select("row.*"))
 
@@ -131,8 +124,9 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = staged(nodes.select(*DOCUMENT, "node"))
-    texts, _ = split_by_bitmap(docs.select(*document_key(), whole_text().alias("text")), wanted)
-    return join_distinct(texts, wanted, DOCUMENT, "inner").select("node", "text")
+    texts = docs.select(*document_key(), whole_text().alias("text"))
+    maybe_wanted, _ = split_by_bitmap(texts, wanted, DOCUMENT)
+    return join_distinct(maybe_wanted, wanted, DOCUMENT, "inner").select("node", "text")
 
 
 def _without_loners(
