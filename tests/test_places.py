@@ -11,7 +11,7 @@ from brickledger.operators import components
 from brickledger.plans import addresses, maps, matching
 from brickledger.plans.reports import clean_houses
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, expected, read_table
+from tests.support.compare import assert_same_rows, expected, read_table, run_sql
 from tests.support.frames import houses, ids
 
 MIRA_5 = (None, "Озерск", "улица", "Мира", "5", None, None)
@@ -236,10 +236,13 @@ def test_entries_are_registered_repeated_or_new(spark):
     )
 
 
+def cleaned(data_dir, table):
+    return expected("clean_houses", data_dir, register_rows=read_table(data_dir, table))
+
+
 def test_every_new_id_is_linked_once_and_to_a_building_that_exists(spark, data_dir):
     def ids_of(table):
-        cleaned = expected("clean_houses", data_dir, register_rows=read_table(data_dir, table))
-        return set(cleaned["house_id"].drop_null().to_pylist())
+        return set(cleaned(data_dir, table)["house_id"].drop_null().to_pylist())
 
     links = matching.link_new_entries(spark, data_dir).collect()
     assert sorted(link.house_id for link in links) == sorted(ids_of("new_entries"))
@@ -248,6 +251,38 @@ def test_every_new_id_is_linked_once_and_to_a_building_that_exists(spark, data_d
     assert all(link.building_id in buildings[link.status] for link in links)
 
 
+# Each entry against all buildings around it: has one its house number, and its figures as well?
+# A building without a point may stand anywhere in its locality.
+ALL_PAIRS_SQL = r"""
+WITH numbered AS (
+    SELECT *, lower(coalesce(full_address, address)) AS written,
+           regexp_replace(regexp_extract(written, '[ ,]д\.? *(\d[^,]*)', 1),
+                          '[^\pL\d/]', '', 'g') AS number
+    FROM (SELECT *, true AS is_entry FROM entries UNION ALL SELECT *, false FROM register)
+    WHERE house_id IS NOT NULL AND number <> ''
+)
+SELECT a.house_id, bool_or(a.number = b.number) AS has_namesake,
+       bool_or(a.number = b.number AND abs(a.square - b.square) <= 0.08 * b.square
+               AND a.maintenance_year = b.maintenance_year) AS has_twin
+FROM numbered a JOIN numbered b
+    ON coalesce(abs(a.latitude - b.latitude) < 0.001 AND abs(a.longitude - b.longitude) < 0.002,
+                a.locality_name = b.locality_name)
+WHERE a.is_entry AND NOT b.is_entry
+GROUP BY ALL
+"""
+
+
+def test_new_entries_are_linked_as_by_comparing_all_pairs(spark, ordinary_dir):
+    tables = {"entries": "new_entries", "register": "register_rows"}
+    sides = {side: cleaned(ordinary_dir, table) for side, table in tables.items()}
+    compared = run_sql(ALL_PAIRS_SQL, ordinary_dir, **sides).to_pylist()
+    linked = set(ids(matching.link_new_entries(spark, ordinary_dir).where("status = 'registered'")))
+    twins = {row["house_id"] for row in compared if row["has_twin"]}
+    strangers = {row["house_id"] for row in compared if not row["has_namesake"]}
+    assert len(twins) > 100 and len(twins & linked) >= 0.95 * len(twins)
+    assert len(strangers) > 30 and len(strangers & linked) <= 0.05 * len(strangers)
+
+
 def flooded_areas(data_dir):
     cells = defaultdict(list)
     for row in expected("clean_houses", data_dir).to_pylist():
