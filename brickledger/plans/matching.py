@@ -15,13 +15,15 @@ Candidates come from grouping. Close entries share a cell in one of ``d + 1`` gr
 measures, each shifted by a fraction of a cell (Chan, "Approximate nearest neighbor queries
 revisited", 1998), so each way of agreeing becomes a few signatures per entry. Cells are wider than
 the tolerance, so each entry is then verified against its signature's leader, and those that fail
-choose a new leader among themselves. No pairs are formed, however many entries crowd one spot.
+choose a new leader among themselves. A leader and its followers are a star, within which no pairs
+are formed, however many entries crowd one spot. Where a signature has several stars, their entries
+are compared with those of its other stars, in tiles of bounded size, so that no link is missed.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickledger.functions.calendar import valid_year
@@ -92,6 +94,9 @@ RULES = (
 # What two candidates are compared on. The id comes first, so that the least id leads.
 _EVIDENCE = ("house_id", "north", "east", "size", "year", "street_kind", "block")
 
+# About this many entries of one star meet as many of another at a time. It only divides the work.
+_TILE_ENTRIES = 512
+
 # Put before ids to keep two inputs apart. The register's is the lesser, so its ids name the groups.
 _REGISTERED, _FILED = "0", "1"
 
@@ -113,7 +118,9 @@ def match_buildings(
         (F.min(id_hash) != F.max(id_hash)).alias("is_shared"), row_count()
     )
     members = attach(signed, shared.where("is_shared"), ["signature"], "semi", "row_count")
-    matches = _confirmed_matches(staged(members))
+    followers = _with_leaders(staged(members))
+    within_stars = followers.select("entry.house_id", "leader_id", "rule")
+    matches = within_stars.where("house_id <> leader_id").union(_matches_across_stars(followers))
 
     links = matches.select("house_id", "leader_id").distinct()
     groups = named_groups(connected_components(links, stars=True))
@@ -196,19 +203,73 @@ def _signed(entries: DataFrame) -> DataFrame:
     return named.select(entry, F.inline(signatures)).where(F.isnotnull("signature"))
 
 
-def _confirmed_matches(members: DataFrame) -> DataFrame:
-    """Each ``house_id`` with a ``leader_id`` that it agrees with, and the ``rule`` by which."""
+def _agree(entry: Column, other: Column) -> Column:
+    """Whether two entries agree by the row's ``rule``."""
+    verdicts = [F.when(F.col("rule") == own.name, own.is_confirmed(entry, other)) for own in RULES]
+    return F.coalesce(*verdicts)
+
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Every member with the ``leader_id`` of its star: its own id, or one that it agrees with."""
     entry, leader = F.col("entry"), F.col("leader")
-    verdicts = [F.when(F.col("rule") == own.name, own.is_confirmed(entry, leader)) for own in RULES]
-    confirmed = []
-    while not confirmed or not members.isEmpty():
+    follows = _agree(entry, leader) | (leader.house_id == F.col("last_id"))
+    settled = []
+    while not settled or not members.isEmpty():
         groups = members.groupBy("signature").agg(
             F.min(entry).alias("leader"), F.max(entry.house_id).alias("last_id"), row_count()
         )
-        contested = groups.where("leader.house_id <> last_id")
-        led = attach(members, contested, ["signature"], "inner", "row_count")
-        judged = staged(led.withColumn("agrees", F.coalesce(*verdicts)))
-        confirmed.append(judged.where("agrees AND entry.house_id <> leader.house_id"))
-        members = judged.where("NOT agrees").select(*members.columns)
-    matches = reduce(DataFrame.union, confirmed)
-    return matches.selectExpr("entry.house_id", "leader.house_id AS leader_id", "rule")
+        led = attach(members, groups, ["signature"], "inner", "row_count")
+        judged = staged(led.withColumn("follows", follows))
+        settled.append(judged.where("follows"))
+        members = judged.where("NOT follows").select(*members.columns)
+    followers = reduce(DataFrame.union, settled)
+    return followers.select(*members.columns, leader.house_id.alias("leader_id"))
+
+
+def _matches_across_stars(followers: DataFrame) -> DataFrame:
+    """Each ``house_id`` with the ``leader_id`` of any other star that it has a match in.
+
+    Naming the star, and not each entry matched there, keeps two crowds from giving all their pairs.
+    """
+    tiled = staged(_in_tiles(followers))
+    seat, shared = F.struct("house_id", "leader_id", "evidence"), ["signature", "rule"]
+    later_tiles = F.expr("explode(sequence(star_end, signature_end - 1))")
+    earlier_tiles = F.expr("explode(sequence(0L, star_start - 1))")
+    hosts = tiled.where("star_end < signature_end").select(
+        *shared, "tile", later_tiles.alias("later_tile"), seat.alias("host")
+    )
+    visitors = tiled.where("star_start > 0").select(
+        *shared, earlier_tiles.alias("tile"), tiled.tile.alias("later_tile"), seat.alias("visitor")
+    )
+    host, visitor = F.col("host"), F.col("visitor")
+    # Spark underrates exploded rows, and a broadcast would leave all comparisons to a few tasks.
+    pairs = hosts.join(visitors.hint("merge"), [*shared, "tile", "later_tile"])
+    agreeing = pairs.where(
+        (host.house_id != visitor.house_id) & _agree(host.evidence, visitor.evidence)
+    )
+    both_ways = [
+        F.struct(one.house_id.alias("house_id"), other.leader_id.alias("leader_id"))
+        for one, other in ((host, visitor), (visitor, host))
+    ]
+    return staged(agreeing.select(F.inline(F.array(*both_ways)), "rule").distinct())
+
+
+def _in_tiles(followers: DataFrame) -> DataFrame:
+    """The entries of signatures with several stars, each in a ``tile`` of its own star.
+
+    A signature's tiles are numbered from 0 up to ``signature_end``, a star's from ``star_start`` up
+    to ``star_end``. Of a star's entries that differ only in their ids, one stands for all.
+    """
+    star, signature = ["signature", "leader_id"], Window.partitionBy("signature")
+    evidence = F.col("entry").dropFields("house_id").alias("evidence")
+    entries = followers.select(*star, "rule", "entry.house_id", evidence)
+    stars = (
+        entries.groupBy(*star)
+        .agg(F.ceil(F.count_distinct("evidence") / _TILE_ENTRIES).alias("tiles"), row_count())
+        .withColumn("star_end", F.sum("tiles").over(signature.orderBy("leader_id")))
+        .withColumn("star_start", F.col("star_end") - F.col("tiles"))
+        .withColumn("signature_end", F.sum("tiles").over(signature))
+    )
+    mixed = attach(entries, stars.where("tiles < signature_end"), star, "inner", "row_count")
+    tile = F.col("star_start") + F.pmod(F.xxhash64("evidence"), F.col("tiles"))
+    return mixed.dropDuplicates([*star, "evidence"]).withColumn("tile", tile)

@@ -155,6 +155,54 @@ def test_blocks_of_one_number_and_streets_of_one_name_stay_apart(spark):
     assert ids(matching.match_buildings(rows)) == ["lane", "lane again"]
 
 
+def on_the_map(house_id, number, north, **other):
+    """An entry without a locality, ``north`` tolerances away, which only its point can match."""
+    point = {"latitude": 55.0 + north * matching.DEGREE_TOLERANCE, "longitude": 37.0}
+    return {"house_id": house_id, "full_address": f"ул. Парковая, д. {number}"} | point | other
+
+
+def test_chain_of_matches_is_one_building_in_every_order_of_ids(spark):
+    orders = dict(enumerate(itertools.permutations("abc"), start=1))
+    chains = [
+        on_the_map(f"{number}{letter}", number, north)
+        for number, letters in orders.items()
+        for letter, north in zip(letters, (0.1, 0.9, 1.7))
+    ]
+    assert_same_rows(
+        matching.match_buildings(houses(spark, *chains)),
+        [(f"{n}{letter}", f"{n}a", 3, "point_and_block") for n in orders for letter in "abc"],
+    )
+
+
+def test_entry_is_registered_through_another_entry(spark):
+    register = houses(spark, on_the_map("9", 5, 0.1))
+    entries = houses(spark, on_the_map("2", 5, 0.9), on_the_map("1", 5, 1.7))
+    assert_same_rows(
+        matching.link_entries(register, entries),
+        [(house_id, "registered", "9", "point_and_block") for house_id in "12"],
+    )
+
+
+def test_crowded_spots_match_as_by_comparing_all_pairs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(matching, "_TILE_ENTRIES", 2)
+    draw = random.Random(3).randrange
+    spots = [(str(draw(400)), draw(1, 9), 0.3 * draw(12), 0.7 * draw(14)) for _ in range(200)]
+    spots += [(f"copy of {house_id}", *rest) for house_id, *rest in spots[:20]]
+    groups, rules = {spot[0]: {spot[0]} for spot in spots}, defaultdict(set)
+    for (a, number, *here), (b, other_number, *there) in itertools.permutations(spots, 2):
+        if a != b and number == other_number and all(abs(x - y) < 1 for x, y in zip(here, there)):
+            rules[a] |= {"point_and_area", "point_and_block"}
+            groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
+    rows = [
+        on_the_map(*spot, square=1000 * math.exp(size * matching.AREA_TOLERANCE))
+        for *spot, size in spots
+    ]
+    assert_same_rows(
+        matching.match_buildings(houses(spark, *rows)),
+        [(a, min(groups[a]), len(groups[a]), ",".join(sorted(rules[a]))) for a in rules],
+    )
+
+
 def test_planted_neighbours_do_not_match(spark, ordinary_dir):
     def planted(name, address, north=0.0, area=1.0):
         return originals.withColumns(
