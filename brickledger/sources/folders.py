@@ -7,7 +7,6 @@ as compressed come without content, whatever their size, and say why they are ``
 
 import logging
 from collections.abc import Sequence
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +21,8 @@ log = logging.getLogger(__name__)
 # The endings by which Spark's text source takes a file for compressed.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
-# With these, no file is divided and none shares its task, which is handed one line at a time.
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": 1 << 38,
-    "spark.sql.files.openCostInBytes": 1 << 38,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
-}
+# The ids of monotonically_increasing_id start at a multiple of this in every task.
+_IDS_PER_TASK = 1 << 33
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -77,16 +72,23 @@ def as_file_table(listing: DataFrame) -> DataFrame:
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``file_name`` and the ``content`` up to its first line feed, where its task stops."""
+    """Each ``file_name`` and the ``content`` up to its first line feed.
+
+    Spark has no sure way to end each task after one line, so the files are divided as in any
+    other scan, and no task reads more than one piece.
+    """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if name.startswith("fs."):
             session.conf.set(name, value)
-    for name, value in _ONE_TASK_PER_FILE.items():
-        session.conf.set(name, value)
+    # If opening a file costs as much as a whole piece, no two pieces share a task.
+    piece_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", piece_bytes)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = read_raw_lines(session, paths, b"\n").select("file_name", "split", "content")
-    return lines.mapInArrow(lambda batches: islice(batches, 1), lines.schema).where("split = 0")
+    lines = read_raw_lines(session, paths, b"\n")
+    is_first = (F.col("split") == 0) & (F.col("line_no") % _IDS_PER_TASK == 0)
+    return lines.where(is_first).select("file_name", "split", "content")
 
 
 def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes) -> DataFrame:

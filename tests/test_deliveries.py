@@ -311,6 +311,15 @@ def test_tasks_read_the_first_line_of_each_file(spark, tmp_path):
         assert_same_rows(lines.select("content"), [(b"a",), (b"b",), (b"c",)])
 
 
+def test_no_task_is_given_a_whole_file_to_find_its_first_line(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("first\n" + "more\n" * 20_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        lines = folders.first_lines(spark, [str(path)])
+        assert lines.rdd.getNumPartitions() >= path.stat().st_size / 10_000
+        assert_same_rows(lines.select("content"), [(b"first",)])
+
+
 def test_quote_that_stays_open_too_long_names_its_file(spark, tmp_path, tiny_blocks, monkeypatch):
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
     (tmp_path / "open.csv").write_text(f'{HEADER}\n1,"' + "line\n" * 100)
