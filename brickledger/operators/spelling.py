@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.arrays import let, scan
 from brickledger.operators.grouping import count_by
-from brickledger.operators.joins import attach
+from brickledger.operators.joins import attach, split_by_bitmap
 from brickledger.operators.ranking import first_by, greatest_first
 from brickledger.workspace import staged
 
@@ -73,13 +73,16 @@ def spelling_corrections(
     names = count_by(rows.dropna(subset=column), *scope, column)
     variants = names.withColumn("typo_key", F.explode(typo_keys(F.col(column))))
     keyed = staged(variants.withColumn("typo_key", F.xxhash64(*scope, "typo_key")))
-    leaders = keyed.groupBy("typo_key").agg(
+    # Few keys are shared, and finding those needs no names in the shuffle.
+    shared = count_by(keyed, "typo_key").where("row_count > 1")
+    rivals = staged(split_by_bitmap(keyed, shared, ["typo_key"])[0])
+    leaders = rivals.groupBy("typo_key").agg(
         first_by(column, greatest_first("row_count", column)).alias("correction"),
         F.max("row_count").alias("support"),
         F.count("*").alias("names"),
     )
     offers = (
-        attach(keyed, leaders.where("names > 1"), ["typo_key"], "inner", "names")
+        attach(rivals, leaders.where("names > 1"), ["typo_key"], "inner", "names")
         .where(F.col("correction") != F.col(column))
         .where(F.col("support") >= rows_needed(F.col("row_count")))
     )

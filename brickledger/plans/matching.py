@@ -18,6 +18,10 @@ the tolerance, so each entry is then verified against its signature's leader, an
 choose a new leader among themselves. A leader and its followers are a star, within which no pairs
 are formed, however many entries crowd one spot. Where a signature has several stars, their entries
 are compared with those of its other stars, in tiles of bounded size, so that no link is missed.
+
+Most entries match nothing, so a coarser grouping comes first. A *site* is a house number and street
+name, either in one locality or in one wide cell of the map. Any two entries that match share a
+site, and an entry gets signatures only where it may share its site with another id.
 """
 
 from dataclasses import dataclass
@@ -31,7 +35,7 @@ from brickledger.functions.geo import is_located
 from brickledger.operators.cleaning import clean
 from brickledger.operators.components import connected_components, named_groups
 from brickledger.operators.grouping import row_count
-from brickledger.operators.joins import attach
+from brickledger.operators.joins import attach, split_by_bitmap
 from brickledger.operators.spelling import spelling_corrections
 from brickledger.plans.addresses import (
     ADDRESS_COLUMNS,
@@ -57,6 +61,11 @@ class Rule:
     equal: tuple[str, ...]
     close: tuple[str, ...] = ()
 
+    @property
+    def by_point(self) -> bool:
+        """Whether the rule wants close points. Every other rule has to want the same place."""
+        return {"north", "east"} <= set(self.close)
+
     def signatures(self) -> list[Column]:
         """One ``rule`` and ``signature`` per grid; the latter null if the entry lacks a value."""
         equal, grids = ["house_number", *self.equal], len(self.close) + 1
@@ -94,6 +103,10 @@ RULES = (
 # What two candidates are compared on. The id comes first, so that the least id leads.
 _EVIDENCE = ("house_id", "north", "east", "size", "year", "street_kind", "block")
 
+# In tolerances: the width of a site's cell, and how near to the next cell an entry is in that too.
+# The reach is more than one tolerance, so that rounding cannot part two close points.
+_SITE_WIDTH, _SITE_REACH = 64, 2
+
 # About this many entries of one star meet as many of another at a time. It only divides the work.
 _TILE_ENTRIES = 512
 
@@ -111,14 +124,9 @@ def match_buildings(
     ``building_id`` is the least id of its group, ``group_size`` the group's ids, and
     ``matched_on`` the ways in which this id's entries agree with those of other ids.
     """
-    signed = _signed(staged(_entries(houses, degree_tolerance, area_tolerance)))
-    # Few signatures are shared, and finding those needs only hashes of the ids.
-    id_hash = F.xxhash64("entry.house_id")
-    shared = signed.groupBy("signature").agg(
-        (F.min(id_hash) != F.max(id_hash)).alias("is_shared"), row_count()
-    )
-    members = attach(signed, shared.where("is_shared"), ["signature"], "semi", "row_count")
-    followers = _with_leaders(staged(members))
+    entries = staged(_entries(houses, degree_tolerance, area_tolerance))
+    signed = _signed(_maybe_shared(_at_sites(_with_street_keys(entries)), "site", "house_id"))
+    followers = _with_leaders(_maybe_shared(signed, "signature", "entry.house_id"))
     within_stars = followers.select("entry.house_id", "leader_id", "rule")
     matches = within_stars.where("house_id <> leader_id").union(_matches_across_stars(followers))
 
@@ -191,16 +199,58 @@ def _entries(houses: DataFrame, degree_tolerance: float, area_tolerance: float)
     )
 
 
-def _signed(entries: DataFrame) -> DataFrame:
-    """Each entry's signatures, under its street's name and under the usual name a typo away."""
+def _with_street_keys(entries: DataFrame) -> DataFrame:
+    """Each entry under its street's name, and once more if there is a usual name a typo away."""
     # A wrong correction does no harm here, since the point or the figures have to agree too.
-    corrections = spelling_corrections(entries, ["place"], "street", rows_needed=lambda own: own)
-    corrected = attach(entries.dropna(subset="street"), corrections, ["place", "street"])
-    names = F.array(F.xxhash64("street"), F.xxhash64(F.coalesce("correction", "street")))
-    named = corrected.withColumn("street_key", F.explode(F.array_distinct(names)))
-    signatures = F.array(*[signature for rule in RULES for signature in rule.signatures()])
+    corrections = staged(
+        spelling_corrections(entries, ["place"], "street", rows_needed=lambda own: own)
+    )
+    street, addressed = ["place", "street"], entries.dropna(subset=["street", "house_number"])
+    suspect, _ = split_by_bitmap(addressed, corrections, street)
+    corrected = staged(attach(suspect, corrections, street, "inner"))
+    return addressed.withColumn("street_key", F.xxhash64("street")).unionByName(
+        corrected.withColumn("street_key", F.xxhash64("correction")).drop("correction")
+    )
+
+
+def _at_sites(entries: DataFrame) -> DataFrame:
+    """Each entry at the ``site`` of its place, and ``by_point`` at those of its cells.
+
+    Two close points both reach the cell of their greater latitude and their greater longitude.
+    """
+
+    def site(*where: Column) -> Column:
+        return F.when(where[0].isNotNull(), F.xxhash64("house_number", "street_key", *where))
+
+    def cells(name: str) -> list[Column]:
+        return [F.floor((F.col(name) + reach) / _SITE_WIDTH) for reach in (0, _SITE_REACH)]
+
+    on_map = F.array(*[site(north, east) for north in cells("north") for east in cells("east")])
+    sites = F.concat(F.array(site(F.col("place"))), F.array_distinct(on_map))
+    sited = entries.select("*", F.posexplode(sites).alias("site_no", "site")).dropna(subset="site")
+    return sited.withColumn("by_point", F.col("site_no") > 0).drop("site_no", "street")
+
+
+def _maybe_shared(rows: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Store all rows whose ``key`` several ids have, and the few others that a bitmap lets pass.
+
+    Only hashes are shuffled. A row that passes by chance finds no other id under its key later.
+    """
+    id_hash = F.xxhash64(id_column)
+    keys = rows.groupBy(key).agg((F.min(id_hash) != F.max(id_hash)).alias("is_shared"))
+    return staged(split_by_bitmap(rows, keys.where("is_shared"), [key])[0])
+
+
+def _signed(sited: DataFrame) -> DataFrame:
+    """Each entry's signatures, by the rules that go with its kind of site."""
+
+    def of_kind(by_point: bool) -> Column:
+        rules = [rule for rule in RULES if rule.by_point == by_point]
+        return F.array(*[signature for rule in rules for signature in rule.signatures()])
+
+    signatures = F.when(F.col("by_point"), of_kind(True)).otherwise(of_kind(False))
     entry = F.struct(*_EVIDENCE).alias("entry")
-    return named.select(entry, F.inline(signatures)).where(F.isnotnull("signature"))
+    return sited.select(entry, F.inline(signatures)).where(F.isnotnull("signature"))
 
 
 def _agree(entry: Column, other: Column) -> Column:
@@ -213,17 +263,16 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     """Every member with the ``leader_id`` of its star: its own id, or one that it agrees with."""
     entry, leader = F.col("entry"), F.col("leader")
     follows = _agree(entry, leader) | (leader.house_id == F.col("last_id"))
-    settled = []
+    leader_id, settled = leader.house_id.alias("leader_id"), []
     while not settled or not members.isEmpty():
         groups = members.groupBy("signature").agg(
             F.min(entry).alias("leader"), F.max(entry.house_id).alias("last_id"), row_count()
         )
         led = attach(members, groups, ["signature"], "inner", "row_count")
-        judged = staged(led.withColumn("follows", follows))
+        judged = staged(led.select(*members.columns, leader_id, follows.alias("follows")))
         settled.append(judged.where("follows"))
         members = judged.where("NOT follows").select(*members.columns)
-    followers = reduce(DataFrame.union, settled)
-    return followers.select(*members.columns, leader.house_id.alias("leader_id"))
+    return reduce(DataFrame.union, settled).drop("follows")
 
 
 def _matches_across_stars(followers: DataFrame) -> DataFrame:
@@ -231,7 +280,7 @@ def _matches_across_stars(followers: DataFrame) -> DataFrame:
 
     Naming the star, and not each entry matched there, keeps two crowds from giving all their pairs.
     """
-    tiled = staged(_in_tiles(followers))
+    tiled = staged(_in_tiles(_maybe_shared(followers, "signature", "leader_id")))
     seat, shared = F.struct("house_id", "leader_id", "evidence"), ["signature", "rule"]
     later_tiles = F.expr("explode(sequence(star_end, signature_end - 1))")
     earlier_tiles = F.expr("explode(sequence(0L, star_start - 1))")

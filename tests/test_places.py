@@ -203,6 +203,39 @@ def test_crowded_spots_match_as_by_comparing_all_pairs(spark, as_if_large, monke
     )
 
 
+def test_entries_that_stand_alone_get_no_signatures(spark, monkeypatch):
+    sign, signed_ids = matching._signed, set()
+
+    def recording(entries):
+        signed = sign(entries)
+        signed_ids.update(ids(signed.select("entry.house_id")))
+        return signed
+
+    monkeypatch.setattr(matching, "_signed", recording)
+    namesakes = [on_the_map(str(n), 5, 200 * n, locality_name=f"Тула-{n}") for n in range(100)]
+    rows = houses(spark, *namesakes, *namesakes, on_the_map("twin", 5, 0.5))
+    assert ids(matching.match_buildings(rows)) == ["0", "twin"]
+    assert signed_ids == {"0", "twin"}
+
+
+def test_close_points_match_across_every_border_of_a_site(spark):
+    def near_corner(house_id, number, north, east):
+        latitude = (1700 * matching._SITE_WIDTH + north) * matching.DEGREE_TOLERANCE
+        longitude = (1200 * matching._SITE_WIDTH + east) * matching.DEGREE_TOLERANCE
+        return on_the_map(house_id, number, 0, latitude=latitude, longitude=longitude)
+
+    pairs = itertools.combinations(itertools.product((-0.49, 0.49), repeat=2), 2)
+    rows = [
+        near_corner(f"{number}{letter}", number, *offsets)
+        for number, pair in enumerate(pairs, start=1)
+        for letter, offsets in zip("ab", pair)
+    ]
+    assert_same_rows(
+        matching.match_buildings(houses(spark, *rows)),
+        [(f"{n}{letter}", f"{n}a", 2, "point_and_block") for n in range(1, 7) for letter in "ab"],
+    )
+
+
 def test_planted_neighbours_do_not_match(spark, ordinary_dir):
     def planted(name, address, north=0.0, area=1.0):
         return originals.withColumns(
