@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 _SMALL_BYTES_PER_CORE = 2 << 20
 
+# An estimate above this says only that Spark does not know the size.
+_UNKNOWN_BYTES = 1 << 50
+_MOST_TASKS = 20_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
@@ -32,6 +36,13 @@ def fits_one_task(rows: DataFrame) -> bool:
     return switches == ["true", "true"] and estimated_bytes(rows) <= least_task
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """The tasks that each get about so many bytes of the rows' input; one per core at least."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    needed = size // bytes_per_task + 1 if size < _UNKNOWN_BYTES else shuffle_partitions(spark)
+    return max(min(needed, _MOST_TASKS), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 

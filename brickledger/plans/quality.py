@@ -1,5 +1,6 @@
 """How much of the register is missing, unreadable or invalid, and where. Nothing is removed."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +8,13 @@ from brickledger.functions.calendar import is_invalid_year
 from brickledger.functions.cells import is_missing, null_if_missing, plain_notation, to_double
 from brickledger.operators.cleaning import clean, clean_and_flag_empty, lacking
 from brickledger.operators.grouping import count_by, row_count
-from brickledger.operators.layout import spread
+from brickledger.operators.layout import spread, tasks_for
 from brickledger.schema import COLUMNS, FIRST_VALID_YEAR, NUMERIC_COLUMNS, VALID_YEARS
 from brickledger.sources import datasets
 
+# The stored bytes whose distinct values one task counts. In memory they take some 50 times as much.
+_PROFILE_BYTES_PER_TASK = 4 << 20
+
 
 def quality_counts(valid_years: tuple[int, int] = VALID_YEARS) -> list[Column]:
     """Aggregates over rows from ``clean_and_flag_empty``: all, empty and invalid-year rows."""
@@ -75,21 +79,22 @@ def read_area_spellings(raw: DataFrame) -> DataFrame:
 def profile_columns(raw: DataFrame) -> DataFrame:
     """One row for each of the twelve columns, from one scan.
 
-    Cells are counted by column and value first, so that the exact distinct counts are spread
-    over the whole cluster and not over twelve tasks.
+    The values are dealt by their hash to a number of tasks that follows the input's size. Each
+    task compares its own values in full, so the distinct counts are exact, and its memory does not
+    grow with the register.
     """
-    both = clean(raw.selectExpr("*", *[f"{name} AS raw_{name}" for name in COLUMNS]))
-    entries = [
-        f"'{name}', raw_{name}, " + (f"double({name})" if name in NUMERIC_COLUMNS else "NULL")
-        for name in COLUMNS
-    ]
-    stacked = f"stack({len(COLUMNS)}, {', '.join(entries)}) AS (column_name, cell, number)"
-    cells = both.selectExpr(stacked).withColumn("cell", null_if_missing(F.col("cell")))
     text = F.when(~F.col("column_name").isin(*NUMERIC_COLUMNS), F.col("cell"))
-    values = cells.groupBy("column_name", text.alias("text"), "number").agg(
-        F.count_if(F.isnull("cell")).alias("missing"),
-        F.count("cell").alias("filled"),
-        F.max(F.length("cell")).alias("max_length"),
+    value, is_filled = ["column_name", "text", "number"], F.isnotnull("length")
+    dealt = (
+        _cells_by_batch(raw)
+        .withColumns({"text": text, "length": F.length("cell")})
+        .select(*value, "length", "cells", F.hash(*value).alias("value_hash"))
+        .repartition(tasks_for(raw, _PROFILE_BYTES_PER_TASK), "value_hash")
+    )
+    values = dealt.groupBy("value_hash", *value).agg(
+        F.sum(F.when(~is_filled, F.col("cells"))).alias("missing"),
+        F.sum(F.when(is_filled, F.col("cells"))).alias("filled"),
+        F.max("length").alias("max_length"),
     )
     # A row without figures for every column keeps all twelve in the profile of an empty input.
     names = raw.sparkSession.range(1).select(F.explode(F.lit(list(COLUMNS))).alias("column_name"))
@@ -136,3 +141,30 @@ def parse_area_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's missing and unreadable cells, distinct values, range and longest cell."""
     return profile_columns(spread(datasets.register_rows(spark, data_dir)))
+
+
+def _cells_by_batch(raw: DataFrame) -> DataFrame:
+    """Each ``column_name``, ``cell`` and its ``number``, with how many ``cells`` a batch has of it.
+
+    This keeps a frequent value from crowding one task. Spark's own aggregate would do so too, but
+    by holding every distinct text of the task's input, which is nearly all of that input.
+    """
+    keys = ["cell", "number"]
+
+    def count(batches):
+        for batch in batches:
+            for name, cells in zip(batch.schema.names, batch.columns):
+                alike = pa.Table.from_struct_array(cells).group_by(keys, use_threads=False)
+                counts = alike.aggregate([([], "count_all")]).select([*keys, "count_all"])
+                named = counts.append_column("column_name", pa.repeat(name, counts.num_rows))
+                yield from named.to_batches()
+
+    def read(name: str) -> Column:
+        cell = null_if_missing(F.col(f"raw_{name}"))
+        number = F.col(name) if name in NUMERIC_COLUMNS else F.lit(None)
+        return F.struct(cell.alias("cell"), number.cast("double").alias("number")).alias(name)
+
+    both = clean(raw.selectExpr("*", *[f"{name} AS raw_{name}" for name in COLUMNS]))
+    schema = "cell string, number double, count_all long, column_name string"
+    counted = both.select(*map(read, COLUMNS)).mapInArrow(count, schema)
+    return counted.withColumnRenamed("count_all", "cells")

@@ -7,9 +7,11 @@ import pytest
 from brickledger.jobs import intake, results
 from brickledger.jobs.loading import table_of_stored_houses
 from brickledger.models import implausibility
+from brickledger.operators.layout import estimated_bytes
 from brickledger.plans import duplicates, plausibility, quality, repairs, reports, stock
 from brickledger.sources import datasets, deliveries
-from tests.support.sessions import counting_reads, final_plan
+from tests.support.frames import raw_rows
+from tests.support.sessions import counting_reads, final_plan, settings
 
 
 @pytest.mark.parametrize(
@@ -47,6 +49,23 @@ def test_rows_per_id_are_limited_before_the_shuffle(spark, ordinary_dir):
     assert re.search(r"(?s)Exchange hashpartitioning.*WindowGroupLimit .* Partial", plan)
 
 
+def test_profile_holds_values_only_in_tasks_that_multiply_with_the_input(spark, monkeypatch):
+    areas = ["0", "-0.0", "60", "60,0", "NA", "large"]
+    rows = [{"description": f"дом {n % 500}", "square": areas[n % 6]} for n in range(600)]
+    raw, tasks = raw_rows(spark, *rows), 3 * spark.sparkContext.defaultParallelism
+    assert "Aggregate" not in final_plan(quality.profile_columns(raw)).rpartition("Exchange")[2]
+
+    monkeypatch.setattr(quality, "_PROFILE_BYTES_PER_TASK", estimated_bytes(raw) // tasks)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        profile = quality.profile_columns(raw)
+        _, by_value = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", final_plan(profile))
+        figures = {name: tuple(rest) for name, *rest in profile.collect()}
+    assert int(by_value) >= tasks
+    assert figures["description"] == (0, 0, 500, None, None, 7)
+    assert figures["square"] == (100, 100, 2, 0.0, 60.0, 5)
+    assert figures["region"] == (600, 0, 0, None, None, None)
+
+
 def test_files_headers_and_records_are_each_split_once(spark, ordinary_dir):
     parsed = intake.parse_delivery(spark, datasets.table_path(ordinary_dir, "register_files"))
     plan = final_plan(deliveries.register_rows(parsed))
