master_register_job: count rows once and rank only repeated buildings

Symptom: Publishing the master table went over the register's rows 23 times and shuffled whole rows three times.
Evidence: For 800,979 rows it read 18,177,661 and shuffled 438 MB. Ids, regions and busy localities were each counted in a pass of their own, all ids were stored twice, and buildings with a single row were ranked and stored again.
Fix: Count the rows per id and per locality once, and reuse the counts. They tell which buildings need ranking, which region spelling is usual and which keys to salt, so the chosen rows are mended without being stored first.
Effect: at 1 GB of input CPU 1334 -> 814 s, shuffle 3.65 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.49 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 554 -> 152 MB; at 6 GB of input CPU 5320 -> 3638 s, shuffle 33.44 -> 23.05 GB, spill 0.00 -> 0.00 GB, read 33.75 -> 25.09 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1311 -> 738 MB; with hot keys, at 1 GB of input CPU 1035 -> 891 s, shuffle 3.72 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.54 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 152 MB.

@@ -12,7 +12,7 @@ from brickledger.functions.calendar import valid_year
 from brickledger.functions.text import told_year
 from brickledger.jobs.summaries import summarize
 from brickledger.operators.grouping import count_by
-from brickledger.operators.joins import attach
+from brickledger.operators.joins import Lookup, attach, join_on
 from brickledger.operators.layout import computed_once
 from brickledger.operators.ranking import nulls_last, top_per_group
 from brickledger.plans.duplicates import fullest_first, group_by_shared_addresses
@@ -43,18 +43,18 @@ def publish_master(raw: DataFrame, output: str) -> DataFrame:
     """
     spark = raw.sparkSession
     houses = staged(clean_with_lenient_point(raw))
-    ids, regions, centres = run_together(
+    ids, localities = run_together(
         spark,
-        lambda: staged(_building_ids(houses)),
-        lambda: usual_region_spellings(houses).select("region", "usual_region"),
-        lambda: staged(locality_centres(houses)),
+        lambda: Lookup(_building_ids(houses), "row_count"),
+        lambda: Lookup(_localities(houses), "row_count"),
     )
-    survivors = staged(_survivors(houses, ids))
-    mended = staged(_mended(attach(attach(survivors, centres, LOCALITY_KEY), regions, ["region"])))
+    mended = staged(_mended(localities.attach_to(_survivors(houses, ids), LOCALITY_KEY)))
+    least_ids = mended.selectExpr("building_id AS house_id", "building_id")
+    other_ids = ids.figures.where("house_id <> building_id").select("house_id", "building_id")
     without_id = houses.where(F.isnull("house_id")).select(*COLUMNS)
     counts = run_together(
         spark,
-        lambda: publish(ids.select("house_id", "building_id"), f"{output}/building_ids"),
+        lambda: publish(least_ids.union(other_ids), f"{output}/building_ids"),
         lambda: publish(mended.select("building_id", F.inline("mends")), f"{output}/mends"),
         lambda: publish(without_id, f"{output}/rows_without_id"),
     )
@@ -72,15 +72,33 @@ def master_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _building_ids(houses: DataFrame) -> DataFrame:
-    groups = group_by_shared_addresses(houses).selectExpr("house_id", "group_id AS building_id")
-    return groups.join(count_by(houses, "house_id"), "house_id")
+    """The ids of the buildings that have several rows. Any other id is a building of one row."""
+    groups = group_by_shared_addresses(houses, with_row_count=True)
+    several = groups.where("group_size > 1 OR row_count > 1")
+    return several.selectExpr("house_id", "group_id AS building_id", "row_count")
 
 
-def _survivors(houses: DataFrame, ids: DataFrame) -> DataFrame:
-    grouped = attach(houses, ids, ["house_id"], "inner", "row_count")
+def _localities(houses: DataFrame) -> DataFrame:
+    """Every locality with its ``row_count``, its ``usual_region`` and its centre, if it has one.
+
+    Those with a null name are listed too, because they can hold enough rows to need salting.
+    """
+    counts = staged(count_by(houses, *LOCALITY_KEY))
+    regions = usual_region_spellings(counts, counted=True).select("region", "usual_region")
+    named = attach(counts, regions, ["region"])
+    return join_on(named, locality_centres(houses), LOCALITY_KEY)
+
+
+def _survivors(houses: DataFrame, ids: Lookup) -> DataFrame:
+    """Each building's fullest row. Only the buildings that have several rows need ranking."""
+    grouped = ids.attach_to(houses.where(F.isnotnull("house_id")), ["house_id"])
+    alone = grouped.where(F.isnull("building_id")).withColumns(
+        {"building_id": F.col("house_id"), "source_rows": F.lit(1)}
+    )
     order = [*fullest_first(), *nulls_last("north", "east")]
-    totals = ids.groupBy("building_id").agg(F.sum("row_count").alias("source_rows"))
-    return top_per_group(grouped, ["building_id"], order, 1).join(totals, "building_id")
+    fullest = top_per_group(grouped.where(F.isnotnull("building_id")), ["building_id"], order, 1)
+    totals = ids.figures.groupBy("building_id").agg(F.sum("row_count").alias("source_rows"))
+    return alone.unionByName(fullest.drop("place").join(totals, "building_id")).drop("row_count")
 
 
 def _mended(survivors: DataFrame) -> DataFrame:

@@ -60,16 +60,20 @@ def find_shared_addresses(houses: DataFrame) -> DataFrame:
     return addresses.where("house_ids > 1")
 
 
-def group_by_shared_addresses(houses: DataFrame) -> DataFrame:
-    """Every id with the group of ids that shared addresses connect it to, over any distance."""
+def group_by_shared_addresses(houses: DataFrame, with_row_count: bool = False) -> DataFrame:
+    """Every id with the group of ids that shared addresses connect it to, over any distance.
+
+    ``with_row_count`` adds each id's ``row_count``, from the pass that lists the ids.
+    """
     entries = staged(_ids_and_addresses(houses))
     links = links_by_shared_key(entries.dropna(), "house_id", "address_key")
     labels = connected_components(links, stars=True)
     groups = named_groups(labels).withColumnRenamed("node", "house_id")
-    return entries.select("house_id").distinct().join(groups, "house_id", "left").select(
+    return count_by(entries, "house_id").join(groups, "house_id", "left").select(
         "house_id",
         F.coalesce("group_id", "house_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        *(["row_count"] if with_row_count else []),
     )
 
 

@@ -20,12 +20,14 @@ def find_namesakes(houses: DataFrame) -> DataFrame:
     return attach(places, names.where("name_regions > 1"), ["locality_name"], "inner")
 
 
-def usual_region_spellings(houses: DataFrame) -> DataFrame:
+def usual_region_spellings(houses: DataFrame, counted: bool = False) -> DataFrame:
     """Each spelling of a region with ``usual_region``, the most frequent one that means the same.
 
-    Spellings mean the same if they differ only in Unicode form, case and white space.
+    Spellings mean the same if they differ only in Unicode form, case and white space. If the
+    houses are already ``counted``, each row stands for as many as its ``row_count`` says.
     """
-    counts = count_by(houses.select("region").dropna(), "region")
+    rows = F.sum("row_count") if counted else F.count("*")
+    counts = houses.dropna(subset="region").groupBy("region").agg(rows.alias("row_count"))
     spellings = checkpointed(counts.withColumn("spelling_key", spelling_key(F.col("region"))))
     usual = spellings.groupBy("spelling_key").agg(
         first_by("region", greatest_first("row_count", "region")).alias("usual_region"),

@@ -1,5 +1,6 @@
 """Changing a session for one test, and looking at how Spark ran a DataFrame."""
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
@@ -43,3 +44,20 @@ def counting_reads(frame):
             yield batch
 
     return frame.mapInArrow(count, frame.schema), lambda: seen.value / rows
+
+
+def rows_scanned(spark, action) -> int:
+    """Run an action, and return how many rows or lines its tasks read from files in all."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)

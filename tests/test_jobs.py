@@ -24,7 +24,7 @@ from tests.support.frames import (
     ids,
     raw_rows,
 )
-from tests.support.sessions import settings
+from tests.support.sessions import rows_scanned, settings
 
 COMPLETE = {"latitude": "1", "longitude": "2", "region": "Юг"}
 
@@ -148,6 +148,48 @@ def test_master_comes_with_its_ids_mends_and_set_aside_rows(spark, tmp_path):
     assert Table(spark, f"{tmp_path}/rows_without_id").read().count() == 2
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "shuffled"])
+def test_master_accounts_for_single_repeated_and_empty_rows(spark, tmp_path, threshold):
+    town = {"region": "Юг", "locality_name": "Азов", "latitude": "47", "longitude": "39"}
+    shared = {"full_address": "ул. Мира, д. 1"}
+    raw = raw_rows(
+        spark,
+        {"house_id": "bare"},
+        {"house_id": "no locality", "region": "юг"},
+        {"house_id": "no region", "locality_name": "Азов", "latitude": "39", "longitude": "47"},
+        town | {"house_id": "swapped", "latitude": "39", "longitude": "47"},
+        *[town | {"house_id": "copied"}] * 3,
+        *[shared | {"house_id": "a"}] * 2,
+        shared | {"house_id": "b", "square": "60"},
+        # This spelling has more localities than the usual one, but fewer rows.
+        {"region": "юг", "locality_name": "Ейск"},
+        {},
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        master = mastering.publish_master(raw, str(tmp_path))
+    wanted = [
+        ("bare", "bare", 1, None, None, ""),
+        ("no locality", "no locality", 1, "Юг", None, "region"),
+        ("no region", "no region", 1, None, 39.0, ""),
+        ("swapped", "swapped", 1, "Юг", 47.0, "latitude,longitude"),
+        ("copied", "copied", 3, "Юг", 47.0, ""),
+        ("a", "b", 3, None, None, ""),
+    ]
+    shown = ["building_id", "house_id", "source_rows", "region", "latitude", "mended"]
+    assert_same_rows(master.select(*shown), wanted)
+    mapped = [("b", "a"), *[(building, building) for building, *_ in wanted]]
+    assert_same_rows(Table(spark, f"{tmp_path}/building_ids").read(), mapped)
+    assert Table(spark, f"{tmp_path}/rows_without_id").read().count() == 2
+
+
+def test_master_makes_few_passes_over_the_rows(spark, tmp_path, as_if_large):
+    town = COMPLETE | {"locality_name": "Азов"}
+    rows = [town | {"house_id": f"{n}", "full_address": f"д. {n % 1990}"} for n in range(2000)]
+    raw = raw_rows(spark, *rows)
+    passes = rows_scanned(spark, lambda: mastering.publish_master(raw, str(tmp_path))) / len(rows)
+    assert 1 <= passes < 14
+
+
 def test_load_sets_damaged_lines_aside_and_counts(spark, table, tmp_path):
     # The damaged lines are made up for the test.
     lines = [export_line(house_id="x", **COMPLETE), export_line(house_id="y"), "я" * 300, ""]
