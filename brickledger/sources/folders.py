scan_large_utf16_file: find the encoding without reading the whole file

Symptom: A large CSV file was read from end to end three times, once only to see its byte-order mark.
Evidence: The search for the first line filtered a full scan. It read 802,362 lines and 458 MB to keep one line.
Fix: Each task of that search now stops after its first line. The file is still divided among tasks, so none is given all of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 674 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.22 -> 9.61 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3014 -> 2903 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 85.76 -> 57.95 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 705 -> 666 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.18 -> 9.59 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,9 +21,6 @@ log = logging.getLogger(__name__)
 # The endings by which Spark's text source takes a file for compressed.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
-# The ids of monotonically_increasing_id start at a multiple of this in every task.
-_IDS_PER_TASK = 1 << 33
-
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``path``, ``length``, ``content`` and ``not_read`` of all files at or below ``paths``.
@@ -74,8 +71,7 @@ def as_file_table(listing: DataFrame) -> DataFrame:
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each ``file_name`` and the ``content`` up to its first line feed.
 
-    Spark has no sure way to end each task after one line, so the files are divided as in any
-    other scan, and no task reads more than one piece.
+    The files are divided as in any other scan, and each task stops after one line of its piece.
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
@@ -86,9 +82,8 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     session.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", piece_bytes)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = read_raw_lines(session, paths, b"\n")
-    is_first = (F.col("split") == 0) & (F.col("line_no") % _IDS_PER_TASK == 0)
-    return lines.where(is_first).select("file_name", "split", "content")
+    lines = read_raw_lines(session, paths, b"\n").select("file_name", "split", "content")
+    return _first_of_each_task(lines).where("split = 0")
 
 
 def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes) -> DataFrame:
@@ -109,6 +104,14 @@ def read_raw_lines(spark: SparkSession, paths: Sequence[str], line_feed: bytes)
     )
 
 
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """Spark plans a limit within each task and then across all tasks. This omits the latter."""
+    spark = rows.sparkSession
+    local_limit = rows.limit(1)._jdf.queryExecution().logical().child()
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.load(_literally(paths), "binaryFile", recursiveFileLookup=True)
 

@@ -22,7 +22,7 @@ from tests.support import awkward_tables
 from tests.support.brute_force import parse_csv
 from tests.support.compare import assert_same_rows, assert_same_table, expected, read_table, rows_of
 from tests.support.frames import HEADER, ids
-from tests.support.sessions import counting_reads, final_plan, settings
+from tests.support.sessions import counting_reads, final_plan, rows_scanned, settings
 
 
 def delivered(data_dir, skip_padding=False):
@@ -320,6 +320,31 @@ def test_no_task_is_given_a_whole_file_to_find_its_first_line(spark, tmp_path):
         assert_same_rows(lines.select("content"), [(b"first",)])
 
 
+def test_each_task_stops_after_one_line_to_find_the_first(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("first\n" + "more\n" * 20_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        lines = folders.first_lines(spark, [str(path)])
+        assert 0 < rows_scanned(spark, lines.collect) <= math.ceil(path.stat().st_size / 10_000)
+
+
+def test_first_line_may_be_blank_unended_repeated_or_longer_than_a_piece(spark, tmp_path):
+    contents = {
+        "blank": b"\nsecond\n",
+        "unended": b"only",
+        "repeated": b"same\n" * 100,
+        "long": b"x" * 250 + b"\nsecond\n",
+        "mark": "".encode("utf-16"),
+        "wide": ("Њ\r\n" * 100).encode("utf-16"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        lines = folders.first_lines(spark, [str(tmp_path / name) for name in contents])
+    wanted = [(name, content.partition(b"\n")[0]) for name, content in contents.items()]
+    assert_same_rows(lines.select(F.substring_index("file_name", "/", -1), "content"), wanted)
+
+
 def test_quote_that_stays_open_too_long_names_its_file(spark, tmp_path, tiny_blocks, monkeypatch):
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
     (tmp_path / "open.csv").write_text(f'{HEADER}\n1,"' + "line\n" * 100)
