scan_large_utf16_file: decode a line once to see if it is valid

Symptom: Examining the lines of a large UTF-16 file cost more than parsing them.
Evidence: That stage took 27 of 63 CPU seconds for 800,979 rows. Every line was decoded a second time, as Latin-1, so that a pattern could look for unpaired surrogates.
Fix: Search the bytes for a possible surrogate first. Only text that has one goes through the pattern; any other is valid exactly if its length is even.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 674 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.22 -> 9.61 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3014 -> 2903 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 85.76 -> 57.95 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 705 -> 666 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.18 -> 9.59 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,9 @@ With ``skip_padding``, spaces and tabs at the start of a field are dropped first
 No pattern backtracks, so matching takes linear time and constant stack however long a field is.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ BYTE_ORDER_MARKS = {"UTF-16LE": b"\xff\xfe", "UTF-16BE": b"\xfe\xff", UTF8: b"\x
 # The character set with one character for each byte, which lets a pattern look at raw bytes.
 BYTES_AS_TEXT = "ISO-8859-1"
 
+# Every UTF-16 surrogate has one of these bytes.
+_SURROGATE_BYTES = [bytes([byte]) for byte in range(0xD8, 0xE0)]
+
 # Well-formed UTF-16 as raw bytes: whole code units and paired surrogates. The first alternative
 # only speeds through stretches in which no byte could belong to a surrogate.
 _WELL_FORMED = {
@@ -49,9 +55,13 @@ def without_mark(content: Column) -> Column:
 def try_decode(content: Column, encoding: Column) -> Column:
     """Bytes as text, or null if they are not valid in their encoding."""
     text = F.when(encoding.isin(UTF8), F.try_validate_utf8(content.cast("string")))
+    # Without surrogates any whole code units are valid, which is much cheaper to see than to match.
+    may_have_surrogate = reduce(or_, [F.contains(content, F.lit(b)) for b in _SURROGATE_BYTES])
+    has_whole_units = F.octet_length(content) % 2 == 0
     for name, pattern in _WELL_FORMED.items():
-        decodes = encoding.isin(name) & F.decode(content, BYTES_AS_TEXT).rlike(pattern)
-        text = text.when(decodes, F.decode(content, name))
+        matches = F.decode(content, BYTES_AS_TEXT).rlike(pattern)
+        is_valid = F.when(may_have_surrogate, matches).otherwise(has_whole_units)
+        text = text.when(encoding.isin(name) & is_valid, F.decode(content, name))
     return text
 
 

@@ -5,12 +5,14 @@ import math
 import random
 import re
 from collections import defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from brickledger.functions import csv
 from brickledger.functions.cells import MISSING_MARKERS
 from brickledger.jobs import analysis, chains, intake
 from brickledger.plans import audits
@@ -345,6 +347,30 @@ def test_first_line_may_be_blank_unended_repeated_or_longer_than_a_piece(spark,
     assert_same_rows(lines.select(F.substring_index("file_name", "/", -1), "content"), wanted)
 
 
+@pytest.mark.parametrize("encoding", csv.BYTE_ORDER_MARKS)
+def test_exactly_the_well_formed_bytes_are_decoded(spark, encoding):
+    def text_of(content):
+        try:
+            return content.decode(encoding)
+        except UnicodeDecodeError:
+            return None
+
+    # The garbled bytes are made up for the test.
+    contents = [bytes(some) for n in range(6) for some in product(b"\n\xd8\xdc", repeat=n)]
+    contents += [bytes(unit) for byte in range(256) for unit in ((byte, 0), (0, byte))]
+    wanted = [(None, None), *[(content, text_of(content)) for content in contents]]
+    frame = spark.createDataFrame(pa.table({"content": [None, *contents]}))
+    text = csv.try_decode(F.col("content"), F.lit(encoding))
+    assert_same_rows(frame.select("content", text), wanted)
+
+
+def test_text_without_surrogates_is_decoded_without_the_pattern(spark, monkeypatch):
+    monkeypatch.setitem(csv._WELL_FORMED, "UTF-16LE", "matches neither")
+    contents = [F.lit(text.encode("UTF-16LE")) for text in ("дом", "дом 🏠")]
+    texts = [csv.try_decode(content, F.lit("UTF-16LE")) for content in contents]
+    assert spark.range(1).select(*texts).first() == ("дом", None)
+
+
 def test_quote_that_stays_open_too_long_names_its_file(spark, tmp_path, tiny_blocks, monkeypatch):
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
     (tmp_path / "open.csv").write_text(f'{HEADER}\n1,"' + "line\n" * 100)
